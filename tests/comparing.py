@@ -50,3 +50,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, unstate
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(rows_of(actual, actual.column_names), rows_of(expected, actual.column_names)):
         assert all(map(_same, ours, theirs)), f"{actual.column_names}:\n{ours} is not\n{theirs}"
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """A small result, or some of its columns, as sorted tuples with nulls first."""
+    table = result.select(*columns or ["*"]).toArrow()
+    return rows_of(table, table.column_names)
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every data file below a folder with the time it was written, to tell whether any was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

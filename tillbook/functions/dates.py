@@ -70,7 +70,3 @@ def strict_utc_timestamp(text: ColumnOrName) -> Column:
     """Text of exactly the form 2024-01-15T09:30:00Z as an instant; null for anything else."""
     text = as_column(text)
     return F.when(text.rlike(_ISO_DAY + r"T\d{2}:\d{2}:\d{2}Z\z"), text.try_cast("timestamp_ltz"))
-
-
-def utc_day(instant: ColumnOrName) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

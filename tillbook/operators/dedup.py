@@ -22,6 +22,5 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     rank = F.struct(*order) if len(order) > 1 else order[0]
-    # One aggregate per column, so that Spark can prune those that nothing reads.
-    picked = [pick(column, rank).alias(column) for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    others = F.struct(*(column for column in rows.columns if column not in keys))
+    return rows.groupBy(*keys).agg(pick(others, rank).alias("_row")).select(*keys, "_row.*").select(*rows.columns)

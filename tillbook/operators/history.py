@@ -87,7 +87,7 @@ class History:
 def with_version(rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Sequence[str]) -> DataFrame:
     """Add struct ``version``: ``effective_start`` and ``columns`` of the version in force on each row's day.
 
-    A day before a key's first version gets that first one, and an unknown key gets null. A range join would
+    A day before a key's first version gets that first one; rows of unknown keys are left out. A range join would
     pair every row with every version of its key; this joins once per row and bisects the key's timeline.
     """
     entry = F.struct("effective_start", *columns)
@@ -98,5 +98,6 @@ def with_version(rows: DataFrame, versions: DataFrame, key: str, day: str, colum
         return F.when(F.get("_timeline", probe)["effective_start"] <= F.col(day), probe).otherwise(found)
 
     bits = F.sequence(F.log2(F.array_size("_timeline")).cast("int"), F.lit(0), F.lit(-1))
-    in_force = F.get("_timeline", F.aggregate(bits, F.lit(0), advance))
-    return lookup(rows, timelines, [key], "left").withColumn("version", in_force).drop("_timeline")
+    place = F.when(F.array_size("_timeline") > 1, F.aggregate(bits, F.lit(0), advance)).otherwise(0)
+    in_force = F.get("_timeline", place)
+    return lookup(rows, timelines, [key]).withColumn("version", in_force).drop("_timeline")

@@ -1,4 +1,4 @@
-"""Keeping partitioned stored tables current by rewriting only the partitions that a change touches."""
+"""Keeping partitioned stored tables current with work that follows the size of the change, not of the table."""
 
 from collections.abc import Callable
 
@@ -6,46 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.stored import StoredTable
+from tillbook.sources.workspace import materialize
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def merge(
-    table: StoredTable,
-    increment: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    covering: DataFrame | None = None,
-) -> None:
-    """Replace the stored rows of each key in ``increment`` with the increment's. Merging twice changes nothing.
 
-    ``combine(stored, increment)`` may decide otherwise: it gets the rows of the touched partitions and
-    returns their new content. ``covering`` widens the keys whose stored rows go. The increment is read
-    several times, so pass a cached or stored frame.
+def _within_key_range(table: StoredTable, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows that could share a key with ``rows``. Where keys rise with time, Parquet skips the rest."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return table.read().where(F.col(key).between(lowest, highest))
+
+
+def merge(table: StoredTable, increment: DataFrame, key: str, covering: DataFrame | None = None) -> None:
+    """Replace the stored rows of each key with the increment's. Merging twice changes nothing.
+
+    New keys are appended; a partition is rewritten only if it loses a row. The keys are those of ``covering``,
+    if given: it must have all of the increment's, and its other keys are removed from the table.
     """
     if not table.exists():
         table.replace(increment)
         return
     keys = (increment if covering is None else covering).select(key)
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
-        return
+    losing = table.partitions_of(_within_key_range(table, keys, key).join(keys, key, "left_semi"))
+    remaining = table.read(losing).join(keys, key, "left_anti")
+    table.append(remaining.unionByName(increment.select(*table.schema.names)), replacing=losing)
 
-    # A key may move between partitions, so its old one is looked for. Only the key and partition columns are
-    # read, and where keys rise with time the range lets Parquet skip nearly all of history.
-    superseded = table.read().where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
-    increment = increment.select(*table.schema.names)
-    touched = table.partitions_of(increment.unionByName(superseded))
 
-    stored = table.read(touched)
-    merged = combine(stored, increment) if combine else stored.join(keys, key, "left_anti").unionByName(increment)
-    table.replace_partitions(merged, touched)
+def merge_earliest(table: StoredTable, increment: DataFrame, key: str, order: str) -> None:
+    """Keep, of a key's stored row and its row in the increment, the one with the lower ``order``."""
+    if not table.exists():
+        table.replace(increment)
+        return
+    increment = materialize(increment)
+    stored = _within_key_range(table, increment, key)
+    contests = materialize(
+        stored.select(key, F.col(order).alias("held"), table.partitioning.column().alias("held_in"))
+        .join(increment.select(key, order), key)
+        .select(key, "held_in", (F.col(order) < F.col("held")).alias("displaced"))
+    )
+    displaced = contests.where("displaced")
+    losing = {row.held_in for row in displaced.select("held_in").distinct().collect()}
+    winners = increment.join(contests.where("NOT displaced"), key, "left_anti").select(*table.schema.names)
+    table.append(table.read(losing).join(displaced, key, "left_anti").unionByName(winners), replacing=losing)
 
 
-def refresh(derived: StoredTable, source: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute the partitions of ``derived`` that changed in ``source``, which is partitioned alike.
+def refresh(derived: StoredTable, source: StoredTable, derive: Transform, add_up: Transform | None = None) -> None:
+    """Bring ``derived`` up to date with ``source``, which is partitioned alike, recomputing touched partitions.
 
-    What is stale follows from the two tables alone, so a refresh that was stopped or skipped is made up for.
+    If derived rows can be summed with ``add_up``, a partition that only gained rows is updated from those alone.
+    What is stale follows from the two tables, so a refresh that was stopped or skipped is made up for.
     """
-    version = source.latest().version
-    stale = source.changed_since(derived.latest().source_version)
-    if stale or not derived.exists():
-        derived.replace_partitions(derive(source.read(stale)), stale, version)
+    changes = source.changes_since(derived.latest().source_version)
+    if not changes.touched:
+        return
+    if add_up is None:
+        rows = derive(source.read(changes.touched))
+    else:
+        rows = add_up(derived.read(changes.touched - changes.rewritten).unionByName(derive(changes.written)))
+    derived.append(rows, replacing=changes.touched, source_version=changes.version)

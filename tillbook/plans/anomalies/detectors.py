@@ -1,126 +1,164 @@
 """Four ways to spot an unusual point in daily series.
 
-Each takes any number of series in long form, at most one point per day, and returns the flagged points with
-``method``, ``actual``, ``expected`` and ``deviation_pct``. A series is one window partition, so its size is
-bounded by the calendar however much data was summed into it.
+A detector takes any number of series in long form, at most one point per day, and returns the flagged
+points with ``method``, ``actual``, ``expected`` and ``deviation_pct``. A series is one window partition, so its
+size is bounded by the calendar however much data was summed into it.
 
-Values are worked on in whole numbers of their smallest decimal unit, held in doubles, and each expectation is
-kept as a fraction. Sums and cross-products are then exact up to 2 ** 53, so a point right on a threshold is
+Values are worked on as ``units``: whole numbers of their smallest decimal place, held in doubles. Expectations
+are kept as fractions. Sums and cross-products are then exact up to 2 ** 53, so a point right on a threshold is
 judged correctly, and beyond that they lose a digit rather than overflow.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import percent
 from tillbook.functions.dates import week_ending
-from tillbook.functions.windows import whole
 from tillbook.plans.anomalies.series import SERIES_KEYS
 
 # A standard deviation is a square root and never exact. This slack keeps a point on the threshold flagged.
 _ROOT_SLACK = 1 - 1e-13
 
 
-def _unit(series: DataFrame) -> int:
-    return 10 ** getattr(series.schema["value"].dataType, "scale", 0)
+def _in_units(series: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The series with ``units`` in place of ``value``, and the number of units in 1."""
+    unit = 10 ** getattr(series.schema["value"].dataType, "scale", 0)
+    return series.select(*keys, "date", (F.col("value") * unit).cast("double").alias("units")), unit
 
 
-def _in_units(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return series.select(*keys, "date", (F.col("value") * _unit(series)).cast("double").alias("units"))
-
-
-def _finding(series: DataFrame, method: str, numerator: Column, denominator: int = 1, signed: bool = True) -> list[Column]:
-    """The result columns for an expectation of ``numerator / denominator`` units."""
-    units, unit = F.col("units"), _unit(series)
-    return [
-        F.col("date"),
+def _finding(method: str, unit: int, numerator: Column, denominator: int = 1, signed: bool = True) -> Column:
+    """The struct that describes a point which was expected at ``numerator / denominator`` units."""
+    units = F.col("units")
+    return F.struct(
         F.lit(method).alias("method"),
         (units / unit).alias("actual"),
         (numerator / (denominator * unit)).alias("expected"),
         percent(units * denominator - numerator, numerator if signed else F.abs(numerator)).alias("deviation_pct"),
-    ]
+    )
+
+
+class Detector(ABC):
+    @abstractmethod
+    def flag(self, series: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+        """The unusual points of the series that ``keys`` tell apart."""
+
+
+class PointDetector(Detector):
+    """Judges each point by window statistics of its own series."""
+
+    @abstractmethod
+    def statistics(self, in_time: WindowSpec) -> dict[str, Column]:
+        """Window columns over ``units`` and ``place``, the number of earlier points."""
 
+    @abstractmethod
+    def verdict(self, unit: int) -> Column:
+        """The finding that follows from the statistics, or null."""
 
-def z_score(series: DataFrame, keys: Sequence[str] = SERIES_KEYS, window: int = 30, threshold: float = 3.2) -> DataFrame:
+    def flag(self, series: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+        return scan(series, keys, [self])
+
+
+def scan(series: DataFrame, keys: Sequence[str], detectors: Sequence[PointDetector]) -> DataFrame:
+    """Apply several detectors with one sort of the series; a point appears once for each that flags it."""
+    in_time = Window.partitionBy(*keys).orderBy("date")
+    points, unit = _in_units(series, keys)
+    points = points.withColumn("place", F.row_number().over(in_time) - 1)
+    verdicts = [f"verdict_{number}" for number in range(len(detectors))]
+    for name, detector in zip(verdicts, detectors):
+        points = points.withColumns(detector.statistics(in_time)).withColumn(name, detector.verdict(unit))
+    flagged = points.where(F.coalesce(*verdicts).isNotNull())
+    return flagged.select(*keys, "date", F.inline(F.array(*verdicts))).dropna(subset=["method"])
+
+
+@dataclass(frozen=True)
+class ZScore(PointDetector):
     """Points at least ``threshold`` sample standard deviations from the mean of the ``window`` points before them."""
-    before = Window.partitionBy(*keys).orderBy("date").rowsBetween(-window, -1)
-    total, spread = F.col("total"), F.col("spread")
-    is_far = F.abs(F.col("units") * window - total) >= spread * (window * threshold * _ROOT_SLACK)
-    return (
-        _in_units(series, keys)
-        .select(
-            "*",
-            F.count("*").over(before).alias("points"),
-            F.sum("units").over(before).alias("total"),
-            F.stddev_samp("units").over(before).alias("spread"),
-        )
-        .where((F.col("points") == window) & (spread > 0) & is_far)
-        .select(*keys, *_finding(series, "Z-Score", total, window))
-    )
 
+    window: int = 30
+    threshold: float = 3.2
+
+    def statistics(self, in_time: WindowSpec) -> dict[str, Column]:
+        before = in_time.rowsBetween(-self.window, -1)
+        return {"total": F.sum("units").over(before), "spread": F.stddev_samp("units").over(before)}
+
+    def verdict(self, unit: int) -> Column:
+        total, spread = F.col("total"), F.col("spread")
+        is_far = F.abs(F.col("units") * self.window - total) >= spread * (self.window * self.threshold * _ROOT_SLACK)
+        can_judge = (F.col("place") >= self.window) & (spread > 0)
+        return F.when(can_judge & is_far, _finding("Z-Score", unit, total, self.window))
 
-def iqr_fence(series: DataFrame, keys: Sequence[str] = SERIES_KEYS, ranges: float = 3.0) -> DataFrame:
+
+@dataclass(frozen=True)
+class IqrFence(PointDetector):
     """Points more than ``ranges`` interquartile ranges outside the quartiles of their whole series."""
-    units = F.col("units")
-    q1, median, q3 = (F.col("quartiles")[place] for place in range(3))
-    return (
-        _in_units(series, keys)
-        .withColumn("quartiles", F.percentile(units, [0.25, 0.5, 0.75]).over(whole(*keys)))
-        .where(F.greatest(q1 - units, units - q3) > (q3 - q1) * ranges)
-        .select(*keys, *_finding(series, "IQR Fence", median))
-    )
 
+    ranges: float = 3.0
+
+    def statistics(self, in_time: WindowSpec) -> dict[str, Column]:
+        whole_series = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {"quartiles": F.percentile("units", [0.25, 0.5, 0.75]).over(whole_series)}
+
+    def verdict(self, unit: int) -> Column:
+        q1, median, q3 = (F.col("quartiles")[place] for place in range(3))
+        beyond = F.greatest(q1 - F.col("units"), F.col("units") - q3)
+        return F.when(beyond > (q3 - q1) * self.ranges, _finding("IQR Fence", unit, median))
 
-def trend_deviation(series: DataFrame, keys: Sequence[str] = SERIES_KEYS, window: int = 60, threshold_pct: float = 50) -> DataFrame:
+
+@dataclass(frozen=True)
+class TrendDeviation(PointDetector):
     """Points that miss the least-squares line through the ``window`` points before them by ``threshold_pct``."""
-    in_time = Window.partitionBy(*keys).orderBy("date")
-    before = in_time.rowsBetween(-window, -1)
-    place, total = F.col("place"), F.col("total")
-    # For values y at places j = 0..n-1, the line's value at n is (6 * sum(j * y) - 2 * (n - 1) * sum(y)) / (n * (n - 1)).
-    forecast = (F.col("moment") - (place - window) * total) * 6 - total * (2 * (window - 1))
-    return (
-        _in_units(series, keys)
-        .withColumn("place", F.row_number().over(in_time) - 1)
-        .withColumns({"total": F.sum("units").over(before), "moment": F.sum(place * F.col("units")).over(before)})
-        .where(place >= window)
-        .select(*keys, *_finding(series, "Trend Deviation", forecast, window * (window - 1), signed=False))
-        .where(F.abs("deviation_pct") >= threshold_pct)
-    )
 
+    window: int = 60
+    threshold_pct: float = 50
+
+    def statistics(self, in_time: WindowSpec) -> dict[str, Column]:
+        before = in_time.rowsBetween(-self.window, -1)
+        return {"total": F.sum("units").over(before), "moment": F.sum(F.col("place") * F.col("units")).over(before)}
 
-def week_over_week(
-    series: DataFrame, keys: Sequence[str] = SERIES_KEYS, threshold_pct: float = 40, drop_partial: bool = False
-) -> DataFrame:
+    def verdict(self, unit: int) -> Column:
+        n, place, total = self.window, F.col("place"), F.col("total")
+        # The line through values y at j = 0..n-1 passes n at (6 * sum(j * y) - 2 * (n - 1) * sum(y)) / (n * (n - 1)).
+        forecast = (F.col("moment") - (place - n) * total) * 6 - total * (2 * (n - 1))
+        finding = _finding("Trend Deviation", unit, forecast, n * (n - 1), signed=False)
+        return F.when((place >= n) & (F.abs(finding["deviation_pct"]) >= self.threshold_pct), finding)
+
+
+@dataclass(frozen=True)
+class WeekOverWeek(Detector):
     """Weeks, dated by their Sunday, whose sum moves by ``threshold_pct`` against the week before.
 
     A week without points inside a series sums to 0. A series that starts or ends in midweek raises false
     alarms there; ``drop_partial`` leaves those two weeks out.
     """
-    in_time = Window.partitionBy(*keys).orderBy("week")
-    week, units, last_week, next_week = F.col("week"), F.col("units"), F.col("last_week"), F.col("next_week")
 
-    def with_neighbours(weeks: DataFrame) -> DataFrame:
-        return weeks.withColumns(
-            {"last_week": F.lag(week).over(in_time), "next_week": F.lead(week).over(in_time), "base": F.lag(units).over(in_time)}
-        )
+    threshold_pct: float = 40
+    drop_partial: bool = False
 
-    weeks = with_neighbours(
-        _in_units(series, keys)
-        .groupBy(*keys, week_ending("date").alias("week"))
-        .agg(F.sum(units).alias("units"), F.min("date").alias("first_day"), F.max("date").alias("last_day"))
-    )
-    if drop_partial:
-        starts_late = last_week.isNull() & (F.datediff(week, "first_day") < 6)
-        ends_early = next_week.isNull() & (F.col("last_day") < week)
-        weeks = with_neighbours(weeks.withColumn("units", F.when(~starts_late & ~ends_early, units)))
-
-    # Of a run of empty weeks only the first can be flagged: the others, and the week after, follow a sum of 0.
-    change = F.when(F.datediff(week, last_week) == 7, F.struct(week.alias("date"), units, "base"))
-    gap = F.when(F.datediff(next_week, week) > 7, F.struct(F.date_add(week, 7).alias("date"), F.lit(0.0).alias("units"), units.alias("base")))
-    return (
-        weeks.select(*keys, F.inline(F.array_compact(F.array(change, gap))))
-        .select(*keys, *_finding(series, "WoW Change", F.col("base")))
-        .where(F.abs("deviation_pct") >= threshold_pct)
-    )
+    def flag(self, series: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("date")
+        points, unit = _in_units(series, keys)
+        weeks = points.groupBy(*keys, week_ending("date").alias("date")).agg(
+            F.sum("units").alias("units"), F.min("date").alias("first_day"), F.max("date").alias("last_day")
+        )
+        if self.drop_partial:
+            starts_late = F.lag("date").over(in_time).isNull() & (F.datediff("date", "first_day") < 6)
+            ends_early = F.lead("date").over(in_time).isNull() & (F.datediff("date", "last_day") > 0)
+            weeks = weeks.withColumn("units", F.when(~starts_late & ~ends_early, F.col("units")))
+
+        # Each week also stands for the empty ones up to the next.
+        until = F.coalesce(F.date_sub(F.lead("date").over(in_time), 7), "date")
+        filled = (
+            weeks.withColumn("until", until)
+            .selectExpr("*", "explode(sequence(0, datediff(until, date), 7)) AS days_on")
+            .selectExpr(*keys, "date_add(date, days_on) AS date", "if(days_on = 0, units, 0) AS units")
+        )
+        return (
+            filled.withColumn("base", F.lag("units").over(in_time))
+            .withColumn("finding", _finding("WoW Change", unit, F.col("base")))
+            .select(*keys, "date", "finding.*")
+            .where(F.abs("deviation_pct") >= self.threshold_pct)
+        )

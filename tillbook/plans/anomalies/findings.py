@@ -1,6 +1,6 @@
 """From series to one graded, explained finding per unusual point."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +10,16 @@ from tillbook.functions.bands import Bands
 from tillbook.functions.text import any_contains
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.summaries import union_all
-from tillbook.plans.anomalies import detectors
+from tillbook.plans.anomalies.detectors import Detector, IqrFence, TrendDeviation, WeekOverWeek, ZScore
 from tillbook.plans.anomalies.narratives import narrative
 from tillbook.plans.anomalies.series import SERIES_KEYS
 
-Detector = Callable[[DataFrame], DataFrame]
-
 # The sources that each detector watches. Of equally severe findings, the earlier detector's is kept.
 COVERAGE: Mapping[Detector, Sequence[str]] = {
-    detectors.z_score: ("category", "region", "support", "marketing"),
-    detectors.week_over_week: ("category", "marketing"),
-    detectors.trend_deviation: ("category",),
-    detectors.iqr_fence: ("support",),
+    ZScore(): ("category", "region", "support", "marketing"),
+    WeekOverWeek(): ("category", "marketing"),
+    TrendDeviation(): ("category",),
+    IqrFence(): ("support",),
 }
 
 # Severity by absolute deviation in percent. A departure from an expectation of 0 has no percentage and is critical.
@@ -47,7 +45,7 @@ def detect(series: DataFrame, coverage: Mapping[Detector, Sequence[str]] = COVER
     """Run the detectors and keep the most severe finding per point. Each reads ``series``, so pass a stored frame."""
     flagged = union_all(
         [
-            detector(series.where(F.col("source").isin(*sources))).withColumn("turn", F.lit(turn))
+            detector.flag(series.where(F.col("source").isin(*sources))).withColumn("turn", F.lit(turn))
             for turn, (detector, sources) in enumerate(coverage.items())
         ]
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.anomalies import dashboard, detectors, findings, series
+from tillbook.plans.anomalies import dashboard, findings, series
+from tillbook.plans.anomalies.detectors import Detector, IqrFence, TrendDeviation, WeekOverWeek, ZScore, scan
 from tillbook.sources.reports import ReportFolder
 from tillbook.sources.tables import read_table
 from tillbook.sources.workspace import materialize
@@ -21,7 +22,7 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.company_series(_sales(spark, data_dir), _operations(spark, data_dir))
 
 
-def _watched_by(detector: findings.Detector, spark: SparkSession, data_dir: str) -> DataFrame:
+def _watched_by(detector: Detector, spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir).where(F.col("source").isin(*findings.COVERAGE[detector]))
 
 
@@ -37,33 +38,33 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def z_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden moves: days far from the mean of the thirty points before them."""
-    return detectors.z_score(_watched_by(detectors.z_score, spark, data_dir))
+    return ZScore().flag(_watched_by(ZScore(), spark, data_dir))
 
 
 def iqr_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme support days, judged against the whole series."""
-    return detectors.iqr_fence(series.operations_series(_operations(spark, data_dir), "support"))
+    return IqrFence().flag(series.operations_series(_operations(spark, data_dir), "support"))
 
 
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks whose category or marketing total moves by 40% or more."""
-    return detectors.week_over_week(_watched_by(detectors.week_over_week, spark, data_dir))
+    return WeekOverWeek().flag(_watched_by(WeekOverWeek(), spark, data_dir))
 
 
 def full_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly moves without the false alarms of series that start or end in midweek."""
-    return detectors.week_over_week(_watched_by(detectors.week_over_week, spark, data_dir), drop_partial=True)
+    return WeekOverWeek(drop_partial=True).flag(_watched_by(WeekOverWeek(), spark, data_dir))
 
 
 def trend_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a category misses its own trend by half or more."""
-    return detectors.trend_deviation(_watched_by(detectors.trend_deviation, spark, data_dir))
+    return TrendDeviation().flag(_watched_by(TrendDeviation(), spark, data_dir))
 
 
 def store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days in each store's own series, which company totals would hide."""
     stores = series.store_series(read_table(spark, data_dir, "store_days"))
-    return detectors.z_score(stores, series.STORE_KEYS).unionByName(detectors.iqr_fence(stores, series.STORE_KEYS))
+    return scan(stores, series.STORE_KEYS, [ZScore(), IqrFence()])
 
 
 def narratives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,20 @@ from tillbook.functions.dates import strict_utc_timestamp
 from tillbook.functions.money import line_total
 from tillbook.operators.dedup import first_per_key
 
-# Numbers are declared as variants: a decimal field would accept the text "12.5", and "n/a" would spoil the line.
-EVENT_SCHEMA = """struct<
-    event_id: string,
-    ts: string,
-    payload: struct<
-        order_id: string, customer_id: string, category: string, quantity: variant, unit_price: variant,
-        status: string, warehouse: string, source: string>>"""
+PAYLOAD_TYPES = {
+    "order_id": "string",
+    "customer_id": "string",
+    "category": "string",
+    "quantity": "int",
+    "unit_price": "decimal(12,2)",
+    "status": "string",
+    "warehouse": "string",
+    "source": "string",
+}
+
+# Numbers are read as variants first: a decimal field would accept the text "12.5", and "n/a" would spoil the line.
+_PAYLOAD = ", ".join(f"{name}: {'string' if kind == 'string' else 'variant'}" for name, kind in PAYLOAD_TYPES.items())
+EVENT_SCHEMA = f"struct<event_id: string, ts: string, payload: struct<{_PAYLOAD}>>"
 
 CURATED_SCHEMA = """
     batch_date date, event_id string, event_ts timestamp, order_id string, customer_id string, category string,
@@ -29,8 +36,14 @@ STATUS_FLAGS = {"is_completed": "delivered", "is_cancelled": "cancelled", "is_re
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def _number(field: str, data_type: str) -> Column:
-    return F.to_json(f"payload.{field}").try_cast(data_type).alias(field)
+def _payload_field(name: str, kind: str) -> Column:
+    field = F.col("event.payload")[name]
+    return (field if kind == "string" else F.to_json(field).try_cast(kind)).alias(name)
+
+
+def _evaluated_once(value: Column) -> Column:
+    """A generator of one value. Spark would copy a plain expression into every later filter that uses it."""
+    return F.explode(F.array(value))
 
 
 def parse(lines: DataFrame) -> DataFrame:
@@ -39,36 +52,28 @@ def parse(lines: DataFrame) -> DataFrame:
     A valid line is one JSON object with an ``event_id``, a ``payload`` object and a real UTC ``ts``.
     """
     # Spark stops reading at the end of the first JSON value. Inside a frame, text after it is noticed.
-    framed = F.concat(F.lit('{"values":['), "raw_line", F.lit('],"complete":true}'))
-    frame = F.from_json(framed, f"values array<{EVENT_SCHEMA}>, complete boolean, corrupt string", _STRICT_JSON)
-    event = F.expr("if(corrupt IS NULL AND complete AND array_size(values) = 1, values[0], NULL)")
-    # A generator keeps Spark from repeating the parse in every later filter and column.
-    parsed = (
-        lines.select("*", F.inline(F.array(frame)))
-        .select("line_id", "batch_date", "raw_line", event.alias("event"))
-        .select("*", "event.event_id", "event.payload", F.explode(F.array(strict_utc_timestamp("event.ts"))).alias("event_ts"))
-    )
+    framed = F.concat(F.lit('{"items":['), "raw_line", F.lit('],"complete":true}'))
+    frame = F.from_json(framed, f"items array<{EVENT_SCHEMA}>, complete boolean, corrupt string", _STRICT_JSON)
+    event = F.expr("if(frame.corrupt IS NULL AND frame.complete AND array_size(frame.items) = 1, frame.items[0], NULL)")
     reason = (
         F.when(F.isnull("event"), "malformed")
-        .when(F.isnull("event_id"), "no event id")
-        .when(F.isnull("payload"), "no payload")
+        .when(F.isnull("event.event_id"), "no event id")
+        .when(F.isnull("event.payload"), "no payload")
         .when(F.isnull("event_ts"), "unreadable time")
     )
-    return parsed.select(
-        "batch_date",
-        "event_id",
-        "event_ts",
-        "payload.order_id",
-        "payload.customer_id",
-        "payload.category",
-        _number("quantity", "int"),
-        _number("unit_price", "decimal(12,2)"),
-        "payload.status",
-        "payload.warehouse",
-        "payload.source",
-        "line_id",
-        reason.alias("reject_reason"),
-        F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
+    return (
+        lines.withColumn("frame", _evaluated_once(frame))
+        .withColumn("event", event)
+        .withColumn("event_ts", _evaluated_once(strict_utc_timestamp("event.ts")))
+        .select(
+            "batch_date",
+            "event.event_id",
+            "event_ts",
+            *(_payload_field(name, kind) for name, kind in PAYLOAD_TYPES.items()),
+            "line_id",
+            reason.alias("reject_reason"),
+            F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
+        )
     )
 
 

@@ -19,8 +19,8 @@ from tillbook.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
-# A raw file has one "<line_id><tab><line>" per row, so line breaks inside a line are percent-encoded.
-_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+# A raw file has one "<line_id><tab><line>" per row, so tabs and line breaks inside a line are percent-encoded.
+_ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 def _replaced(text: Column, pairs: Collection[tuple[str, str]]) -> Column:
@@ -53,11 +53,12 @@ class Lake:
 
     def raw_lines(self, days: Collection[date] | None = None) -> DataFrame:
         """The landed lines, exactly as they arrived."""
-        escaped = F.expr("substring(value, instr(value, '\t') + 1)")
+        text = F.substring_index("value", "\t", -1)
+        decoded = _replaced(text, [(code, character) for character, code in reversed(_ESCAPES)])
         return self.raw.read(days).select(
             F.substring_index("value", "\t", 1).cast("bigint").alias("line_id"),
             "batch_date",
-            _replaced(escaped, [(code, character) for character, code in reversed(_ESCAPES)]).alias("raw_line"),
+            F.when(F.col("value").contains("%"), decoded).otherwise(text).alias("raw_line"),
         )
 
     def curate(self, lines: DataFrame, days: Collection[date]) -> None:

@@ -1,9 +1,10 @@
 """The serving marts. Each is built from ``event_totals``; events without the mart's label are left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import ColumnOrName
 from tillbook.functions.arithmetic import HALF_EVEN, amount, or_zero, rounded_percent, rounded_ratio
 from tillbook.functions.windows import whole
 from tillbook.operators.summaries import roll_up
@@ -15,12 +16,12 @@ TOTALS_SCHEMA = """
     revenue decimal(22,2), priced bigint, completed bigint, returned bigint"""
 
 
-def event_totals(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def event_totals(events: DataFrame, keys: Sequence[str] = GRAIN) -> DataFrame:
     """Additive totals of curated events, by default at the grain that serves all marts.
 
     ``orders`` counts events that name an order, and ``priced`` those with a revenue.
     """
-    return events.groupBy(*(keys or GRAIN)).agg(
+    return events.groupBy(*keys).agg(
         F.count("order_id").alias("orders"),
         or_zero(F.sum("quantity")).alias("units"),
         amount(or_zero(F.sum("gross_revenue"))).alias("revenue"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import flag, ratio
 from tillbook.functions.dates import WEEKDAYS, iso_weekday, weekday_name
 from tillbook.operators.distribution import histogram, value_counts
-from tillbook.operators.summaries import best, breakdowns, roll_up
+from tillbook.operators.summaries import best, breakdowns, roll_up, stacked
 
 GRAIN = ("platform", "post_type", "day_number", "hour")
 MEASURES = ("posts", "rated_posts", "basis_points", "reached_posts", "reach")
@@ -91,16 +91,17 @@ def best_choices(facts: DataFrame) -> DataFrame:
 
 def correlations(posts: DataFrame, columns: Sequence[str] = CORRELATED) -> DataFrame:
     """Pearson correlation of every two columns, each over the rows where both are known; null if one is constant."""
-
-    def statistics(a: str, b: str) -> str:
-        both = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
-        varies = f"min({a}) {both} < max({a}) {both} AND min({b}) {both} < max({b}) {both}"
-        # Spelled out because corr() raises on a constant column in ANSI mode.
-        pearson = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
-        return f"struct('{a}' AS col_a, '{b}' AS col_b, regr_count({a}, {b}) AS pairs, if({varies}, {pearson}, NULL) AS corr)"
-
-    triangle = ", ".join(statistics(later, earlier) for earlier, later in combinations(columns, 2))
-    return posts.agg(F.expr(f"array({triangle})").alias("triangle")).select(F.inline("triangle"))
+    pairs = {
+        number: {"col_a": F.lit(a), "col_b": F.lit(b), "a": F.col(a).cast("double"), "b": F.col(b).cast("double")}
+        for number, (b, a) in enumerate(combinations(columns, 2))
+    }
+    # One blank row gives every pair a group even if there are no posts.
+    blank = posts.sparkSession.range(0, 1, 1, 1).select()
+    values = posts.unionByName(blank, allowMissingColumns=True).select(stacked("pair", pairs))
+    known = values.selectExpr("col_a", "col_b", "if(b IS NULL, NULL, a) AS a", "if(a IS NULL, NULL, b) AS b")
+    # Spelled out because corr() raises on a constant column in ANSI mode.
+    pearson = "if(min(a) < max(a) AND min(b) < max(b), covar_pop(a, b) / sqrt(var_pop(a) * var_pop(b)), NULL)"
+    return known.groupBy("col_a", "col_b").agg(F.count("a").alias("pairs"), F.expr(pearson).alias("corr"))
 
 
 def histograms(posts: DataFrame, metrics: Sequence[str] = ("likes", "shares", "comments"), bins: int = 40) -> DataFrame:

@@ -71,17 +71,18 @@ def calendar(days: DataFrame, years: int = 5, fiscal_start_month: int = 1) -> Da
 class Dimensions:
     """The dimension tables under a warehouse folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, fiscal_start_month: int = 1) -> None:
+        self.fiscal_start_month = fiscal_start_month
         self.date = StoredTable(spark, f"{root}/dim_date", DATE_SCHEMA)
         self.customer = StoredTable(spark, f"{root}/dim_customer", f"customer_sk bigint, {CUSTOMER_VERSION_SCHEMA}")
         self.product = StoredTable(spark, f"{root}/dim_product", PRODUCT_SCHEMA)
         self.geography = StoredTable(spark, f"{root}/dim_geography", GEOGRAPHY_SCHEMA)
         self.channel = StoredTable(spark, f"{root}/dim_channel", CHANNEL_SCHEMA)
 
-    def extend_calendar(self, lines: DataFrame, fiscal_start_month: int = 1) -> None:
+    def extend_calendar(self, lines: DataFrame) -> None:
         """Make the calendar cover the order dates of ``lines``, as well as all it covers now."""
         days = lines.select("order_date").union(self.date.read().select("full_date"))
-        self.date.replace(calendar(days, fiscal_start_month=fiscal_start_month))
+        self.date.replace(calendar(days, fiscal_start_month=self.fiscal_start_month))
 
     def load_customer_history(self, records: DataFrame) -> None:
         """Rebuild the versions of the customers in ``records``, which must hold every record of theirs."""

@@ -64,8 +64,8 @@ def check_feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_date_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None, fiscal_start_month: int = 1) -> DataFrame:
     """Store and return a calendar of at least five whole years that covers all sales."""
-    dimensions = Dimensions(spark, _root(spark, out_dir))
-    dimensions.extend_calendar(read_table(spark, data_dir, "order_lines"), fiscal_start_month)
+    dimensions = Dimensions(spark, _root(spark, out_dir), fiscal_start_month)
+    dimensions.extend_calendar(read_table(spark, data_dir, "order_lines"))
     return dimensions.date.read()
 
 
@@ -105,15 +105,16 @@ def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept sales per month with the year to date; also published as view ``vw_monthly_revenue``."""
-    analytics.monthly_revenue(_sales(spark, data_dir)).createOrReplaceTempView(analytics.MONTHLY_REVENUE_VIEW)
-    return spark.table(analytics.MONTHLY_REVENUE_VIEW)
+    months = analytics.monthly_revenue(_sales(spark, data_dir))
+    months.createOrReplaceTempView(analytics.MONTHLY_REVENUE_VIEW)
+    return months
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product sells and earns, ranked; also published as view ``vw_product_performance``."""
     ranked = analytics.product_performance(_sales(spark, data_dir), _products(spark, data_dir))
     ranked.createOrReplaceTempView(analytics.PRODUCT_PERFORMANCE_VIEW)
-    return spark.table(analytics.PRODUCT_PERFORMANCE_VIEW)
+    return ranked
 
 
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class MonthlySnapshot:
             self.table.replace(self.summarize(sales))
             return
         selected = sales.where(month_start("order_date").isin([month.replace(day=1) for month in months]))
-        self.table.replace_partitions(self.summarize(selected), {str(month.year * 100 + month.month) for month in months})
+        self.table.append(self.summarize(selected), replacing={str(month.year * 100 + month.month) for month in months})
 
     def grain_check(self) -> DataFrame:
         return unique_key_check(self.table.read(), TABLE_NAME, ["year", "month", *self.grain])

@@ -1,5 +1,6 @@
 """The star schema: loading the sales fact against its dimensions, and checking the result."""
 
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillbook.plans.warehouse.sales import PLACE, with_measures
 from tillbook.session import run_together
 from tillbook.sources.stored import Partitioning, StoredTable
 from tillbook.sources.tables import SCHEMAS
-from tillbook.sources.workspace import cached, materialize
+from tillbook.sources.workspace import materialize, materialize_all
 
 FACT_SCHEMA = """
     sales_sk bigint, order_line_id bigint, order_id bigint, date_key int, customer_id bigint, version_start date,
@@ -54,9 +55,9 @@ FOREIGN_KEYS = {
 class StarSchema:
     """Five dimensions, the sales fact with its rejected lines, and the monthly snapshot, under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, fiscal_start_month: int = 1) -> None:
         self.spark = spark
-        self.dimensions = Dimensions(spark, root)
+        self.dimensions = Dimensions(spark, root, fiscal_start_month)
         self.fact = StoredTable(spark, f"{root}/fact_sales", FACT_SCHEMA, Partitioning("year_month", "date_key div 100"))
         self.rejected = StoredTable(spark, f"{root}/rejected_lines", REJECTED_SCHEMA, Partitioning("year", "year(order_date)"))
         self.snapshot = snapshot.MonthlySnapshot(spark, root, snapshot.STAR_GRAIN)
@@ -71,60 +72,50 @@ class StarSchema:
             snapshot.TABLE_NAME: self.snapshot.table,
         }
 
-    def load(self, lines: DataFrame, customers: DataFrame, products: DataFrame, batch_id: str, fiscal_start_month: int = 1) -> None:
-        """Load a batch of order lines with the full customer and product exports, then check all keys.
+    def load(self, lines: DataFrame, customers: DataFrame, products: DataFrame, batch_id: str) -> None:
+        """Load a batch of order lines with the full customer and product exports, then check the keys.
 
-        Only the months that the batch touches are rewritten. Every step can be repeated, so a stopped load is
-        resumed by running it again.
+        Only the months that the batch touches are summarized and checked. Every step can be repeated, so a
+        stopped load is resumed by running it again.
         """
-        self.load_dimensions(lines, customers, products, fiscal_start_month)
-        self.repoint_sales()
+        version = self.fact.latest().version
+        self.load_dimensions(lines, customers, products)
         self.load_sales(lines, batch_id)
         refresh(self.snapshot.table, self.fact, lambda facts: self.snapshot.summarize(self._with_order_date(facts)))
-        run_together(self.spark, [lambda: require_passed(self.unique_key_checks()), lambda: require_passed(self.foreign_key_checks())])
+        months = self.fact.changes_since(version).touched
+        checks = [self.unique_key_checks(months), self.foreign_key_checks(months)]
+        run_together(self.spark, [partial(require_passed, check) for check in checks])
 
-    def load_dimensions(self, lines: DataFrame, customers: DataFrame, products: DataFrame, fiscal_start_month: int = 1) -> None:
+    def load_dimensions(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
+        """Bring all five dimensions up to date, and stored sales in line with the customers' histories."""
         loads = [
             partial(self.dimensions.load_customer_history, customers),
             partial(self.dimensions.load_products, products),
             partial(self.dimensions.add_places, lines),
             partial(self.dimensions.add_channels, lines),
-            partial(self.dimensions.extend_calendar, lines, fiscal_start_month),
+            partial(self.dimensions.extend_calendar, lines),
         ]
         run_together(self.spark, loads)
+        if self.fact.exists():
+            self._repoint_sales()
 
     def load_sales(self, lines: DataFrame, batch_id: str) -> None:
         """Merge order lines into the fact by their id, setting aside those with an unknown customer or product.
 
         A line that was rejected before leaves ``rejected_lines`` when a later batch brings it in.
         """
-        reason = F.when(F.isnull("customer_sk"), "unknown customer").when(F.isnull("product_sk"), "unknown product")
-        audit = {"reject_reason": reason, "etl_batch_id": F.lit(batch_id), "inserted_at": F.current_timestamp()}
-        # XXH64 maps single 64-bit numbers one to one, so this key is unique and stable without any lookup.
-        own_keys = {"sales_sk": F.xxhash64("order_line_id"), "date_key": date_key("order_date")}
-        with cached(self._with_dimension_keys(lines)) as keyed:
-            stamped = keyed.withColumns(audit)
-            accepted = with_measures(stamped.where(F.isnull("reject_reason"))).withColumns(own_keys)
-            merges = [
-                partial(merge, self.fact, accepted, "order_line_id"),
-                partial(merge, self.rejected, stamped.where(F.isnotnull("reject_reason")), "order_line_id", covering=keyed),
-            ]
-            run_together(self.spark, merges)
 
-    def repoint_sales(self) -> None:
-        """Point stored sales at the right customer version after late records have changed a customer's history."""
-        if not self.fact.exists():
-            return
-        stored = self.fact.read()
-        links = self._with_order_date(stored).select("order_line_id", "customer_id", "order_date", F.col("customer_sk").alias("linked"))
-        moved = self._with_customer_version(links).where("customer_sk != linked").select("order_line_id", "customer_sk", "version_start")
-        moved = materialize(moved)
-        if not moved.isEmpty():
-            merge(self.fact, materialize(stored.drop("customer_sk", "version_start").join(moved, "order_line_id")), "order_line_id")
+        def store(table: StoredTable, select: Callable[[DataFrame], DataFrame]) -> None:
+            rows = select(lines).withColumns({"etl_batch_id": F.lit(batch_id), "inserted_at": F.current_timestamp()})
+            merge(table, rows, "order_line_id", covering=lines)
+
+        outputs = [partial(store, self.fact, self._facts), partial(store, self.rejected, self._orphans)]
+        run_together(self.spark, outputs)
 
     def sales(self) -> DataFrame:
         """The fact with each line's date and place: the input of ``analytics`` and ``customer_value``."""
-        return lookup(self._with_order_date(self.fact.read()), self.dimensions.geography.read().select("geo_sk", *PLACE), ["geo_sk"], "left")
+        places = self.dimensions.geography.read().drop("first_load")
+        return lookup(self._with_order_date(self.fact.read()), places, ["geo_sk"], "left")
 
     def publish_views(self) -> None:
         """Make monthly revenue and product performance, as loaded now, available to SQL in this session."""
@@ -132,12 +123,14 @@ class StarSchema:
         analytics.monthly_revenue(sales).createOrReplaceTempView(analytics.MONTHLY_REVENUE_VIEW)
         analytics.product_performance(sales, products).createOrReplaceTempView(analytics.PRODUCT_PERFORMANCE_VIEW)
 
-    def unique_key_checks(self) -> DataFrame:
-        rows = {name: self.tables[name].read() for name in UNIQUE_KEYS}
-        return union_all([unique_key_check(rows[name], name, key) for name, keys in UNIQUE_KEYS.items() for key in keys])
+    def unique_key_checks(self, months: Collection[str] | None = None) -> DataFrame:
+        """Check all primary and natural keys; in the facts, of all ``months`` (as yyyyMM) or some."""
+        rows = self._contents(months)
+        return union_all([unique_key_check(rows[name], name, key) for name in UNIQUE_KEYS for key in UNIQUE_KEYS[name]])
 
-    def foreign_key_checks(self) -> DataFrame:
-        rows = {name: table.read() for name, table in self.tables.items()}
+    def foreign_key_checks(self, months: Collection[str] | None = None) -> DataFrame:
+        """Check that the facts of all ``months`` (as yyyyMM), or some, point at dimension rows that exist."""
+        rows = self._contents(months)
         return union_all(
             [
                 foreign_key_check(rows[fact], fact, column, rows[dimension], dimension)
@@ -148,16 +141,43 @@ class StarSchema:
 
     def row_counts(self) -> DataFrame:
         count = F.count("*").alias("row_count")
-        return union_all([table.read().agg(F.lit(name).alias("table_name"), count) for name, table in self.tables.items()])
+        return union_all([rows.agg(F.lit(name).alias("table_name"), count) for name, rows in self._contents().items()])
 
-    def _with_dimension_keys(self, lines: DataFrame) -> DataFrame:
-        keyed = lookup(self._with_customer_version(lines), self.dimensions.product.read().select("product_id", "product_sk"), ["product_id"], "left")
+    def _contents(self, months: Collection[str] | None = None) -> dict[str, DataFrame]:
+        return {name: table.read(months if name in FOREIGN_KEYS else None) for name, table in self.tables.items()}
+
+    def _facts(self, lines: DataFrame) -> DataFrame:
+        products = self.dimensions.product.read().select("product_id", "product_sk")
+        keyed = lookup(self._with_customer_version(lines), products, ["product_id"])
         keyed = lookup(keyed, self.dimensions.geography.read().drop("first_load"), PLACE, "left")
-        return lookup(keyed, self.dimensions.channel.read().drop("first_load"), ["channel"], "left")
+        keyed = lookup(keyed, self.dimensions.channel.read().drop("first_load"), ["channel"], "left")
+        # XXH64 maps single 64-bit numbers one to one, so this key is unique and stable without any lookup.
+        own_keys = {"sales_sk": F.xxhash64("order_line_id"), "date_key": date_key("order_date")}
+        return with_measures(keyed).withColumns(own_keys)
+
+    def _orphans(self, lines: DataFrame) -> DataFrame:
+        """Unknown keys are few, so finding them first spares shuffling all lines a second time."""
+        reasons = {"customer_id": "unknown customer", "product_id": "unknown product"}
+        known = {"customer_id": self.dimensions.customer.read(), "product_id": self.dimensions.product.read()}
+        unknown = materialize_all(*(lines.select(key).distinct().join(known[key], key, "left_anti") for key in reasons))
+        for (key, reason), keys in zip(reasons.items(), unknown):
+            lines = lookup(lines, keys.withColumn(reason, F.lit(reason)), [key], "left")
+        return lines.withColumn("reject_reason", F.coalesce(*reasons.values())).dropna(subset=["reject_reason"])
+
+    def _repoint_sales(self) -> None:
+        """A late record can split or remove the version that a stored sale points at."""
+        stored = self.fact.read()
+        links = self._with_order_date(stored).selectExpr("order_line_id", "customer_id", "order_date", "customer_sk was")
+        moved = self._with_customer_version(links).where("customer_sk != was")
+        moved = materialize(moved.select("order_line_id", "customer_sk", "version_start"))
+        if not moved.isEmpty():
+            repointed = stored.drop("customer_sk", "version_start").join(moved, "order_line_id")
+            merge(self.fact, repointed, "order_line_id", covering=moved)
 
     def _with_customer_version(self, rows: DataFrame) -> DataFrame:
         dated = with_version(rows, self.dimensions.customer.read(), "customer_id", "order_date", ["customer_sk"])
-        return dated.select(*rows.columns, "version.customer_sk", F.col("version.effective_start").alias("version_start"))
+        return dated.selectExpr(*rows.columns, "version.customer_sk", "version.effective_start AS version_start")
 
     def _with_order_date(self, facts: DataFrame) -> DataFrame:
-        return lookup(facts, self.dimensions.date.read().select("date_key", F.col("full_date").alias("order_date")), ["date_key"])
+        days = self.dimensions.date.read().selectExpr("date_key", "full_date AS order_date")
+        return lookup(facts, days, ["date_key"])

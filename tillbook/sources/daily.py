@@ -32,11 +32,9 @@ class DailyFolders:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all or some days. The folders of other days are not even listed."""
         wanted = [self.path] if days is None else map(self.folder_of, set(days))
-        folders = sorted(filter(self._files.exists, wanted))
+        folders = sorted(filter(self._holds_data, wanted))
         reader = self.spark.read.schema(f"{self.schema}, year int, month int, day int")
-        rows = reader.load(folders, self.file_format, basePath=self.path) if folders else None
-        if rows is None or not rows.inputFiles():
-            rows = reader.parquet()
+        rows = reader.load(folders, self.file_format, basePath=self.path) if folders else reader.parquet()
         return rows.withColumn("batch_date", F.make_date(*_LEVELS)).drop(*_LEVELS)
 
     def replace(self, rows: DataFrame, days: Collection[date] = ()) -> None:
@@ -53,3 +51,6 @@ class DailyFolders:
         for folder, names in before.items():
             if names and names == self._files.names_in(folder):
                 rows.select(*columns).limit(0).write.save(folder, self.file_format, "overwrite")
+
+    def _holds_data(self, folder: str) -> bool:
+        return any(not name.startswith(("_", ".")) for name in self._files.names_in(folder))

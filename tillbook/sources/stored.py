@@ -1,8 +1,8 @@
-"""Parquet tables that stay readable while they are replaced.
+"""Parquet tables that stay readable while they change.
 
 Spark's overwrite mode clears a folder before it fills it, so a stopped job loses the table, and a job cannot
-read the table it replaces. A ``StoredTable`` writes each change to a new folder and then publishes a small
-file that lists the folders now in force::
+read the table it replaces. A ``StoredTable`` has Spark write each change to a new folder, and then publishes a
+small file that lists the folders now in force::
 
     <path>/data/<id>/[<partition>=<value>/]part-*.parquet
     <path>/commits/00000007.json
@@ -12,7 +12,9 @@ A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` na
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources.filesystem import FileSystem
 
-_WHOLE_TABLE = ""
+# A partition that appends have spread over this many folders is rewritten into one.
+MAX_FOLDERS_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: the folder of each partition, relative to the table.
+    """One state of a table: its folders, relative to the table, each with the partition it belongs to.
 
     A derived table notes in ``source_version`` which version of its source it reflects.
     """
@@ -48,77 +51,104 @@ class Commit:
     source_version: int = 0
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What happened up to ``version``: the partitions ``touched``, those of them that lost rows, and the new rows."""
+
+    version: int
+    touched: set[str]
+    rewritten: set[str]
+    written: DataFrame
+
+
 class StoredTable:
-    """A table with a declared schema, replaced atomically as a whole or partition by partition."""
+    """A table with a declared schema, whose every change is atomic."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
+        self._partitioned_by = partitioning.expression if partitioning else None
         self._files = FileSystem(spark, path)
 
     def latest(self) -> Commit:
-        names = self._files.names_in(f"{self.path}/commits")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self._commit(max(versions, default=0))
+        return self._commit(self._latest_version())
 
     def exists(self) -> bool:
-        return self.latest().version > 0
+        return self._files.exists(self._commit_path(1))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows in force now, of all or some partitions. Later changes do not affect the frame."""
         folders = self.latest().folders
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folders[p]}" for p in sorted(wanted)))
+        return self._read(folder for folder in folders if partitions is None or folders[folder] in partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in."""
         return {row[0] for row in rows.select(self.partitioning.column()).distinct().collect()}
 
-    def changed_since(self, version: int) -> set[str]:
-        """The partitions that were added, replaced or emptied after ``version``."""
-        then, now = self._commit(version).folders, self.latest().folders
-        return {partition for partition, _ in then.items() ^ now.items()}
+    def changes_since(self, version: int) -> Changes:
+        then, now = self._commit(version), self.latest()
+        added = now.folders.keys() - then.folders.keys()
+        rewritten = {then.folders[folder] for folder in then.folders.keys() - now.folders.keys()}
+        return Changes(now.version, rewritten | {now.folders[folder] for folder in added}, rewritten, self._read(added))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        version = self.latest().version + 1
-        self._publish(Commit(version, self._write(rows), self._expression))
+        version = self._latest_version() + 1
+        self._publish(Commit(version, self._write(rows), self._partitioned_by))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], source_version: int = 0) -> None:
-        """Make ``rows`` the content of these partitions, emptying those without rows. Others keep their files."""
+    def append(self, rows: DataFrame, replacing: Collection[str] = (), source_version: int = 0) -> None:
+        """Add ``rows`` and, in the same step, empty the ``replacing`` partitions of what they held."""
         current = self.latest()
-        if current.version and current.partitioned_by != self._expression:
-            raise ValueError(f"{self.path} is partitioned by {current.partitioned_by}, not by {self._expression}")
-        written = self._write(rows)
-        if strays := written.keys() - set(partitions):
-            raise ValueError(f"rows belong in partitions that are not being replaced: {sorted(strays)}")
-        kept = {partition: folder for partition, folder in current.folders.items() if partition not in partitions}
+        if current.version and current.partitioned_by != self._partitioned_by:
+            raise ValueError(f"{self.path} is partitioned by {current.partitioned_by}, not by {self._partitioned_by}")
+        folder_counts = Counter(partition for partition in current.folders.values() if partition not in replacing)
+        if crowded := {partition for partition, count in folder_counts.items() if count >= MAX_FOLDERS_PER_PARTITION}:
+            rows = rows.select(*self.schema.names).unionByName(self.read(crowded))
+        gone = crowded.union(replacing)
+        kept = {folder: partition for folder, partition in current.folders.items() if partition not in gone}
         source_version = max(source_version, current.source_version)
-        self._publish(Commit(current.version + 1, kept | written, self._expression, source_version))
+        self._publish(Commit(current.version + 1, kept | self._write(rows), self._partitioned_by, source_version))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, safe to remove while no job uses the table."""
-        used = {folder.split("/")[1] for folder in self.latest().folders.values()}
-        return [f"{self.path}/data/{name}" for name in self._files.names_in(f"{self.path}/data") if name not in used]
+        used = self.latest().folders.keys()
+        unused = []
+        for write in self._files.names_in(f"{self.path}/data"):
+            folders = self._folders_of(f"data/{write}").keys()
+            unused += folders - used if folders & used else [f"data/{write}"]
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
-    @property
-    def _expression(self) -> str | None:
-        return self.partitioning.expression if self.partitioning else None
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        write = f"data/{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names).to(self.schema)
+        if self.partitioning:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.select("*", self.partitioning.column()).hint("rebalance", self.partitioning.name)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partitioning and self.partitioning.name)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> dict[str, str]:
         if self.partitioning is None:
-            rows.write.parquet(target)
-            return {_WHOLE_TABLE: folder}
-        name = self.partitioning.name
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        rows.select("*", self.partitioning.column()).hint("rebalance", name).write.parquet(target, partitionBy=name)
-        entries = (entry for entry in self._files.names_in(target) if entry.startswith(f"{name}="))
-        return {entry.removeprefix(f"{name}="): f"{folder}/{entry}" for entry in entries}
+            return {write: ""}
+        prefix = f"{self.partitioning.name}="
+        names = self._files.names_in(f"{self.path}/{write}")
+        return {f"{write}/{name}": name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def _latest_version(self) -> int:
+        """Versions are consecutive, so the last is found by bisection without listing a long history."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"

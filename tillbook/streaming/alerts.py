@@ -31,7 +31,8 @@ class SalesAlerts(StreamingJob):
     def apply(self, increment: DataFrame) -> None:
         self.totals.replace(increment)
         points = self.totals.read().select("category", "date", series.metric_rows(series.SALES_METRICS))
-        self.alerts.replace(detectors.z_score(points, ["category", "metric"]).withColumn("severity", findings.severity()))
+        flagged = detectors.ZScore().flag(points, ["category", "metric"])
+        self.alerts.replace(flagged.withColumn("severity", findings.severity()))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

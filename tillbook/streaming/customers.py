@@ -16,9 +16,9 @@ DAILY_RECORD_SCHEMA = """
 class CustomerHistory(StreamingJob):
     """Rebuilds the versions of just the customers that an increment mentions.
 
-    Each customer's last record of every day is kept beside the dimension: one that changed nothing when it came
-    opens a version after all if a late record lands before it. Both tables are rewritten by ``buckets`` of
-    customers, so choose more for a larger table; the number is fixed once the tables exist.
+    The records are appended to a table beside the dimension: one that changed nothing when it came opens a
+    version after all if a late record lands before it. The dimension is rewritten by ``buckets`` of customers, so
+    choose more for a larger table; the number is fixed once the tables exist.
     """
 
     input_table = "customer_records"
@@ -31,9 +31,10 @@ class CustomerHistory(StreamingJob):
 
     def apply(self, increment: DataFrame) -> None:
         arrived = materialize(CUSTOMER_HISTORY.daily_records(increment))
-        merge(self.records, arrived, "customer_id", lambda stored, new: CUSTOMER_HISTORY.daily_records(stored.unionByName(new)))
+        # A replayed increment is appended again, which is harmless: only one record per customer and day counts.
+        self.records.append(arrived)
         mentioned = self.records.read(self.records.partitions_of(arrived)).join(arrived, "customer_id", "left_semi")
-        merge(self.dimension, materialize(CUSTOMER_HISTORY.versions(mentioned)), "customer_id")
+        merge(self.dimension, CUSTOMER_HISTORY.versions(mentioned), "customer_id", covering=arrived)
 
     def result(self) -> DataFrame:
         return self.dimension.read()

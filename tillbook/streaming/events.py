@@ -1,15 +1,19 @@
 """Order events, curated continuously, and the daily category mart that follows them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_day
-from tillbook.operators.dedup import first_per_key
-from tillbook.operators.merge import merge, refresh
+from tillbook.operators.merge import merge_earliest, refresh
+from tillbook.operators.summaries import roll_up
 from tillbook.plans.lake import events, marts
 from tillbook.sources.stored import Partitioning, StoredTable
-from tillbook.sources.workspace import materialize
 from tillbook.streaming.base import StreamingJob
 
+# The UTC day of an event, whatever the session's time zone.
+EVENT_DAY = "date_from_unix_date(int(floor(unix_seconds(event_ts) / 86400)))"
+
+MART_KEYS = ("event_date", "category")
+MART_MEASURES = ("total_orders", "units", "revenue", "completed", "returned")
 MART_SCHEMA = """
     event_date date, category string, total_orders bigint, units bigint, revenue decimal(22,2), completed bigint,
     returned bigint"""
@@ -33,32 +37,34 @@ class EventCuration(StreamingJob):
         return events.parse(stream)
 
     def apply(self, increment: DataFrame) -> None:
-        def earliest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return first_per_key(stored.unionByName(arrived), ["event_id"], "line_id")
-
-        merge(self.events, materialize(events.curated(increment, once_per=["event_id"])), "event_id", earliest)
+        merge_earliest(self.events, events.curated(increment, once_per=["event_id"]), "event_id", "line_id")
 
     def result(self) -> DataFrame:
-        fields = ["event_id", "event_ts", "order_id", "customer_id", "category", "quantity", "unit_price", "status", "warehouse", "source"]
-        return self.events.read().select(*fields, "batch_date", "gross_revenue", *events.STATUS_FLAGS)
+        derived = ["batch_date", "gross_revenue", *events.STATUS_FLAGS]
+        return self.events.read().select("event_id", "event_ts", *events.PAYLOAD_TYPES, *derived)
 
 
 class DailyCategoryMart(EventCuration):
-    """Keeps totals per UTC event day and category current; only the days that an increment changes are recomputed."""
+    """Keeps totals per UTC event day and category current.
+
+    New events are added to their day's totals. A day is recomputed only if one of its events is displaced.
+    """
 
-    partitioning = Partitioning("event_day", "date_from_unix_date(int(floor(unix_seconds(event_ts) / 86400)))")
+    partitioning = Partitioning("event_day", EVENT_DAY)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.mart = StoredTable(spark, f"{root}/daily_category", MART_SCHEMA, Partitioning("event_day", "event_date"))
 
     def apply(self, increment: DataFrame) -> None:
-        def daily_totals(curated: DataFrame) -> DataFrame:
-            totals = marts.event_totals(curated.dropna(subset=["category"]), utc_day("event_ts").alias("event_date"), "category")
-            return totals.withColumnRenamed("orders", "total_orders")
-
         super().apply(increment)
-        refresh(self.mart, self.events, daily_totals)
+        refresh(self.mart, self.events, _daily_totals, add_up=lambda totals: roll_up(totals, MART_KEYS, MART_MEASURES))
 
     def result(self) -> DataFrame:
         return self.mart.read()
+
+
+def _daily_totals(curated: DataFrame) -> DataFrame:
+    dated = curated.dropna(subset=["category"]).withColumn("event_date", F.expr(EVENT_DAY))
+    totals = marts.event_totals(dated, MART_KEYS).withColumnRenamed("orders", "total_orders")
+    return totals.select(*MART_KEYS, *MART_MEASURES)
