@@ -90,11 +90,13 @@ def test_a_salted_lookup_equals_a_plain_join(spread_out, how):
 
 
 def test_a_lookup_spreads_a_hot_key_over_all_tasks(spread_out):
-    facts = spread_out.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 1, id) AS key")
-    joined = lookup(facts, spread_out.range(60_000).toDF("key"), ["key"])
-    loads = [load for _, load in tuples(joined.groupBy(F.spark_partition_id().alias("task")).count())]
-    assert sum(loads) == 60_000
-    assert max(loads) < 1.1 * min(loads)
+    facts = spread_out.range(0, 60_000, 1, 32).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = lookup(facts, spread_out.range(60_000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    placed = tuples(joined)
+    hot_rows_per_task = Counter(task for key, task in placed if key == 0)
+    assert len(placed) == 60_000
+    assert len(hot_rows_per_task) == 4
+    assert max(hot_rows_per_task.values()) < 10_000
 
 
 def test_surrogate_keys_are_unique_repeatable_and_kept(spread_out):

@@ -41,7 +41,8 @@ def no_broadcast(spark):
 def test_results_that_grow_with_the_data_are_never_gathered_or_broadcast(no_broadcast, sample_dir, job):
     plan = plan_of(job(no_broadcast, sample_dir))
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
-    assert not re.search(r"Sort [^\n]*\n[ :+-]*Exchange SinglePartition", plan)
+    # Only the one row per slice that carries running totals over may be sorted by a single task.
+    assert not re.search(r"Sort \[(?!_slice#\d+ ASC NULLS FIRST\])[^\n]*\n[ :+-]*Exchange SinglePartition", plan)
 
 
 def test_filters_and_columns_reach_the_scan(no_broadcast, sample_dir):

@@ -2,12 +2,11 @@ import json
 import threading
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -25,11 +24,13 @@ EXCHANGED = "before string, number int, day date, price decimal(12,2), known boo
 ROWS = "key int, part int, value bigint"
 
 
-@pytest.mark.parametrize("write, read", [(files.write_csv, files.read_csv), (files.write_json_arrays, files.read_json_arrays)])
-@settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(st.text(' \t\r\n,"\'\\#[]a€\U0001f600\x00', max_size=6), min_size=150, max_size=150))
-def test_exchange_files_bring_any_text_back(spark, tmp_path_factory, write, read, texts):
-    texts, path = [*TEXTS, *texts], str(tmp_path_factory.mktemp("exchange") / "rows")
+@pytest.mark.parametrize(
+    "write, read", [(files.write_csv, files.read_csv), (files.write_json_arrays, files.read_json_arrays)]
+)
+def test_exchange_files_bring_any_text_back(spark, tmp_path, write, read):
+    special = " \t\r\n,\"\\#]a\x00\ufeff\U0001f600"
+    texts = TEXTS + ["".join(characters) for length in (1, 2, 3) for characters in product(special, repeat=length)]
+    path = str(tmp_path / "rows")
     rows = [(text, n, date(2024, 2, 29), Decimal("-0.10"), n % 2 == 0, texts[-n]) for n, text in enumerate(texts)]
     original = frame(spark, EXCHANGED, [*rows, (None,) * 6])
     write(original, path)

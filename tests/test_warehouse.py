@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, tuples
-from tests.datasets import frame
+from tests.datasets import awkward_tables, frame, write_tables
 from tillbook.operators.keys import KeyViolation, require_passed
 from tillbook.plans.warehouse import analytics, customer_value, sql
 from tillbook.plans.warehouse.dimensions import CUSTOMER_HISTORY, Dimensions, calendar
@@ -58,16 +58,20 @@ def test_loading_again_changes_no_row_and_no_key(spark, star, awkward_dir):
     assert contents() == before
 
 
-def test_analyses_and_views_give_the_same_on_the_star_as_on_the_feeds(spark, star, awkward_dir):
+def test_analyses_and_views_give_the_same_on_the_star_as_on_the_feeds(spark, star, tmp_path):
+    tables, rejected = awkward_tables(), set(tuples(star.rejected.read(), "order_line_id"))
+    accepted = [line for line in tables["order_lines"] if (line["order_line_id"],) not in rejected]
+    feeds = write_tables(tmp_path, tables | {"order_lines": accepted})
+
     star.publish_views()
-    assert_matches_sql(spark.sql("SELECT * FROM vw_monthly_revenue"), sql.MONTHLY_REVENUE, awkward_dir)
-    assert_matches_sql(spark.sql("SELECT * FROM vw_product_performance"), sql.PRODUCT_PERFORMANCE, awkward_dir)
+    assert_matches_sql(spark.sql("SELECT * FROM vw_monthly_revenue"), sql.MONTHLY_REVENUE, feeds)
+    assert_matches_sql(spark.sql("SELECT * FROM vw_product_performance"), sql.PRODUCT_PERFORMANCE, feeds)
 
     sales, products = star.sales(), star.dimensions.product.read()
-    assert_matches_sql(analytics.geo_revenue(sales), sql.GEO_REVENUE, awkward_dir)
-    assert_matches_sql(analytics.category_ranking(sales, products), sql.CATEGORY_RANKING, awkward_dir)
+    assert_matches_sql(analytics.geo_revenue(sales), sql.GEO_REVENUE, feeds)
+    assert_matches_sql(analytics.category_ranking(sales, products), sql.CATEGORY_RANKING, feeds)
     values = customer_value.lifetime_values(sales, star.dimensions.customer.read().where("is_current"))
-    assert_matches_sql(customer_value.segments(values), sql.CUSTOMER_SEGMENTS, awkward_dir)
+    assert_matches_sql(customer_value.segments(values), sql.CUSTOMER_SEGMENTS, feeds)
 
 
 def test_the_checks_notice_a_damaged_dimension(spark, star):
@@ -82,7 +86,7 @@ def test_the_checks_notice_a_damaged_dimension(spark, star):
 
 def test_merging_an_extract_keeps_keys_and_can_be_repeated(spark, awkward_dir, tmp_path):
     records, dimensions = read_table(spark, awkward_dir, "customer_records"), Dimensions(spark, str(tmp_path))
-    dimensions.load_customer_history(records.where("record_id <= 150"))
+    dimensions.load_customer_history(records.where("record_id <= 190"))
     identity = ["customer_sk", "customer_id", "effective_start"]
     before = tuples(dimensions.customer.read(), *identity)
 

@@ -1,25 +1,40 @@
 """Looking up many rows in a table of any size, however unevenly they use its keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Salting this many of the most frequent keys leaves no other key with over a thousandth of the rows.
-HOT_KEYS = 1000
+# A frequent key is split until each piece is at most this fraction of an average task's rows.
+PIECE_OF_A_TASK = 1 / 16
 HOT_KEY_SAMPLE = 0.01
 
+# A key left unsalted by this bound has under a thousandth of the rows, and adaptive execution can split it.
+MAX_HOT_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     The table is broadcast only if it is within the session's broadcast threshold. Otherwise both sides are
-    shuffled, with the most frequent keys of ``rows`` salted over all tasks. A sample picks those keys; it
-    decides where rows are joined and has no effect on the result.
+    shuffled, with the most frequent keys of ``rows`` salted. A sample finds those keys; it decides where rows
+    are joined and has no effect on the result.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hot = _hot_keys(rows.selectExpr(f"{key_hash} AS key_hash"))
+    if not hot:
+        return rows.join(table, list(keys), how)
+
+    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    pieces = F.expr(f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)")
+    # Salting by input partition spreads even identical rows, and a retried task sends them the same way.
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,17 +43,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sampled = rows.selectExpr(f"{key_hash} AS key_hash").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
-    hot = sampled.where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS).collect()
-    if not hot:
-        return rows.join(table, list(keys), how)
-
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salting by input partition spreads even identical rows, and a retried task sends them the same way.
-    row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    table_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", row_salt).join(table.withColumn("_salt", table_salt), [*keys, "_salt"], how)
-    return salted.drop("_salt")
+def _hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """The number of pieces that each frequent key hash should be split into."""
+    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = hashes.sample(HOT_KEY_SAMPLE, seed=0).rollup("key_hash").agg(F.count("*").alias("n"))
+    # The roll-up's total, which has a null key, sorts first.
+    frequent = sampled.where("n > 1").orderBy(F.desc("n"), "key_hash").take(MAX_HOT_KEYS + 1)
+    pieces = {key.key_hash: math.ceil(key.n / frequent[0].n * tasks / PIECE_OF_A_TASK) for key in frequent[1:]}
+    return {key_hash: count for key_hash, count in pieces.items() if count > 1}
