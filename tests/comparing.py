@@ -1,5 +1,7 @@
 """Comparing a Spark result with a DuckDB statement over the same tables."""
 
+import csv
+import io
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -61,3 +63,14 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 def files_under(folder: Path | str) -> dict[Path, int]:
     """Every data file below a folder with the time it was written, to tell whether any was touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def report_in(out_dir: Path) -> Path:
+    """The folder of the one report run that wrote to ``out_dir``."""
+    (folder,) = out_dir.glob("*/*")
+    return folder
+
+
+def exported(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV export in the order written, read without Spark."""
+    return [row for part in sorted(files_under(folder)) for row in csv.DictReader(io.StringIO(part.read_text()))]

@@ -42,4 +42,5 @@ def test_a_stopped_load_stays_readable_and_resumes_without_doubling(spark, awkwa
 
     for feed, statement in zip(feeds.all_feeds(), [sql.CLEAN_CUSTOMERS, sql.CLEAN_PRODUCTS, sql.CLEAN_ORDERS]):
         assert_matches_sql(target.table(feed).read(), statement, awkward_dir)
-        assert_matches_sql(read_csv(spark, f"{target.root}/processed/{feed.name}", feed.clean_schema), statement, awkward_dir)
+        _, latest_export = sorted((tmp_path / "target" / "processed" / feed.name).iterdir())
+        assert_matches_sql(read_csv(spark, str(latest_export), feed.clean_schema), statement, awkward_dir)

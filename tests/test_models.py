@@ -1,13 +1,12 @@
 """The two models by held-out accuracy, and everything derived from their scores against plain Python."""
 
-import csv
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import files_under, tuples
+from tests.comparing import exported, report_in, tuples
 from tests.datasets import frame
 from tillbook.operators import evaluation
 from tillbook.operators.learning import random_split
@@ -77,10 +76,9 @@ def test_the_churn_report_lists_the_riskiest_tenth_of_a_repeatable_model(spark,
     threshold = np.quantile([score for _, score in scores], 0.9)
     assert tuples(listed, "customer_id", "churn_prob") == [row for row in scores if row[1] >= threshold]
 
-    parts = sorted(files_under(tmp_path / "churn" / "high_risk_customers"))
-    exported = [float(row["churn_prob"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert exported == sorted((score for _, score in scores if score >= threshold), reverse=True)
-    assert "Held-out AUC: 0." in (tmp_path / "churn" / "findings.txt").read_text()
+    written = [float(row["churn_prob"]) for row in exported(report_in(tmp_path) / "high_risk_customers")]
+    assert written == sorted((score for _, score in scores if score >= threshold), reverse=True)
+    assert "Held-out AUC: 0." in (report_in(tmp_path) / "findings.txt").read_text()
 
 
 def test_awkward_subscribers_of_one_class_are_all_scored_after_a_load(spark, awkward_dir):
@@ -176,5 +174,5 @@ def test_cross_validation_sums_up_its_folds(spark, sample_dir):
 def test_the_valuation_report_is_written_for_awkward_players(spark, awkward_dir, tmp_path):
     listed = player_jobs.valuation_report(spark, awkward_dir, str(tmp_path), FEW_TREES)
     assert listed.select("test_r2").distinct().count() == 1
-    written = {path.name for path in (tmp_path / "players").iterdir()}
+    written = {path.name for path in report_in(tmp_path).iterdir()}
     assert written >= {"undervalued", "overvalued", "position_summary", "league_summary", "feature_importance", "findings.txt"}

@@ -1,13 +1,10 @@
 """What the report jobs write, run through the command line."""
 
-import csv
-import io
 import re
-from pathlib import Path
 
 import pytest
 
-from tests.comparing import files_under
+from tests.comparing import exported, report_in
 from tillbook import cli
 from tillbook.plans.etl import feeds
 from tillbook.sources.tables import read_table
@@ -26,22 +23,18 @@ REPORTS = {
 }
 
 
-def exported(folder: Path) -> list[dict[str, str]]:
-    return [row for part in sorted(files_under(folder)) for row in csv.DictReader(io.StringIO(part.read_text()))]
-
-
 @pytest.mark.parametrize("job", REPORTS)
 def test_a_report_writes_its_tables_and_findings(spark, sample_dir, tmp_path, job):
     tables, findings = REPORTS[job]
     cli.main(["run", job, sample_dir, "--out-dir", str(tmp_path)])
-    folder = tmp_path / job.split(".")[0]
+    folder = report_in(tmp_path)
     assert sorted(path.name for path in folder.iterdir() if path.is_dir() and exported(path)) == tables.split()
     assert findings is None or re.search(findings, (folder / "findings.txt").read_text())
 
 
 def test_anomalies_are_listed_by_severity_then_date(spark, sample_dir, tmp_path):
     cli.main(["run", "anomalies.report", sample_dir, "--out-dir", str(tmp_path)])
-    folder, levels = tmp_path / "anomalies", ["critical", "warning", "info"]
+    folder, levels = report_in(tmp_path), ["critical", "warning", "info"]
     listed = [(levels.index(row["severity"]), row["date"]) for row in exported(folder / "anomalies")]
     assert listed == sorted(listed)
     counts = {row["label"]: int(row["anomalies"]) for row in exported(folder / "severity_counts")}
@@ -54,11 +47,11 @@ def test_anomalies_are_listed_by_severity_then_date(spark, sample_dir, tmp_path)
 def test_weights_and_budget_are_parameters(spark, sample_dir, tmp_path):
     options = ["--out-dir", str(tmp_path), "--weights", '{"total_spend": 1}', "--budget", "1000"]
     cli.main(["run", "platforms.budget_report", sample_dir, *options])
-    shares = exported(tmp_path / "platforms" / "budget_recommendation")
+    shares = exported(report_in(tmp_path) / "budget_recommendation")
     assert [shares[0]["platform_score"], shares[-1]["platform_score"]] == ["10.0", "0.0"]
     assert shares == sorted(shares, key=lambda row: -float(row["total_spend"]))
     assert sum(float(row["recommended_budget"]) for row in shares) == pytest.approx(1000, abs=3)
-    assert f"Best total_spend: {shares[0]['platform']}" in (tmp_path / "platforms" / "findings.txt").read_text()
+    assert f"Best total_spend: {shares[0]['platform']}" in (report_in(tmp_path) / "findings.txt").read_text()
 
 
 def test_a_result_can_be_saved_as_of_another_date(spark, sample_dir, tmp_path):

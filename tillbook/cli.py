@@ -57,7 +57,7 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in OPTIONS and value is not None}
     result = arguments.function(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.save:
-        write_csv(result, f"{arguments.save}/{arguments.job}")
+        write_csv(result, arguments.save)
     else:
         result.show(arguments.rows, truncate=False)
 
@@ -85,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         job.set_defaults(function=function)
         job.add_argument("data_dir", help="the folder with the input tables, as <name>.parquet")
         job.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
-        job.add_argument("--save", metavar="DIR", help="write the whole result as CSV to DIR/<job> instead")
+        job.add_argument("--save", metavar="DIR", help="write the whole result as CSV to this new folder instead")
         for option in filter(OPTIONS.__contains__, inspect.signature(function).parameters):
             job.add_argument("--" + option.replace("_", "-"), **OPTIONS[option])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import ColumnOrName
 from tillbook.functions.windows import so_far
 from tillbook.operators.joins import lookup
+from tillbook.operators.summaries import roll_up
 from tillbook.session import run_together
 from tillbook.sources.workspace import materialize
 
@@ -28,28 +29,34 @@ def running_totals(
     ranged = rows.withColumns(dict(weights)).repartitionByRange(*by, *order)
     # Slice bounds come from a sample, so they are fixed by storing the result before it is read twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    if len(sliced.inputFiles()) > 1:
+        return _carried_over(sliced, order, list(weights), by).drop("_slice")
 
+    # Adaptive execution found the rows few enough for one slice, so there is nothing to carry over.
+    through_row = so_far(*order, by=["_slice", *by])
+    group = through_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {name: F.sum(name).over(through_row) for name in weights}
+    return sliced.withColumns(sums | {f"{name}_total": F.sum(name).over(group) for name in weights}).drop("_slice")
+
+
+def _carried_over(sliced: DataFrame, order: Sequence[ColumnOrName], weights: list[str], by: Sequence[str]) -> DataFrame:
+    """Head each slice with a row that holds the sums of the slices before it, and sum on from there."""
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openers = (
-        sliced.groupBy("_slice", *by)
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .select(
-            "_slice",
-            *by,
-            F.lit(True).alias("_opens"),
-            *(F.sum(name).over(earlier).alias(name) for name in weights),
-            *(F.sum(name).over(every).alias(f"{name}_total") for name in weights),
-        )
+    openers = roll_up(sliced, ["_slice", *by], weights).select(
+        "_slice",
+        *by,
+        F.lit(True).alias("_opens"),
+        *(F.sum(name).over(earlier).alias(name) for name in weights),
+        *(F.sum(name).over(every).alias(f"{name}_total") for name in weights),
     )
 
-    # Each slice is headed by a row that carries in what came before it.
     through_row = so_far(F.desc_nulls_last("_opens"), *order, by=["_slice", *by])
     sums = {name: F.sum(name).over(through_row) for name in weights}
     totals = {f"{name}_total": F.first(f"{name}_total").over(through_row) for name in weights}
     summed = sliced.unionByName(openers, allowMissingColumns=True).withColumns(sums | totals)
-    return summed.where(F.isnull("_opens")).drop("_slice", "_opens")
+    return summed.where(F.isnull("_opens")).drop("_opens")
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()) -> DataFrame:

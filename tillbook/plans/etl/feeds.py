@@ -14,6 +14,7 @@ from tillbook.plans.etl import cleaning
 from tillbook.session import run_together
 from tillbook.sources.files import read_csv, read_json_arrays, write_csv, write_json_arrays
 from tillbook.sources.tables import SCHEMAS, read_table
+from tillbook.sources.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,10 @@ class Feed:
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
         return self.read_files(spark, f"{source_dir}/{self.name}", SCHEMAS[self.input_table])
 
+    def export_folder(self, root: str) -> str:
+        """A new folder for a CSV copy of the cleaned rows."""
+        return run_folder(f"{root}/processed/{self.name}")
+
     def clean_into(self, raw: DataFrame, write: Callable[[DataFrame], None]) -> None:
         """Clean and write the rows, and log how many went in and came out. Counting takes no extra scan."""
         before, after = Observation(), Observation()
@@ -65,5 +70,5 @@ def all_feeds(as_of: date = DEFAULT_AS_OF) -> list[Feed]:
 
 
 def extract_all(spark: SparkSession, data_dir: str, source_dir: str) -> None:
-    """Export the input tables as the files that a load reads."""
+    """Export the input tables to a new ``source_dir``, as the files that a load reads."""
     run_together(spark, [partial(feed.extract, spark, data_dir, source_dir) for feed in all_feeds()])

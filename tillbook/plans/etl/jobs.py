@@ -11,11 +11,11 @@ from tillbook.plans.etl import cleaning, feeds
 from tillbook.plans.etl.load import run_load
 from tillbook.sources.files import read_csv, write_csv
 from tillbook.sources.tables import read_table
-from tillbook.sources.workspace import output_folder
+from tillbook.sources.workspace import output_folder, run_folder
 
 
 def _export_cleaned(feed: feeds.Feed, raw: DataFrame, root: str) -> DataFrame:
-    path = f"{root}/processed/{feed.name}"
+    path = feed.export_folder(root)
     feed.clean_into(raw, lambda cleaned: write_csv(cleaned, path))
     return read_csv(raw.sparkSession, path, feed.clean_schema)
 
@@ -35,8 +35,9 @@ def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def clean_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the catalogue from JSON array files to a CSV with margins and price tiers, and return what was written."""
     feed, root = feeds.products(), output_folder(spark, "etl", out_dir)
-    feed.extract(spark, data_dir, f"{root}/raw")
-    return _export_cleaned(feed, feed.read(spark, f"{root}/raw"), root)
+    source_dir = run_folder(f"{root}/raw")
+    feed.extract(spark, data_dir, source_dir)
+    return _export_cleaned(feed, feed.read(spark, source_dir), root)
 
 
 def approx_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +51,6 @@ def warehouse_load(
 ) -> DataFrame:
     """Extract the three feeds to files, clean and load them with an audit trail; return the validation row."""
     root = output_folder(spark, "etl", out_dir)
-    feeds.extract_all(spark, data_dir, f"{root}/raw")
-    return run_load(spark, f"{root}/raw", root, run_id or uuid.uuid4().hex, feeds.all_feeds(as_of))
+    source_dir = run_folder(f"{root}/raw")
+    feeds.extract_all(spark, data_dir, source_dir)
+    return run_load(spark, source_dir, root, run_id or uuid.uuid4().hex, feeds.all_feeds(as_of))

@@ -46,7 +46,7 @@ class EtlTarget:
         table = self.table(feed)
         feed.clean_into(feed.read(self.spark, source_dir), table.replace)
         loaded = table.read()
-        write_csv(loaded, f"{self.root}/processed/{feed.name}")
+        write_csv(loaded, feed.export_folder(self.root))
         entry = loaded.agg(
             F.lit(run_id).alias("run_id"),
             F.lit(feed.table).alias("table_name"),

@@ -26,8 +26,8 @@ JSON_ROWS_PER_FILE = 100_000
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with CSV files that have a header."""
-    frame.write.options(**_CSV, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path, mode="overwrite")
+    """Write CSV files with a header to the new folder ``path``."""
+    frame.write.options(**_CSV, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_json_arrays(frame: DataFrame, path: str, rows_per_file: int = JSON_ROWS_PER_FILE) -> None:
-    """Replace the folder at ``path`` with files that each hold one multi-line JSON array.
+    """Write files that each hold one multi-line JSON array to the new folder ``path``.
 
     Spark writes only JSON lines. Here it still encodes the rows, and each task puts brackets and commas
     around its own, so nothing is shuffled.
@@ -50,7 +50,7 @@ def write_json_arrays(frame: DataFrame, path: str, rows_per_file: int = JSON_ROW
 
     encoded = frame.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("object"))
     documents = encoded.mapInArrow(bracket, "document string")
-    documents.write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
+    documents.write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -28,7 +28,8 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        with closing(self._files.create(self._path(path))) as stream:
+        """Create a file, which must not exist yet."""
+        with closing(self._files.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
     def publish_text(self, path: str, text: str) -> None:

@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.session import run_together
 from tillbook.sources.files import read_csv, write_csv
 from tillbook.sources.filesystem import FileSystem
-from tillbook.sources.workspace import output_folder
+from tillbook.sources.workspace import output_folder, run_folder
 
 log = logging.getLogger(__name__)
 
 
 class ReportFolder:
-    """``<out_dir>/<name>``, or a new folder in the shared working space if no ``out_dir`` is given."""
+    """A new folder under ``<out_dir>/<name>``, or in the shared working space if no ``out_dir`` is given."""
 
     def __init__(self, spark: SparkSession, name: str, out_dir: str | None = None) -> None:
         self.spark = spark
-        self.path = output_folder(spark, name, out_dir)
+        self.path = run_folder(output_folder(spark, name, out_dir))
 
     def write_tables(self, **tables: DataFrame) -> None:
-        """Replace one CSV folder per table, writing them all at once."""
+        """Write one CSV folder per table, all at once."""
         run_together(self.spark, [partial(write_csv, rows, f"{self.path}/{name}") for name, rows in tables.items()])
         log.info("wrote %s to %s", ", ".join(tables), self.path)
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """Where a job keeps its results: ``<out_dir>/<name>``, or a new folder if the caller names none."""
+    """Where a job keeps its tables from run to run: ``<out_dir>/<name>``, or a new folder if the caller names none."""
     return f"{out_dir}/{name}" if out_dir else new_folder(spark, name)
 
 
+def run_folder(parent: str) -> str:
+    """A new folder for one run's exports, so that no earlier export is overwritten. The names sort by time."""
+    return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it back from the shared folder.
 
