@@ -9,6 +9,7 @@ import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -213,7 +214,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             churned=[0, 0, 1, 2],
         ),
         "nps_surveys": rows(
-            160, None, survey_month=[day.replace(day=1) for day in order_days[:14]], score=[-1, 6, 7, 8, 9, 10, 99, None]
+            160,
+            None,
+            survey_month=[day.replace(day=1) for day in order_days[:14]],
+            score=[-1, 6, 7, 8, 9, 10, 99, None],
         ),
         "store_days": [
             report | {"sale_date": day}
@@ -257,7 +261,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             "post_id",
             platform=LABELS,
             post_type=LABELS,
-            posted_at=[datetime(2023, month, day, hour, 30) for month in (3, 4) for day in (1, 12) for hour in (2, 10, 23)],
+            posted_at=[datetime(2023, *moment, 30) for moment in product((3, 4), (1, 12), (2, 10, 23))],
             reach=[0, 32, 160, 800, 2_000_000_000, None],
             impressions=[7, None],
             likes=[*counts, 2_000_000_000],

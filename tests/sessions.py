@@ -18,7 +18,11 @@ UNUSUAL = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.
 
 
 def local_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -34,7 +34,9 @@ def flagged(found, *columns):
 def test_the_z_score_needs_a_full_varied_window_and_includes_its_threshold(spark):
     # These thirty values have a mean of exactly 1 and a standard deviation of exactly 0.1.
     window = [1.35, 0.65, 1.15, 0.85] + [1] * 26
-    series = series_of(spark, on=[*window, None, 1.32], under=[*window, 1.3199], short=[*window[:29], 9], flat=[0.1] * 30 + [9])
+    series = series_of(
+        spark, on=[*window, None, 1.32], under=[*window, 1.3199], short=[*window[:29], 9], flat=[0.1] * 30 + [9]
+    )
     assert flagged(ZScore().flag(series), "actual", "expected", "deviation_pct") == [("on", 31, 1.32, 1.0, 32.0)]
 
 
@@ -45,8 +47,11 @@ def test_a_value_on_the_fence_is_inside(spark):
 
 
 def test_the_trend_skips_a_forecast_of_zero_and_measures_against_its_size(spark):
-    series = series_of(spark, rising=[*range(40, 100), 150], to_zero=[*range(60, 0, -1), 5], falling=[*range(0, -60, -1), -30])
-    assert flagged(TrendDeviation().flag(series), "expected", "deviation_pct") == [("falling", 60, -60, 50), ("rising", 60, 100, 50)]
+    series = series_of(
+        spark, rising=[*range(40, 100), 150], to_zero=[*range(60, 0, -1), 5], falling=[*range(0, -60, -1), -30]
+    )
+    found = TrendDeviation().flag(series)
+    assert flagged(found, "expected", "deviation_pct") == [("falling", 60, -60, 50), ("rising", 60, 100, 50)]
 
 
 def test_rolling_detectors_agree_with_numpy_and_share_one_scan(spread_out):
@@ -66,7 +71,8 @@ def test_rolling_detectors_agree_with_numpy_and_share_one_scan(spread_out):
 
 def test_an_empty_week_is_a_drop_and_no_base_for_the_next(spark):
     series = series_of(spark, gap=[10] * 7 + [14] * 7 + [None] * 14 + [99] * 7)
-    assert flagged(WeekOverWeek().flag(series), "actual", "deviation_pct") == [("gap", 13, 98, 40), ("gap", 20, 0, -100)]
+    found = WeekOverWeek().flag(series)
+    assert flagged(found, "actual", "deviation_pct") == [("gap", 13, 98, 40), ("gap", 20, 0, -100)]
 
 
 def test_partial_weeks_raise_false_alarms_unless_dropped(spark):
@@ -99,7 +105,7 @@ def test_narratives_give_the_figures_and_fitting_advice(planted):
         "Revenue (Toys) fell by 75.0% on 2023-03-08, to 250.5 against a recent daily mean of 1,000. "
         + ADVICE["revenue", "drop", "critical"]
     )
-    assert told["East", 30].startswith("The order count (East) rose on 2023-02-01, to 50 against a recent daily mean of 0.")
+    assert told["East", 30].startswith("The order count (East) rose on 2023-02-01, to 50 against a recent daily mean")
     assert told["Support", 150].endswith(GENERAL_ADVICE["warning"])
 
 

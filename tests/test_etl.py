@@ -17,11 +17,13 @@ def test_the_median_counts_each_order_once_and_is_not_rounded(spark):
     prices = [(1, Decimal("0.01")), (2, Decimal("0.02")), (2, Decimal("0.02")), (3, None)]
     orders = frame(spark, "shop_orders", [order | {"order_id": key, "unit_price": price} for key, price in prices])
     filled = cleaning.clean_orders(orders).where("order_id = 3").first()
-    assert (filled.unit_price, filled.gross_revenue, filled.net_revenue) == tuple(map(Decimal, ["0.015", "0.04", "0.02"]))
+    assert filled.unit_price == Decimal("0.015")
+    assert (filled.gross_revenue, filled.net_revenue) == (Decimal("0.04"), Decimal("0.02"))
 
 
 def test_a_stopped_load_stays_readable_and_resumes_without_doubling(spark, awkward_dir, tmp_path, caplog):
-    source, partial, target = str(tmp_path / "raw"), str(tmp_path / "partial"), EtlTarget(spark, str(tmp_path / "target"))
+    source, partial = str(tmp_path / "raw"), str(tmp_path / "partial")
+    target = EtlTarget(spark, str(tmp_path / "target"))
     feeds.extract_all(spark, awkward_dir, source)
     with caplog.at_level(logging.INFO, "tillbook"):
         validation = tuples(run_load(spark, source, target.root, "first"))
@@ -38,7 +40,8 @@ def test_a_stopped_load_stays_readable_and_resumes_without_doubling(spark, awkwa
     assert tuples(run_load(spark, source, target.root, "second")) == validation
     assert files_under(tmp_path / "target" / "dim_customers") == customer_files
     sizes = list(zip(["dim_customers", "dim_products", "fact_orders"], validation[0]))
-    assert tuples(target.audit_log(), "run_id", "table_name", "rows") == [(run, *size) for run in ("first", "second") for size in sizes]
+    audited = tuples(target.audit_log(), "run_id", "table_name", "rows")
+    assert audited == [(run, *size) for run in ("first", "second") for size in sizes]
 
     for feed, statement in zip(feeds.all_feeds(), [sql.CLEAN_CUSTOMERS, sql.CLEAN_PRODUCTS, sql.CLEAN_ORDERS]):
         assert_matches_sql(target.table(feed).read(), statement, awkward_dir)

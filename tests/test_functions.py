@@ -54,8 +54,8 @@ def test_a_mean_just_short_of_a_tie_is_not_rounded_twice(spark):
 
 def test_a_sum_of_fractions_is_put_back_on_its_tie(spark):
     noisy = [0.1 + 0.185, 3.845, 0.125, 0.2849999]
-    assert evaluate(spark, arithmetic.round_settled(F.col("x"), HALF_UP) * 100, "x double", noisy) == [29, 385, 13, 28]
-    assert evaluate(spark, arithmetic.round_settled(F.col("x"), HALF_EVEN) * 100, "x double", noisy) == [28, 384, 12, 28]
+    for rounding, hundredths in [(HALF_UP, [29, 385, 13, 28]), (HALF_EVEN, [28, 384, 12, 28])]:
+        assert evaluate(spark, arithmetic.round_settled(F.col("x"), rounding) * 100, "x double", noisy) == hundredths
 
 
 def test_the_three_policies_for_a_zero_divisor(spark):

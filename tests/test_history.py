@@ -16,7 +16,8 @@ def jan(day: int) -> date:
 
 
 def test_versions_open_only_on_a_change(spark):
-    records = [(1, 1, jan(1), None), (2, 1, jan(2), None), (3, 1, jan(5), "x"), (4, 1, jan(5), None), (5, 1, jan(3), "y")]
+    sent = [(1, None), (2, None), (5, "x"), (5, None), (3, "y")]
+    records = [(sequence, 1, jan(day), city) for sequence, (day, city) in enumerate(sent)]
     versions = CITIES.versions(frame(spark, "seq int, id int, day date, city string", records))
     assert tuples(versions, "effective_start", "effective_end", "city", "is_current") == [
         (jan(1), jan(3), None, False),
@@ -55,9 +56,10 @@ def test_the_version_in_force_is_found_in_histories_of_every_length(spread_out):
     starts = {length: [jan(2 * number + 2) for number in range(length)] for length in (1, 2, 3, 4, 7, 8, 9, 32, 33)}
     versions = [(key, start) for key, days in starts.items() for start in reversed(days)]
     asked = [(key, jan(day)) for key in [*starts, 99] for day in range(70)]
-    found = with_version(
-        frame(spread_out, "id int, day date", asked), frame(spread_out, "id int, effective_start date", versions), "id", "day", []
-    )
+    dimension = frame(spread_out, "id int, effective_start date", versions)
+    found = with_version(frame(spread_out, "id int, day date", asked), dimension, "id", "day", [])
     assert tuples(found, "id", "day", "version.effective_start") == [
-        (key, day, max((start for start in starts[key] if start <= day), default=jan(2))) for key, day in asked if key != 99
+        (key, day, max((start for start in starts[key] if start <= day), default=jan(2)))
+        for key, day in asked
+        if key != 99
     ]

@@ -29,8 +29,9 @@ def test_broken_lines_are_set_aside_whole(spark):
 def test_only_json_numbers_are_numbers(spark):
     values = [2, 2.0, 2.5, "2", "n/a", True, [2], None, 10**15]
     texts = [line(str(number), quantity=value, unit_price=value, status="kept") for number, value in enumerate(values)]
-    curated = tuples(events.curated(events.parse(lines_of(spark, {MONDAY: texts}))), "line_id", "quantity", "unit_price", "status")
-    assert [row[1:] for row in curated] == [(2, 2, "kept"), (2, 2, "kept"), (None, Decimal("2.5"), "kept")] + [(None, None, "kept")] * 6
+    curated = events.curated(events.parse(lines_of(spark, {MONDAY: texts}))).where("status = 'kept'")
+    numbers = [row[1:] for row in tuples(curated, "line_id", "quantity", "unit_price")]
+    assert numbers == [(2, 2), (2, 2), (None, Decimal("2.5"))] + [(None, None)] * 6
 
 
 def test_landed_lines_come_back_unchanged(spark, awkward_dir, tmp_path):

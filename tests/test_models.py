@@ -105,7 +105,8 @@ def test_the_roc_curve_has_a_point_for_every_score(spread_out):
         caught = Counter(label for label, score in rows if score >= threshold)
         expected.append((point, threshold, caught[1], caught[0], caught[1] / positives, caught[0] / (100 - positives)))
     assert tuples(evaluation.roc_curve(scored, "label", "score")) == expected
-    assert evaluation.area_under_roc(scored, "label", "score").first().auc == pytest.approx(brute_force_auc(*zip(*rows)))
+    area = evaluation.area_under_roc(scored, "label", "score").first().auc
+    assert area == pytest.approx(brute_force_auc(*zip(*rows)))
 
 
 def test_the_value_model_explains_held_out_players(spark, sample_dir, value_model):
@@ -129,7 +130,8 @@ def test_the_league_matters_more_than_the_foot(value_model):
 
 
 def test_the_lists_hold_the_largest_gaps(value_model):
-    gaps = sorted(tuples(value_model.scored.dropna(subset=["value_gap_m"]), "player_id", "value_gap_m"), key=lambda row: -abs(row[1]))
+    gaps = tuples(value_model.scored.dropna(subset=["value_gap_m"]), "player_id", "value_gap_m")
+    gaps.sort(key=lambda row: -abs(row[1]))
     listed = tuples(valuation.mispriced(value_model.scored), "side", "list_rank", "player_id")
     assert listed == [
         *(("overvalued", rank, key) for rank, key in zip(range(1, 11), (key for key, gap in gaps if gap < -3))),
@@ -139,7 +141,8 @@ def test_the_lists_hold_the_largest_gaps(value_model):
 
 def test_no_position_is_priced_far_from_its_market(value_model):
     labelled = value_model.scored.dropna(subset=["market_value_m"]).toPandas()
-    means = labelled.astype({"market_value_m": float}).groupby("position")[["market_value_m", "predicted_value_m"]].mean()
+    values = labelled[["market_value_m", "predicted_value_m"]].astype(float)
+    means = values.groupby(labelled["position"]).mean()
     summary = valuation.position_summary(value_model.scored).collect()
     assert len(summary) == len(means)
     for row in summary:
@@ -158,7 +161,8 @@ def test_held_out_values_do_not_reach_the_trees(spark, awkward_dir):
 def test_each_fold_is_judged_by_trees_that_never_saw_it(spark):
     # Only the second of the consecutive folds has valuable players, and nothing else could have taught that.
     values = [None, *[1] * 5, *[101] * 5, *[1] * 12]
-    players = frame(spark, "players", [{"player_id": key, "age": key, "market_value_m": value} for key, value in enumerate(values)])
+    sheet = [{"player_id": key, "age": key, "market_value_m": value} for key, value in enumerate(values)]
+    players = frame(spark, "players", sheet)
     folds = tuples(valuation.cross_validate(players, FEW_TREES), "fold", "train_rows", "test_rows", "mae")
     assert [fold[:3] for fold in folds] == [(1, 17, 5), (2, 17, 5), (3, 18, 4), (4, 18, 4), (5, 18, 4)]
     assert folds[1][3] == pytest.approx(100)
@@ -175,4 +179,5 @@ def test_the_valuation_report_is_written_for_awkward_players(spark, awkward_dir,
     listed = player_jobs.valuation_report(spark, awkward_dir, str(tmp_path), FEW_TREES)
     assert listed.select("test_r2").distinct().count() == 1
     written = {path.name for path in report_in(tmp_path).iterdir()}
-    assert written >= {"undervalued", "overvalued", "position_summary", "league_summary", "feature_importance", "findings.txt"}
+    assert written > {"undervalued", "overvalued", "position_summary", "league_summary", "feature_importance"}
+    assert "Undervalued players: " in (report_in(tmp_path) / "findings.txt").read_text()

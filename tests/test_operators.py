@@ -62,7 +62,8 @@ def test_quantiles_interpolate_like_numpy(skewed, rows):
     for group in found.collect():
         values = [value for _, part, value in rows if part == group.part and value is not None]
         assert (group.n, group.total) == (len(values), sum(values))
-        assert [float(group[name]) for name in probabilities] == pytest.approx(np.quantile(values, [*probabilities.values()]))
+        for name, probability in probabilities.items():
+            assert float(group[name]) == pytest.approx(np.quantile(values, probability))
 
 
 def test_a_quantile_of_no_values_is_none(spark):
@@ -122,7 +123,8 @@ def test_the_best_row_breaks_ties_by_value_and_ignores_nulls(spark):
 
 
 def test_a_matrix_keeps_labels_apart_that_spark_would_confuse(spark):
-    cells = frame(spark, "row string, label string, n int", [("r", "a", 1), ("r", "A", 2), ("s", "", 3), ("s", "Row", 4)])
+    filled = [("r", "a", 1), ("r", "A", 2), ("s", "", 3), ("s", "Row", 4)]
+    cells = frame(spark, "row string, label string, n int", filled)
     spread = matrix(cells, "row", "label", "n")
     assert spread.columns == ["row", "_", "A", "Row_", "a_"]
     assert Counter(map(tuple, spread.collect())) == Counter([("r", None, 2, None, 1), ("s", 3, None, 4, None)])

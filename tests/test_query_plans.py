@@ -22,7 +22,8 @@ def plan_of(result) -> str:
 
 @pytest.fixture(scope="module")
 def no_broadcast(spark):
-    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    return session_with(spark, settings)
 
 
 @pytest.mark.parametrize(

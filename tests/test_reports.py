@@ -11,7 +11,10 @@ from tillbook.sources.tables import read_table
 
 # For each report: the tables in its folder, and a pattern that its findings match.
 REPORTS = {
-    "returns.root_cause_report": ("by_category by_channel by_delivery_bucket by_month reasons", r"Worst channel: \w.* \(\d+\.\d%\)"),
+    "returns.root_cause_report": (
+        "by_category by_channel by_delivery_bucket by_month reasons",
+        r"Worst channel: \w.* \(\d+\.\d%\)",
+    ),
     "sales.dashboard_report": ("orders revenue_breakdowns top_reps", None),
     "kpi.monthly_report": ("cards monthly_kpis", r"Dec 2023 revenue: [\d,]+\.\d\d \([▲▼] \d+\.\d%\)"),
     "cohorts.retention_report": ("cohort_sizes mean_retention retention_matrix", r"Mean month-3 retention: \d+\.\d%"),
@@ -55,7 +58,7 @@ def test_weights_and_budget_are_parameters(spark, sample_dir, tmp_path):
 
 
 def test_a_result_can_be_saved_as_of_another_date(spark, sample_dir, tmp_path):
-    cli.main(["run", "churn.by_tenure", sample_dir, "--as-of", "2030-01-01", "--save", str(tmp_path)])
+    cli.main(["run", "churn.by_tenure", sample_dir, "--as-of", "2030-01-01", "--save", str(tmp_path / "result")])
     assert [(row["tenure_bucket"], row["churn_rate_pct"]) for row in exported(tmp_path)] == [("36+ months", "100.0")]
 
 

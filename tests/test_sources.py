@@ -119,7 +119,8 @@ def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, table):
     assert untouched < set(table.read().inputFiles())
 
     in_use = {Path(uri.removeprefix("file://")) for uri in table.read().inputFiles()}
-    assert {path for folder in table.unused_folders() for path in files_under(folder)} == files_under(table.path).keys() - in_use
+    unused = {path for folder in table.unused_folders() for path in files_under(folder)}
+    assert unused == files_under(table.path).keys() - in_use
 
 
 def test_a_merge_removes_covered_keys_that_the_increment_lacks(spark, table):

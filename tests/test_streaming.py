@@ -80,7 +80,9 @@ def test_a_late_report_withdraws_an_alert(spark, tmp_path):
     job, inbox = SalesAlerts(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
     days = sorted({report["sale_date"] for report in awkward_tables()["store_days"]})[:31]
     reports = [
-        {"store_id": store, "sale_date": day, "category": "Toys", "orders": 50 + day.day % 2} for day in days for store in (1, 2)
+        {"store_id": store, "sale_date": day, "category": "Toys", "orders": 50 + day.day % 2}
+        for day in days
+        for store in (1, 2)
     ]
     deliver(job, inbox, reports[:-1])
     job.catch_up(inbox)

@@ -38,13 +38,15 @@ def test_batches_add_up_to_one_whole_load(star, awkward_dir):
 
 
 def test_keys_lead_to_the_version_product_place_and_channel_of_each_line(spark, star, awkward_dir):
+    versions = star.dimensions.customer.read().selectExpr("customer_sk", "customer_id", "effective_start version_start")
     resolved = (
         star.sales()
-        .join(star.dimensions.customer.read().selectExpr("customer_sk", "customer_id", "effective_start AS version_start"), ["customer_sk", "customer_id", "version_start"])
+        .join(versions, versions.columns)
         .join(star.dimensions.product.read(), ["product_sk", "product_id"])
         .join(star.dimensions.channel.read(), "channel_sk", "left")
     )
-    lines = sales_lines(read_table(spark, awkward_dir, "order_lines")).join(star.rejected.read(), "order_line_id", "left_anti")
+    lines = read_table(spark, awkward_dir, "order_lines")
+    lines = sales_lines(lines.join(star.rejected.read(), "order_line_id", "left_anti"))
     compared = ["order_line_id", "order_date", *PLACE, "channel"]
     assert tuples(resolved, *compared) == tuples(lines, *compared)
 
@@ -102,7 +104,8 @@ def test_merging_an_extract_keeps_keys_and_can_be_repeated(spark, awkward_dir, t
 
 
 def test_refreshing_one_month_of_the_snapshot_leaves_the_others(spark, awkward_dir, tmp_path):
-    sales, snapshot = sales_lines(read_table(spark, awkward_dir, "order_lines")), MonthlySnapshot(spark, str(tmp_path), NATURAL_GRAIN)
+    sales = sales_lines(read_table(spark, awkward_dir, "order_lines"))
+    snapshot = MonthlySnapshot(spark, str(tmp_path), NATURAL_GRAIN)
     snapshot.refresh(sales)
     other_months = {path for path in snapshot.table.read().inputFiles() if "=202312" not in path}
 

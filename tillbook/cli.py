@@ -100,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("out_dir")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default stop when caught up")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
     stream.add_argument("--max-files", type=int, help="the most files to take in one increment")
     return parser
 

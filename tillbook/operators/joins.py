@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.workspace import materialize
+
 # A frequent key is split until each piece is at most this fraction of an average task's rows.
 PIECE_OF_A_TASK = 1 / 16
 HOT_KEY_SAMPLE = 0.01
@@ -14,18 +16,21 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sample_of: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     The table is broadcast only if it is within the session's broadcast threshold. Otherwise both sides are
     shuffled, with the most frequent keys of ``rows`` salted. A sample finds those keys; it decides where rows
-    are joined and has no effect on the result.
+    are joined and has no effect on the result. If ``rows`` is costly to compute, let the sample be taken of a
+    plainer frame with the same keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hot = _hot_keys(rows.selectExpr(f"{key_hash} AS key_hash"))
+    hot = _hot_keys((rows if sample_of is None else sample_of).selectExpr(f"{key_hash} AS key_hash"))
     if not hot:
         return rows.join(table, list(keys), how)
 
@@ -37,6 +42,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def unknown_keys(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows`` that no record has, stored so that a ``lookup`` sees how few they are."""
+    return materialize(rows.select(key).distinct().join(records.select(key).distinct(), key, "left_anti"))
+
+
+def known_to(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``records``, however often.
+
+    If the known keys are too many to broadcast, the unknown ones seldom are, which spares shuffling the rows.
+    """
+    known = records.select(key).distinct()
+    if fits_broadcast(known):
+        return lookup(rows, known, [key], "left_semi")
+    return lookup(rows.dropna(subset=[key]), unknown_keys(rows, records, key), [key], "left_anti")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size statistics put the frame within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

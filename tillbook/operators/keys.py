@@ -47,7 +47,9 @@ def unique_key_check(rows: DataFrame, table_name: str, key: Sequence[str]) -> Da
     )
 
 
-def foreign_key_check(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_table: str) -> DataFrame:
+def foreign_key_check(
+    child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_table: str
+) -> DataFrame:
     """One row that counts the child's rows whose key is missing from the parent. A null key is no violation.
 
     Both sides go through one aggregation and no join, so frequent keys shrink before the shuffle.

@@ -48,7 +48,9 @@ def random_split(key: str, test_share: float = 0.2, seed: int = SEED) -> Column:
     return F.when(_shuffled(key, seed) / 2.0**64 + 0.5 < test_share, "test").otherwise("train")
 
 
-def with_stratified_split(rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+def with_stratified_split(
+    rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = SEED
+) -> DataFrame:
     """Add ``split``: 'test' for a repeatable random ``test_share`` of each label's rows, to the nearest row."""
     drawn = with_position(rows, [_shuffled(key, seed), key], "_draw", by=[label])
     is_test = F.col("_draw") <= F.round(F.col("_draw_total") * test_share)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.stored import StoredTable
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -37,17 +37,18 @@ def merge_earliest(table: StoredTable, increment: DataFrame, key: str, order: st
     if not table.exists():
         table.replace(increment)
         return
-    increment = materialize(increment)
-    stored = _within_key_range(table, increment, key)
-    contests = materialize(
-        stored.select(key, F.col(order).alias("held"), table.partitioning.column().alias("held_in"))
-        .join(increment.select(key, order), key)
-        .select(key, "held_in", (F.col(order) < F.col("held")).alias("displaced"))
-    )
-    displaced = contests.where("displaced")
-    losing = {row.held_in for row in displaced.select("held_in").distinct().collect()}
-    winners = increment.join(contests.where("NOT displaced"), key, "left_anti").select(*table.schema.names)
-    table.append(table.read(losing).join(displaced, key, "left_anti").unionByName(winners), replacing=losing)
+    with cached(increment):
+        stored = _within_key_range(table, increment, key)
+        contests = (
+            stored.select(key, F.col(order).alias("held"), table.partitioning.column().alias("held_in"))
+            .join(increment.select(key, order), key)
+            .select(key, "held_in", (F.col(order) < F.col("held")).alias("displaced"))
+        )
+        with cached(contests):
+            displaced = contests.where("displaced")
+            losing = {row.held_in for row in displaced.select("held_in").distinct().collect()}
+            winners = increment.join(contests.where("NOT displaced"), key, "left_anti").select(*table.schema.names)
+            table.append(table.read(losing).join(displaced, key, "left_anti").unionByName(winners), replacing=losing)
 
 
 def refresh(derived: StoredTable, source: StoredTable, derive: Transform, add_up: Transform | None = None) -> None:

@@ -85,9 +85,11 @@ def with_ranks(
     if among is None:
         rows = among = materialize(rows)
     tables = run_together(rows.sparkSession, [partial(_ranks, among, value, by, name) for name, by in scopes.items()])
+    ranked = rows
     for by, ranks in zip(scopes.values(), tables):
-        rows = lookup(rows.withColumn("_level", F.struct(*by, value)), ranks, ["_level"])
-    return rows.drop("_level")
+        level = {"_level": F.struct(*by, value)}
+        ranked = lookup(ranked.withColumns(level), ranks, ["_level"], sample_of=rows.withColumns(level))
+    return ranked.drop("_level")
 
 
 def _ranks(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:

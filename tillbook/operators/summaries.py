@@ -49,6 +49,12 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def row_counts(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The ``row_count`` of each frame, with its key in column ``name``."""
+    count = F.count("*").alias("row_count")
+    return union_all([rows.agg(F.lit(key).alias(name), count) for key, rows in frames.items()])
+
+
 def matrix(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """Spread a summary with one row per cell into one column per label found, in order; empty cells are null.
 

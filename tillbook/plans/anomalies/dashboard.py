@@ -36,8 +36,9 @@ def cards(sales: DataFrame, operations: DataFrame) -> DataFrame:
 
 def sales_totals(sales: DataFrame, findings: DataFrame) -> DataFrame:
     """Revenue and orders per day, month, category and region. Days say whether a critical finding bears their date."""
-    datasets = {"daily": F.col("date").cast("string"), "month": month_label("date"), "category": "category", "region": "region"}
-    critical_days = findings.where("severity = 'critical'").selectExpr("string(date) AS label", "true AS marked").distinct()
+    day = F.col("date").cast("string")
+    datasets = {"daily": day, "month": month_label("date"), "category": "category", "region": "region"}
+    critical_days = findings.where("severity = 'critical'").groupBy(day.alias("label")).count()
     return (
         breakdowns(sales, datasets, ["revenue", "orders"])
         .dropna(subset=["label"])
@@ -47,7 +48,7 @@ def sales_totals(sales: DataFrame, findings: DataFrame) -> DataFrame:
             "label",
             amount("revenue").alias("revenue"),
             "orders",
-            F.when(F.col("dimension") == "daily", F.isnotnull("marked")).alias("is_critical"),
+            F.when(F.col("dimension") == "daily", F.isnotnull("count")).alias("is_critical"),
         )
     )
 
@@ -61,4 +62,5 @@ def severity_counts(findings: DataFrame) -> DataFrame:
 def chart_data(sales: DataFrame, findings: DataFrame) -> DataFrame:
     """``sales_totals`` and ``severity_counts`` in one table."""
     counts = severity_counts(findings).withColumn("dataset", F.lit("severity"))
-    return union_all([sales_totals(sales, findings), counts]).select("dataset", "label", "revenue", "orders", "anomalies", "is_critical")
+    datasets = union_all([sales_totals(sales, findings), counts])
+    return datasets.select("dataset", "label", "revenue", "orders", "anomalies", "is_critical")

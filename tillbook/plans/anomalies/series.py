@@ -56,7 +56,8 @@ def operations_series(operations: DataFrame, source: str) -> DataFrame:
 
 def company_series(sales: DataFrame, operations: DataFrame) -> DataFrame:
     """All company-wide series."""
-    return union_all([sales_series(sales), operations_series(operations, "support"), operations_series(operations, "marketing")])
+    teams = [operations_series(operations, source) for source in ("support", "marketing")]
+    return union_all([sales_series(sales), *teams])
 
 
 def store_series(store_days: DataFrame) -> DataFrame:

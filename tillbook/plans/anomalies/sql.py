@@ -88,7 +88,7 @@ _STORES = sales_points("store_id, category")
 STORE_FINDINGS = f"""{z_scores(_STORES, "store_id, category, metric")}
 UNION ALL {_fences(_STORES, "store_id, category, metric")}"""
 
-SEVERITY = "CASE WHEN abs(deviation_pct) < 20 THEN 'info' WHEN abs(deviation_pct) < 40 THEN 'warning' ELSE 'critical' END"
+SEVERITY = "if(abs(deviation_pct) < 20, 'info', if(abs(deviation_pct) < 40, 'warning', 'critical'))"
 
 FINDINGS = f"""
 SELECT *, {SEVERITY} AS severity, if(coalesce(deviation_pct, actual - expected) > 0, 'spike', 'drop') AS direction
@@ -105,7 +105,8 @@ WITH aged AS (SELECT *, max(sale_date) OVER () - sale_date AS age FROM store_day
 sales AS (
     SELECT unnest(['Revenue (7d)', 'Orders (7d)']) AS card,
            coalesce(unnest([sum(revenue) FILTER (age <= 6), sum(orders) FILTER (age <= 6)]), 0) AS recent,
-           coalesce(unnest([sum(revenue) FILTER (age BETWEEN 7 AND 13), sum(orders) FILTER (age BETWEEN 7 AND 13)]), 0) AS earlier
+           coalesce(unnest([sum(revenue) FILTER (age BETWEEN 7 AND 13),
+                            sum(orders) FILTER (age BETWEEN 7 AND 13)]), 0) AS earlier
     FROM aged)
 SELECT card, recent::DOUBLE AS value, if(earlier = 0, 0, 100 * (recent - earlier)::DOUBLE / earlier) AS change_pct,
        change_pct > 0 AS is_good
@@ -123,7 +124,8 @@ labelled AS (
     FROM store_days)
 SELECT dataset, label, coalesce(sum(revenue), 0)::DECIMAL(22,2) AS revenue, coalesce(sum(orders), 0)::BIGINT AS orders,
        NULL::BIGINT AS anomalies,
-       if(dataset = 'daily', label IN (SELECT date::VARCHAR FROM found WHERE severity = 'critical'), NULL) AS is_critical
+       if(dataset = 'daily', label IN (SELECT date::VARCHAR FROM found WHERE severity = 'critical'),
+          NULL) AS is_critical
 FROM labelled WHERE label IS NOT NULL GROUP BY dataset, label
 UNION ALL
 SELECT 'severity', level, NULL, NULL, (SELECT count(*) FROM found WHERE severity = level), NULL

@@ -62,7 +62,8 @@ def _with_order_history(subscribers: DataFrame, orders: DataFrame, as_of: date)
 def flags(orders: DataFrame, subscribers: DataFrame, as_of: date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Per subscriber with orders: order history, tenure, and whether the last order is over ``days`` ago."""
     profiles = subscribers.select("customer_id", "plan", "region", "signup_date")
-    return _with_order_history(profiles, orders, as_of).withColumn("is_churned", flag(F.col("days_since_last_order") > days))
+    is_inactive = F.col("days_since_last_order") > days
+    return _with_order_history(profiles, orders, as_of).withColumn("is_churned", flag(is_inactive))
 
 
 def _churn_counts(customers: str, churned: str) -> list[Column]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DEFAULT_AS_OF
 from tillbook.plans.churn import inactivity, model, profile
-from tillbook.session import run_together
 from tillbook.sources.reports import ReportFolder, shown
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.sources.workspace import materialize
@@ -78,11 +77,13 @@ def feature_importance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     return model.train(_subscribers(spark, data_dir), as_of).importances()
 
 
-def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def analysis_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Profile churn, train and evaluate the classifier and write it all; return the riskiest tenth of subscribers."""
     subscribers = _subscribers(spark, data_dir)
     trained = model.train(subscribers, as_of)
-    evaluation, roc, riskiest = run_together(spark, [lambda: materialize(trained.evaluation()), trained.roc, trained.riskiest])
+    evaluation, roc, riskiest = materialize(trained.evaluation()), trained.roc(), trained.riskiest()
     report = ReportFolder(spark, "churn", out_dir)
     report.write_tables(
         churn_rates=profile.rates_by_factor(subscribers, as_of).orderBy("driver", "label"),

@@ -59,7 +59,9 @@ class ChurnModel:
         )
 
 
-def train(subscribers: DataFrame, as_of: date = DEFAULT_AS_OF, trees: int = 100, depth: int = 6, seed: int = SEED) -> ChurnModel:
+def train(
+    subscribers: DataFrame, as_of: date = DEFAULT_AS_OF, trees: int = 100, depth: int = 6, seed: int = SEED
+) -> ChurnModel:
     """Learn from 80% of those who stayed and of those who cancelled, and score everyone."""
     labelled = subscribers.withColumns({"label": flag(cancelled()), "tenure_months": tenure_months(as_of)})
     prepared = materialize(with_stratified_split(with_codes(labelled, CODES), "customer_id", "label", seed=seed))

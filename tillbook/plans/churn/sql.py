@@ -10,7 +10,7 @@ SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_id)
 FROM subscribers s JOIN shop_orders USING (customer_id) GROUP BY customer_id, plan, s.region, signup_date"""
 
 _RATE = half_up("100 * sum(is_churned)", "count(*)") + "::DOUBLE AS churn_rate_pct"
-_TENURE_PLACE = "1 + (tenure_months > 6)::INT + (tenure_months > 12)::INT + (tenure_months > 24)::INT + (tenure_months > 36)::INT"
+_TENURE_PLACE = "1 + " + " + ".join(f"(tenure_months > {months})::INT" for months in (6, 12, 24, 36))
 
 CHURN_BY_SEGMENT = f"""
 SELECT plan, region, count(*) AS total_customers, sum(is_churned)::BIGINT AS churned, {_RATE},
@@ -48,13 +48,14 @@ WITH labelled AS (
                       ['0-6m', '7-12m', '13-24m', '25-36m', '37-60m'][{_TENURE_PLACE}], NULL)]) AS label,
            churned = 1 AS cancelled
     FROM (SELECT *, (DATE '2024-01-01' - signup_date) / 30 AS tenure_months FROM subscribers))
-SELECT driver, label, count(*) AS customers, count(*) FILTER (cancelled) AS churned, 100 * churned / customers AS churn_rate_pct
+SELECT driver, label, count(*) AS customers, count(*) FILTER (cancelled) AS churned,
+       100 * churned / customers AS churn_rate_pct
 FROM labelled WHERE label IS NOT NULL GROUP BY driver, label"""
 
 _OUTCOME = "if(churned = 1, 'Churned', 'Stayed')"
 
 SUPPORT_CALL_SPREAD = f"""
-WITH calls AS (SELECT {_OUTCOME} AS outcome, support_calls::DOUBLE AS n FROM subscribers WHERE support_calls IS NOT NULL),
+WITH calls AS (SELECT {_OUTCOME} AS outcome, support_calls::DOUBLE AS n FROM subscribers WHERE n IS NOT NULL),
 boxes AS (
     SELECT outcome, count(*) AS customers, min(n) AS min_calls, quantile_cont(n, 0.25) AS q1, median(n) AS median,
            quantile_cont(n, 0.75) AS q3, max(n) AS max_calls

@@ -24,7 +24,8 @@ def customer_months(orders: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _first_order_cell() -> list[Column]:
-    return [F.col("first_month").alias("cohort_month"), months_apart("month", "first_month").alias("months_since_signup")]
+    age = months_apart("month", "first_month")
+    return [F.col("first_month").alias("cohort_month"), age.alias("months_since_signup")]
 
 
 def _at_month_zero(value: str, age: str, cohort: str) -> Column:
@@ -84,11 +85,13 @@ def signup_retention(subscribers: DataFrame, orders: DataFrame) -> DataFrame:
     retention can exceed 100%, and is null for a cohort where nobody did.
     """
     # A month counts if its last order is not before the signup, so the join needs only one row per month.
-    active_months = orders.groupBy("customer_id", month_start("order_date")).agg(F.max("order_date").alias("last_order"))
+    last_order = F.max("order_date").alias("last_order")
+    active_months = orders.groupBy("customer_id", month_start("order_date")).agg(last_order)
+    age = months_apart("last_order", "signup_date")
     return (
         active_months.join(subscribers, "customer_id")
         .where(F.col("last_order") >= F.col("signup_date"))
-        .groupBy(month_start("signup_date").alias("cohort"), months_apart("last_order", "signup_date").alias("months_since"))
+        .groupBy(month_start("signup_date").alias("cohort"), age.alias("months_since"))
         .agg(F.count("*").alias("users"))
         .withColumn("cohort_size", _at_month_zero("users", "months_since", "cohort"))
         .withColumn("retention_pct", rounded_percent("users", "cohort_size", HALF_EVEN, places=1))

@@ -48,7 +48,6 @@ def retention_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     reported = curve.where(F.col("months_since").isin(*REPORTED_MONTHS)).collect()
     means = {row.months_since: row.avg_retention_pct for row in reported}
-    report.write_findings(
-        "Retention", [f"Mean month-{month} retention: {shown(means.get(month), '.1f', '%')}" for month in REPORTED_MONTHS]
-    )
+    lines = [f"Mean month-{month} retention: {shown(means.get(month), '.1f', '%')}" for month in REPORTED_MONTHS]
+    report.write_findings("Retention", lines)
     return retention

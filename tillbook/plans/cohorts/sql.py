@@ -11,18 +11,21 @@ WITH aged AS (
 FIRST_ORDER_RETENTION = f"""{_AGED_ORDERS}
 SELECT *, {half_up("100 * active_users", "cohort_users")}::DOUBLE AS retention_rate_pct
 FROM (SELECT cohort_month, months_since_signup, count(DISTINCT customer_id) AS active_users,
-             (SELECT count(DISTINCT customer_id) FROM aged peers WHERE peers.cohort_month = aged.cohort_month) AS cohort_users
+             (SELECT count(DISTINCT customer_id) FROM aged peers
+              WHERE peers.cohort_month = aged.cohort_month) AS cohort_users
       FROM aged GROUP BY cohort_month, months_since_signup)"""
 
 FIRST_ORDER_REVENUE = f"""{_AGED_ORDERS}
 SELECT DISTINCT cohort_month, months_since_signup,
        sum(order_value) OVER (PARTITION BY cohort_month, months_since_signup)::DECIMAL(22,2) AS cohort_revenue,
-       sum(order_value) OVER (PARTITION BY cohort_month ORDER BY months_since_signup)::DECIMAL(22,2) AS cumulative_revenue
+       sum(order_value) OVER (PARTITION BY cohort_month ORDER BY months_since_signup)::DECIMAL(22,2)
+           AS cumulative_revenue
 FROM aged"""
 
 SIGNUP_RETENTION = f"""
 WITH cells AS (
-    SELECT date_trunc('month', signup_date)::DATE AS cohort, date_diff('month', signup_date, order_date)::INT AS months_since,
+    SELECT date_trunc('month', signup_date)::DATE AS cohort,
+           date_diff('month', signup_date, order_date)::INT AS months_since,
            count(DISTINCT customer_id) AS users
     FROM shop_orders JOIN subscribers USING (customer_id) WHERE order_date >= signup_date GROUP BY ALL),
 rated AS (

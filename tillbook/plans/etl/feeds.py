@@ -57,8 +57,8 @@ def customers(as_of: date = DEFAULT_AS_OF) -> Feed:
 
 
 def products() -> Feed:
-    files = {"write_files": write_json_arrays, "read_files": read_json_arrays}
-    return Feed("products", "product_records", "dim_products", cleaning.PRODUCTS_SCHEMA, cleaning.clean_products, **files)
+    schema, clean = cleaning.PRODUCTS_SCHEMA, cleaning.clean_products
+    return Feed("products", "product_records", "dim_products", schema, clean, write_json_arrays, read_json_arrays)
 
 
 def orders() -> Feed:

@@ -20,7 +20,9 @@ def _export_cleaned(feed: feeds.Feed, raw: DataFrame, root: str) -> DataFrame:
     return read_csv(raw.sparkSession, path, feed.clean_schema)
 
 
-def clean_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def clean_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Export one tidy record per customer as CSV, and return what was written."""
     raw = read_table(spark, data_dir, "customer_records")
     return _export_cleaned(feeds.customers(as_of), raw, output_folder(spark, "etl", out_dir))
@@ -47,7 +49,11 @@ def approx_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Extract the three feeds to files, clean and load them with an audit trail; return the validation row."""
     root = output_folder(spark, "etl", out_dir)

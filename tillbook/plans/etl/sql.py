@@ -11,9 +11,11 @@ WITH firsts AS (
            if(regexp_full_match(signup_date, '\d{4}-\d{2}-\d{2}') AND signup_date > '0001',
               try_cast(signup_date AS DATE), NULL) AS signed_up
     FROM customer_records QUALIFY record_id = min(record_id) OVER (PARTITION BY customer_id))
-SELECT customer_id, name, coalesce(email, 'no-email@unknown.com') AS email, if(city = 'Unknown', 'Not Specified', city) AS city,
-       if(bare = '', '', array_to_string([if(i > 1 AND regexp_matches(bare[i - 1], '\p{L}'), lower(bare[i]), upper(bare[i]))
-                                          FOR i IN range(1, length(bare) + 1)], '')) AS segment,
+SELECT customer_id, name, coalesce(email, 'no-email@unknown.com') AS email,
+       if(city = 'Unknown', 'Not Specified', city) AS city,
+       if(bare = '', '', array_to_string(
+           [if(i > 1 AND regexp_matches(bare[i - 1], '\p{L}'), lower(bare[i]), upper(bare[i]))
+            FOR i IN range(1, length(bare) + 1)], '')) AS segment,
        signed_up AS signup_date, is_active, credit_limit, (DATE '2024-01-01' - signed_up)::INT AS tenure_days
 FROM firsts"""
 

@@ -49,14 +49,18 @@ def conversion(reached: str, out_of: str = "visit") -> Column:
 
 
 def _stage_rows() -> Column:
-    stages = enumerate(STAGES.items(), start=1)
-    return stacked("stage", {name: {"stage_order": F.lit(order), "users": or_zero(column)} for order, (column, name) in stages})
+    rows = {
+        name: {"stage_order": F.lit(order), "users": or_zero(column)}
+        for order, (column, name) in enumerate(STAGES.items(), start=1)
+    }
+    return stacked("stage", rows)
 
 
 def summary(visits: DataFrame) -> DataFrame:
     """One row per stage: visits left, conversion from the top and from the stage before, and the biggest loss."""
     is_step = F.col("stage_order") > 1
     before = previous("users", "stage_order")
+    step_conversion = rounded_percent("users", before, HALF_EVEN, places=1)
     loss_rank = position(F.desc(is_step), F.desc("drop_off_users"), "stage_order")
     return (
         stage_counts(visits)
@@ -66,10 +70,11 @@ def summary(visits: DataFrame) -> DataFrame:
             "stage_order",
             "users",
             rounded_percent("users", "visit", HALF_EVEN, places=1).alias("pct_of_visits"),
-            F.when(is_step, rounded_percent("users", before, HALF_EVEN, places=1)).otherwise(100).alias("step_conversion"),
+            F.when(is_step, step_conversion).otherwise(100).alias("step_conversion"),
             or_zero(before - F.col("users")).alias("drop_off_users"),
         )
-        .withColumns({"step_band": F.when(is_step, STEP_BANDS.label("step_conversion")), "is_biggest_loss": loss_rank == 1})
+        .withColumn("step_band", F.when(is_step, STEP_BANDS.label("step_conversion")))
+        .withColumn("is_biggest_loss", loss_rank == 1)
     )
 
 

@@ -51,7 +51,8 @@ def stage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_device_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Conversion of each channel on each device; also written as a matrix."""
     cells = materialize(analysis.cross_conversion(_visits(spark, data_dir)))
-    ReportFolder(spark, "funnel", out_dir).write_tables(channel_by_device=matrix(cells, "channel", "device", "conv_pct"))
+    spread = matrix(cells, "channel", "device", "conv_pct")
+    ReportFolder(spark, "funnel", out_dir).write_tables(channel_by_device=spread)
     return cells
 
 
@@ -64,7 +65,8 @@ def findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the corrected visits, the funnel and its breakdowns; return the funnel as read from the export."""
     visits = _visits(spark, data_dir)
-    counts = materialize(analysis.stage_counts(visits, "channel", "device", month_start("visit_date").alias("visit_date")))
+    month = month_start("visit_date").alias("visit_date")
+    counts = materialize(analysis.stage_counts(visits, "channel", "device", month))
     folder = ReportFolder(spark, "funnel", out_dir)
     folder.write_tables(
         visits=visits,

@@ -26,13 +26,15 @@ SELECT stage, stage_order, users, {half_even("100 * users", "SELECT count(*) FRO
        lost AS drop_off_users,
        if(stage_order > 1, ['red', 'amber', 'green'][1 + (step_conversion >= 30)::INT + (step_conversion >= 50)::INT],
           NULL) AS step_band,
-       stage = (SELECT stage FROM reached WHERE stage_order > 1 ORDER BY lost DESC, stage_order LIMIT 1) AS is_biggest_loss
+       stage = (SELECT stage FROM reached WHERE stage_order > 1
+                ORDER BY lost DESC, stage_order LIMIT 1) AS is_biggest_loss
 FROM reached"""
 
 CONVERSION_BY_CHANNEL = f"""{_VISITS}
 SELECT *, {_conversion("visits")} AS overall_conv_pct, {_conversion("cart_adds")} AS cart_conv_pct,
        row_number() OVER (ORDER BY overall_conv_pct DESC, channel)::INT AS rank
-FROM (SELECT channel, {_ENDS}, count(*) FILTER (depth >= 3) AS cart_adds FROM v WHERE channel IS NOT NULL GROUP BY ALL)"""
+FROM (SELECT channel, {_ENDS}, count(*) FILTER (depth >= 3) AS cart_adds
+      FROM v WHERE channel IS NOT NULL GROUP BY ALL)"""
 
 CONVERSION_BY_DEVICE = f"""{_VISITS}
 SELECT *, {_conversion("visits")} AS overall_conv_pct, {_conversion("checkouts")} AS checkout_to_purchase,

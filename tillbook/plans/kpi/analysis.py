@@ -72,8 +72,9 @@ def monthly_activity(orders: DataFrame) -> DataFrame:
     """
     completed_value = F.when(F.col("status") == COMPLETED, F.col("order_value"))
     is_customer, month = F.isnotnull("customer_id"), F.col("month")
+    sales = [F.sum(completed_value).alias("revenue"), F.count(completed_value).alias("valued_orders")]
     return (
-        customer_months(orders, F.sum(completed_value).alias("revenue"), F.count(completed_value).alias("valued_orders"))
+        customer_months(orders, *sales)
         .groupBy("month")
         .agg(
             F.sum("revenue").alias("revenue"),

@@ -52,8 +52,9 @@ def monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cards = scorecard.cards(monthly)
     report = ReportFolder(spark, "kpi", out_dir)
     report.write_tables(monthly_kpis=monthly.orderBy("month"), cards=cards)
-    report.write_findings(
-        "Key figures",
-        [f"{card.month:%b %Y} {card.kpi}: {shown(card.value, ',.2f')} ({shown_change(card.change_pct)})" for card in cards.collect()],
-    )
+    lines = [
+        f"{card.month:%b %Y} {card.kpi}: {shown(card.value, ',.2f')} ({shown_change(card.change_pct)})"
+        for card in cards.collect()
+    ]
+    report.write_findings("Key figures", lines)
     return cards

@@ -44,7 +44,8 @@ def monthly_kpis(orders: DataFrame, answers: DataFrame, operations: DataFrame) -
         quotient("revenue", "valued_orders").cast("double").alias("aov"),
         quotient("revenue", "active").cast("double").alias("cltv"),
     )
-    return sales.join(acquisition, "month", "left").join(nps, "month", "left").withColumn("cltv_cac", ratio("cltv", "cac"))
+    joined = sales.join(acquisition, "month", "left").join(nps, "month", "left")
+    return joined.withColumn("cltv_cac", ratio("cltv", "cac"))
 
 
 def bands(monthly: DataFrame) -> DataFrame:
@@ -62,16 +63,18 @@ def bands(monthly: DataFrame) -> DataFrame:
     )
 
 
-def cards(monthly: DataFrame, kpis: Sequence[str] = CARDS, lower_is_better: Collection[str] = ("churn_rate",)) -> DataFrame:
+def cards(
+    monthly: DataFrame, kpis: Sequence[str] = CARDS, lower_is_better: Collection[str] = ("churn_rate",)
+) -> DataFrame:
     """One card per KPI: the latest month against the row before. A change from 0 counts as none."""
     figures = F.struct(*(F.col(kpi).cast("double").alias(kpi) for kpi in kpis))
     paired = monthly.select("month", figures.alias("now"), previous(figures, "month").alias("before"))
-    by_kpi = stacked("kpi", {kpi: {"month": "month", "value": f"now.{kpi}", "previous": f"before.{kpi}"} for kpi in kpis})
+    rows = {kpi: {"month": "month", "value": f"now.{kpi}", "previous": f"before.{kpi}"} for kpi in kpis}
     difference = F.col("value") - F.col("previous")
     return (
         paired.orderBy(F.desc("month"))
         .limit(1)
-        .select(by_kpi)
+        .select(stacked("kpi", rows))
         .withColumn("change_pct", F.when(difference.isNotNull(), or_zero(percent(difference, "previous"))))
         .withColumn("is_good", (F.col("change_pct") > 0) != F.col("kpi").isin(list(lower_is_better)))
     )

@@ -37,7 +37,8 @@ ACQUISITION_AND_CHURN = f"""{_CUSTOMER_SPANS},
 flow AS (
     SELECT month, count(DISTINCT customer_id) AS active_count,
            (SELECT count(*) FROM spans WHERE came = month) AS new_customers,
-           (SELECT count(*) FROM spans WHERE went = month - INTERVAL 1 MONTH AND went < '2023-11-01') AS churned_customers
+           (SELECT count(*) FROM spans
+            WHERE went = month - INTERVAL 1 MONTH AND went < '2023-11-01') AS churned_customers
     FROM o GROUP BY month),
 based AS (SELECT *, lag(active_count) OVER (ORDER BY month) AS base FROM flow)
 SELECT * EXCLUDE (base), {half_up("100 * churned_customers", "base")}::DOUBLE AS churn_rate_pct,
@@ -63,7 +64,8 @@ WITH counted AS (
     SELECT survey_month, count(*) AS total_responses, count(*) FILTER (score >= 9) AS promoters,
            count(*) FILTER (coalesce(score, 0) < 7) AS detractors
     FROM nps_surveys GROUP BY survey_month),
-scored AS (SELECT *, {half_up("100 * (promoters - detractors)", "total_responses", 1)}::DOUBLE AS nps_score FROM counted)
+scored AS (
+    SELECT *, {half_up("100 * (promoters - detractors)", "total_responses", 1)}::DOUBLE AS nps_score FROM counted)
 SELECT *, avg(nps_score) OVER (ORDER BY survey_month ROWS 2 PRECEDING) AS rolling_3m_nps FROM scored"""
 
 _MONTHLY_KPIS = f"""{_CUSTOMER_SPANS},
@@ -71,7 +73,8 @@ totals AS (
     SELECT month, sum(order_value) FILTER (status = 'Completed') AS revenue,
            avg(order_value) FILTER (status = 'Completed') AS aov, count(DISTINCT customer_id) AS active,
            (SELECT count(*) FROM spans WHERE came = month) AS new_customers,
-           (SELECT 100 * sum((went = month - INTERVAL 1 MONTH)::INT) / count(*) FROM spans WHERE came < month) AS churn_rate,
+           (SELECT 100 * sum((went = month - INTERVAL 1 MONTH)::INT) / count(*)
+            FROM spans WHERE came < month) AS churn_rate,
            (SELECT 100 * sum(CASE WHEN score >= 9 THEN 1 WHEN score >= 7 THEN 0 ELSE -1 END) / count(*)
             FROM nps_surveys WHERE date_trunc('month', survey_month) = month) AS nps,
            (SELECT sum(ad_spend) FROM daily_ops WHERE date_trunc('month', ops_date) = month) AS spend,

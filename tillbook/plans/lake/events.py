@@ -29,6 +29,7 @@ CURATED_SCHEMA = """
     batch_date date, event_id string, event_ts timestamp, order_id string, customer_id string, category string,
     quantity int, unit_price decimal(12,2), status string, warehouse string, source string,
     gross_revenue decimal(22,2), is_completed int, is_cancelled int, is_returned int, line_id bigint"""
+REJECTED_SCHEMA = "line_id bigint, reject_reason string, raw_line string"
 
 # The payload status that sets each flag.
 STATUS_FLAGS = {"is_completed": "delivered", "is_cancelled": "cancelled", "is_returned": "returned"}

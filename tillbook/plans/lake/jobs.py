@@ -34,7 +34,9 @@ def curate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why lines are set aside: their number per batch and reason, with the first as an example to look up."""
     rejected = events.rejected(events.parse(_lines(spark, data_dir)))
-    return rejected.groupBy("batch_date", "reject_reason").agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"))
+    return rejected.groupBy("batch_date", "reject_reason").agg(
+        F.count("*").alias("lines"), F.min("line_id").alias("first_line_id")
+    )
 
 
 def daily_category_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +54,9 @@ def source_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _publish("channel_attr", spark, data_dir, out_dir)
 
 
-def daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Collection[date] | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Collection[date] | None = None
+) -> DataFrame:
     """Land, curate and serve the given days, or all; return what became of each day's lines."""
     lines = _lines(spark, data_dir)
     days = days or batch_dates(lines)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import amount, or_zero
-from tillbook.operators.summaries import roll_up, union_all
+from tillbook.operators.summaries import roll_up, row_counts, union_all
 from tillbook.plans.lake import events, marts
 from tillbook.session import run_together
 from tillbook.sources.daily import DailyFolders
@@ -42,7 +42,7 @@ class Lake:
         self.spark = spark
         self.root = root
         self.raw = DailyFolders(spark, f"{root}/raw/orders", "value string", "text")
-        self.rejected = DailyFolders(spark, f"{root}/rejected/orders", "line_id bigint, reject_reason string, raw_line string")
+        self.rejected = DailyFolders(spark, f"{root}/rejected/orders", events.REJECTED_SCHEMA)
         self.curated = DailyFolders(spark, f"{root}/curated/orders", events.CURATED_SCHEMA)
         self.totals = StoredTable(spark, f"{root}/totals/orders", marts.TOTALS_SCHEMA)
 
@@ -68,7 +68,8 @@ class Lake:
             # Every task holds events of every day, and would otherwise write a small file for each.
             kept = kept.hint("rebalance", "batch_date") if len(days) > 1 else kept
             arrived = parsed.count()
-            run_together(self.spark, [partial(self.curated.replace, kept, days), partial(self.rejected.replace, set_aside, days)])
+            writes = [partial(self.curated.replace, kept, days), partial(self.rejected.replace, set_aside, days)]
+            run_together(self.spark, writes)
         log.info("order events: %d lines before curating, %d after", arrived, self.curated.read(days).count())
 
     def update_totals(self, days: Collection[date]) -> None:
@@ -120,8 +121,8 @@ class Lake:
         """``file_sizes`` with each layer's row count, which takes a scan of the raw text."""
         serving = self.spark.read.schema("revenue decimal(22,2)").parquet(*map(self._mart_path, marts.MARTS))
         layers = {"raw": self.raw.read(), "curated": self.curated.read(), "serving": serving}
-        counts = [rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("row_count")) for layer, rows in layers.items()]
-        return roll_up(union_all([*counts, self.file_sizes()]), ["layer"], ["row_count", "file_count", "total_bytes"])
+        sizes = union_all([row_counts(layers, "layer"), self.file_sizes()])
+        return roll_up(sizes, ["layer"], ["row_count", "file_count", "total_bytes"])
 
     def _mart_path(self, name: str) -> str:
         return f"{self.root}/serving/orders/{name}"

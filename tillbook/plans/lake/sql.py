@@ -13,7 +13,8 @@ parsed AS (
            j ->> '$.payload.customer_id' AS customer_id, j ->> '$.payload.category' AS category,
            try_cast((j -> '$.payload.quantity')::VARCHAR AS INT) AS quantity,
            try_cast((j -> '$.payload.unit_price')::VARCHAR AS DECIMAL(12,2)) AS unit_price,
-           j ->> '$.payload.status' AS status, j ->> '$.payload.warehouse' AS warehouse, j ->> '$.payload.source' AS source,
+           j ->> '$.payload.status' AS status, j ->> '$.payload.warehouse' AS warehouse,
+           j ->> '$.payload.source' AS source,
            (quantity * unit_price::DECIMAL(24,2))::DECIMAL(22,2) AS gross_revenue,
            if(status = 'delivered', 1, 0) AS is_completed, if(status = 'cancelled', 1, 0) AS is_cancelled,
            if(status = 'returned', 1, 0) AS is_returned, line_id,
@@ -33,8 +34,8 @@ kept AS (
 
 _KEPT = kept_events("batch_date, event_id")
 REVENUE = "coalesce(sum(gross_revenue), 0)::DECIMAL(22,2)"
-CATEGORY_TOTALS = f"""count(order_id) AS total_orders, coalesce(sum(quantity), 0)::BIGINT AS units, {REVENUE} AS revenue,
-       sum(is_completed)::BIGINT AS completed, sum(is_returned)::BIGINT AS returned"""
+CATEGORY_TOTALS = f"""count(order_id) AS total_orders, coalesce(sum(quantity), 0)::BIGINT AS units,
+       {REVENUE} AS revenue, sum(is_completed)::BIGINT AS completed, sum(is_returned)::BIGINT AS returned"""
 
 
 def _rate(flag: str) -> str:
@@ -60,7 +61,7 @@ FROM kept WHERE warehouse IS NOT NULL GROUP BY warehouse"""
 
 SOURCE_ATTRIBUTION = f"""{_KEPT}
 SELECT *, {half_even("100 * revenue", "sum(revenue) OVER ()")}::DOUBLE AS revenue_pct
-FROM (SELECT source, count(order_id) AS orders, {REVENUE} AS revenue FROM kept WHERE source IS NOT NULL GROUP BY source)"""
+FROM (SELECT source, count(order_id) AS orders, {REVENUE} AS revenue FROM kept WHERE source IS NOT NULL GROUP BY 1)"""
 
 BATCH_SUMMARY = f"""{_KEPT}
 SELECT batch_date, count(*) AS raw_lines, count(reject_reason) AS rejected_lines,

@@ -141,8 +141,6 @@ def radar(scores: DataFrame, figures: Sequence[str] = RADAR_FIGURES) -> DataFram
 def content_engagement(posts: DataFrame) -> DataFrame:
     """The mean engagement rate of each post type on each platform."""
     cell = ["platform", "post_type"]
-    return (
-        roll_up(post_facts(posts.dropna(subset=cell)), cell, ["rated_posts", "basis_points"])
-        .where("rated_posts > 0")
-        .select(*cell, F.col("rated_posts").alias("posts"), _per("basis_points", F.col("rated_posts") * 100).alias("avg_engagement_rate"))
-    )
+    totals = roll_up(post_facts(posts.dropna(subset=cell)), cell, ["rated_posts", "basis_points"])
+    mean_rate = _per("basis_points", F.col("rated_posts") * 100).alias("avg_engagement_rate")
+    return totals.where("rated_posts > 0").select(*cell, F.col("rated_posts").alias("posts"), mean_rate)

@@ -14,11 +14,13 @@ def _mean(column: str) -> str:
 
 def _scaled(column: str, window: str = "()") -> str:
     cents = f"round(100 * {column})"
-    return f"coalesce(({cents} - min({cents}) OVER {window}) / nullif(max({cents}) OVER {window} - min({cents}) OVER {window}, 0), 0)"
+    lowest, highest = f"min({cents}) OVER {window}", f"max({cents}) OVER {window}"
+    return f"coalesce(({cents} - {lowest}) / nullif({highest} - {lowest}, 0), 0)"
 
 
 MONTHLY_METRICS = f"""
-WITH filled AS (SELECT platform, posted_at, coalesce(COLUMNS(* EXCLUDE (platform, post_type, posted_at)), 0) FROM social_posts),
+WITH filled AS (
+    SELECT platform, posted_at, coalesce(COLUMNS(* EXCLUDE (platform, post_type, posted_at)), 0) FROM social_posts),
 months AS (
     SELECT platform, date_trunc('month', posted_at)::DATE AS month, count(*) AS posts, sum(reach)::BIGINT AS reach,
            sum(impressions)::BIGINT AS impressions, sum(likes::BIGINT + comments + shares)::BIGINT AS engagements,
@@ -60,7 +62,8 @@ FROM scores"""
 RADAR = f"""{_SCORES},
 figures AS (
     SELECT platform, platform_score,
-           unnest(['avg_eng_rate', 'total_reach', 'avg_roas', 'reach_per_dollar', 'follower_per_dollar', 'platform_score']) AS metric,
+           unnest(['avg_eng_rate', 'total_reach', 'avg_roas', 'reach_per_dollar', 'follower_per_dollar',
+                   'platform_score']) AS metric,
            unnest([avg_eng_rate, total_reach, avg_roas, reach_per_dollar, follower_per_dollar, platform_score]) AS value
     FROM scores)
 SELECT platform, metric, value, {_scaled("value", "(PARTITION BY metric)")} AS scaled,
@@ -69,4 +72,4 @@ FROM figures"""
 
 CONTENT_ENGAGEMENT = f"""{RATED_POSTS}
 SELECT platform, post_type, count(*) AS posts, {_mean("engagement_rate")} AS avg_engagement_rate
-FROM p WHERE platform IS NOT NULL AND post_type IS NOT NULL AND engagement_rate IS NOT NULL GROUP BY platform, post_type"""
+FROM p WHERE platform IS NOT NULL AND post_type IS NOT NULL AND engagement_rate IS NOT NULL GROUP BY 1, 2"""

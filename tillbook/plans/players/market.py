@@ -45,7 +45,9 @@ def age_trend(players: DataFrame) -> DataFrame:
         .groupBy(F.col("age").cast("double").alias("age"))
         .agg(F.count("*").alias("n"), F.sum("market_value_m").cast("double").alias("value"))
     )
-    centred = ages.withColumn("mid", ages.selectExpr("sum(age * n) / sum(n)").scalar()).withColumn("u", F.expr("age - mid"))
+    mean_age = ages.selectExpr("sum(age * n) / sum(n)").scalar()
+    centred = ages.withColumn("mid", mean_age).withColumn("u", F.expr("age - mid"))
+    # With u the distance from the mean age: uk is the mean of u ** k, and yk the mean of value * u ** k.
     moments = centred.selectExpr(
         "coalesce(sum(n), 0) AS players",
         "count(*) AS ages",
@@ -53,8 +55,10 @@ def age_trend(players: DataFrame) -> DataFrame:
         *(f"sum(n * pow(u, {power})) / sum(n) AS u{power}" for power in (2, 3, 4)),
         *(f"sum(value * pow(u, {power})) / sum(n) AS y{power}" for power in (0, 1, 2)),
     )
-    return (
-        moments.withColumn("bend", F.expr("if(ages < 3, NULL, (u2 * (y2 - u2 * y0) - u3 * y1) / (u2 * (u4 - u2 * u2) - u3 * u3))"))
-        .withColumns({"slope": F.expr("try_divide(y1 - bend * u3, u2)"), "level": F.expr("y0 - bend * u2")})
-        .selectExpr("players", "level - slope * mid + bend * mid * mid AS c0", "slope - 2 * bend * mid AS c1", "bend AS c2")
+    bend = "(u2 * (y2 - u2 * y0) - u3 * y1) / (u2 * (u4 - u2 * u2) - u3 * u3)"
+    around_the_mean = moments.withColumn("bend", F.when(F.col("ages") >= 3, F.expr(bend))).withColumns(
+        {"slope": F.expr("try_divide(y1 - bend * u3, u2)"), "level": F.expr("y0 - bend * u2")}
+    )
+    return around_the_mean.selectExpr(
+        "players", "level - slope * mid + bend * mid * mid AS c0", "slope - 2 * bend * mid AS c1", "bend AS c2"
     )

@@ -18,7 +18,8 @@ def _determinant(*columns: tuple[str, str, str]) -> str:
 
 FEATURES = f"""
 SELECT player_id, {_code('"position"')} AS pos_enc, {_code("league")} AS league_enc, {_code("nationality")} AS nat_enc,
-       {_code("preferred_foot")} AS foot_enc, age::BIGINT * age AS age_squared, goals::BIGINT + assists AS goal_contribution,
+       {_code("preferred_foot")} AS foot_enc, age::BIGINT * age AS age_squared,
+       goals::BIGINT + assists AS goal_contribution,
        {_per_match("goals")}::DOUBLE AS goals_per_90, {_per_match("assists")}::DOUBLE AS assists_per_90,
        ({_per_match("goals")} + {_per_match("assists")})::DOUBLE AS contribution_per_90,
        if(age BETWEEN 23 AND 28, 1, 0) AS prime_age

@@ -53,7 +53,11 @@ class Boosting:
 
     def fit(self, training: DataFrame) -> FittedTrees:
         estimator = GBTRegressor(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, subsamplingRate=self.subsample, seed=self.seed
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.subsample,
+            seed=self.seed,
         )
         return fit_trees(estimator, training, "player_id", FEATURES, LABEL)
 
@@ -93,7 +97,8 @@ def train(players: DataFrame, boosting: Boosting = Boosting()) -> Valuation:
     split = F.when(F.isnull(LABEL), "unlabelled").otherwise(random_split("player_id", seed=boosting.seed))
     prepared = materialize(with_features(players).withColumn("split", split))
     trees = boosting.fit(prepared.where("split = 'train'"))
-    priced = trees.predict(prepared).select(*players.columns, "split", F.bround("prediction", 2).alias("predicted_value_m"))
+    price = F.bround("prediction", 2).alias("predicted_value_m")
+    priced = trees.predict(prepared).select(*players.columns, "split", price)
     gap = (amount("predicted_value_m") - F.col(LABEL)).cast("double")
     return Valuation(trees, materialize(priced).withColumn("value_gap_m", gap))
 
@@ -109,13 +114,16 @@ def cross_validate(players: DataFrame, boosting: Boosting = Boosting(), folds: i
         held_out = F.col("fold") == fold
         trees = boosting.fit(folded.where(~held_out))
         metrics = regression_metrics(trees.predict(folded.where(held_out)), LABEL, "prediction")
-        return metrics.select(F.lit(fold).alias("fold"), F.lit(trees.training_rows).cast("bigint").alias("train_rows"), "*")
+        return metrics.selectExpr(f"{fold} AS fold", f"{trees.training_rows}L AS train_rows", "*")
 
     results = run_together(players.sparkSession, [partial(validate, fold) for fold in range(1, folds + 1)])
-    return union_all(results).withColumns({"mean_r2": F.avg("r2").over(whole()), "std_r2": F.stddev_pop("r2").over(whole())})
+    overall = {"mean_r2": F.avg("r2").over(whole()), "std_r2": F.stddev_pop("r2").over(whole())}
+    return union_all(results).withColumns(overall)
 
 
-def mispriced(scored: DataFrame, beyond: float = MISPRICED_BEYOND, undervalued: int = 15, overvalued: int = 10) -> DataFrame:
+def mispriced(
+    scored: DataFrame, beyond: float = MISPRICED_BEYOND, undervalued: int = 15, overvalued: int = 10
+) -> DataFrame:
     """The players priced furthest above their market value and furthest below it, ranked within each ``side``."""
     gap = F.col("value_gap_m")
     order = [F.desc(F.abs(gap)), "player_id"]
@@ -130,7 +138,12 @@ def mispriced(scored: DataFrame, beyond: float = MISPRICED_BEYOND, undervalued:
 
 def position_summary(scored: DataFrame) -> DataFrame:
     """Mean actual and predicted value, goals and rating of the labelled players in each position."""
-    means = {"avg_actual": LABEL, "avg_predicted": "predicted_value_m", "avg_goals": "goals", "avg_rating": "avg_rating"}
+    means = {
+        "avg_actual": LABEL,
+        "avg_predicted": "predicted_value_m",
+        "avg_goals": "goals",
+        "avg_rating": "avg_rating",
+    }
     return (
         scored.dropna(subset=["position", LABEL])
         .groupBy("position")

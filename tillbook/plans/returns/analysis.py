@@ -31,7 +31,9 @@ RETURNED = "Returned"
 MEASURES = ("orders", "returns", "valued_orders", "revenue", "lost_revenue")
 
 # Delivery speed in days. An order without a delivery time counts among the slowest.
-DELIVERY_BUCKETS = Bands((-inf, 3, 7, 10, inf), ("1-3 days", "4-7 days", "8-10 days", "11+ days"), null_label="11+ days")
+DELIVERY_BUCKETS = Bands(
+    (-inf, 3, 7, 10, inf), ("1-3 days", "4-7 days", "8-10 days", "11+ days"), null_label="11+ days"
+)
 
 # Traffic light for a return rate in percent.
 RETURN_RATE_BANDS = Bands((-inf, 20, 25, inf), ("green", "amber", "red"))

@@ -6,7 +6,7 @@ _ORDERS = """
 WITH o AS (
     SELECT *, (status IS NOT DISTINCT FROM 'Returned')::INT AS back,
            ['1-3 days', '4-7 days', '8-10 days', '11+ days'][speed] AS delivery_bucket
-    FROM (SELECT *, coalesce(1 + (delivery_days > 3)::INT + (delivery_days > 7)::INT + (delivery_days > 10)::INT, 4) AS speed
+    FROM (SELECT *, list_position([delivery_days <= 3, delivery_days <= 7, delivery_days <= 10, true], true) AS speed
           FROM shop_orders))"""
 _RATE = half_up("100 * sum(back)", "count(*)") + "::DOUBLE"
 _MEAN_VALUE = half_up("sum(order_value)", "count(order_value)")

@@ -67,7 +67,10 @@ def top_reps(sales: DataFrame, n: int = 10) -> DataFrame:
     return (
         sales.dropna(subset=["sales_rep"])
         .groupBy("sales_rep")
-        .agg(amount(or_zero(F.sum("revenue"))).alias("total"), ratio(F.sum("margin"), F.count("margin")).alias("margin"))
+        .agg(
+            amount(or_zero(F.sum("revenue"))).alias("total"),
+            ratio(F.sum("margin"), F.count("margin")).alias("margin"),
+        )
         .orderBy(*order)
         .limit(n)
         .select("sales_rep", position(*order).alias("rank"), "total", "margin")

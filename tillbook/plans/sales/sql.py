@@ -27,7 +27,8 @@ SELECT sales_rep, row_number() OVER (ORDER BY total DESC, sales_rep)::INT AS ran
 FROM reps QUALIFY rank <= 10"""
 
 HEADLINE = f"""{_SALES}
-SELECT coalesce(sum(earned), 0)::DECIMAL(22,2) AS total_revenue, coalesce(sum(gained), 0)::DECIMAL(22,2) AS total_profit,
+SELECT coalesce(sum(earned), 0)::DECIMAL(22,2) AS total_revenue,
+       coalesce(sum(gained), 0)::DECIMAL(22,2) AS total_profit,
        coalesce(sum(quantity), 0)::BIGINT AS units_sold, avg(order_margin)::DOUBLE AS avg_margin,
        (SELECT region FROM sales WHERE region IS NOT NULL
         GROUP BY region ORDER BY coalesce(sum(earned), 0) DESC, region LIMIT 1) AS top_region,

@@ -55,7 +55,13 @@ def group_engagement(facts: DataFrame) -> DataFrame:
     return (
         breakdowns(roll_up(facts, list(dimensions), MEASURES), dimensions, MEASURES)
         .dropna(subset=["label"])
-        .select("dimension", "label", "posts", _mean_rate().alias("avg_eng"), ratio("reach", "reached_posts").alias("avg_reach"))
+        .select(
+            "dimension",
+            "label",
+            "posts",
+            _mean_rate().alias("avg_eng"),
+            ratio("reach", "reached_posts").alias("avg_reach"),
+        )
     )
 
 
@@ -78,7 +84,9 @@ def best_choices(facts: DataFrame) -> DataFrame:
         "day": weekday_name("day_number"),
         "hour": F.col("hour").cast("string"),
     }
-    entry = F.struct(F.col("label").alias("best_value"), _mean_rate().alias("avg_engagement"), F.col("rated_posts").alias("posts"))
+    entry = F.struct(
+        F.col("label").alias("best_value"), _mean_rate().alias("avg_engagement"), F.col("rated_posts").alias("posts")
+    )
     hour = F.when(F.col("dimension") == "hour", F.col("label").try_cast("int"))
     return (
         breakdowns(roll_up(facts, GRAIN, MEASURES), dimensions, MEASURES)

@@ -5,7 +5,8 @@ from itertools import combinations
 from tillbook.plans.sql import half_even, histogram
 
 RATED_POSTS = f"""
-WITH p AS (SELECT *, {half_even("100 * (likes::BIGINT + comments + shares)", "reach")} AS engagement_rate FROM social_posts)"""
+WITH p AS (
+    SELECT *, {half_even("100 * (likes::BIGINT + comments + shares)", "reach")} AS engagement_rate FROM social_posts)"""
 
 GROUP_ENGAGEMENT = f"""{RATED_POSTS}
 SELECT dimension, label, count(*) AS posts, avg(engagement_rate)::DOUBLE AS avg_eng, avg(reach) AS avg_reach
@@ -24,7 +25,8 @@ labelled AS (
 SELECT dimension, best_value, sum(100 * engagement_rate) / (100 * count(*)) AS avg_engagement, count(*) AS posts
 FROM labelled WHERE best_value IS NOT NULL GROUP BY dimension, best_value
 QUALIFY row_number() OVER (
-    PARTITION BY dimension ORDER BY avg_engagement DESC, if(dimension = 'hour', lpad(best_value, 2, '0'), best_value)) = 1"""
+    PARTITION BY dimension
+    ORDER BY avg_engagement DESC, if(dimension = 'hour', lpad(best_value, 2, '0'), best_value)) = 1"""
 
 CORRELATIONS = RATED_POSTS + " UNION ALL".join(
     f"""

@@ -25,12 +25,17 @@ def _total(column: str, name: str) -> Column:
     return amount(F.sum(column)).alias(name)
 
 
+def _share(revenue: str, *within: str) -> Column:
+    return rounded_percent(revenue, F.sum(revenue).over(whole(*within)), HALF_UP)
+
+
 def _month() -> Column:
     return month_start("order_date").alias("month")
 
 
 def _month_columns() -> list[Column]:
-    return [F.year("month").alias("year"), F.month("month").alias("month_number"), month_name("month").alias("month_name")]
+    parts = {"year": F.year, "month_number": F.month, "month_name": month_name}
+    return [part("month").alias(name) for name, part in parts.items()]
 
 
 def _with_category(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,7 +56,8 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
         )
     )
     year_to_date = amount(F.sum("net_revenue").over(so_far("month", by=[F.year("month")])))
-    return months.select(*_month_columns(), quarter_label("month").alias("quarter_name"), "*", year_to_date.alias("ytd_revenue")).drop("month")
+    labelled = months.select(*_month_columns(), quarter_label("month").alias("quarter_name"), "*")
+    return labelled.withColumn("ytd_revenue", year_to_date).drop("month")
 
 
 def rolling_revenue(sales: DataFrame, months: int = 3) -> DataFrame:
@@ -81,7 +87,7 @@ def product_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
         sales.where(NOT_RETURNED)
         .groupBy("product_id")
         .agg(
-            *(F.sum(column).alias(column) for column in ("quantity", "net_revenue", "gross_profit", "profit_margin_pct")),
+            *(F.sum(name).alias(name) for name in ("quantity", "net_revenue", "gross_profit", "profit_margin_pct")),
             F.count("profit_margin_pct").alias("margins"),
         )
     )
@@ -113,7 +119,7 @@ def category_ranking(sales: DataFrame, products: DataFrame) -> DataFrame:
         .select(
             "*",
             rank_descending("category_revenue").alias("revenue_rank"),
-            rounded_percent("category_revenue", F.sum("category_revenue").over(whole()), HALF_UP).alias("revenue_share_pct"),
+            _share("category_revenue").alias("revenue_share_pct"),
             amount(F.sum("category_revenue").over(down_the_ranks)).alias("running_total"),
         )
     )
@@ -158,7 +164,7 @@ def geo_revenue(sales: DataFrame) -> DataFrame:
         .select(
             "*",
             rank_descending("total_revenue", by=["region"]).alias("rank_in_region"),
-            rounded_percent("total_revenue", F.sum("total_revenue").over(whole("region")), HALF_UP).alias("pct_of_region_revenue"),
+            _share("total_revenue", "region").alias("pct_of_region_revenue"),
         )
     )
 

@@ -9,7 +9,6 @@ from tillbook.functions.arithmetic import HALF_UP, amount, flag, rounded_mean, r
 from tillbook.functions.dates import DEFAULT_AS_OF, month_start
 from tillbook.operators.ordering import with_tile
 from tillbook.plans.warehouse.analytics import KEPT
-from tillbook.plans.warehouse.sales import known_to
 from tillbook.sources.workspace import materialize
 
 # Segments from the best down, each with the orders and the spend it takes. Other customers are 'New' if they
@@ -26,7 +25,7 @@ def lifetime_values(sales: DataFrame, customers: DataFrame, as_of: date = DEFAUL
     ]
     by_recency = F.when(F.col("last_order") >= as_of - timedelta(RECENT_DAYS), "New").otherwise("At Risk")
     return (
-        known_to(sales.where(KEPT), customers, "customer_id")
+        sales.where(KEPT)
         .groupBy("customer_id", "city", "region")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
@@ -34,6 +33,7 @@ def lifetime_values(sales: DataFrame, customers: DataFrame, as_of: date = DEFAUL
             F.count_distinct(month_start("order_date")).alias("active_months"),
             F.max("order_date").alias("last_order"),
         )
+        .join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
         .select(
             "*",
             rounded_ratio("total_spent", "active_months", HALF_UP).alias("avg_monthly_spend"),

@@ -120,4 +120,5 @@ def _add_members(table: StoredTable, lines: DataFrame, natural: Sequence[str], s
     """Insert the fully known natural keys that are not stored yet, noting the number of this load."""
     stored, load = table.read(), table.latest().version + 1
     unseen = lines.select(*natural).dropna().distinct().join(stored, list(natural), "left_anti")
-    table.replace(stored.unionByName(with_surrogate_keys(unseen, natural, surrogate, stored).withColumn("first_load", F.lit(load))))
+    keyed = with_surrogate_keys(unseen, natural, surrogate, stored)
+    table.replace(stored.unionByName(keyed.withColumn("first_load", F.lit(load))))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DEFAULT_AS_OF
+from tillbook.operators.joins import known_to
 from tillbook.operators.keys import foreign_key_check, require_passed, unique_key_check
 from tillbook.operators.summaries import union_all
 from tillbook.plans.etl.cleaning import clean_products
 from tillbook.plans.warehouse import analytics, customer_value
 from tillbook.plans.warehouse.dimensions import Dimensions
-from tillbook.plans.warehouse.sales import known_to, sales_lines
+from tillbook.plans.warehouse.sales import sales_lines
 from tillbook.plans.warehouse.snapshot import NATURAL_GRAIN, MonthlySnapshot
 from tillbook.plans.warehouse.star import StarSchema
 from tillbook.sources.tables import read_table, read_tables
@@ -48,21 +49,26 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lifetime_values(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return customer_value.lifetime_values(_sales(spark, data_dir), read_table(spark, data_dir, "customer_records"), as_of)
+    customers = read_table(spark, data_dir, "customer_records")
+    return customer_value.lifetime_values(_sales(spark, data_dir), customers, as_of)
 
 
 def check_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load: how often each feed repeats the key that the warehouse expects to be unique."""
-    return union_all([unique_key_check(read_table(spark, data_dir, name), name, [key]) for name, key in FEED_KEYS.items()])
+    rows = {name: read_table(spark, data_dir, name) for name in FEED_KEYS}
+    return union_all([unique_key_check(rows[name], name, [key]) for name, key in FEED_KEYS.items()])
 
 
 def check_feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load: how many rows name an order, customer or product that its feed lacks."""
     rows = {name: read_table(spark, data_dir, name) for name in FEED_KEYS}
-    return union_all([foreign_key_check(rows[child], child, column, rows[parent], parent) for child, column, parent in FEED_LINKS])
+    checks = [foreign_key_check(rows[child], child, key, rows[parent], parent) for child, key, parent in FEED_LINKS]
+    return union_all(checks)
 
 
-def build_date_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None, fiscal_start_month: int = 1) -> DataFrame:
+def build_date_dimension(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fiscal_start_month: int = 1
+) -> DataFrame:
     """Store and return a calendar of at least five whole years that covers all sales."""
     dimensions = Dimensions(spark, _root(spark, out_dir), fiscal_start_month)
     dimensions.extend_calendar(read_table(spark, data_dir, "order_lines"))
@@ -76,7 +82,9 @@ def build_customer_history(spark: SparkSession, data_dir: str, out_dir: str | No
     return dimensions.customer.read()
 
 
-def load_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def load_sales_fact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Load the dimensions and the sales fact; return each accepted line with its keys and measures."""
     star = StarSchema(spark, _root(spark, out_dir))
     lines, customers, products = read_tables(spark, data_dir, *FEEDS)
@@ -95,7 +103,9 @@ def refresh_monthly_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
     return snapshot.table.read().drop("agg_sk", "refreshed_at")
 
 
-def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def load_star_schema(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Load and check the whole star schema and publish its views; return each table's row count."""
     star = StarSchema(spark, _root(spark, out_dir))
     star.load(*read_tables(spark, data_dir, *FEEDS), batch_id=run_id or uuid.uuid4().hex)

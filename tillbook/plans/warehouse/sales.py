@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import HALF_UP, amount, decimal_percent
 from tillbook.functions.money import discounted, line_total
-from tillbook.operators.joins import lookup
 
 PLACE = ("city", "state", "region")
 
@@ -14,7 +13,8 @@ def with_measures(lines: DataFrame) -> DataFrame:
     """Add revenue, discount, cost, profit and margin, each in cents. A missing discount is none."""
     gross, net, cost = F.col("gross_revenue"), F.col("net_revenue"), F.col("cost_of_goods")
     return (
-        lines.withColumns({"gross_revenue": line_total("quantity", "unit_price"), "cost_of_goods": line_total("quantity", "unit_cost")})
+        lines.withColumn("gross_revenue", line_total("quantity", "unit_price"))
+        .withColumn("cost_of_goods", line_total("quantity", "unit_cost"))
         .withColumn("net_revenue", F.coalesce(discounted(gross, "discount_pct", HALF_UP), gross))
         .withColumns({"discount_amount": amount(gross - net), "gross_profit": amount(net - cost)})
         .withColumn("profit_margin_pct", decimal_percent("gross_profit", net, HALF_UP))
@@ -28,8 +28,3 @@ def sales_lines(lines: DataFrame) -> DataFrame:
     """
     is_placed = F.expr(" AND ".join(f"{part} IS NOT NULL" for part in PLACE))
     return with_measures(lines).withColumns({part: F.when(is_placed, F.col(part)) for part in PLACE})
-
-
-def known_to(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``records``, however often."""
-    return lookup(rows, records.select(key).distinct(), [key], "left_semi")

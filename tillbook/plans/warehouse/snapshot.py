@@ -28,12 +28,13 @@ class MonthlySnapshot:
 
     def __init__(self, spark: SparkSession, root: str, grain: str) -> None:
         schema = f"agg_sk bigint, year int, month int, quarter int, {grain}, {_MEASURES}, refreshed_at timestamp"
-        self.table = StoredTable(spark, f"{root}/{TABLE_NAME}", schema, Partitioning("year_month", "year * 100 + month"))
+        by_month = Partitioning("year_month", "year * 100 + month")
+        self.table = StoredTable(spark, f"{root}/{TABLE_NAME}", schema, by_month)
         self.grain = StructType.fromDDL(grain).names
 
     def summarize(self, sales: DataFrame) -> DataFrame:
         """The snapshot rows of these sales lines, returned and cancelled ones included."""
-        period = [F.year("order_date").alias("year"), F.month("order_date").alias("month"), F.quarter("order_date").alias("quarter")]
+        period = [F.expr(f"{part}(order_date) AS {part}") for part in ("year", "month", "quarter")]
         returns = F.count_if(F.col("is_returned") == 1)
         return sales.groupBy(*period, *self.grain).agg(
             # A line belongs to one row only, so a row's first line is a key that survives a refresh.

@@ -11,10 +11,12 @@ TRACKED = "name, email, city, state, segment, is_active, credit_limit"
 _LINES = f"""
 WITH netted AS (
     SELECT *, city || state || region IS NOT NULL AS placed, quantity * unit_price::DECIMAL(24,2) AS gross,
-           quantity * unit_cost::DECIMAL(24,2) AS outlay, {half_up("gross * (100 - coalesce(discount_pct, 0))", "100")} AS net,
+           quantity * unit_cost::DECIMAL(24,2) AS outlay,
+           {half_up("gross * (100 - coalesce(discount_pct, 0))", "100")} AS net,
            customer_id IN (SELECT customer_id FROM customer_records) AS has_customer
     FROM order_lines),
-catalogue AS (SELECT DISTINCT product_id, name, category, brand, {PRICE_TIER} AS price_tier, true AS listed FROM product_records),
+catalogue AS (
+    SELECT DISTINCT product_id, name, category, brand, {PRICE_TIER} AS price_tier, true AS listed FROM product_records),
 l AS (
     SELECT *, net - outlay AS profit, {half_up("100 * (net - outlay)", "net")} AS margin,
            is_returned = 0 AND is_cancelled = 0 AS kept
@@ -54,8 +56,11 @@ FROM (SELECT {key}, if({key} IN (SELECT {key} FROM {parent}), NULL, {key}) AS or
 )
 
 CALENDAR = """
-WITH span AS (SELECT min(year(order_date)) AS opens, greatest(max(year(order_date)), opens + 4) AS closes FROM order_lines),
-days AS (SELECT unnest(generate_series(make_date(opens, 1, 1), make_date(closes, 12, 31), INTERVAL 1 DAY))::DATE AS d FROM span)
+WITH span AS (
+    SELECT min(year(order_date)) AS opens, greatest(max(year(order_date)), opens + 4) AS closes FROM order_lines),
+days AS (
+    SELECT unnest(generate_series(make_date(opens, 1, 1), make_date(closes, 12, 31), INTERVAL 1 DAY))::DATE AS d
+    FROM span)
 SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, isodow(d)::INT AS day_of_week, dayname(d) AS day_name,
        day(d)::INT AS day_of_month, dayofyear(d)::INT AS day_of_year, week(d)::INT AS week_of_year,
        month(d)::INT AS month_number, monthname(d) AS month_name, monthname(d)[:3] AS month_abbr,
@@ -66,15 +71,18 @@ FROM days"""
 CUSTOMER_VERSIONS = f"""
 WITH daily AS (FROM customer_records QUALIFY record_id = max(record_id) OVER (PARTITION BY customer_id, changed_on)),
 changes AS (
-    FROM daily QUALIFY row({TRACKED}) IS DISTINCT FROM lag(row({TRACKED})) OVER (PARTITION BY customer_id ORDER BY changed_on))
+    FROM daily
+    QUALIFY row({TRACKED}) IS DISTINCT FROM lag(row({TRACKED})) OVER (PARTITION BY customer_id ORDER BY changed_on))
 SELECT customer_id, {TRACKED}, changed_on AS effective_start,
-       lead(changed_on) OVER (PARTITION BY customer_id ORDER BY changed_on) AS effective_end, effective_end IS NULL AS is_current
+       lead(changed_on) OVER (PARTITION BY customer_id ORDER BY changed_on) AS effective_end,
+       effective_end IS NULL AS is_current
 FROM changes"""
 
 SALES_FACT = f"""{_LINES},
 versions AS ({CUSTOMER_VERSIONS})
 SELECT order_line_id, order_id, strftime(order_date, '%Y%m%d')::INT AS date_key, customer_id,
-       coalesce((SELECT max(effective_start) FROM versions v WHERE v.customer_id = l.customer_id AND effective_start <= order_date),
+       coalesce((SELECT max(effective_start) FROM versions v
+                 WHERE v.customer_id = l.customer_id AND effective_start <= order_date),
                 (SELECT min(effective_start) FROM versions v WHERE v.customer_id = l.customer_id)) AS version_start,
        product_id, quantity, gross::DECIMAL(22,2) AS gross_revenue, (gross - net)::DECIMAL(22,2) AS discount_amount,
        net AS net_revenue, outlay::DECIMAL(22,2) AS cost_of_goods, profit::DECIMAL(22,2) AS gross_profit,
@@ -131,14 +139,16 @@ FROM (SELECT category, name AS product_name, brand, price_tier, sum(quantity)::B
 CATEGORY_RANKING = f"""{_LINES}
 SELECT *, rank() OVER (ORDER BY category_revenue DESC NULLS LAST) AS revenue_rank,
        {half_up("100 * category_revenue", "sum(category_revenue) OVER ()")}::DOUBLE AS revenue_share_pct,
-       sum(category_revenue) OVER (ORDER BY category_revenue DESC NULLS LAST, category NULLS LAST)::DECIMAL(22,2) AS running_total
+       sum(category_revenue) OVER (ORDER BY category_revenue DESC NULLS LAST, category NULLS LAST)::DECIMAL(22,2)
+           AS running_total
 FROM (SELECT category, {_NET} AS category_revenue, count(DISTINCT order_id) AS order_count,
              count(DISTINCT customer_id) AS unique_customers, {_MEAN_MARGIN} AS avg_margin
       FROM l WHERE listed AND kept GROUP BY category)"""
 
 CATEGORY_GROWTH = f"""{_LINES},
 years AS (
-    SELECT year(order_date)::INT AS year, category, {_NET} AS current_revenue, count(DISTINCT order_id) AS current_orders
+    SELECT year(order_date)::INT AS year, category, {_NET} AS current_revenue,
+           count(DISTINCT order_id) AS current_orders
     FROM l WHERE listed AND is_returned = 0 GROUP BY 1, 2)
 SELECT year, category, current_revenue, prev_revenue,
        {half_up("100 * (current_revenue - prev_revenue)", "prev_revenue")}::DOUBLE AS yoy_growth_pct, current_orders,
@@ -148,8 +158,10 @@ FROM (SELECT *, (SELECT current_revenue FROM years WHERE category = y.category A
 
 GEO_REVENUE = f"""{_LINES}
 SELECT *, rank() OVER (PARTITION BY region ORDER BY total_revenue DESC NULLS LAST) AS rank_in_region,
-       {half_up("100 * total_revenue", "sum(total_revenue) OVER (PARTITION BY region)")}::DOUBLE AS pct_of_region_revenue
-FROM (SELECT region, state, city, count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+       {half_up("100 * total_revenue", "sum(total_revenue) OVER (PARTITION BY region)")}::DOUBLE
+           AS pct_of_region_revenue
+FROM (SELECT region, state, city, count(DISTINCT order_id) AS total_orders,
+             count(DISTINCT customer_id) AS unique_customers,
              {_NET} AS total_revenue, {_MEAN_NET} AS avg_order_value, {_PROFIT} AS total_profit
       FROM l WHERE placed AND is_cancelled = 0 GROUP BY 1, 2, 3)"""
 
@@ -160,7 +172,8 @@ buyers AS (
            count(DISTINCT strftime(order_date, '%Y%m')) AS active_months, bool_or(order_date >= '2023-10-03') AS recent
     FROM l WHERE kept AND has_customer GROUP BY 1, 2, 3)
 SELECT * EXCLUDE (recent), {half_up("total_spent", "active_months")} AS avg_monthly_spend,
-       ntile(4) OVER (ORDER BY total_spent DESC NULLS LAST, customer_id, city NULLS LAST, region NULLS LAST)::INT AS spend_quartile,
+       ntile(4) OVER (ORDER BY total_spent DESC NULLS LAST, customer_id, city NULLS LAST, region NULLS LAST)::INT
+           AS spend_quartile,
        ['Champion', 'Loyal', 'Potential', 'New', 'At Risk'][list_position(
            [total_orders >= 10 AND total_spent >= 50000, total_orders >= 5 AND total_spent >= 20000,
             total_orders >= 3 AND total_spent >= 5000, recent, true], true)] AS rfm_segment
@@ -168,7 +181,8 @@ FROM buyers"""
 
 CUSTOMER_SEGMENTS = f"""
 SELECT rfm_segment, count(*) AS customer_count, {half_up("sum(total_spent)", "count(total_spent)")} AS avg_cltv,
-       {half_up("sum(total_orders)", "count(*)", 1)}::DOUBLE AS avg_orders, sum(total_spent)::DECIMAL(22,2) AS segment_revenue
+       {half_up("sum(total_orders)", "count(*)", 1)}::DOUBLE AS avg_orders,
+       sum(total_spent)::DECIMAL(22,2) AS segment_revenue
 FROM ({SPEND_QUARTILES}) GROUP BY rfm_segment"""
 
 # The exact figures that the estimates are held against.
@@ -176,7 +190,8 @@ EXACT_MONTHLY_CUSTOMERS = f"""{_LINES},
 dated AS (SELECT *, date_trunc('month', order_date)::DATE AS month FROM l WHERE kept)
 SELECT month, region, count(*) AS lines, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
        (SELECT count(DISTINCT customer_id) FROM dated y
-        WHERE y.region IS NOT DISTINCT FROM m.region AND y.month BETWEEN date_trunc('year', m.month) AND m.month) AS ytd_customers
+        WHERE y.region IS NOT DISTINCT FROM m.region
+          AND y.month BETWEEN date_trunc('year', m.month) AND m.month) AS ytd_customers
 FROM dated m GROUP BY month, region"""
 
 CUSTOMER_SPEND = f"""{_LINES}

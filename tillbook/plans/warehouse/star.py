@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key
 from tillbook.operators.history import with_version
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, unknown_keys
 from tillbook.operators.keys import foreign_key_check, require_passed, unique_key_check
 from tillbook.operators.merge import merge, refresh
-from tillbook.operators.summaries import union_all
+from tillbook.operators.summaries import row_counts, union_all
 from tillbook.plans.warehouse import analytics, snapshot
 from tillbook.plans.warehouse.dimensions import VERSION_KEY, Dimensions
 from tillbook.plans.warehouse.sales import PLACE, with_measures
 from tillbook.session import run_together
 from tillbook.sources.stored import Partitioning, StoredTable
 from tillbook.sources.tables import SCHEMAS
-from tillbook.sources.workspace import materialize, materialize_all
+from tillbook.sources.workspace import materialize
 
 FACT_SCHEMA = """
     sales_sk bigint, order_line_id bigint, order_id bigint, date_key int, customer_id bigint, version_start date,
@@ -58,8 +58,9 @@ class StarSchema:
     def __init__(self, spark: SparkSession, root: str, fiscal_start_month: int = 1) -> None:
         self.spark = spark
         self.dimensions = Dimensions(spark, root, fiscal_start_month)
-        self.fact = StoredTable(spark, f"{root}/fact_sales", FACT_SCHEMA, Partitioning("year_month", "date_key div 100"))
-        self.rejected = StoredTable(spark, f"{root}/rejected_lines", REJECTED_SCHEMA, Partitioning("year", "year(order_date)"))
+        by_month, by_year = Partitioning("year_month", "date_key div 100"), Partitioning("year", "year(order_date)")
+        self.fact = StoredTable(spark, f"{root}/fact_sales", FACT_SCHEMA, by_month)
+        self.rejected = StoredTable(spark, f"{root}/rejected_lines", REJECTED_SCHEMA, by_year)
         self.snapshot = snapshot.MonthlySnapshot(spark, root, snapshot.STAR_GRAIN)
         self.tables = {
             "dim_date": self.dimensions.date,
@@ -118,7 +119,9 @@ class StarSchema:
         return lookup(self._with_order_date(self.fact.read()), places, ["geo_sk"], "left")
 
     def publish_views(self) -> None:
-        """Make monthly revenue and product performance, as loaded now, available to SQL in this session."""
+        """Let SQL in this session query the tables, monthly revenue and product performance as loaded now."""
+        for name, rows in self._contents().items():
+            rows.createOrReplaceTempView(name)
         sales, products = self.sales(), self.dimensions.product.read()
         analytics.monthly_revenue(sales).createOrReplaceTempView(analytics.MONTHLY_REVENUE_VIEW)
         analytics.product_performance(sales, products).createOrReplaceTempView(analytics.PRODUCT_PERFORMANCE_VIEW)
@@ -140,35 +143,37 @@ class StarSchema:
         )
 
     def row_counts(self) -> DataFrame:
-        count = F.count("*").alias("row_count")
-        return union_all([rows.agg(F.lit(name).alias("table_name"), count) for name, rows in self._contents().items()])
+        return row_counts(self._contents(), "table_name")
 
     def _contents(self, months: Collection[str] | None = None) -> dict[str, DataFrame]:
         return {name: table.read(months if name in FOREIGN_KEYS else None) for name, table in self.tables.items()}
 
     def _facts(self, lines: DataFrame) -> DataFrame:
         products = self.dimensions.product.read().select("product_id", "product_sk")
-        keyed = lookup(self._with_customer_version(lines), products, ["product_id"])
-        keyed = lookup(keyed, self.dimensions.geography.read().drop("first_load"), PLACE, "left")
-        keyed = lookup(keyed, self.dimensions.channel.read().drop("first_load"), ["channel"], "left")
+        keyed = lookup(self._with_customer_version(lines), products, ["product_id"], sample_of=lines)
+        for dimension, natural in [(self.dimensions.geography, PLACE), (self.dimensions.channel, ["channel"])]:
+            keyed = lookup(keyed, dimension.read().drop("first_load"), natural, "left", sample_of=lines)
         # XXH64 maps single 64-bit numbers one to one, so this key is unique and stable without any lookup.
         own_keys = {"sales_sk": F.xxhash64("order_line_id"), "date_key": date_key("order_date")}
         return with_measures(keyed).withColumns(own_keys)
 
     def _orphans(self, lines: DataFrame) -> DataFrame:
         """Unknown keys are few, so finding them first spares shuffling all lines a second time."""
-        reasons = {"customer_id": "unknown customer", "product_id": "unknown product"}
-        known = {"customer_id": self.dimensions.customer.read(), "product_id": self.dimensions.product.read()}
-        unknown = materialize_all(*(lines.select(key).distinct().join(known[key], key, "left_anti") for key in reasons))
-        for (key, reason), keys in zip(reasons.items(), unknown):
-            lines = lookup(lines, keys.withColumn(reason, F.lit(reason)), [key], "left")
-        return lines.withColumn("reject_reason", F.coalesce(*reasons.values())).dropna(subset=["reject_reason"])
+        checks = {
+            "unknown customer": ("customer_id", self.dimensions.customer),
+            "unknown product": ("product_id", self.dimensions.product),
+        }
+        marked = lines
+        for reason, (key, dimension) in checks.items():
+            unknown = unknown_keys(lines, dimension.read(), key).withColumn(reason, F.lit(reason))
+            marked = lookup(marked, unknown, [key], "left", sample_of=lines)
+        return marked.withColumn("reject_reason", F.coalesce(*checks)).dropna(subset=["reject_reason"])
 
     def _repoint_sales(self) -> None:
         """A late record can split or remove the version that a stored sale points at."""
         stored = self.fact.read()
-        links = self._with_order_date(stored).selectExpr("order_line_id", "customer_id", "order_date", "customer_sk was")
-        moved = self._with_customer_version(links).where("customer_sk != was")
+        links = self._with_order_date(stored.drop("version_start").withColumnRenamed("customer_sk", "linked_sk"))
+        moved = self._with_customer_version(links).where("customer_sk != linked_sk")
         moved = materialize(moved.select("order_line_id", "customer_sk", "version_start"))
         if not moved.isEmpty():
             repointed = stored.drop("customer_sk", "version_start").join(moved, "order_line_id")

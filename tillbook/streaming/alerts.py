@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.anomalies import detectors, findings, series
 from tillbook.sources.stored import StoredTable
-from tillbook.streaming.base import StreamingJob
+from tillbook.streaming.base import SummarizingJob
 
 TOTALS_SCHEMA = "category string, date date, revenue decimal(22,2), orders bigint, returns bigint"
-ALERTS_SCHEMA = "category string, metric string, date date, actual double, expected double, deviation_pct double, severity string"
+ALERTS_SCHEMA = """
+    category string, metric string, date date, actual double, expected double, deviation_pct double,
+    severity string"""
 
 
-class SalesAlerts(StreamingJob):
+class SalesAlerts(SummarizingJob):
     """Keeps daily totals per category, and the z-score alerts on them.
 
     The state is one row per category and day, however many stores report. Alerts are derived anew from the
@@ -18,7 +20,6 @@ class SalesAlerts(StreamingJob):
     """
 
     input_table = "store_days"
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)

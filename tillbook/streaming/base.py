@@ -35,11 +35,11 @@ class StreamingJob(ABC):
 
     def read_inbox(self, inbox: str, max_files: int | None = None) -> DataFrame:
         """A stream of the Parquet files that arrive in a folder, at most ``max_files`` per increment."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        reader = self._stream_session().readStream.schema(SCHEMAS[self.input_table])
         return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. With an ``interval`` such as '1 minute' keep running; else stop when caught up."""
+        """Resume from the checkpoint. Keep running with an ``interval`` such as '1 minute', or stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
@@ -52,3 +52,19 @@ class StreamingJob(ABC):
     def catch_up(self, inbox: str, max_files: int | None = None) -> None:
         """Process the files that have arrived since the last run, then stop."""
         self.start(self.read_inbox(inbox, max_files)).awaitTermination()
+
+    def _stream_session(self) -> SparkSession:
+        return self.spark
+
+
+class SummarizingJob(StreamingJob):
+    """A job whose ``transform`` aggregates to a few rows per day. Each increment is that whole summary."""
+
+    output_mode = "complete"
+    state_partitions = 4
+
+    def _stream_session(self) -> SparkSession:
+        # Spark commits one state store per shuffle partition in every increment, and a cluster has thousands.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        return session

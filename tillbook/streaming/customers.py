@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.merge import merge
 from tillbook.plans.warehouse.dimensions import CUSTOMER_HISTORY, CUSTOMER_VERSION_SCHEMA
 from tillbook.sources.stored import Partitioning, StoredTable
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import cached
 from tillbook.streaming.base import StreamingJob
 
 DAILY_RECORD_SCHEMA = """
@@ -30,11 +30,11 @@ class CustomerHistory(StreamingJob):
         self.dimension = StoredTable(spark, f"{root}/dim_customer", CUSTOMER_VERSION_SCHEMA, bucketing)
 
     def apply(self, increment: DataFrame) -> None:
-        arrived = materialize(CUSTOMER_HISTORY.daily_records(increment))
-        # A replayed increment is appended again, which is harmless: only one record per customer and day counts.
-        self.records.append(arrived)
-        mentioned = self.records.read(self.records.partitions_of(arrived)).join(arrived, "customer_id", "left_semi")
-        merge(self.dimension, CUSTOMER_HISTORY.versions(mentioned), "customer_id", covering=arrived)
+        with cached(CUSTOMER_HISTORY.daily_records(increment)) as arrived:
+            # A replayed increment is appended again, which is harmless: only one record per customer and day counts.
+            self.records.append(arrived)
+            mentioned = self.records.read(self.records.partitions_of(arrived)).join(arrived, "customer_id", "left_semi")
+            merge(self.dimension, CUSTOMER_HISTORY.versions(mentioned), "customer_id", covering=arrived)
 
     def result(self) -> DataFrame:
         return self.dimension.read()

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.funnel import analysis
 from tillbook.sources.stored import StoredTable
-from tillbook.streaming.base import StreamingJob
+from tillbook.streaming.base import SummarizingJob
 
 COUNTS_SCHEMA = """
     visit_date date, channel string, visits bigint, product_views bigint, cart_adds bigint, checkouts bigint,
     purchases bigint, conv_pct double"""
 
 
-class DailyFunnel(StreamingJob):
+class DailyFunnel(SummarizingJob):
     """Keeps stage counts and conversion per day and channel. The state is one row for each, however many visits."""
 
     input_table = "funnel_visits"
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
