@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.datasets import awkward_tables, write_tables
+from tests.datasets import awkward_tables, blank_tables, write_tables
 from tests.sessions import SPREAD_OUT, local_session, session_with
 
 
@@ -28,6 +28,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def blank_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("blank"), blank_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

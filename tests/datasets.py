@@ -1,4 +1,4 @@
-"""Input tables that the tests build: an awkward set and an empty one.
+"""Input tables that the tests build: an awkward set, a blank one and an empty one.
 
 The awkward rows are drawn from small pools of edge values, so that ties, zero divisors, band edges, null groups
 and missing months all occur. Names, addresses and broken lines are made up for the tests.
@@ -27,6 +27,22 @@ SEGMENTS = ["key-ACCOUNT", "\tsmall  business ", " éLITE o'neil", "b2b", " "
 SIGNUPS = ["2021-03-04", "2024-02-29", "2023-02-29", "2021-3-4", " 2021-03-04", "2021-03-04T00", "0000-01-01", None]
 FLAGS = [0, 0, 0, 0, 0, 1, None, 2]
 
+# The columns of each table that are never null.
+REQUIRED = {
+    "shop_orders": "order_id order_date",
+    "order_lines": "order_line_id order_id order_date customer_id product_id quantity",
+    "customer_records": "record_id customer_id changed_on",
+    "product_records": "product_id",
+    "order_events": "line_id batch_date raw_line",
+    "subscribers": "customer_id signup_date churned",
+    "nps_surveys": "survey_month",
+    "store_days": "store_id sale_date",
+    "daily_ops": "ops_date",
+    "funnel_visits": "visit_id visit_date",
+    "social_posts": "post_id posted_at",
+    "players": "player_id",
+}
+
 BROKEN_LINES = [
     "",
     " ",
@@ -289,3 +305,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             market_value_m=money("0.10", "0.20", "0.35", "0.70", "4.10", "20.10", None),
         ),
     }
+
+
+def blank_tables() -> dict[str, list[dict]]:
+    """The awkward tables with a null wherever one is allowed."""
+    return {
+        name: [{column: row[column] for column in REQUIRED[name].split()} for row in rows]
+        for name, rows in awkward_tables().items()
+    }

@@ -1,7 +1,7 @@
 """Every job that SQL can state gives the same rows and types as that SQL in DuckDB.
 
-Each runs on the sample tables, on empty ones, and on awkward ones in a session that spreads them over several
-partitions, broadcasts nothing, and has another time zone and no ANSI mode.
+Each runs on the sample tables, on blank and empty ones, and on awkward ones in a session that spreads them
+over several partitions, broadcasts nothing, and has another time zone and no ANSI mode.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -140,13 +140,13 @@ UNSTATED = {
     anomalies.critical_regional_findings: ("narrative",),
 }
 
-SETTINGS = {"sample": {}, "awkward": SPREAD_OUT | UNUSUAL, "empty": {}}
+SETTINGS = {"sample": {}, "awkward": SPREAD_OUT | UNUSUAL, "blank": {}, "empty": {}}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark):
     """Start the selected comparisons in the background. On small data a job mostly waits, so several run at once."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for tables in SETTINGS}
 
     def compare(job, tables):
         result = job(session_with(spark, SETTINGS[tables]), folders[tables])

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +43,16 @@ class Feed:
         return run_folder(f"{root}/processed/{self.name}")
 
     def clean_into(self, raw: DataFrame, write: Callable[[DataFrame], None]) -> None:
-        """Clean and write the rows, and log how many went in and came out. Counting takes no extra scan."""
+        """Clean and write the rows, and log how many went in and came out. They are counted in passing."""
         before, after = Observation(), Observation()
         rows = F.count("*").alias("rows")
         write(self.clean(raw.observe(before, rows)).observe(after, rows))
-        kept = after.get["rows"]
-        # Spark drops the steps behind an empty shuffle, and their observation with them.
-        log.info("%s: %d rows before cleaning, %d after", self.name, before.get["rows"] if kept else 0, kept)
+        try:
+            arrived = before.get["rows"]
+        except Py4JJavaError:
+            # Spark drops the steps behind a shuffle that turns out empty, and their observation with them.
+            arrived = raw.count()
+        log.info("%s: %d rows before cleaning, %d after", self.name, arrived, after.get["rows"])
 
 
 def customers(as_of: date = DEFAULT_AS_OF) -> Feed:
