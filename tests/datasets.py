@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 from tillbook.sources.tables import SCHEMAS
 
 # The last two sort one way by code point and the other way in UTF-16.
-LABELS = ["north", "North", "North ", "", None, "a.b`c", "Ａ", "\U0001f600"]
+LABELS = ["north", "North", "North ", "", None, "a.b`c", "\uff21", "\U0001f600"]
 TEXTS = ['say "hi", twice', "two\nlines", "old\r\nstyle", "back\\slash\\", " padded\t", "", None, "Zoë", "\\N", "#1"]
-SEGMENTS = ["key-ACCOUNT", "\tsmall  business ", " éLITE o'neil", "b2b", " ", "", None]
+SEGMENTS = ["key-ACCOUNT", "\tsmall  business\u00a0", "\u2003éLITE o'neil", "b2b", " ", "", None]
 SIGNUPS = ["2021-03-04", "2024-02-29", "2023-02-29", "2021-3-4", " 2021-03-04", "2021-03-04T00", "0000-01-01", None]
 FLAGS = [0, 0, 0, 0, 0, 1, None, 2]
 

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import tuples
 from tests.datasets import frame
-from tillbook.operators.history import History, with_version
+from tillbook.operators.history import History, revisions, with_version
 
 CITIES = History(key="id", tracked=("city",), day="day", sequence="seq")
 DIMENSION = "sk bigint, id int, city string, effective_start date, effective_end date, is_current boolean"
@@ -52,6 +52,15 @@ def test_an_extract_cannot_change_the_future(spark):
         CITIES.merge(stored, frame(spark, "id int, city string", [(1, "b")]), jan(2)).collect()
 
 
+def test_revisions_start_at_the_first_day_that_is_cut_differently(spark):
+    def versions(*days_by_key):
+        starts = [(key, jan(day)) for key, days in enumerate(days_by_key) for day in days]
+        return frame(spark, "id int, effective_start date", starts)
+
+    before, after = versions([1, 5], [1, 5], [1, 5], [5], [1], []), versions([1, 5], [1, 3, 9], [1], [2], [], [1])
+    assert tuples(revisions(before, after, "id")) == [(1, jan(3)), (2, jan(5)), (3, date.min)]
+
+
 def test_the_version_in_force_is_found_in_histories_of_every_length(spread_out):
     starts = {length: [jan(2 * number + 2) for number in range(length)] for length in (1, 2, 3, 4, 7, 8, 9, 32, 33)}
     versions = [(key, start) for key, days in starts.items() for start in reversed(days)]

@@ -14,7 +14,7 @@ from tests.datasets import frame
 from tests.sessions import session_with
 from tillbook.operators import distribution, ordering
 from tillbook.operators.dedup import first_per_key, last_per_key
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, with_unknown_key
 from tillbook.operators.keys import KeyViolation, foreign_key_check, require_passed, with_surrogate_keys
 from tillbook.operators.summaries import best, matrix
 
@@ -100,6 +100,14 @@ def test_a_lookup_spreads_a_hot_key_over_all_tasks(spread_out):
     assert max(hot_rows_per_task.values()) < 10_000
 
 
+@pytest.mark.parametrize("session", ["spark", "spread_out"])
+def test_the_first_unknown_key_of_a_row_is_named(request, session):
+    session = request.getfixturevalue(session)
+    register = frame(session, "a int, b int", [(1, 1), (1, 1), (None, None)])
+    checked = with_unknown_key(frame(session, "a int, b int", [(1, 1), (1, 2), (2, 2)]), {"a": register, "b": register})
+    assert tuples(checked) == [(1, 1, None), (1, 2, "b"), (2, 2, "a")]
+
+
 def test_surrogate_keys_are_unique_repeatable_and_kept(spread_out):
     def members(start, end):
         return spread_out.range(start, end).toDF("natural")

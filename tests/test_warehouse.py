@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,28 @@ def test_analyses_and_views_give_the_same_on_the_star_as_on_the_feeds(spark, sta
     assert_matches_sql(customer_value.segments(values), sql.CUSTOMER_SEGMENTS, feeds)
 
 
+def test_a_late_record_moves_sales_of_later_months_only_even_if_the_load_is_stopped(spark, tmp_path, monkeypatch):
+    def load(lines, cities_by_month):
+        records = [
+            {"record_id": month, "customer_id": 1, "changed_on": date(2023, month, 1), "city": city}
+            for month, city in cities_by_month.items()
+        ]
+        products = frame(spark, "product_records", [{"product_id": 1}])
+        star.load(frame(spark, "order_lines", lines), frame(spark, "customer_records", records), products, "batch")
+
+    star = StarSchema(spark, str(tmp_path))
+    line = {"order_id": 1, "customer_id": 1, "product_id": 1, "quantity": 1}
+    load([line | {"order_line_id": month, "order_date": date(2023, month, 9)} for month in (2, 6)], {1: "a", 5: "b"})
+    february = star.fact.read(["202302"]).inputFiles()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(star, "_repoint_sales", Mock(side_effect=InterruptedError))
+        load([], {1: "a", 4: "b", 5: "b"})
+    load([], {1: "a", 4: "b", 5: "b"})
+    assert tuples(star.fact.read(), "order_line_id", "version_start") == [(2, date(2023, 1, 1)), (6, date(2023, 4, 1))]
+    assert star.fact.read(["202302"]).inputFiles() == february
+
+
 def test_the_checks_notice_a_damaged_dimension(spark, star):
     damaged = StarSchema(spark, star.fact.path + "-damaged")
     damaged.fact.replace(star.fact.read())

@@ -71,10 +71,10 @@ def histogram(counts: DataFrame, by: str, bins: int) -> DataFrame:
     """Equal-width bins from each non-null group's lowest value to its highest, empty bins included.
 
     Returns ``by``, ``bin`` (from 1), ``lower_edge``, ``upper_edge`` and ``n``. A bin includes its lower edge,
-    and the last both. Equal values get a range of plus and minus 0.5. Values are placed with decimal
-    arithmetic, because ``width_bucket`` uses doubles and can put a value on an edge in the bin below.
+    and the last both. Equal values get a range of plus and minus 0.5. Values are placed as decimals of four
+    places, because ``width_bucket`` uses doubles and can put a value on an edge in the bin below.
     """
-    counts = materialize(counts.withColumn("value", F.col("value").cast("decimal(30,10)")))
+    counts = materialize(counts.withColumn("value", F.col("value").cast("decimal(24,4)")))
     padding = F.when(F.min("value") == F.max("value"), Decimal("0.5")).otherwise(0)
     ranges = counts.groupBy(by).agg(
         (F.min("value") - padding).alias("start"), (F.max("value") - F.min("value") + padding * 2).alias("span")
@@ -82,15 +82,13 @@ def histogram(counts: DataFrame, by: str, bins: int) -> DataFrame:
     place = F.expr(f"int(least(((value - start) * {bins}) div span + 1, {bins}))")
     filled = lookup(counts, ranges, [by]).select(by, "start", "span", place.alias("bin"), "n")
     empty = ranges.dropna(subset=[by]).selectExpr("*", f"explode(sequence(1, {bins})) AS bin", "0L AS n")
+
+    def edge(bins_below: str) -> Column:
+        return F.expr(f"double((start * {bins} + span * decimal({bins_below})) * 10000) / {bins * 10_000}")
+
     return (
         filled.unionByName(empty)
-        .groupBy(by, "start", "span", "bin")
+        .groupBy(by, "bin", "start", "span")
         .agg(F.sum("n").alias("n"))
-        .select(
-            by,
-            "bin",
-            F.expr(f"double(start * {bins} + span * decimal(bin - 1)) / {bins}").alias("lower_edge"),
-            F.expr(f"double(start * {bins} + span * decimal(bin)) / {bins}").alias("upper_edge"),
-            "n",
-        )
+        .select(by, "bin", edge("bin - 1").alias("lower_edge"), edge("bin").alias("upper_edge"), "n")
     )

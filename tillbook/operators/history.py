@@ -84,6 +84,18 @@ class History:
         return merged.unionByName(dimension.where("NOT is_current").withColumn("action", F.lit("past")))
 
 
+def revisions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys in both sets of versions whose start days differ, with the first day affected as ``since``.
+
+    A key's first version also stands for all earlier days, so a change to it reaches back without limit.
+    """
+    start = [key, "effective_start"]
+    starts = before.selectExpr(*start, "true AS old").join(after.selectExpr(*start, "true AS new"), start, "full")
+    first_change = F.expr("min(effective_start) FILTER (WHERE old IS NULL OR new IS NULL)")
+    since = F.when(first_change == F.min("effective_start"), F.expr("DATE '0001-01-01'")).otherwise(first_change)
+    return starts.groupBy(key).agg(F.when(F.bool_or("old") & F.bool_or("new"), since).alias("since")).dropna()
+
+
 def with_version(rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Sequence[str]) -> DataFrame:
     """Add struct ``version``: ``effective_start`` and ``columns`` of the version in force on each row's day.
 

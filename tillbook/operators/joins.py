@@ -1,7 +1,7 @@
 """Looking up many rows in a table of any size, however unevenly they use its keys."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,20 +42,20 @@ def lookup(
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
-def unknown_keys(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of ``rows`` that no record has, stored so that a ``lookup`` sees how few they are."""
-    return materialize(rows.select(key).distinct().join(records.select(key).distinct(), key, "left_anti"))
+def with_unknown_key(rows: DataFrame, registers: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``unknown_key``: the first of these non-null key columns whose value its register lacks, else null.
 
-
-def known_to(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``records``, however often.
-
-    If the known keys are too many to broadcast, the unknown ones seldom are, which spares shuffling the rows.
+    Where the known keys are too many to broadcast, the unknown ones seldom are, which spares shuffling the rows.
     """
-    known = records.select(key).distinct()
-    if fits_broadcast(known):
-        return lookup(rows, known, [key], "left_semi")
-    return lookup(rows.dropna(subset=[key]), unknown_keys(rows, records, key), [key], "left_anti")
+    marked, verdicts = rows, []
+    for key, register in registers.items():
+        listed = register.select(key).distinct()
+        lists_known = fits_broadcast(listed)
+        if not lists_known:
+            listed = materialize(rows.select(key).distinct().join(listed, key, "left_anti"))
+        marked = lookup(marked, listed.withColumn(f"_{key}_listed", F.lit(True)), [key], "left", sample_of=rows)
+        verdicts.append(F.when(F.isnull(f"_{key}_listed") == lists_known, key))
+    return marked.select(*rows.columns, F.coalesce(*verdicts).alias("unknown_key"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -27,9 +27,11 @@ FROM players"""
 
 LEAGUE_SUMMARY = f"""
 SELECT league, count(*) AS players, sum(market_value_m)::DECIMAL(22,2) AS total_value,
-       {half_even("sum(market_value_m)", "count(*)")} AS avg_value, min(v) AS min_value, quantile_cont(v, 0.25) AS q1,
-       median(v) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max_value
-FROM (SELECT *, market_value_m::DOUBLE AS v FROM players) WHERE league IS NOT NULL AND v IS NOT NULL GROUP BY league"""
+       {half_even("sum(market_value_m)", "count(*)")} AS avg_value, min(cents) / 100 AS min_value,
+       quantile_cont(cents, 0.25) / 100 AS q1, median(cents) / 100 AS median, quantile_cont(cents, 0.75) / 100 AS q3,
+       max(cents) / 100 AS max_value
+FROM (SELECT *, (100 * market_value_m)::DOUBLE AS cents FROM players)
+WHERE league IS NOT NULL AND cents IS NOT NULL GROUP BY league"""
 
 VALUE_HISTOGRAM = f"""
 SELECT bin, lower_edge, upper_edge, n AS players, (SELECT avg(market_value_m)::DOUBLE FROM players) AS mean_value,

@@ -58,15 +58,16 @@ FROM explained GROUP BY return_reason, category"""
 
 FINDINGS = f"""{_ORDERS},
 worst_category AS (
-    SELECT category AS name, 100 * avg(back) AS rate FROM o WHERE category IS NOT NULL
-    GROUP BY category ORDER BY sum(back) / count(*) DESC, category LIMIT 1),
+    SELECT category AS name, 100 * sum(back) / count(*) AS rate FROM o WHERE category IS NOT NULL
+    GROUP BY category ORDER BY rate DESC, category LIMIT 1),
 worst_channel AS (
-    SELECT channel AS name, 100 * avg(back) AS rate FROM o WHERE channel IS NOT NULL
-    GROUP BY channel ORDER BY sum(back) / count(*) DESC, channel LIMIT 1),
+    SELECT channel AS name, 100 * sum(back) / count(*) AS rate FROM o WHERE channel IS NOT NULL
+    GROUP BY channel ORDER BY rate DESC, channel LIMIT 1),
 main_reason AS (
     SELECT return_reason AS name, count(*) AS n FROM o WHERE back = 1 AND return_reason IS NOT NULL
     GROUP BY return_reason ORDER BY n DESC, return_reason LIMIT 1)
-SELECT count(*) AS total_orders, coalesce(sum(back), 0)::BIGINT AS total_returns, 100 * avg(back) AS return_rate_pct,
+SELECT count(*) AS total_orders, coalesce(sum(back), 0)::BIGINT AS total_returns,
+       100 * sum(back) / count(*) AS return_rate_pct,
        (SELECT name FROM worst_category) AS top_category, (SELECT rate FROM worst_category) AS top_category_rate_pct,
        (SELECT name FROM main_reason) AS top_reason, (SELECT n FROM main_reason) AS top_reason_count,
        (SELECT name FROM worst_channel) AS worst_channel, (SELECT rate FROM worst_channel) AS worst_channel_rate_pct

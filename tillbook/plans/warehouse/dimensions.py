@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key, iso_weekday, month_name, quarter_label, weekday_name
-from tillbook.operators.history import History
+from tillbook.operators.history import History, revisions
 from tillbook.operators.keys import with_surrogate_keys
 from tillbook.plans.etl.cleaning import clean_products
 from tillbook.plans.warehouse.sales import PLACE
@@ -88,6 +88,10 @@ class Dimensions:
         """Rebuild the versions of the customers in ``records``, which must hold every record of theirs."""
         _upsert(self.customer, CUSTOMER_HISTORY.versions(records), VERSION_KEY, "customer_sk")
 
+    def customer_revisions(self, records: DataFrame) -> DataFrame:
+        """The stored customers whose versions ``load_customer_history`` would cut differently, and ``since`` when."""
+        return revisions(self.customer.read(), CUSTOMER_HISTORY.versions(records), "customer_id")
+
     def merge_customer_extract(self, extract: DataFrame, as_of: date) -> DataFrame:
         """Apply an extract with one row per customer; return all versions with the ``action`` taken on each."""
         stored = self.customer.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DEFAULT_AS_OF
-from tillbook.operators.joins import known_to
+from tillbook.operators.joins import with_unknown_key
 from tillbook.operators.keys import foreign_key_check, require_passed, unique_key_check
 from tillbook.operators.summaries import union_all
 from tillbook.plans.etl.cleaning import clean_products
@@ -96,9 +96,10 @@ def load_sales_fact(
 
 def refresh_monthly_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, check and return monthly sales per customer, product and place, straight from the feeds."""
-    _, customers, products = read_tables(spark, data_dir, *FEEDS)
+    lines, customers, products = read_tables(spark, data_dir, *FEEDS)
+    checked = with_unknown_key(lines, {"customer_id": customers, "product_id": products})
     snapshot = MonthlySnapshot(spark, output_folder(spark, "snapshot", out_dir), NATURAL_GRAIN)
-    snapshot.refresh(known_to(known_to(_sales(spark, data_dir), customers, "customer_id"), products, "product_id"))
+    snapshot.refresh(sales_lines(checked.where(F.isnull("unknown_key"))))
     require_passed(snapshot.grain_check())
     return snapshot.table.read().drop("agg_sk", "refreshed_at")
 

@@ -1,6 +1,7 @@
 """The star schema: loading the sales fact against its dimensions, and checking the result."""
 
 from collections.abc import Callable, Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key
 from tillbook.operators.history import with_version
-from tillbook.operators.joins import lookup, unknown_keys
+from tillbook.operators.joins import lookup, with_unknown_key
 from tillbook.operators.keys import foreign_key_check, require_passed, unique_key_check
 from tillbook.operators.merge import merge, refresh
 from tillbook.operators.summaries import row_counts, union_all
@@ -26,7 +27,7 @@ FACT_SCHEMA = """
     unit_price decimal(12,2), discount_pct decimal(5,2), gross_revenue decimal(22,2), discount_amount decimal(22,2),
     net_revenue decimal(22,2), cost_of_goods decimal(22,2), gross_profit decimal(22,2),
     profit_margin_pct decimal(22,2), is_returned int, is_cancelled int, etl_batch_id string, inserted_at timestamp"""
-REJECTED_SCHEMA = f"{SCHEMAS['order_lines']}, reject_reason string, etl_batch_id string, inserted_at timestamp"
+REJECTED_SCHEMA = f"{SCHEMAS['order_lines']}, unknown_key string, etl_batch_id string, inserted_at timestamp"
 
 # Each table's primary key, then its natural key.
 UNIQUE_KEYS = {
@@ -62,6 +63,7 @@ class StarSchema:
         self.fact = StoredTable(spark, f"{root}/fact_sales", FACT_SCHEMA, by_month)
         self.rejected = StoredTable(spark, f"{root}/rejected_lines", REJECTED_SCHEMA, by_year)
         self.snapshot = snapshot.MonthlySnapshot(spark, root, snapshot.STAR_GRAIN)
+        self._revisions = StoredTable(spark, f"{root}/pending_revisions", "customer_id bigint, since date")
         self.tables = {
             "dim_date": self.dimensions.date,
             "dim_customer": self.dimensions.customer,
@@ -90,15 +92,13 @@ class StarSchema:
     def load_dimensions(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Bring all five dimensions up to date, and stored sales in line with the customers' histories."""
         loads = [
-            partial(self.dimensions.load_customer_history, customers),
+            partial(self._load_customers, customers),
             partial(self.dimensions.load_products, products),
             partial(self.dimensions.add_places, lines),
             partial(self.dimensions.add_channels, lines),
             partial(self.dimensions.extend_calendar, lines),
         ]
         run_together(self.spark, loads)
-        if self.fact.exists():
-            self._repoint_sales()
 
     def load_sales(self, lines: DataFrame, batch_id: str) -> None:
         """Merge order lines into the fact by their id, setting aside those with an unknown customer or product.
@@ -158,26 +158,28 @@ class StarSchema:
         return with_measures(keyed).withColumns(own_keys)
 
     def _orphans(self, lines: DataFrame) -> DataFrame:
-        """Unknown keys are few, so finding them first spares shuffling all lines a second time."""
-        checks = {
-            "unknown customer": ("customer_id", self.dimensions.customer),
-            "unknown product": ("product_id", self.dimensions.product),
-        }
-        marked = lines
-        for reason, (key, dimension) in checks.items():
-            unknown = unknown_keys(lines, dimension.read(), key).withColumn(reason, F.lit(reason))
-            marked = lookup(marked, unknown, [key], "left", sample_of=lines)
-        return marked.withColumn("reject_reason", F.coalesce(*checks)).dropna(subset=["reject_reason"])
-
-    def _repoint_sales(self) -> None:
-        """A late record can split or remove the version that a stored sale points at."""
-        stored = self.fact.read()
-        links = self._with_order_date(stored.drop("version_start").withColumnRenamed("customer_sk", "linked_sk"))
+        registers = {"customer_id": self.dimensions.customer.read(), "product_id": self.dimensions.product.read()}
+        return with_unknown_key(lines, registers).dropna(subset=["unknown_key"])
+
+    def _load_customers(self, records: DataFrame) -> None:
+        """A late record can split or remove the version that a stored sale points at, so those sales are moved."""
+        if not self.fact.exists():
+            self.dimensions.load_customer_history(records)
+            return
+        # Revisions are noted before the dimension changes and cleared last, so a stopped load forgets none.
+        self._revisions.append(self.dimensions.customer_revisions(records))
+        self.dimensions.load_customer_history(records)
+        revisions = self._revisions.read()
+        if earliest := revisions.agg(F.min("since")).first()[0]:
+            self._repoint_sales(revisions.select("customer_id").distinct(), earliest)
+        self._revisions.replace(revisions.limit(0))
+
+    def _repoint_sales(self, customers: DataFrame, since: date) -> None:
+        months = {month for month in self.fact.partitions() if int(month) >= since.year * 100 + since.month}
+        theirs = lookup(self.fact.read(months), customers, ["customer_id"], "left_semi")
+        links = self._with_order_date(theirs.drop("version_start").withColumnRenamed("customer_sk", "linked_sk"))
         moved = self._with_customer_version(links).where("customer_sk != linked_sk")
-        moved = materialize(moved.select("order_line_id", "customer_sk", "version_start"))
-        if not moved.isEmpty():
-            repointed = stored.drop("customer_sk", "version_start").join(moved, "order_line_id")
-            merge(self.fact, repointed, "order_line_id", covering=moved)
+        merge(self.fact, materialize(moved), "order_line_id")
 
     def _with_customer_version(self, rows: DataFrame) -> DataFrame:
         dated = with_version(rows, self.dimensions.customer.read(), "customer_id", "order_date", ["customer_sk"])

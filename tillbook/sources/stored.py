@@ -83,6 +83,9 @@ class StoredTable:
         folders = self.latest().folders
         return self._read(folder for folder in folders if partitions is None or folders[folder] in partitions)
 
+    def partitions(self) -> set[str]:
+        return set(self.latest().folders.values())
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in."""
         return {row[0] for row in rows.select(self.partitioning.column()).distinct().collect()}

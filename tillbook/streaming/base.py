@@ -35,7 +35,7 @@ class StreamingJob(ABC):
 
     def read_inbox(self, inbox: str, max_files: int | None = None) -> DataFrame:
         """A stream of the Parquet files that arrive in a folder, at most ``max_files`` per increment."""
-        reader = self._stream_session().readStream.schema(SCHEMAS[self.input_table])
+        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
         return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -53,9 +53,6 @@ class StreamingJob(ABC):
         """Process the files that have arrived since the last run, then stop."""
         self.start(self.read_inbox(inbox, max_files)).awaitTermination()
 
-    def _stream_session(self) -> SparkSession:
-        return self.spark
-
 
 class SummarizingJob(StreamingJob):
     """A job whose ``transform`` aggregates to a few rows per day. Each increment is that whole summary."""
@@ -63,8 +60,13 @@ class SummarizingJob(StreamingJob):
     output_mode = "complete"
     state_partitions = 4
 
-    def _stream_session(self) -> SparkSession:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         # Spark commits one state store per shuffle partition in every increment, and a cluster has thousands.
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
-        return session
+        # The query takes its own copy of the settings as it starts.
+        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, self.state_partitions)
+        try:
+            return super().start(stream, interval)
+        finally:
+            settings.set(name, usual)
