@@ -8,6 +8,7 @@ from tests.comparing import assert_matches_sql, rows_of, run_sql, tuples
 from tillbook.plans.cohorts import jobs as cohorts
 from tillbook.plans.cohorts.sql import FIRST_ORDER_RETENTION
 from tillbook.plans.etl import jobs as etl
+from tillbook.plans.etl.sql import ORDER_PRICES
 from tillbook.plans.warehouse import jobs as warehouse
 from tillbook.plans.warehouse.sql import CUSTOMER_SPEND, EXACT_MONTHLY_CUSTOMERS
 
@@ -54,8 +55,7 @@ def test_spend_quartiles_are_ordered_and_even(spark, data_dir):
 
 def test_one_middling_price_fills_all_gaps(spark, data_dir):
     orders = etl.approx_price_fill(spark, data_dir)
-    once = "SELECT DISTINCT order_id, unit_price, unit_price IS NULL AS was_filled FROM shop_orders"
-    assert_matches_sql(orders, once, data_dir, unstated=("filled_price",))
+    assert_matches_sql(orders, ORDER_PRICES, data_dir, unstated=("filled_price",))
     prices = tuples(orders, "unit_price", "filled_price")
     known = [price for price, filled in prices if price == filled]
     fills = {filled for price, filled in prices if price != filled}

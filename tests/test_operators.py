@@ -41,6 +41,13 @@ def test_running_totals_carry_over_from_slice_to_slice(skewed):
     assert tuples(ordering.running_totals(skewed, order, {"run": F.col("value")}, ["part"])) == tuples(expected)
 
 
+def test_every_task_gets_an_even_slice_despite_ties(spread_out):
+    tied = spread_out.range(0, 8000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS value")
+    placed = tuples(ordering.with_position(tied, ["value", "id"], "place").select("place", F.spark_partition_id()))
+    assert [place for place, _ in placed] == list(range(1, 8001))
+    assert list(Counter(task for _, task in placed).values()) == pytest.approx([2000] * 4, rel=0.35)
+
+
 @pytest.mark.parametrize("size, tiles", [(403, 4), (400, 5), (3, 5)])
 def test_tiles_equal_ntile(skewed, size, tiles):
     some = skewed.where(F.col("id") < size)

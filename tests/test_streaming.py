@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparing import tuples
+from tests.comparing import assert_matches_sql, tuples
 from tests.datasets import awkward_tables, frame
 from tests.sessions import UNUSUAL, session_with
 from tillbook.plans.anomalies import findings, series
 from tillbook.plans.anomalies.detectors import ZScore
 from tillbook.plans.funnel import analysis as funnel
+from tillbook.plans.funnel.sql import DAILY_CONVERSION_BY_CHANNEL
 from tillbook.plans.lake import events, marts
 from tillbook.plans.warehouse.dimensions import CUSTOMER_HISTORY
 from tillbook.sources.stored import StoredTable
@@ -76,6 +77,21 @@ def test_a_job_stopped_after_its_first_write_loses_and_doubles_nothing(spark, tm
     assert tuples(job.result()) == expected
 
 
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    job, inbox = DailyFunnel(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    visits, settings = awkward_tables()["funnel_visits"], spark.conf.getAll
+    deliver(job, inbox, visits[:100])
+    query = job.start(job.read_inbox(inbox), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(job, inbox, visits[100:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), DAILY_CONVERSION_BY_CHANNEL, awkward_dir)
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_report_withdraws_an_alert(spark, tmp_path):
     job, inbox = SalesAlerts(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
     days = sorted({report["sale_date"] for report in awkward_tables()["store_days"]})[:31]

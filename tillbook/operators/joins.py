@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import shuffle_partitions
 from tillbook.sources.workspace import materialize
 
 # A frequent key is split until each piece is at most this fraction of an average task's rows.
@@ -66,7 +67,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_keys(hashes: DataFrame) -> dict[int, int]:
     """The number of pieces that each frequent key hash should be split into."""
-    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(hashes.sparkSession)
     sampled = hashes.sample(HOT_KEY_SAMPLE, seed=0).rollup("key_hash").agg(F.count("*").alias("n"))
     # The roll-up's total, which has a null key, sorts first.
     frequent = sampled.where("n > 1").orderBy(F.desc("n"), "key_hash").take(MAX_HOT_KEYS + 1)

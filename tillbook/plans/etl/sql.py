@@ -32,6 +32,9 @@ SELECT *, {half_even("gross_revenue * (100 - discount_pct)", "100")} AS net_reve
        if(status = 'Completed', 1, 0) AS is_completed, if(status = 'Returned', 1, 0) AS is_returned
 FROM grossed"""
 
+# What the approximate price fill returns, apart from the estimate.
+ORDER_PRICES = "SELECT DISTINCT order_id, unit_price, unit_price IS NULL AS was_filled FROM shop_orders"
+
 CLEAN_PRODUCTS = f"""
 SELECT DISTINCT *, {half_even("100 * (list_price - cost_price)", "list_price")}::DOUBLE AS margin_pct,
        {PRICE_TIER} AS price_tier, if(stock_qty < 20, 1, 0) AS is_low_stock

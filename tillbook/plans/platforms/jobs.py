@@ -64,7 +64,7 @@ def budget_report(
     )
 
     podium = scores.orderBy("rank").take(3)
-    winners = analysis.radar(scores, list(weights)).where("is_winner").collect()
+    winners = analysis.radar(scores, [*weights, *analysis.RADAR_FIGURES]).where("is_winner").collect()
     report.write_findings(
         "Platforms",
         [f"{row.rank}. {row.platform} (score {row.platform_score:.2f})" for row in podium]

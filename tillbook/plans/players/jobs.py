@@ -65,6 +65,7 @@ def valuation_report(
     listed = valuation.mispriced(trained.scored)
     report = ReportFolder(spark, "players", out_dir)
     report.write_tables(
+        valuations=trained.scored,
         undervalued=listed.where("side = 'undervalued'"),
         overvalued=listed.where("side = 'overvalued'"),
         position_summary=valuation.position_summary(trained.scored).orderBy(F.desc("avg_actual"), "position"),

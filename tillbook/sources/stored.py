@@ -71,6 +71,7 @@ class StoredTable:
         self.partitioning = partitioning
         self._partitioned_by = partitioning.expression if partitioning else None
         self._files = FileSystem(spark, path)
+        self._listed: tuple[list[str], DataFrame] | None = None
 
     def latest(self) -> Commit:
         return self._commit(self._latest_version())
@@ -124,7 +125,12 @@ class StoredTable:
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
+        # Published folders never change, so the same ones need not be listed again.
+        paths = sorted(f"{self.path}/{folder}" for folder in folders)
+        listed = self._listed
+        if listed is None or listed[0] != paths:
+            listed = self._listed = paths, self.spark.read.schema(self.schema).parquet(*paths)
+        return listed[1]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"data/{uuid.uuid4().hex}"
