@@ -37,7 +37,8 @@ def churn_model(spark, sample_dir) -> churn.ChurnModel:
 
 @pytest.fixture(scope="module")
 def value_model(spark, sample_dir) -> valuation.Valuation:
-    return valuation.train(read_table(spark, sample_dir, "players"))
+    """A fifth of the default trees, which already has to meet the accuracy asked of the model."""
+    return valuation.train(read_table(spark, sample_dir, "players"), valuation.Boosting(trees=60))
 
 
 def test_a_fifth_of_each_label_is_held_out(churn_model):
