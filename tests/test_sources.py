@@ -1,6 +1,6 @@
 import json
 import threading
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -37,6 +37,20 @@ def test_exchange_files_bring_any_text_back(spark, tmp_path, write, read):
     assert tuples(read(spark, path, EXCHANGED)) == tuples(original)
 
 
+def test_csv_keeps_microseconds(spark, tmp_path):
+    schema = "local timestamp_ntz, instant timestamp"
+    times = frame(spark, schema, [(datetime(2023, 3, 12, 2, 30, 0, 123456),) * 2])
+    files.write_csv(times, str(tmp_path / "times"))
+    assert tuples(files.read_csv(spark, str(tmp_path / "times"), schema)) == tuples(times)
+
+
+def test_an_export_never_overwrites_a_folder(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        files.write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_json_files_are_whole_arrays_of_bounded_size(spark, tmp_path):
     files.write_json_arrays(spark.range(0, 25, 1, 2), str(tmp_path / "ids"), rows_per_file=10)
     assert sorted(len(json.loads(path.read_text())) for path in files_under(tmp_path)) == [2, 3, 10, 10]

@@ -29,6 +29,7 @@ def so_far(*order: ColumnOrName, by: Sequence[ColumnOrName] = ()) -> WindowSpec:
 
 
 def previous(value: ColumnOrName, order: ColumnOrName, rows: int = 1) -> Column:
+    """The value that many rows earlier. Missing periods are not filled."""
     return F.lag(value, rows).over(Window.orderBy(order))
 
 

@@ -31,6 +31,7 @@ class History:
         return last_per_key(relevant, [self.key, self.day], self.sequence)
 
     def latest_records(self, records: DataFrame) -> DataFrame:
+        """Each key's record with the latest day, and within it the last: an extract for ``merge``."""
         return last_per_key(records, [self.key], self.day, self.sequence)
 
     def versions(self, records: DataFrame) -> DataFrame:

@@ -17,11 +17,6 @@ from tillbook.sources.workspace import materialize, shared_folder
 
 SEED = 42
 
-# Trees take one pass over the data per level, so training is spread over more tasks only when each has real
-# work, and over more tasks than cores only when a task's rows would no longer fit in its memory.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
-
 
 def with_codes(rows: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     """Add, for each text column in ``codes``, a column with the value's place from 0 in code-point order.
@@ -82,6 +77,14 @@ class FittedTrees:
         return spark.range(0, 1, 1, 1).select(rows).withColumn("rank", position(F.desc("importance"), "feature"))
 
 
+def _training_tasks(rows: int) -> int:
+    """Trees take a pass per level, in which every task sends histograms however few rows it has.
+
+    Tasks and their size therefore grow together, up to a million rows each.
+    """
+    return math.ceil(max(math.sqrt(rows) / 50, rows / 1_000_000))
+
+
 def fit_trees(estimator: Estimator, training: DataFrame, key: str, features: Sequence[str], label: str) -> FittedTrees:
     """Fit on all ``training`` rows, with a feature's training mean in place of its nulls."""
     spark = training.sparkSession
@@ -90,13 +93,11 @@ def fit_trees(estimator: Estimator, training: DataFrame, key: str, features: Seq
         raise ValueError(f"there are no rows to learn {label} from")
     fills = {feature: round(mean or 0.0, 6) for feature, mean in zip(features, means)}
 
-    busy_tasks = min(math.ceil(size / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(busy_tasks, math.ceil(size / MAX_ROWS_PER_TASK))
     # Bagging draws by row position, so a fixed layout makes the model repeatable. The checkpoint, and those
     # that Spark ML takes in the same folder, bound what a lost executor costs.
     shared_folder(spark)
     examples = (
-        training.repartition(tasks, key)
+        training.repartition(_training_tasks(size), key)
         .sortWithinPartitions(key)
         .select(_feature_vector(fills), F.col(label).cast("double").alias("label"))
         .checkpoint()

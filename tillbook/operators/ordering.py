@@ -15,7 +15,7 @@ from tillbook.functions import ColumnOrName
 from tillbook.functions.windows import so_far
 from tillbook.operators.joins import lookup
 from tillbook.operators.summaries import roll_up
-from tillbook.session import run_together, shuffle_partitions
+from tillbook.session import run_together
 from tillbook.sources.workspace import materialize
 
 
@@ -55,9 +55,9 @@ def _carried_over(sliced: DataFrame, order: Sequence[ColumnOrName], weights: lis
     through_row = so_far(F.desc_nulls_last("_opens"), *order, by=["_slice", *by])
     sums = {name: F.sum(name).over(through_row) for name in weights}
     totals = {f"{name}_total": F.first(f"{name}_total").over(through_row) for name in weights}
-    # One slice per task; hashing the slice numbers would give some tasks several and others none.
+    # Each slice is a file and gets a task; hashing the slice numbers would give some tasks several and others none.
     headed = sliced.unionByName(openers, allowMissingColumns=True)
-    placed = headed.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+    placed = headed.repartitionById(len(sliced.inputFiles()), "_slice")
     return placed.withColumns(sums | totals).where(F.isnull("_opens")).drop("_opens")
 
 

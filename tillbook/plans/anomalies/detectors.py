@@ -42,6 +42,8 @@ def _finding(method: str, unit: int, numerator: Column, denominator: int = 1, si
 
 
 class Detector(ABC):
+    """A method of finding unusual points, with its settings."""
+
     @abstractmethod
     def flag(self, series: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
         """The unusual points of the series that ``keys`` tell apart."""

@@ -33,10 +33,12 @@ def severity() -> Column:
 
 
 def most_severe_first() -> Column:
+    """A sort key for findings."""
     return -SEVERITY.position(F.abs("deviation_pct"))
 
 
 def direction() -> Column:
+    """'spike' for a positive deviation, else 'drop'. Without a percentage, the plain difference decides."""
     movement = F.coalesce("deviation_pct", F.col("actual") - F.col("expected"))
     return F.when(movement > 0, "spike").otherwise("drop")
 

@@ -45,6 +45,7 @@ SUPPORT_RECORD = ("support_calls", "late_payments", "complaints_6m")
 
 
 def tenure_months(as_of: date) -> Column:
+    """The time since ``signup_date`` in months of thirty days, unrounded."""
     return days_before(as_of, "signup_date") / DAYS_PER_MONTH
 
 

@@ -46,6 +46,7 @@ class ChurnModel:
         return class_report(self._held_out(), "label", "prediction").withColumn("auc", auc.scalar())
 
     def roc(self) -> DataFrame:
+        """The ROC curve of the held-out subscribers."""
         return roc_curve(self._held_out(), "label", "churn_prob")
 
     def importances(self) -> DataFrame:

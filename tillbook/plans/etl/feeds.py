@@ -33,6 +33,7 @@ class Feed:
     read_files: Callable[[SparkSession, str, str], DataFrame] = read_csv
 
     def extract(self, spark: SparkSession, data_dir: str, source_dir: str) -> None:
+        """Write the input table as this feed's files."""
         self.write_files(read_table(spark, data_dir, self.input_table), f"{source_dir}/{self.name}")
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:

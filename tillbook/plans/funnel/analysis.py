@@ -45,6 +45,7 @@ def stage_counts(visits: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 
 def conversion(reached: str, out_of: str = "visit") -> Column:
+    """One stage's count in percent of an earlier one's, to 2 decimals."""
     return rounded_percent(reached, out_of, HALF_EVEN)
 
 

@@ -79,6 +79,7 @@ def parse(lines: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The invalid lines, whole and with the reason for each."""
     return parsed.where(F.isnotnull("reject_reason")).select("batch_date", "line_id", "reject_reason", "raw_line")
 
 

@@ -107,9 +107,11 @@ class Dimensions:
         _upsert(self.product, clean_products(products).drop("stock_qty", "is_low_stock"), ["product_id"], "product_sk")
 
     def add_places(self, lines: DataFrame) -> None:
+        """Add the places first seen in these lines. One city name in two states is two places."""
         _add_members(self.geography, lines, PLACE, "geo_sk")
 
     def add_channels(self, lines: DataFrame) -> None:
+        """Add the channels first seen in these lines."""
         _add_members(self.channel, lines, ["channel"], "channel_sk")
 
 

@@ -77,16 +77,20 @@ def build_date_dimension(
 
 def build_customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every version of every customer, so that a sale can be tied to the customer as they were."""
-    dimensions = Dimensions(spark, _root(spark, out_dir))
-    dimensions.load_customer_history(read_table(spark, data_dir, "customer_records"))
-    return dimensions.customer.read()
+    star = StarSchema(spark, _root(spark, out_dir))
+    star.load_customers(read_table(spark, data_dir, "customer_records"))
+    return star.dimensions.customer.read()
 
 
 def load_sales_fact(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    fiscal_start_month: int = 1,
 ) -> DataFrame:
     """Load the dimensions and the sales fact; return each accepted line with its keys and measures."""
-    star = StarSchema(spark, _root(spark, out_dir))
+    star = StarSchema(spark, _root(spark, out_dir), fiscal_start_month)
     lines, customers, products = read_tables(spark, data_dir, *FEEDS)
     star.load_dimensions(lines, customers, products)
     star.load_sales(lines, run_id or uuid.uuid4().hex)
@@ -105,10 +109,14 @@ def refresh_monthly_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def load_star_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    fiscal_start_month: int = 1,
 ) -> DataFrame:
     """Load and check the whole star schema and publish its views; return each table's row count."""
-    star = StarSchema(spark, _root(spark, out_dir))
+    star = StarSchema(spark, _root(spark, out_dir), fiscal_start_month)
     star.load(*read_tables(spark, data_dir, *FEEDS), batch_id=run_id or uuid.uuid4().hex)
     star.publish_views()
     return star.row_counts()

@@ -59,4 +59,5 @@ class MonthlySnapshot:
         self.table.append(self.summarize(selected), replacing={str(month.year * 100 + month.month) for month in months})
 
     def grain_check(self) -> DataFrame:
+        """Whether any month, customer, product and place is stored twice."""
         return unique_key_check(self.table.read(), TABLE_NAME, ["year", "month", *self.grain])

@@ -92,7 +92,7 @@ class StarSchema:
     def load_dimensions(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Bring all five dimensions up to date, and stored sales in line with the customers' histories."""
         loads = [
-            partial(self._load_customers, customers),
+            partial(self.load_customers, customers),
             partial(self.dimensions.load_products, products),
             partial(self.dimensions.add_places, lines),
             partial(self.dimensions.add_channels, lines),
@@ -100,6 +100,19 @@ class StarSchema:
         ]
         run_together(self.spark, loads)
 
+    def load_customers(self, records: DataFrame) -> None:
+        """Rebuild the customers' histories, and move the stored sales whose version a late record splits or removes."""
+        if not self.fact.exists():
+            self.dimensions.load_customer_history(records)
+            return
+        # Revisions are noted before the dimension changes and cleared last, so a stopped load forgets none.
+        self._revisions.append(self.dimensions.customer_revisions(records))
+        self.dimensions.load_customer_history(records)
+        revisions = self._revisions.read()
+        if earliest := revisions.agg(F.min("since")).first()[0]:
+            self._repoint_sales(revisions.select("customer_id").distinct(), earliest)
+        self._revisions.replace(revisions.limit(0))
+
     def load_sales(self, lines: DataFrame, batch_id: str) -> None:
         """Merge order lines into the fact by their id, setting aside those with an unknown customer or product.
 
@@ -161,19 +174,6 @@ class StarSchema:
         registers = {"customer_id": self.dimensions.customer.read(), "product_id": self.dimensions.product.read()}
         return with_unknown_key(lines, registers).dropna(subset=["unknown_key"])
 
-    def _load_customers(self, records: DataFrame) -> None:
-        """A late record can split or remove the version that a stored sale points at, so those sales are moved."""
-        if not self.fact.exists():
-            self.dimensions.load_customer_history(records)
-            return
-        # Revisions are noted before the dimension changes and cleared last, so a stopped load forgets none.
-        self._revisions.append(self.dimensions.customer_revisions(records))
-        self.dimensions.load_customer_history(records)
-        revisions = self._revisions.read()
-        if earliest := revisions.agg(F.min("since")).first()[0]:
-            self._repoint_sales(revisions.select("customer_id").distinct(), earliest)
-        self._revisions.replace(revisions.limit(0))
-
     def _repoint_sales(self, customers: DataFrame, since: date) -> None:
         months = {month for month in self.fact.partitions() if int(month) >= since.year * 100 + since.month}
         theirs = lookup(self.fact.read(months), customers, ["customer_id"], "left_semi")

@@ -20,6 +20,9 @@ _CSV = {
 # Spark reads any field equal to nullValue as null, by default "" too. No real text equals this value.
 _NO_TEXT = uuid.uuid4().hex
 
+# Spark writes times to the millisecond unless told otherwise.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # A file with line breaks inside its values is read by one task, so files are kept moderate in size.
 CSV_ROWS_PER_FILE = 2_000_000
 JSON_ROWS_PER_FILE = 100_000
@@ -27,7 +30,8 @@ JSON_ROWS_PER_FILE = 100_000
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write CSV files with a header to the new folder ``path``."""
-    frame.write.options(**_CSV, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
+    writer = frame.write.options(**_CSV, timestampNTZFormat=_MICROSECONDS, timestampFormat=f"{_MICROSECONDS}XXX")
+    writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -31,6 +31,7 @@ class ReportFolder:
         return read_csv(self.spark, f"{self.path}/{name}", schema)
 
     def write_findings(self, title: str, lines: Iterable[str]) -> None:
+        """Write the lines to ``findings.txt`` and to the log."""
         text = "\n".join([title, "=" * len(title), *lines, ""])
         FileSystem(self.spark, self.path).write_text(f"{self.path}/findings.txt", text)
         log.info("%s", text)

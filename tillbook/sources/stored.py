@@ -74,6 +74,7 @@ class StoredTable:
         self._listed: tuple[list[str], DataFrame] | None = None
 
     def latest(self) -> Commit:
+        """The state in force; version 0, without folders, if nothing was ever written."""
         return self._commit(self._latest_version())
 
     def exists(self) -> bool:
