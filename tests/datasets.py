@@ -43,6 +43,7 @@ REQUIRED = {
     "players": "player_id",
 }
 
+# Deliberately corrupted lines, made up for the tests.
 BROKEN_LINES = [
     "",
     " ",

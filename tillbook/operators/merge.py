@@ -39,11 +39,8 @@ def merge_earliest(table: StoredTable, increment: DataFrame, key: str, order: st
         return
     with cached(increment):
         stored = _within_key_range(table, increment, key)
-        contests = (
-            stored.select(key, F.col(order).alias("held"), table.partitioning.column().alias("held_in"))
-            .join(increment.select(key, order), key)
-            .select(key, "held_in", (F.col(order) < F.col("held")).alias("displaced"))
-        )
+        held = stored.select(key, F.col(order).alias("held"), table.partitioning.column().alias("held_in"))
+        contests = increment.join(held, key).select(key, "held_in", (F.col(order) < F.col("held")).alias("displaced"))
         with cached(contests):
             displaced = contests.where("displaced")
             losing = {row.held_in for row in displaced.select("held_in").distinct().collect()}

@@ -1,5 +1,6 @@
 """What the streaming jobs share: reading an inbox, and applying each increment exactly once in effect."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 class StreamingJob(ABC):
     """A stream of ``input_table`` rows that maintains tables under ``root``.
@@ -43,7 +46,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
-            .writeStream.foreachBatch(lambda increment, _: self.apply(increment))
+            .writeStream.foreachBatch(self._on_increment)
             .outputMode(self.output_mode)
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.root}/checkpoint")
@@ -53,6 +56,12 @@ class StreamingJob(ABC):
         """Process the files that have arrived since the last run, then stop."""
         self.start(self.read_inbox(inbox, max_files)).awaitTermination()
 
+    def _on_increment(self, increment: DataFrame, number: int) -> None:
+        # Increments vary in size, so a cached one should not keep all shuffle partitions. The session is the stream's.
+        increment.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        self.apply(increment)
+        log.info("%s: applied increment %d", self.root, number)
+
 
 class SummarizingJob(StreamingJob):
     """A job whose ``transform`` aggregates to a few rows per day. Each increment is that whole summary."""
