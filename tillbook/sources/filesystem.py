@@ -27,10 +27,13 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file, which must not exist yet."""
         with closing(self._files.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""

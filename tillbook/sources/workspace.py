@@ -40,14 +40,14 @@ def run_folder(parent: str) -> str:
     return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once and read it back from the shared folder.
 
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the frame's true size.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
