@@ -58,10 +58,15 @@ def with_unknown_key(rows: DataFrame, registers: Mapping[str, DataFrame]) -> Dat
     return marked.select(*rows.columns, F.coalesce(*verdicts).alias("unknown_key"))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The frame's size by Spark's statistics, which are reliable for stored tables."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size statistics put the frame within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def _hot_keys(hashes: DataFrame) -> dict[int, int]:
