@@ -38,8 +38,9 @@ def one_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
 
 
 def texts_of(documents: DataFrame, *carried: str) -> DataFrame:
-    """``doc_id`` and ``text``, with null as the empty text. A table too small to fill the cores is dealt out."""
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *carried)
+    """``doc_id`` and ``text`` as valid UTF-8, null being empty. A table too small to fill the cores is dealt out."""
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), *carried)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return texts.repartition(cores) if estimated_bytes(documents) < cores * SPREAD_BYTES_PER_CORE else texts
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import read_corpus_table
+from tillbook.llm.jaccard_join import ChosenPathJoin
+from tillbook.llm.line_dedup import dedup_lines
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.packing import pack
 from tillbook.llm.token_files import read_tokens, write_tokens
@@ -48,3 +50,13 @@ def mix_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """A mixture as large as the corpus in which no source dominates: one row per use of a document."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(count_tokens(documents, training_encoding(tokenizer_dir), "source"))
+
+
+def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, exactly or nearly."""
+    return dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, by five-word shingles at a similarity of 0.8, and its number of links."""
+    return ChosenPathJoin().classes(read_corpus_table(spark, data_dir, "documents"))
