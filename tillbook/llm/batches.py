@@ -25,12 +25,15 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 18
 # A task hands on its partial counts when it holds this many distinct keys.
 TALLY_KEYS = 1 << 20
+# Spark's own bound on an Arrow batch suits narrow rows. With long texts it costs every task some hundred megabytes.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 _contexts_with_library: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Bound the Arrow batches unless the session does, and let executors import this library without installing it."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _contexts_with_library or not package.is_dir():
         return
@@ -46,7 +49,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:

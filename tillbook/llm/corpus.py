@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import estimated_bytes
@@ -37,10 +37,14 @@ def one_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     return wrapped.groupBy(id_column).agg(F.max_by("row", "order").alias("row")).select("row.*")
 
 
+def valid_text() -> Column:
+    """Column ``text`` as valid UTF-8, with null as the empty text."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+
+
 def texts_of(documents: DataFrame, *carried: str) -> DataFrame:
-    """``doc_id`` and ``text`` as valid UTF-8, null being empty. A table too small to fill the cores is dealt out."""
-    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
-    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), *carried)
+    """``doc_id``, the valid ``text`` and the carried columns. A table too small to fill the cores is dealt out."""
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text(), *carried)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return texts.repartition(cores) if estimated_bytes(documents) < cores * SPREAD_BYTES_PER_CORE else texts
 

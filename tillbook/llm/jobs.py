@@ -1,17 +1,23 @@
 """Each operator applied to its whole table, with the settings used in production."""
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import read_corpus_table
+from tillbook.llm.context_mixing import ContextMixingModel
+from tillbook.llm.corpus import one_per_id, read_corpus_table
+from tillbook.llm.graph_search import GraphIndex
 from tillbook.llm.jaccard_join import ChosenPathJoin
+from tillbook.llm.kd_search import exact_top_k
 from tillbook.llm.line_dedup import dedup_lines
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.packing import pack
 from tillbook.llm.token_files import read_tokens, write_tokens
 from tillbook.llm.tokens import Encoding, count_tokens, with_checksums
+from tillbook.llm.toxicity import Training
+from tillbook.llm.word_baseline import baseline_scores
 from tillbook.sources.workspace import output_folder, run_folder
 
 
@@ -60,3 +66,51 @@ def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, by five-word shingles at a similarity of 0.8, and its number of links."""
     return ChosenPathJoin().classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. The labels of a fifth are held out, to judge the model by."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    model = Training().fit(documents, labels.where(~held_out).selectExpr("doc_id", "toxic AS label"))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by context mixing, and by word counts. A seventh is held out."""
+    documents = one_per_id(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id", "text")
+    held_out = _fold(7) == 2
+    training = documents.where(~held_out)
+    scores = baseline_scores(documents, training).join(ContextMixingModel.fit(training).score(documents), "doc_id")
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score"),
+        (-math.log10(2) * F.col("bits")).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five with the largest inner product after quantising to steps of 1/256."""
+
+    def quantised(component: Column) -> Column:
+        """The floor as a double, so that what is not finite stays so."""
+        nearest = F.rint(256 * component)
+        return nearest - (nearest > 256 * component).cast("int")
+
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", F.transform("embedding", quantised))
+    found = exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty with the largest inner product that a graph search finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
