@@ -122,21 +122,27 @@ def beam_search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, widt
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """For each node, up to ``degree`` of its candidates, nearest first, none much closer to an earlier one."""
+    """For each node, up to ``degree`` of its candidates, nearest first, none much closer to an earlier one.
+
+    The last quarter of the places, and any that pruning leaves free, go to the nearest of the other candidates.
+    Without them, near copies of one vector would all point at the one in their middle and at no other.
+    """
     rows, candidates = np.arange(len(nodes)), np.sort(candidates)
     # Measured from the node, so that tight clusters lose no precision.
     spokes = points.take(candidates, axis=0) - points[nodes, None]
     products = spokes @ spokes.transpose(0, 2, 1)
-    reach = np.einsum("ncc->nc", products)
-    open_reach = np.where(candidates == nodes[:, None], np.inf, reach)
-
-    kept = np.repeat(nodes[:, None], degree, axis=1)
+    reach = np.einsum("ncc->nc", products).copy()
+    untaken = np.where(candidates == nodes[:, None], np.inf, reach)
+    unpruned, kept = untaken.copy(), np.repeat(nodes[:, None], degree, axis=1)
     for place in range(degree):
-        nearest = open_reach.argmin(axis=1)
-        exists, chosen = open_reach[rows, nearest] < np.inf, candidates[rows, nearest]
+        nearest = unpruned.argmin(axis=1)
+        is_diverse = (unpruned[rows, nearest] < np.inf) & (4 * place < 3 * degree)
+        nearest = np.where(is_diverse, nearest, untaken.argmin(axis=1))
+        exists, chosen = untaken[rows, nearest] < np.inf, candidates[rows, nearest]
         kept[exists, place] = chosen[exists]
         between = reach + reach[rows, nearest, None] - 2 * products[rows, nearest]
-        open_reach[(alpha**2 * between <= reach) | (candidates == chosen[:, None])] = np.inf
+        taken = candidates == chosen[:, None]
+        untaken[taken] = unpruned[taken | (alpha**2 * between <= reach)] = np.inf
     return kept
 
 
