@@ -124,9 +124,10 @@ class Training:
         schema = "draw long, label int, terms binary, values binary"
         examples = map_slices(sample, "text", partial(_examples, terms), schema)
         in_order = examples.repartition(1).sortWithinPartitions("draw")
-        fitted = map_batches(in_order, partial(self._train, len(terms)), "bias double, parameters binary").collect()[0]
-        parameters = np.frombuffer(fitted.parameters, np.float32).reshape(len(terms), 1 + self.factors)
-        return FactorizationMachine(terms, parameters, fitted.bias + log_odds_shift)
+        fitted = map_batches(in_order, partial(self._train, len(terms)), "bias double, parameters binary").collect()
+        bias, packed = fitted[0] if fitted else (_prior_log_odds(0, 0), b"")
+        parameters = np.frombuffer(packed, np.float32).reshape(len(terms), 1 + self.factors)
+        return FactorizationMachine(terms, parameters, bias + log_odds_shift)
 
     def _sample(self, documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
         """The examples, and what the bias must gain to undo sampling the two labels at different rates."""
@@ -146,8 +147,11 @@ class Training:
         return sample.where(within_bytes), math.log(rates[0] / rates[1])
 
     def _train(self, n_terms: int, batches: Batches) -> Iterator[Columns]:
-        examples, labels = _gathered(list(batches))
-        bias = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+        if not (held := list(batches)):
+            return
+        examples, labels = _gathered(held)
+        held.clear()
+        bias = _prior_log_odds(labels.sum(), len(labels))
         parameters = np.zeros((n_terms, 1 + self.factors), np.float32)
         if 0 < labels.sum() < len(labels):
             bias = self._descend(parameters, bias, examples, labels)
@@ -206,9 +210,7 @@ def _examples(terms: np.ndarray, batch: pa.RecordBatch) -> Columns:
     return {"draw": batch["draw"], "label": batch["label"]} | packed
 
 
-def _gathered(batches: list[pa.RecordBatch]) -> tuple[Features | None, np.ndarray]:
-    if not batches:
-        return None, np.zeros(0, int)
+def _gathered(batches: list[pa.RecordBatch]) -> tuple[Features, np.ndarray]:
     whole = pa.concat_batches(batches)
     (terms, offsets), (values, _) = flat_bytes(whole["terms"]), flat_bytes(whole["values"])
     return Features(terms.view(np.int32), values.view(np.float16), offsets // 4), whole["label"].to_numpy()
@@ -261,5 +263,9 @@ def _log_count_ratios(examples: Features, labels: np.ndarray, n_terms: int) -> n
     return np.log(means[1] / means[0])
 
 
+def _prior_log_odds(toxic: int, examples: int) -> float:
+    return math.log((toxic + 0.5) / (examples - toxic + 1))
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
