@@ -8,18 +8,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tillbook.sources.tables import SCHEMAS
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
@@ -74,3 +71,24 @@ def report_in(out_dir: Path) -> Path:
 def exported(folder: Path) -> list[dict[str, str]]:
     """The rows of a CSV export in the order written, read without Spark."""
     return [row for part in sorted(files_under(folder)) for row in csv.DictReader(io.StringIO(part.read_text()))]
+
+
+class RowMeter:
+    """Counts the rows that Spark takes from the frames it is put on, to tell how often a table is read."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._rows = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._rows.value
+
+    def on(self, source: DataFrame) -> DataFrame:
+        rows = self._rows
+
+        def count(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        return source.mapInArrow(count, source.schema)

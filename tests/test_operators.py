@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from tests.comparing import tuples
 from tests.datasets import frame
 from tests.sessions import session_with
-from tillbook.operators import distribution, ordering
+from tillbook.operators import distribution, joins, ordering
 from tillbook.operators.dedup import first_per_key, last_per_key
-from tillbook.operators.joins import lookup, with_unknown_key
+from tillbook.operators.joins import lookup, narrowed, with_unknown_key
 from tillbook.operators.keys import KeyViolation, foreign_key_check, require_passed, with_surrogate_keys
-from tillbook.operators.summaries import best, matrix
+from tillbook.operators.summaries import best, matrix, union_all
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +150,39 @@ def test_a_matrix_refuses_too_many_columns(spark):
     cells = session_with(spark, {"spark.sql.pivotMaxValues": "3"}).range(4).selectExpr("1 AS row", "id", "1 AS n")
     with pytest.raises(ValueError, match="more than 3 values"):
         matrix(cells, "row", "id", "n")
+
+
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    "ours, theirs", [("int", "bigint"), ("bigint", "int"), ("decimal(9,2)", "decimal(20,4)"), ("int", "double")]
+)
+def test_lookups_equal_plain_joins_whatever_the_number_types(spark, spread_out, broadcast, ours, theirs):
+    session = spark if broadcast else spread_out
+    key = f"CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 != 1 THEN id % 50 END::{ours} AS key"
+    many = session.range(0, 6000, 1, 4).selectExpr("id", key)
+    table = session.range(0, 40, 1, 1).selectExpr(f"id::{theirs} AS key", "-id AS value")
+
+    def all_kinds(join) -> list[tuple]:
+        kinds = ("inner", "left", "left_semi", "left_anti")
+        return tuples(union_all([join(table, ["key"], how).withColumn("how", F.lit(how)) for how in kinds]))
+
+    assert all_kinds(partial(lookup, many)) == all_kinds(many.join)
+
+
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffled"])
+def test_null_keys_are_unknown_and_text_is_not_compared_with_numbers(spark, spread_out, broadcast):
+    session = spark if broadcast else spread_out
+    keys, register = frame(session, "key int", [(1,), (2,), (None,)]), frame(session, "key bigint", [(1,), (None,)])
+    assert tuples(with_unknown_key(keys, {"key": register})) == [(None, "key"), (1, None), (2, "key")]
+    texts = frame(session, "key string", [("01",)])
+    with pytest.raises(TypeError, match="key is string on one side"):
+        lookup(texts, register, ["key"])
+    with pytest.raises(TypeError, match="key is string on one side"):
+        with_unknown_key(texts, {"key": register})
+
+
+def test_narrowing_never_loses_a_wanted_row_even_when_the_bitmap_is_crowded(spark, monkeypatch):
+    many, wanted = spark.range(2000), spark.range(0, 2000, 20).selectExpr("int(id) AS id")
+    assert tuples(narrowed(many, wanted, ["id"])) == tuples(wanted)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 2)
+    assert set(tuples(wanted)) < set(tuples(narrowed(many, wanted, ["id"]))) < set(tuples(many))

@@ -3,8 +3,9 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillbook.sources.workspace import materialize
 
@@ -15,46 +16,69 @@ HOT_KEY_SAMPLE = 0.01
 # A key left unsalted by this bound has under a thousandth of the rows, and adaptive execution can split it.
 MAX_HOT_KEYS = 1000
 
+# The bitmap that ``narrowed`` broadcasts never has more than this many rows of 64 bits.
+BITMAP_WORDS = 1 << 18
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sample_of: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     The table is broadcast only if it is within the session's broadcast threshold. Otherwise both sides are
     shuffled, with the most frequent keys of ``rows`` salted. A sample finds those keys; it decides where rows
-    are joined and has no effect on the result. If ``rows`` is costly to compute, let the sample be taken of a
+    are joined and has no effect on the result. If ``rows`` is costly to compute, pass the ``key_sample`` of a
     plainer frame with the same keys.
+
+    A key may be of different number types on the two sides. Other differences are refused, whatever the size.
     """
+    key_hash = _key_hash(rows, table, keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hot = _hot_keys((rows if sample_of is None else sample_of).selectExpr(f"{key_hash} AS key_hash"))
+    hot = _hot_keys((key_sample(rows) if sample is None else sample).select(key_hash.alias("key_hash")))
     if not hot:
         return rows.join(table, list(keys), how)
 
-    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
-    pieces = F.expr(f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)")
+    shares = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+    pieces = F.when(key_hash.isin(list(hot)), shares[key_hash]).otherwise(1)
     # Salting by input partition spreads even identical rows, and a retried task sends them the same way.
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """The rows in which ``lookup`` looks for frequent keys. Stored, one sample serves several lookups."""
+    return rows.sample(HOT_KEY_SAMPLE, seed=0)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key ``wanted`` lacks, without a shuffle, ahead of a join that drops the rest.
+
+    The filter is a bitmap of fixed size. With very many wanted keys it lets more rows pass, but it never loses one.
+    """
+    hashed = _key_hash(rows, wanted, keys)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def with_unknown_key(rows: DataFrame, registers: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``unknown_key``: the first of these non-null key columns whose value its register lacks, else null.
+    """Add ``unknown_key``: the first of these key columns whose value is null or not in its register, else null.
 
     Where the known keys are too many to broadcast, the unknown ones seldom are, which spares shuffling the rows.
     """
     marked, verdicts = rows, []
     for key, register in registers.items():
         listed = register.select(key).distinct()
+        _require_comparable(rows, listed, key)
         lists_known = fits_broadcast(listed)
         if not lists_known:
             listed = materialize(rows.select(key).distinct().join(listed, key, "left_anti"))
-        marked = lookup(marked, listed.withColumn(f"_{key}_listed", F.lit(True)), [key], "left", sample_of=rows)
-        verdicts.append(F.when(F.isnull(f"_{key}_listed") == lists_known, key))
+        marked = lookup(marked, listed.withColumn(f"_{key}_listed", F.lit(True)), [key], "left", key_sample(rows))
+        verdicts.append(F.when(F.isnull(key) | (F.isnull(f"_{key}_listed") == lists_known), key))
     return marked.select(*rows.columns, F.coalesce(*verdicts).alias("unknown_key"))
 
 
@@ -69,10 +93,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
+def _require_comparable(rows: DataFrame, table: DataFrame, key: str) -> None:
+    ours, theirs = rows.schema[key].dataType, table.schema[key].dataType
+    are_numbers = isinstance(ours, NumericType) and isinstance(theirs, NumericType)
+    if not are_numbers and ours.simpleString() != theirs.simpleString():
+        raise TypeError(f"key {key} is {ours.simpleString()} on one side and {theirs.simpleString()} on the other")
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is the same on both sides wherever the keys are equal: numbers are widened as a join widens them."""
+
+    def widened(key: str) -> Column:
+        _require_comparable(rows, table, key)
+        if rows.schema[key].simpleString() == table.schema[key].simpleString():
+            return F.col(key)
+        return F.col(key).try_cast(rows.select(key).union(table.select(key)).schema[0].dataType)
+
+    return F.xxhash64(*map(widened, keys))
+
+
 def _hot_keys(hashes: DataFrame) -> dict[int, int]:
-    """The number of pieces that each frequent key hash should be split into."""
+    """The number of pieces that each frequent key hash of a sample should be split into."""
     tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = hashes.sample(HOT_KEY_SAMPLE, seed=0).rollup("key_hash").agg(F.count("*").alias("n"))
+    sampled = hashes.rollup("key_hash").agg(F.count("*").alias("n"))
     # The roll-up's total, which has a null key, sorts first.
     frequent = sampled.where("n > 1").orderBy(F.desc("n"), "key_hash").take(MAX_HOT_KEYS + 1)
     pieces = {key.key_hash: math.ceil(key.n / frequent[0].n * tasks / PIECE_OF_A_TASK) for key in frequent[1:]}

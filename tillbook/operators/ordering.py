@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import ColumnOrName
 from tillbook.functions.windows import so_far
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import key_sample, lookup
 from tillbook.operators.summaries import roll_up
 from tillbook.session import run_together
 from tillbook.sources.workspace import materialize
@@ -90,7 +90,7 @@ def with_ranks(
     ranked = rows
     for by, ranks in zip(scopes.values(), tables):
         level = {"_level": F.struct(*by, value)}
-        ranked = lookup(ranked.withColumns(level), ranks, ["_level"], sample_of=rows.withColumns(level))
+        ranked = lookup(ranked.withColumns(level), ranks, ["_level"], sample=key_sample(rows.withColumns(level)))
     return ranked.drop("_level")
 
 
