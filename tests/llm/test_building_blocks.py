@@ -80,13 +80,6 @@ def test_rows_without_an_id_go_and_the_greatest_text_of_an_id_stays(spark):
     assert tuples(corpus.one_per_id(rows, "doc_id", "text")) == [(1, "b"), (2, None)]
 
 
-def test_narrowing_never_loses_a_wanted_row_even_when_the_bitmap_is_crowded(spark, monkeypatch):
-    rows, wanted = spark.range(2000), spark.range(0, 2000, 20)
-    assert tuples(corpus.narrowed(rows, wanted, ["id"])) == tuples(wanted)
-    monkeypatch.setattr(corpus, "BITMAP_WORDS", 2)
-    assert set(tuples(wanted)) < set(tuples(corpus.narrowed(rows, wanted, ["id"]))) < set(tuples(rows))
-
-
 def test_bytes_that_are_no_text_become_replacement_characters(spark):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
     assert tuples(corpus.texts_of(broken)) == [(1, "a�b")]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Batches, Columns, map_batches
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import key_sample, lookup
 from tillbook.sources.workspace import materialize
 
 EDGES_PER_TASK = 1 << 20
@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     around = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr("node", "explode(array(a, b)) AS to")
     leaders = materialize(around.groupBy("node").agg(F.min_by("to", F.xxhash64("to", F.lit(seed))).alias("leader")))
     half_moved = lookup(edges, leaders.toDF("a", "from"), ["a"])
-    moved = lookup(half_moved, leaders.toDF("b", "to"), ["b"], sample_of=edges).select("from", "to").toDF("a", "b")
-    contracted = connected_components(moved, edges_per_task, seed + 1).toDF("leader", "group")
+    moved = lookup(half_moved, leaders.toDF("b", "to"), ["b"], sample=key_sample(edges)).select("from", "to")
+    contracted = connected_components(moved.toDF("a", "b"), edges_per_task, seed + 1).toDF("leader", "group")
 
     grouped = lookup(leaders, contracted, ["leader"], "left").selectExpr("node", "coalesce(group, leader) AS group")
     grouped = materialize(grouped)

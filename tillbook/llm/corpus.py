@@ -1,7 +1,5 @@
 """The corpus tables, and the steps that prepare rows for any of the operators."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ SCHEMAS = {
 }
 
 SPREAD_BYTES_PER_CORE = 2 << 20
-# The bitmap that ``narrowed`` broadcasts never has more than this many rows of 64 bits.
-BITMAP_WORDS = 1 << 18
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,15 +43,3 @@ def texts_of(documents: DataFrame, *carried: str) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), valid_text(), *carried)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return texts.repartition(cores) if estimated_bytes(documents) < cores * SPREAD_BYTES_PER_CORE else texts
-
-
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop most rows whose key ``wanted`` lacks, without a shuffle, ahead of a join that drops the rest.
-
-    The filter is a bitmap of fixed size. With very many wanted keys it lets more rows pass, but it never loses one.
-    """
-    hashed = F.xxhash64(*keys)
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")

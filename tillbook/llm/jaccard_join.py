@@ -21,9 +21,9 @@ from tillbook.llm.arrays import GOLDEN, distinct, mix, offsets_of, owners, range
 from tillbook.llm.batches import Columns, binary_array, flat_bytes, map_each_group, map_groups, map_slices, matrix_array
 from tillbook.llm.buckets import close_pairs, tiles
 from tillbook.llm.components import connected_components, lowest_linked
-from tillbook.llm.corpus import narrowed, one_per_id, texts_of
+from tillbook.llm.corpus import one_per_id, texts_of
 from tillbook.llm.words import spaced_words
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, narrowed
 from tillbook.sources.workspace import materialize
 
 TOKENS = 128

@@ -30,10 +30,10 @@ from tillbook.llm.arrays import (
 from tillbook.llm.batches import Columns, map_each_group, map_groups, map_slices, slices
 from tillbook.llm.buckets import close_pairs, tiles
 from tillbook.llm.components import connected_components, lowest_linked
-from tillbook.llm.corpus import narrowed, one_per_id, texts_of
+from tillbook.llm.corpus import one_per_id, texts_of
 from tillbook.llm.edit_distance import are_similar
 from tillbook.llm.words import plain_words
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, narrowed
 from tillbook.sources.workspace import materialize
 
 # A line's features are its distinct runs of this many bytes.
