@@ -5,7 +5,7 @@ from decimal import Decimal
 from tests.comparing import assert_matches_sql, files_under, tuples
 from tests.datasets import BROKEN_LINES, frame
 from tillbook.plans.lake import events, sql
-from tillbook.plans.lake.layers import Lake, batch_dates, run_lake
+from tillbook.plans.lake.layers import Lake, batch_dates, run_day, run_lake
 from tillbook.sources.tables import read_table
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -34,6 +34,21 @@ def test_only_json_numbers_are_numbers(spark):
     assert numbers == [(2, 2), (2, 2), (None, Decimal("2.5"))] + [(None, None)] * 6
 
 
+def test_a_line_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    # Deliberately corrupted lines, made up for the test.
+    tails = ['],"x":[1', '],"complete":true} junk', "]}", '],"items":[' + line("b"), ',{"event_id":"b"}]}', ',{"x":[']
+    parsed = events.parse(lines_of(spark, {MONDAY: [line("a") + tail for tail in tails]}))
+    assert tuples(parsed, "reject_reason") == [("malformed",)] * len(tails)
+
+
+def test_a_quantity_is_any_whole_number_and_anything_else_spoils_only_itself(spark):
+    quantities = {"1e2": 100, "3E0": 3, "10.0": 10, "-2e9": -(2 * 10**9), "3e9": None, "25e-1": None, '"1e2"': None}
+    quantities |= {'{"a":1,"a":2}': None, '[{"b":{"a":1,"a":2},"unit_price":7}]': None}
+    texts = [line(text, quantity="?", unit_price=0.5, status="kept").replace('"?"', text) for text in quantities]
+    curated = events.curated(events.parse(lines_of(spark, {MONDAY: texts})))
+    assert dict(tuples(curated.where("status = 'kept' AND unit_price = 0.5"), "event_id", "quantity")) == quantities
+
+
 def test_landed_lines_come_back_unchanged(spark, awkward_dir, tmp_path):
     lines, lake = read_table(spark, awkward_dir, "order_events"), Lake(spark, str(tmp_path))
     lake.land(lines)
@@ -53,6 +68,17 @@ def test_a_rerun_replaces_its_own_day_only_even_with_nothing(spark, tmp_path):
     assert tuples(lake.mart("channel_attr"), "source") == [("web",)]
 
 
+def test_a_single_day_is_run_without_the_events_of_other_days(spark, tmp_path):
+    sold = {"order_id": "o", "source": "web", "quantity": 1}
+    lines = lines_of(spark, {MONDAY: [line("a", unit_price=1, **sold)], TUESDAY: [line("b", unit_price=2, **sold)]})
+    lake = run_day(spark, str(tmp_path), TUESDAY, lines)
+    for path in [*files_under(lake.raw.folder_of(TUESDAY)), *files_under(lake.curated.folder_of(TUESDAY))]:
+        path.write_text("unreadable, for the test")
+    for _ in range(2):
+        run_day(spark, str(tmp_path), MONDAY, lines)
+    assert tuples(lake.all_marts(), "mart", "label", "orders", "revenue") == [("channel_attr", "web", 2, 3)]
+
+
 def test_marts_built_run_by_run_cover_all_days(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "order_events")
     days = batch_dates(lines)

@@ -1,5 +1,6 @@
 """Reading order events from raw JSON lines."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,8 @@ PAYLOAD_TYPES = {
     "source": "string",
 }
 
-# Numbers are read as variants first: a decimal field would accept the text "12.5", and "n/a" would spoil the line.
-_PAYLOAD = ", ".join(f"{name}: {'string' if kind == 'string' else 'variant'}" for name, kind in PAYLOAD_TYPES.items())
+# Numbers are read as doubles, which keep their digits. A decimal field would accept the text "12.5", an int not 1e2.
+_PAYLOAD = ", ".join(f"{name}: {'string' if kind == 'string' else 'double'}" for name, kind in PAYLOAD_TYPES.items())
 EVENT_SCHEMA = f"struct<event_id: string, ts: string, payload: struct<{_PAYLOAD}>>"
 
 CURATED_SCHEMA = """
@@ -36,10 +37,32 @@ STATUS_FLAGS = {"is_completed": "delivered", "is_cancelled": "cancelled", "is_re
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# Spark stops reading at the end of the first JSON value, so a line is parsed as the first item of a list that ends
+# with a mark. A line cannot guess the mark, so it can neither close that list early nor put another in its place.
+_MARK = f"m{uuid.uuid4().hex}"
+
+
+def _framed(item_schema: str) -> Column:
+    text = F.concat(F.lit(f'{{"{_MARK}":['), "raw_line", F.lit(f',{{"event_id":"{_MARK}"}}]}}'))
+    return F.from_json(text, f"{_MARK} array<{item_schema}>, corrupt string", _STRICT_JSON)
+
+
+def _event(frame: Column) -> Column:
+    """The line's object, or null if it is anything else.
+
+    A value that does not fit its field, such as "n/a" for a price, is left null but reported like broken syntax.
+    Only such lines are read again, for their syntax alone, to tell the two apart.
+    """
+    items = frame[_MARK]
+    is_alone = (F.array_size(items) == 2) & (F.get(items, 1)["event_id"] == _MARK)
+    is_json = F.isnull(frame["corrupt"]) | F.isnull(_framed("struct<event_id: string>")["corrupt"])
+    return F.when(is_alone & is_json, F.get(items, 0))
+
 
 def _payload_field(name: str, kind: str) -> Column:
     field = F.col("event.payload")[name]
-    return (field if kind == "string" else F.to_json(field).try_cast(kind)).alias(name)
+    fitting = F.when(field == F.rint(field), field) if kind == "int" else field
+    return fitting.try_cast(kind).alias(name)
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -52,10 +75,6 @@ def parse(lines: DataFrame) -> DataFrame:
 
     A valid line is one JSON object with an ``event_id``, a ``payload`` object and a real UTC ``ts``.
     """
-    # Spark stops reading at the end of the first JSON value. Inside a frame, text after it is noticed.
-    framed = F.concat(F.lit('{"items":['), "raw_line", F.lit('],"complete":true}'))
-    frame = F.from_json(framed, f"items array<{EVENT_SCHEMA}>, complete boolean, corrupt string", _STRICT_JSON)
-    event = F.expr("if(frame.corrupt IS NULL AND frame.complete AND array_size(frame.items) = 1, frame.items[0], NULL)")
     reason = (
         F.when(F.isnull("event"), "malformed")
         .when(F.isnull("event.event_id"), "no event id")
@@ -63,8 +82,8 @@ def parse(lines: DataFrame) -> DataFrame:
         .when(F.isnull("event_ts"), "unreadable time")
     )
     return (
-        lines.withColumn("frame", _evaluated_once(frame))
-        .withColumn("event", event)
+        lines.withColumn("frame", _evaluated_once(_framed(EVENT_SCHEMA)))
+        .withColumn("event", _evaluated_once(_event(F.col("frame"))))
         .withColumn("event_ts", _evaluated_once(strict_utc_timestamp("event.ts")))
         .select(
             "batch_date",

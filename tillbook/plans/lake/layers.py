@@ -46,10 +46,10 @@ class Lake:
         self.curated = DailyFolders(spark, f"{root}/curated/orders", events.CURATED_SCHEMA)
         self.totals = StoredTable(spark, f"{root}/totals/orders", marts.TOTALS_SCHEMA)
 
-    def land(self, lines: DataFrame) -> None:
-        """Store arriving lines as text, replacing the days they belong to."""
+    def land(self, lines: DataFrame, days: Collection[date] = ()) -> None:
+        """Store arriving lines as text, replacing the days they belong to and emptying other ``days``."""
         text = F.concat_ws("\t", F.col("line_id").cast("string"), _replaced(F.col("raw_line"), _ESCAPES))
-        self.raw.replace(lines.withColumn("value", text))
+        self.raw.replace(lines.withColumn("value", text), days)
 
     def raw_lines(self, days: Collection[date] | None = None) -> DataFrame:
         """The landed lines, exactly as they arrived."""
@@ -86,6 +86,12 @@ class Lake:
     def mart(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._mart_path(name))
 
+    def all_marts(self) -> DataFrame:
+        """The rows of the three stored marts in one table. Columns that a mart lacks are null."""
+        names = {"category": "label", "warehouse": "label", "source": "label", "total_orders": "orders"}
+        tagged = [self.mart(name).select(F.lit(name).alias("mart"), "*") for name in marts.MARTS]
+        return union_all([rows.withColumnsRenamed(names) for rows in tagged])
+
     def batch_summary(self, days: Collection[date] | None = None) -> DataFrame:
         """What became of each day's lines, read from the stored layers."""
         one = F.lit(1)
@@ -135,8 +141,13 @@ def run_lake(spark: SparkSession, root: str, days: Collection[date], arriving: D
     """
     lake = Lake(spark, root)
     if arriving is not None:
-        lake.land(arriving.where(F.col("batch_date").isin(list(days))))
+        lake.land(arriving.where(F.col("batch_date").isin(list(days))), days)
     lake.curate(lake.raw_lines(days), days)
     lake.update_totals(days)
     run_together(spark, [partial(lake.publish, name, lake.totals.read()) for name in marts.MARTS])
     return lake
+
+
+def run_day(spark: SparkSession, root: str, day: date, arriving: DataFrame | None = None) -> Lake:
+    """Add, backfill or replace one day. No other day's events are read, and the marts cover all stored days."""
+    return run_lake(spark, root, [day], arriving)
