@@ -1,20 +1,25 @@
 """Each streaming job ends where the batch computation does, whatever the arrival order and wherever it is stopped."""
 
+import json
 import random
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, tuples
+from tests.comparing import assert_matches_sql, files_under, tuples
 from tests.datasets import awkward_tables, frame
 from tests.sessions import UNUSUAL, session_with
+from tillbook.operators.merge import possible_matches
 from tillbook.plans.anomalies import findings, series
 from tillbook.plans.anomalies.detectors import ZScore
 from tillbook.plans.funnel import analysis as funnel
 from tillbook.plans.funnel.sql import DAILY_CONVERSION_BY_CHANNEL
 from tillbook.plans.lake import events, marts
 from tillbook.plans.warehouse.dimensions import CUSTOMER_HISTORY
+from tillbook.sources import stored as stored_tables
 from tillbook.sources.stored import StoredTable
 from tillbook.streaming.alerts import SalesAlerts
 from tillbook.streaming.customers import CustomerHistory
@@ -119,3 +124,43 @@ def test_events_that_arrive_in_order_rewrite_no_file(spark, tmp_path):
     deliver(job, inbox, lines[100:])
     job.catch_up(inbox)
     assert stored < set(job.events.read().inputFiles())
+
+
+def test_fifty_scattered_customers_write_their_own_rows_only_until_compaction(spark, tmp_path, monkeypatch):
+    def send(customers, month):
+        record = {"changed_on": date(2023, month, 1), "city": f"city {month}"}
+        rows = [record | {"record_id": month * 10**6 + customer, "customer_id": customer} for customer in customers]
+        job.apply(frame(spark, job.input_table, rows))
+
+    job, scattered = CustomerHistory(spark, str(tmp_path)), range(0, 20_000, 400)
+    send(range(20_000), month=1)
+    before = files_under(tmp_path)
+    send(scattered, month=3)
+    written = files_under(tmp_path).keys() - before.keys()
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 50 + 2 * 50
+
+    monkeypatch.setattr(stored_tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    send(scattered, month=2)
+    assert job.versions.read().count() == 19_950 + 2 * 50 + 3 * 50
+    assert job.result().count() == 19_950 + 3 * 50
+
+
+def test_random_ids_and_an_old_redelivery_neither_read_nor_shuffle_stored_events(spark, tmp_path):
+    def send(day, numbers, first_line):
+        good = {"ts": "2024-01-01T00:00:00Z", "payload": {}}
+        texts = [json.dumps(good | {"event_id": f"{random.Random(number).random()}"}) for number in numbers]
+        rows = [(line_id, date(2024, 1, day), text) for line_id, text in enumerate(texts, first_line)]
+        job.apply(job.transform(frame(spark, job.input_table, rows)))
+
+    job = EventCuration(spark, str(tmp_path))
+    send(1, range(2000), first_line=0)
+    contents = {path: path.read_bytes() for path in files_under(f"{job.events.path}/data")}
+    for path in contents:
+        path.write_text("unreadable, for the test")
+    send(9, [0, *range(2000, 2100)], first_line=5000)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert tuples(job.result().groupBy("batch_date").count()) == [(date(2024, 1, 1), 2000), (date(2024, 1, 9), 100)]
+
+    reaching_the_shuffle = possible_matches(job.events.read(), job.events.read(["2024-01-09"]), "event_id")
+    assert reaching_the_shuffle.count() == 100

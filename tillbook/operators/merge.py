@@ -4,17 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillbook.operators.dedup import first_per_key
+from tillbook.operators.joins import narrowed
 from tillbook.sources.stored import StoredTable
 from tillbook.sources.workspace import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _within_key_range(table: StoredTable, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows that could share a key with ``rows``. Where keys rise with time, Parquet skips the rest."""
+def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows that could share a key with ``rows``, found without shuffling the others.
+
+    Where keys rise with time, Parquet does not even read the rest.
+    """
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return table.read().where(F.col(key).between(lowest, highest))
+    return narrowed(stored.where(F.col(key).between(lowest, highest)), rows, [key])
 
 
 def merge(table: StoredTable, increment: DataFrame, key: str, covering: DataFrame | None = None) -> None:
@@ -27,25 +33,54 @@ def merge(table: StoredTable, increment: DataFrame, key: str, covering: DataFram
         table.replace(increment)
         return
     keys = (increment if covering is None else covering).select(key)
-    losing = table.partitions_of(_within_key_range(table, keys, key).join(keys, key, "left_semi"))
+    losing = table.partitions_of(possible_matches(table.read(), keys, key).join(keys, key, "left_semi"))
     remaining = table.read(losing).join(keys, key, "left_anti")
     table.append(remaining.unionByName(increment.select(*table.schema.names)), replacing=losing)
 
 
 def merge_earliest(table: StoredTable, increment: DataFrame, key: str, order: str) -> None:
-    """Keep, of a key's stored row and its row in the increment, the one with the lower ``order``."""
+    """Keep, of a key's stored row and its row in the increment, the one with the lower ``order``.
+
+    Stored keys are looked up in a narrow index under the table. Of the table itself, only a partition that loses
+    a row is listed or read, in whatever order keys arrive.
+    """
+    index = _key_index(table, key, order)
     if not table.exists():
         table.replace(increment)
-        return
-    with cached(increment):
-        stored = _within_key_range(table, increment, key)
-        held = stored.select(key, F.col(order).alias("held"), table.partitioning.column().alias("held_in"))
-        contests = increment.join(held, key).select(key, "held_in", (F.col(order) < F.col("held")).alias("displaced"))
-        with cached(contests):
-            displaced = contests.where("displaced")
-            losing = {row.held_in for row in displaced.select("held_in").distinct().collect()}
-            winners = increment.join(contests.where("NOT displaced"), key, "left_anti").select(*table.schema.names)
-            table.append(table.read(losing).join(displaced, key, "left_anti").unionByName(winners), replacing=losing)
+    else:
+        # A merge that was stopped between its two writes has left the index behind.
+        _catch_up(index, table)
+        with cached(increment):
+            entries = possible_matches(index.read(), increment, key)
+            held = first_per_key(entries, [key], order).withColumnRenamed(order, "held")
+            contests = increment.join(held, key).select(key, "held_in", F.expr(f"`{order}` < held AS displaced"))
+            with cached(contests):
+                _settle(table, increment, contests, key)
+    _catch_up(index, table)
+
+
+def _settle(table: StoredTable, increment: DataFrame, contests: DataFrame, key: str) -> None:
+    displaced = contests.where("displaced")
+    losing = {row.held_in for row in displaced.select("held_in").distinct().collect()}
+    winners = increment.join(contests.where("NOT displaced"), key, "left_anti").select(*table.schema.names)
+    table.append(table.read(losing).join(displaced, key, "left_anti").unionByName(winners), replacing=losing)
+
+
+def _key_index(table: StoredTable, key: str, order: str) -> StoredTable:
+    """Each key's ``order`` and partition. Entries are only added; of a key's entries, the earliest is in force."""
+    schema = f"{StructType([table.schema[key], table.schema[order]]).toDDL()}, held_in string"
+
+    def in_force(entries: DataFrame) -> DataFrame:
+        return first_per_key(entries, [key], order).repartitionByRange(key)
+
+    return StoredTable(table.spark, f"{table.path}/index", schema, sorted_by=key, compact=in_force)
+
+
+def _catch_up(index: StoredTable, table: StoredTable) -> None:
+    changes = table.changes_since(index.latest().source_version)
+    if changes.touched:
+        entries = changes.written.withColumn("held_in", table.partitioning.column())
+        index.append(entries, source_version=changes.version)
 
 
 def refresh(derived: StoredTable, source: StoredTable, derive: Transform, add_up: Transform | None = None) -> None:

@@ -14,7 +14,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,13 +62,27 @@ class Changes:
 
 
 class StoredTable:
-    """A table with a declared schema, whose every change is atomic."""
+    """A table with a declared schema, whose every change is atomic.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning | None = None) -> None:
+    Files are sorted by ``sorted_by``, which lets Parquet skip most of them when that column is filtered. When a
+    partition's many folders are gathered into one, its rows pass through ``compact``, which may drop outdated ones.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        sorted_by: str | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
+        self._sorted_by = sorted_by
+        self._compact = compact
         self._partitioned_by = partitioning.expression if partitioning else None
         self._files = FileSystem(spark, path)
         self._listed: tuple[list[str], DataFrame] | None = None
@@ -85,6 +99,10 @@ class StoredTable:
         folders = self.latest().folders
         return self._read(folder for folder in folders if partitions is None or folders[folder] in partitions)
 
+    def folders(self) -> list[str]:
+        """The folders that hold the rows in force now."""
+        return sorted(f"{self.path}/{folder}" for folder in self.latest().folders)
+
     def partitions(self) -> set[str]:
         return set(self.latest().folders.values())
 
@@ -110,7 +128,7 @@ class StoredTable:
             raise ValueError(f"{self.path} is partitioned by {current.partitioned_by}, not by {self._partitioned_by}")
         folder_counts = Counter(partition for partition in current.folders.values() if partition not in replacing)
         if crowded := {partition for partition, count in folder_counts.items() if count >= MAX_FOLDERS_PER_PARTITION}:
-            rows = rows.select(*self.schema.names).unionByName(self.read(crowded))
+            rows = rows.select(*self.schema.names).unionByName(self._compact(self.read(crowded)))
         gone = crowded.union(replacing)
         kept = {folder: partition for folder, partition in current.folders.items() if partition not in gone}
         source_version = max(source_version, current.source_version)
@@ -136,10 +154,13 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"data/{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names).to(self.schema)
+        levels = [self.partitioning.name] if self.partitioning else []
         if self.partitioning:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.select("*", self.partitioning.column()).hint("rebalance", self.partitioning.name)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partitioning and self.partitioning.name)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*levels, self._sorted_by)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=levels or None)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:

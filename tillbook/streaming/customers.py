@@ -1,24 +1,26 @@
 """The type 2 customer dimension, maintained from a stream of records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from tillbook.operators.merge import merge
-from tillbook.plans.warehouse.dimensions import CUSTOMER_HISTORY, CUSTOMER_VERSION_SCHEMA
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillbook.operators.merge import possible_matches
+from tillbook.plans.warehouse.dimensions import CUSTOMER_HISTORY, CUSTOMER_VERSION_SCHEMA, DAILY_RECORD_SCHEMA
 from tillbook.sources.stored import Partitioning, StoredTable
 from tillbook.sources.workspace import cached
 from tillbook.streaming.base import StreamingJob
 
-DAILY_RECORD_SCHEMA = """
-    record_id bigint, customer_id bigint, changed_on date, name string, email string, city string, state string,
-    segment string, is_active boolean, credit_limit decimal(12,2)"""
-
 
 class CustomerHistory(StreamingJob):
-    """Rebuilds the versions of just the customers that an increment mentions.
+    """Rebuilds the versions of just the customers that an increment mentions, and writes no others.
+
+    Those versions are appended under a rising ``batch`` number, and a customer's newest batch is the one in force.
+    Older ones are dropped whenever a bucket's folders are gathered. The number of ``buckets`` is fixed once the
+    tables exist, so choose more for a larger table.
 
-    The records are appended to a table beside the dimension: one that changed nothing when it came opens a
-    version after all if a late record lands before it. The dimension is rewritten by ``buckets`` of customers, so
-    choose more for a larger table; the number is fixed once the tables exist.
+    The records are kept beside the dimension: one that changed nothing when it came opens a version after all if a
+    late record lands before it.
     """
 
     input_table = "customer_records"
@@ -26,15 +28,24 @@ class CustomerHistory(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8) -> None:
         super().__init__(spark, root)
         bucketing = Partitioning("bucket", f"pmod(xxhash64(customer_id), {buckets})")
-        self.records = StoredTable(spark, f"{root}/daily_records", DAILY_RECORD_SCHEMA, bucketing)
-        self.dimension = StoredTable(spark, f"{root}/dim_customer", CUSTOMER_VERSION_SCHEMA, bucketing)
+        table = partial(StoredTable, spark, partitioning=bucketing, sorted_by="customer_id")
+        self.records = table(f"{root}/daily_records", DAILY_RECORD_SCHEMA, compact=CUSTOMER_HISTORY.daily_records)
+        self.versions = table(f"{root}/dim_customer", f"{CUSTOMER_VERSION_SCHEMA}, batch bigint", compact=_in_force)
 
     def apply(self, increment: DataFrame) -> None:
         with cached(CUSTOMER_HISTORY.daily_records(increment)) as arrived:
             # A replayed increment is appended again, which is harmless: only one record per customer and day counts.
+            before = self.records.latest().version
             self.records.append(arrived)
-            mentioned = self.records.read(self.records.partitions_of(arrived)).join(arrived, "customer_id", "left_semi")
-            merge(self.dimension, CUSTOMER_HISTORY.versions(mentioned), "customer_id", covering=arrived)
+            added = self.records.changes_since(before)
+            stored = possible_matches(self.records.read(added.touched), arrived, "customer_id")
+            versions = CUSTOMER_HISTORY.versions(stored.join(arrived, "customer_id", "left_semi"))
+            self.versions.append(versions.withColumn("batch", F.lit(added.version)))
 
     def result(self) -> DataFrame:
-        return self.dimension.read()
+        return _in_force(self.versions.read()).drop("batch")
+
+
+def _in_force(versions: DataFrame) -> DataFrame:
+    newest = F.max("batch").over(Window.partitionBy("customer_id"))
+    return versions.withColumn("newest", newest).where("batch <=> newest").drop("newest")
