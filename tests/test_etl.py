@@ -4,12 +4,15 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, files_under, tuples
+from tests.comparing import RowMeter, assert_matches_sql, files_under, tuples
 from tests.datasets import frame
 from tillbook.plans.etl import cleaning, feeds, sql
 from tillbook.plans.etl.load import EtlTarget, run_load
-from tillbook.sources.files import read_csv
+from tillbook.sources import views
+from tillbook.sources.files import read_csv, write_csv
+from tillbook.sources.tables import read_table
 
 
 def test_the_median_counts_each_order_once_and_is_not_rounded(spark):
@@ -21,6 +24,17 @@ def test_the_median_counts_each_order_once_and_is_not_rounded(spark):
     assert (filled.gross_revenue, filled.net_revenue) == (Decimal("0.04"), Decimal("0.02"))
 
 
+def test_the_orders_are_parsed_once_and_one_large_file_by_several_tasks(spread_out, sample_dir, tmp_path):
+    orders = read_table(spread_out, sample_dir, "shop_orders").withColumn("return_reason", F.lit('a "b", c')).limit(500)
+    write_csv(orders.coalesce(1), str(tmp_path / "orders"))
+    whole, split = (feeds.all_feeds(splittable=names)[-1].read(spread_out, str(tmp_path)) for names in ([], ["orders"]))
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+
+    meter = RowMeter(spread_out)
+    assert tuples(cleaning.clean_orders(meter.on(split))) == tuples(cleaning.clean_orders(whole))
+    assert meter.rows == 500
+
+
 def test_a_stopped_load_stays_readable_and_resumes_without_doubling(spark, awkward_dir, tmp_path, caplog):
     source, partial = str(tmp_path / "raw"), str(tmp_path / "partial")
     target = EtlTarget(spark, str(tmp_path / "target"))
@@ -43,7 +57,11 @@ def test_a_stopped_load_stays_readable_and_resumes_without_doubling(spark, awkwa
     audited = tuples(target.audit_log(), "run_id", "table_name", "rows")
     assert audited == [(run, *size) for run in ("first", "second") for size in sizes]
 
+    reader = spark.newSession()
+    views.attach(reader, target.root)
+    assert tuples(reader.table("etl_audit"), "run_id", "table_name", "rows") == audited
     for feed, statement in zip(feeds.all_feeds(), [sql.CLEAN_CUSTOMERS, sql.CLEAN_PRODUCTS, sql.CLEAN_ORDERS]):
         assert_matches_sql(target.table(feed).read(), statement, awkward_dir)
+        assert_matches_sql(reader.table(feed.table), statement, awkward_dir)
         _, latest_export = sorted((tmp_path / "target" / "processed" / feed.name).iterdir())
         assert_matches_sql(read_csv(spark, str(latest_export), feed.clean_schema), statement, awkward_dir)

@@ -5,6 +5,7 @@ from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.arithmetic import HALF_EVEN, amount, flag, rounded_percent
 from tillbook.functions.bands import Bands
@@ -13,6 +14,7 @@ from tillbook.functions.money import discounted
 from tillbook.functions.text import strip, title_case
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.distribution import quantile_of
+from tillbook.sources.workspace import materialize
 
 # Placeholders that the warehouse uses for a missing e-mail address and for a city exported as unknown.
 MISSING_EMAIL = "no-email@unknown.com"
@@ -69,9 +71,14 @@ def with_filled_price(orders: DataFrame, approximate: bool = False) -> DataFrame
 
 
 def clean_orders(orders: DataFrame, approximate_median: bool = False) -> DataFrame:
-    """One row per order, whose repeats are copies, with a price for all, revenue, period and status flags."""
+    """One row per order, whose repeats are copies, with a price for all, revenue, period and status flags.
+
+    The distinct orders are stored first, so the export is parsed once for both the median and the result.
+    """
+    kept = [name for name in StructType.fromDDL(ORDERS_SCHEMA).names if name in orders.columns]
+    distinct = materialize(orders.select(*kept).dropDuplicates(["order_id"]))
     gross, status = amount(HALF_EVEN(F.col("quantity") * F.col("filled_price"), 2)), F.col("status")
-    return with_filled_price(orders.dropDuplicates(["order_id"]), approximate_median).select(
+    return with_filled_price(distinct, approximate_median).select(
         "order_id",
         "customer_id",
         "order_date",

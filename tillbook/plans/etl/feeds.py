@@ -1,8 +1,8 @@
 """The three feeds: how each is exchanged as files, cleaned and exported."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -19,6 +19,8 @@ from tillbook.sources.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
+CSV_FEEDS = ("customers", "orders")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -70,8 +72,13 @@ def orders() -> Feed:
     return Feed("orders", "shop_orders", "fact_orders", cleaning.ORDERS_SCHEMA, cleaning.clean_orders)
 
 
-def all_feeds(as_of: date = DEFAULT_AS_OF) -> list[Feed]:
-    return [customers(as_of), products(), orders()]
+def all_feeds(as_of: date = DEFAULT_AS_OF, splittable: Collection[str] = ()) -> list[Feed]:
+    """``splittable`` names the CSV feeds that have no line break in any value, so that tasks can share a file."""
+    if others := set(splittable) - set(CSV_FEEDS):
+        raise ValueError(f"only CSV feeds can be split, not {', '.join(sorted(others))}")
+    in_splits = partial(read_csv, splittable=True)
+    feeds = [customers(as_of), products(), orders()]
+    return [replace(feed, read_files=in_splits) if feed.name in splittable else feed for feed in feeds]
 
 
 def extract_all(spark: SparkSession, data_dir: str, source_dir: str) -> None:

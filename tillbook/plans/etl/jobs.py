@@ -54,9 +54,10 @@ def warehouse_load(
     out_dir: str | None = None,
     run_id: str | None = None,
     as_of: date = DEFAULT_AS_OF,
+    database: str | None = None,
 ) -> DataFrame:
     """Extract the three feeds to files, clean and load them with an audit trail; return the validation row."""
     root = output_folder(spark, "etl", out_dir)
     source_dir = run_folder(f"{root}/raw")
     feeds.extract_all(spark, data_dir, source_dir)
-    return run_load(spark, source_dir, root, run_id or uuid.uuid4().hex, feeds.all_feeds(as_of))
+    return run_load(spark, source_dir, root, run_id or uuid.uuid4().hex, feeds.all_feeds(as_of), database)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import amount
 from tillbook.plans.etl import feeds
 from tillbook.session import run_together
+from tillbook.sources import views
 from tillbook.sources.files import write_csv
 from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.stored import StoredTable
@@ -32,8 +33,16 @@ class EtlTarget:
 
     def audit_log(self) -> DataFrame:
         """One row per run and table that was loaded."""
-        folders = FileSystem(self.spark, self.root).names_in(self._audit_path)
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*(f"{self._audit_path}/{name}" for name in folders))
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*self._audit_folders())
+
+    def publish_views(self, database: str | None = None) -> None:
+        """Let SQL query the three tables, as loaded now, and the audit log by name."""
+        queries = {feed.table: views.table_query(self.table(feed)) for feed in feeds.all_feeds()}
+        queries["etl_audit"] = views.folder_query(self.spark, self._audit_folders(), self.audit_log().schema)
+        views.publish(self.spark, self.root, queries, database)
+
+    def _audit_folders(self) -> list[str]:
+        return [f"{self._audit_path}/{name}" for name in FileSystem(self.spark, self.root).names_in(self._audit_path)]
 
     def load(self, feed: feeds.Feed, source_dir: str, run_id: str) -> None:
         """Replace a feed's table, unless this run has done so already.
@@ -75,12 +84,18 @@ class EtlTarget:
 
 
 def run_load(
-    spark: SparkSession, source_dir: str, target_dir: str, run_id: str, selected: Sequence[feeds.Feed] | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    run_id: str,
+    selected: Sequence[feeds.Feed] | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Load all feeds, or the ``selected`` ones, from their files and return the validation row.
+    """Load all feeds, or the ``selected`` ones, from their files, publish them and return the validation row.
 
     Every table stays readable throughout. To resume a stopped run, call this again with the same ``run_id``.
     """
     target = EtlTarget(spark, target_dir)
     run_together(spark, [partial(target.load, feed, source_dir, run_id) for feed in selected or feeds.all_feeds()])
+    target.publish_views(database)
     return target.validation()

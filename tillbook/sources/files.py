@@ -34,10 +34,14 @@ def write_csv(frame: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files, failing on a header or a value that does not fit the schema."""
+def read_csv(spark: SparkSession, path: str, schema: str, splittable: bool = False) -> DataFrame:
+    """Read CSV files, failing on a header or a value that does not fit the schema.
+
+    A value may hold line breaks, so each file is read by one task. ``splittable`` promises that none does, and lets
+    many tasks share a large file.
+    """
     reader = spark.read.schema(schema).options(**_CSV)
-    return reader.csv(path, multiLine=True, nullValue=_NO_TEXT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=not splittable, nullValue=_NO_TEXT, enforceSchema=False, mode="FAILFAST")
 
 
 def write_json_arrays(frame: DataFrame, path: str, rows_per_file: int = JSON_ROWS_PER_FILE) -> None:

@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, so that it means the same in any session and working directory."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -27,9 +31,9 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_bytes(self, path: str, content: bytes) -> None:
-        """Create a file, which must not exist yet."""
-        with closing(self._files.create(self._path(path), False)) as stream:
+    def write_bytes(self, path: str, content: bytes, update: bool = False) -> None:
+        """Create a file, which must not exist yet unless this is an ``update``."""
+        with closing(self._files.create(self._path(path), update)) as stream:
             stream.write(content)
 
     def write_text(self, path: str, text: str) -> None:
