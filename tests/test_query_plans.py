@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still runs on a thousand times the data."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -8,18 +9,27 @@ from tests.sessions import session_with
 from tillbook.operators.dedup import first_per_key
 from tillbook.plans.anomalies import jobs as anomalies
 from tillbook.plans.churn import jobs as churn
+from tillbook.plans.etl.cleaning import clean_products
 from tillbook.plans.kpi import jobs as kpi
 from tillbook.plans.lake import events
 from tillbook.plans.players import jobs as players
 from tillbook.plans.returns import jobs as returns
+from tillbook.plans.warehouse import analytics
 from tillbook.plans.warehouse import jobs as warehouse
-from tillbook.sources.tables import read_table
+from tillbook.plans.warehouse.sales import sales_lines
+from tillbook.plans.warehouse.snapshot import in_months
+from tillbook.sources.tables import read_table, read_tables
 
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def ranked_products(spark, data_dir):
+    lines, products = read_tables(spark, data_dir, "order_lines", "product_records")
+    return analytics.product_performance(sales_lines(lines), clean_products(products))
+
+
 @pytest.fixture(scope="module")
 def no_broadcast(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -29,7 +39,7 @@ def no_broadcast(spark):
 @pytest.mark.parametrize(
     "job",
     [
-        warehouse.product_performance,
+        ranked_products,
         warehouse.spend_quartiles,
         warehouse.approx_spend_quartiles,
         kpi.top_products,
@@ -53,9 +63,15 @@ def test_filters_and_columns_reach_the_scan(no_broadcast, sample_dir):
     assert columns == ["order_date", "quantity", "unit_price", "discount_pct", "is_cancelled"]
 
 
-def test_each_line_is_parsed_once(spark, sample_dir):
+def test_each_line_is_parsed_once_and_only_a_misfit_has_its_syntax_checked_again(spark, sample_dir):
     plan = plan_of(events.curated(events.parse(read_table(spark, sample_dir, "order_events"))))
-    assert plan.count("from_json(") == plan.count("RLIKE(") == 1
+    for_misfits = plan.count(".corrupt) OR isnull(from_json(")
+    assert plan.count("from_json(") - for_misfits == plan.count("RLIKE(") == for_misfits == 1
+
+
+def test_the_months_of_a_snapshot_reach_the_scan(no_broadcast, sample_dir):
+    plan = plan_of(in_months(read_table(no_broadcast, sample_dir, "order_lines"), [date(2023, 12, 24)]))
+    assert "GreaterThanOrEqual(order_date,2023-12-01), LessThan(order_date,2024-01-01)" in plan
 
 
 def test_copies_are_reduced_before_the_shuffle(spark, sample_dir):

@@ -4,15 +4,18 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, tuples
+from tests.comparing import RowMeter, assert_matches_sql, tuples
 from tests.datasets import awkward_tables, frame, write_tables
+from tests.sessions import session_with
+from tillbook import cli
 from tillbook.operators.keys import KeyViolation, require_passed
 from tillbook.plans.warehouse import analytics, customer_value, sql
 from tillbook.plans.warehouse.dimensions import CUSTOMER_HISTORY, Dimensions, calendar
 from tillbook.plans.warehouse.jobs import FEEDS
 from tillbook.plans.warehouse.sales import PLACE, sales_lines
 from tillbook.plans.warehouse.snapshot import NATURAL_GRAIN, MonthlySnapshot
-from tillbook.plans.warehouse.star import StarSchema
+from tillbook.plans.warehouse.star import ORDER_DETAILS, StarSchema
+from tillbook.sources import views
 from tillbook.sources.tables import read_table, read_tables
 
 LOAD_MARKS = ("etl_batch_id", "inserted_at", "refreshed_at")
@@ -25,15 +28,16 @@ def star(spark, awkward_dir, tmp_path_factory) -> StarSchema:
     loaded = StarSchema(spark, str(tmp_path_factory.mktemp("star")))
     early = F.col("order_line_id") <= 400
     loaded.load(lines.where(early), customers.where("record_id > 100"), products.where("product_id > 9"), "first")
-    sent_again = loaded.rejected.read().select(*lines.columns)
-    loaded.load(lines.where(~early).unionByName(sent_again), customers, products, "second")
+    # Half of the rejected lines are sent again; the others have to be released.
+    rest = lines.where(~early).unionByName(loaded.rejected.read().where("order_line_id % 2 = 0").select(*lines.columns))
+    loaded.load(rest, customers.where("record_id <= 100"), products.where("product_id <= 9"), "second")
     return loaded
 
 
 def test_batches_add_up_to_one_whole_load(star, awkward_dir):
     assert_matches_sql(star.row_counts(), sql.STAR_ROW_COUNTS, awkward_dir)
     keys = ("sales_sk", "customer_sk", "product_sk", "geo_sk", "channel_sk")
-    facts = star.fact.read().drop("unit_price", "discount_pct", *LOAD_MARKS)
+    facts = star.fact.read().drop("unit_price", "discount_pct", *LOAD_MARKS, *ORDER_DETAILS, "order_found")
     facts = facts.withColumn("profit_margin_pct", F.col("profit_margin_pct").cast("double"))
     assert_matches_sql(facts, sql.SALES_FACT, awkward_dir, unstated=keys)
 
@@ -66,9 +70,10 @@ def test_analyses_and_views_give_the_same_on_the_star_as_on_the_feeds(spark, sta
     accepted = [line for line in tables["order_lines"] if (line["order_line_id"],) not in rejected]
     feeds = write_tables(tmp_path, tables | {"order_lines": accepted})
 
-    star.publish_views()
-    assert_matches_sql(spark.sql("SELECT * FROM vw_monthly_revenue"), sql.MONTHLY_REVENUE, feeds)
-    assert_matches_sql(spark.sql("SELECT * FROM vw_product_performance"), sql.PRODUCT_PERFORMANCE, feeds)
+    reader = spark.newSession()
+    views.attach(reader, star.root)
+    assert_matches_sql(reader.sql("SELECT * FROM vw_monthly_revenue"), sql.MONTHLY_REVENUE, feeds)
+    assert_matches_sql(reader.sql("SELECT * FROM vw_product_performance"), sql.PRODUCT_PERFORMANCE, feeds)
 
     sales, products = star.sales(), star.dimensions.product.read()
     assert_matches_sql(analytics.geo_revenue(sales), sql.GEO_REVENUE, feeds)
@@ -77,6 +82,49 @@ def test_analyses_and_views_give_the_same_on_the_star_as_on_the_feeds(spark, sta
     assert_matches_sql(customer_value.segments(values), sql.CUSTOMER_SEGMENTS, feeds)
 
 
+def test_another_session_sees_only_current_rows_by_script_or_catalog(spark, star):
+    spark.sql(f"CREATE DATABASE retail LOCATION '{star.root}/catalog'")
+    star.publish_views("retail")
+    star.dimensions.channel.replace(star.dimensions.channel.read())
+    star.publish_views()
+
+    reader = spark.newSession()
+    views.attach(reader, star.root)
+    for name, table in (star.tables | {"vw_product_performance": star.ranking}).items():
+        current = sorted(table.read().inputFiles())
+        assert sorted(reader.table(name).inputFiles()) == sorted(reader.table(f"retail.{name}").inputFiles()) == current
+    assert all(star.fact.path in path for path in reader.table("retail.vw_monthly_revenue").inputFiles())
+    assert reader.sql("SELECT signup_date FROM retail.dim_customer").dtypes == [("signup_date", "date")]
+
+
+def test_a_load_with_large_dimensions_reads_lines_and_facts_three_times_each(spark, awkward_dir, tmp_path, monkeypatch):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines, customers, products = read_tables(session, awkward_dir, *FEEDS)
+    star, line_meter, fact_meter = StarSchema(session, str(tmp_path)), RowMeter(session), RowMeter(session)
+    read = star.fact._read
+    with monkeypatch.context() as patch:
+        patch.setattr(star.fact, "_read", lambda folders: fact_meter.on(read(folders)))
+        star.load(line_meter.on(lines), customers, products, "only")
+    assert (line_meter.rows, fact_meter.rows) == (3 * lines.count(), 3 * star.fact.read().count())
+
+
+def test_order_details_are_filled_in_once_and_change_nothing_else(spark, star, tmp_path):
+    copy = StarSchema(spark, str(tmp_path))
+    copy.fact.replace(star.fact.read())
+    order_id = star.fact.read().first().order_id
+    orders = frame(spark, "shop_orders", [{"order_id": order_id, "status": "shipped ", "warehouse_id": "W1"}] * 2)
+    for _ in range(2):
+        copy.backfill_orders(orders)
+    assert copy.fact.latest().version == 2
+
+    filled = [*ORDER_DETAILS, "order_found"]
+    assert tuples(copy.fact.read().drop(*filled)) == tuples(star.fact.read().drop(*filled))
+    assert tuples(copy.fact.read().select(F.col("order_id") == order_id, *filled).distinct()) == [
+        (False, None, None, None, False),
+        (True, "shipped ", None, "W1", True),
+    ]
+
+
 def test_a_late_record_moves_sales_of_later_months_only_even_if_the_load_is_stopped(spark, tmp_path, monkeypatch):
     def load(lines, cities_by_month):
         records = [
@@ -101,12 +149,15 @@ def test_a_late_record_moves_sales_of_later_months_only_even_if_the_load_is_stop
 
 def test_the_checks_notice_a_damaged_dimension(spark, star):
     damaged = StarSchema(spark, star.fact.path + "-damaged")
-    damaged.fact.replace(star.fact.read())
+    damaged.fact.replace(star.fact.read().union(star.fact.read().limit(1)))
+    damaged.dimensions.date.replace(star.dimensions.date.read())
     damaged.dimensions.channel.replace(star.dimensions.channel.read().withColumn("channel_sk", F.lit(1)))
     with pytest.raises(KeyViolation, match="dim_channel"):
-        require_passed(damaged.unique_key_checks())
-    with pytest.raises(KeyViolation, match="channel_sk"):
-        require_passed(damaged.foreign_key_checks())
+        require_passed(damaged.key_checks())
+    assert tuples(damaged.key_checks().where("NOT passed"), "table_name", "key_column") == [
+        ("dim_channel", "channel_sk"),
+        *(("fact_sales", key) for key in ("channel_sk", "customer_sk", "geo_sk", "product_sk", "sales_sk")),
+    ]
 
 
 def test_merging_an_extract_keeps_keys_and_can_be_repeated(spark, awkward_dir, tmp_path):
@@ -138,6 +189,15 @@ def test_refreshing_one_month_of_the_snapshot_leaves_the_others(spark, awkward_d
     require_passed(snapshot.grain_check())
 
 
+def test_the_snapshot_job_takes_months(spark, awkward_dir, tmp_path):
+    for month in ("2023-12", "2023-11"):
+        cli.main(["run", "warehouse.refresh_monthly_snapshot", awkward_dir, f"--out-dir={tmp_path}", "--months", month])
+    stored = MonthlySnapshot(spark, f"{tmp_path}/snapshot", NATURAL_GRAIN).table.read()
+    two_months = f"FROM ({sql.MONTHLY_SNAPSHOT}) WHERE year = 2023 AND month >= 11"
+    assert_matches_sql(stored, two_months, awkward_dir, unstated=("agg_sk", "refreshed_at"))
+    assert not stored.isEmpty()
+
+
 def test_a_fiscal_year_is_named_for_the_year_it_ends_in(spark):
     days = calendar(frame(spark, "day date", [(date(2020, 6, 1),)]), years=1, fiscal_start_month=4)
     assert days.count() == 366

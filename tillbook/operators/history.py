@@ -18,16 +18,18 @@ from tillbook.operators.joins import lookup
 @dataclass(frozen=True)
 class History:
     """How records describe a dimension: its ``key``, the ``tracked`` attributes, the ``day`` a record takes
-    effect, and the ``sequence`` column that orders records of one day."""
+    effect, and the ``sequence`` column that orders records of one day. A version also has the ``carried``
+    columns of the record that opens it, but a change in them opens none."""
 
     key: str
     tracked: tuple[str, ...]
     day: str
     sequence: str
+    carried: tuple[str, ...] = ()
 
     def daily_records(self, records: DataFrame) -> DataFrame:
         """The last record of each key and day, which is all that the history depends on."""
-        relevant = records.select(self.sequence, self.key, self.day, *self.tracked)
+        relevant = records.select(self.sequence, self.key, self.day, *self.tracked, *self.carried)
         return last_per_key(relevant, [self.key, self.day], self.sequence)
 
     def latest_records(self, records: DataFrame) -> DataFrame:
@@ -46,6 +48,7 @@ class History:
             .select(
                 self.key,
                 *self.tracked,
+                *self.carried,
                 F.col(self.day).alias("effective_start"),
                 F.lead(self.day).over(in_time).alias("effective_end"),
             )
@@ -61,7 +64,7 @@ class History:
         gives way to its successor; an extract older than a version it would change fails the job.
         """
         current = dimension.where("is_current")
-        incoming = extract.select(self.key, F.struct(*self.tracked).alias("_incoming"))
+        incoming = extract.select(self.key, F.struct(*self.tracked).alias("_incoming"), F.struct("*").alias("_sent"))
         start, today = F.col("effective_start"), F.lit(as_of)
         is_known, is_sent = start.isNotNull(), F.isnotnull("_incoming")
         opens = is_sent & ~(is_known & (F.col("_incoming") == F.struct(*self.tracked)))
@@ -76,7 +79,7 @@ class History:
             action=F.when(opens, "closed").when(is_sent, "unchanged").otherwise("absent"),
         )
         blank = {name: F.lit(None) for name in dimension.columns if name != self.key}
-        sent = {name: F.col("_incoming")[name] for name in self.tracked}
+        sent = {name: F.col("_sent")[name] for name in (*self.tracked, *self.carried)}
         action = F.when(is_known, "changed").otherwise("new")
         opened = version(**blank | sent | {"effective_start": today, "is_current": F.lit(True), "action": action})
 
@@ -97,11 +100,19 @@ def revisions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return starts.groupBy(key).agg(F.when(F.bool_or("old") & F.bool_or("new"), since).alias("since")).dropna()
 
 
-def with_version(rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Sequence[str]) -> DataFrame:
+def with_version(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    columns: Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """Add struct ``version``: ``effective_start`` and ``columns`` of the version in force on each row's day.
 
-    A day before a key's first version gets that first one; rows of unknown keys are left out. A range join would
-    pair every row with every version of its key; this joins once per row and bisects the key's timeline.
+    A day before a key's first version gets that first one. A range join would pair every row with every version
+    of its key; this does one ``lookup`` per row, with its ``how`` and ``sample``, and bisects the key's timeline.
     """
     entry = F.struct("effective_start", *columns)
     timelines = versions.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("_timeline"))
@@ -113,4 +124,4 @@ def with_version(rows: DataFrame, versions: DataFrame, key: str, day: str, colum
     bits = F.sequence(F.log2(F.array_size("_timeline")).cast("int"), F.lit(0), F.lit(-1))
     place = F.when(F.array_size("_timeline") > 1, F.aggregate(bits, F.lit(0), advance)).otherwise(0)
     in_force = F.get("_timeline", place)
-    return lookup(rows, timelines, [key]).withColumn("version", in_force).drop("_timeline")
+    return lookup(rows, timelines, [key], how, sample).withColumn("version", in_force).drop("_timeline")

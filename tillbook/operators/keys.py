@@ -1,11 +1,12 @@
 """Surrogate keys, and checks of unique and foreign keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import or_zero
+from tillbook.operators.summaries import stacked, union_all
 
 # New keys are handed out in this many independent lanes, so no single task numbers all members.
 KEY_LANES = 16_384
@@ -73,6 +74,32 @@ def foreign_key_check(
     )
 
 
+def fact_key_checks(facts: DataFrame, table_name: str, primary: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Check a fact's primary key and all its foreign keys, which are whole numbers, in one pass: a row for each.
+
+    ``parents`` has the table that each foreign key column points at. A null foreign key is no violation.
+    """
+    keys = {column: {"key": F.col(column).cast("bigint"), "uses": F.lit(1)} for column in (primary, *parents)}
+    listed = [
+        parent.select(stacked("key_column", {column: keys[column] | {"uses": F.lit(0)}}))
+        for column, parent in parents.items()
+    ]
+    uses, is_primary = F.col("uses"), F.col("key_column") == primary
+    is_orphan = ~is_primary & F.isnotnull("key") & ~F.col("in_parent")
+    return (
+        union_all([facts.select(stacked("key_column", keys)), *listed])
+        .groupBy("key_column", "key")
+        .agg(F.sum(uses).alias("uses"), (F.min(uses) == 0).alias("in_parent"))
+        .groupBy(F.lit(table_name).alias("table_name"), "key_column")
+        .agg(
+            F.sum(uses).alias("total_rows"),
+            or_zero(F.sum(F.when(is_primary, uses - 1))).alias("surplus_rows"),
+            or_zero(F.sum(F.when(is_orphan, uses))).alias("orphan_rows"),
+        )
+        .withColumn("passed", F.expr("surplus_rows + orphan_rows = 0"))
+    )
+
+
 class KeyViolation(Exception):
     """A load left a key repeated or pointing nowhere."""
 

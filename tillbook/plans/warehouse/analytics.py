@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import HALF_UP, amount, growth_percent, rounded_mean, rounded_percent, rounded_ratio
-from tillbook.functions.dates import month_name, month_start, quarter_label
+from tillbook.functions.dates import month_name, month_start
 from tillbook.functions.windows import previous, rank_descending, so_far, trailing, whole
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_ranks
@@ -17,8 +17,10 @@ NOT_RETURNED = "is_returned = 0"
 NOT_CANCELLED = "is_cancelled = 0"
 KEPT = f"{NOT_RETURNED} AND {NOT_CANCELLED}"
 
-MONTHLY_REVENUE_VIEW = "vw_monthly_revenue"
-PRODUCT_PERFORMANCE_VIEW = "vw_product_performance"
+PRODUCT_PERFORMANCE_SCHEMA = """
+    category string, product_name string, brand string, price_tier string, units_sold bigint,
+    total_revenue decimal(22,2), total_profit decimal(22,2), avg_margin_pct double, revenue_rank bigint,
+    rank_in_category bigint"""
 
 
 def _total(column: str, name: str) -> Column:
@@ -44,20 +46,20 @@ def _with_category(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, profit, orders, customers and year-to-date revenue of lines neither returned nor cancelled."""
-    months = (
-        sales.where(KEPT)
-        .groupBy(_month())
-        .agg(
-            _total("net_revenue", "net_revenue"),
-            _total("gross_profit", "gross_profit"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            rounded_mean("net_revenue", HALF_UP).alias("avg_order_value"),
-        )
-    )
-    year_to_date = amount(F.sum("net_revenue").over(so_far("month", by=[F.year("month")])))
-    labelled = months.select(*_month_columns(), quarter_label("month").alias("quarter_name"), "*")
-    return labelled.withColumn("ytd_revenue", year_to_date).drop("month")
+    return sales.sparkSession.sql(monthly_revenue_query("{sales}"), sales=sales)
+
+
+def monthly_revenue_query(sales: str) -> str:
+    """``monthly_revenue`` of a relation in Spark SQL, in which form it can also be published as a view."""
+    return f"""
+        SELECT year(month) AS year, month(month) AS month_number, date_format(month, 'MMMM') AS month_name,
+               concat('Q', string(quarter(month))) AS quarter_name, net_revenue, gross_profit, total_orders,
+               unique_customers, round(try_divide(net_revenue, priced), 2)::decimal(22,2) AS avg_order_value,
+               (sum(net_revenue) OVER (PARTITION BY year(month) ORDER BY month))::decimal(22,2) AS ytd_revenue
+        FROM (SELECT trunc(order_date, 'month') AS month, sum(net_revenue)::decimal(22,2) AS net_revenue,
+                     sum(gross_profit)::decimal(22,2) AS gross_profit, count(DISTINCT order_id) AS total_orders,
+                     count(DISTINCT customer_id) AS unique_customers, count(net_revenue)::decimal(22,2) AS priced
+              FROM {sales} WHERE {KEPT} GROUP BY trunc(order_date, 'month'))"""
 
 
 def rolling_revenue(sales: DataFrame, months: int = 3) -> DataFrame:

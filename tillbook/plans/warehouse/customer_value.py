@@ -43,6 +43,26 @@ def lifetime_values(sales: DataFrame, customers: DataFrame, as_of: date = DEFAUL
     )
 
 
+def lifespans(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """First and last purchase and mean line value of each known customer, once for every city and region.
+
+    Name, segment and signup date are those of the current one of the customer's ``versions``.
+    """
+    purchases = (
+        sales.where(KEPT)
+        .groupBy("customer_id", "city", "region")
+        .agg(
+            F.min("order_date").alias("first_purchase"),
+            F.max("order_date").alias("last_purchase"),
+            F.datediff(F.max("order_date"), F.min("order_date")).alias("customer_lifespan_days"),
+            rounded_mean("net_revenue", HALF_UP).alias("avg_order_value"),
+        )
+    )
+    current = versions.where("is_current").selectExpr("customer_id", "name AS customer_name", "segment", "signup_date")
+    keys, figures = purchases.columns[:3], purchases.columns[3:]
+    return purchases.join(current, "customer_id").select(*keys, "customer_name", "segment", "signup_date", *figures)
+
+
 def segments(values: DataFrame) -> DataFrame:
     """The size, mean spend, mean orders and revenue of each segment of ``lifetime_values``."""
     return values.groupBy("rfm_segment").agg(

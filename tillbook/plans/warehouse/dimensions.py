@@ -1,13 +1,14 @@
 """The five dimensions: their declared schemas, and how each is kept up to date without changing a key."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import date_key, iso_weekday, month_name, quarter_label, weekday_name
-from tillbook.operators.history import History, revisions
+from tillbook.functions.dates import date_key, iso_weekday, month_name, quarter_label, strict_date, weekday_name
+from tillbook.operators.history import History
 from tillbook.operators.keys import with_surrogate_keys
 from tillbook.plans.etl.cleaning import clean_products
 from tillbook.plans.warehouse.sales import PLACE
@@ -20,11 +21,17 @@ CUSTOMER_HISTORY = History(
     day="changed_on",
     sequence="record_id",
 )
+# The warehouse's own dimension also notes when each customer signed up.
+STORED_HISTORY = replace(CUSTOMER_HISTORY, carried=("signup_date",))
 VERSION_KEY = ("customer_id", "effective_start")
 
+DAILY_RECORD_SCHEMA = """
+    record_id bigint, customer_id bigint, changed_on date, name string, email string, city string, state string,
+    segment string, is_active boolean, credit_limit decimal(12,2)"""
 CUSTOMER_VERSION_SCHEMA = """
     customer_id bigint, name string, email string, city string, state string, segment string, is_active boolean,
     credit_limit decimal(12,2), effective_start date, effective_end date, is_current boolean"""
+CUSTOMER_SCHEMA = f"customer_sk bigint, {CUSTOMER_VERSION_SCHEMA}, signup_date date"
 DATE_SCHEMA = """
     date_key int, full_date date, day_of_week int, day_name string, day_of_month int, day_of_year int,
     week_of_year int, month_number int, month_name string, month_abbr string, quarter int, quarter_name string,
@@ -68,13 +75,19 @@ def calendar(days: DataFrame, years: int = 5, fiscal_start_month: int = 1) -> Da
     )
 
 
+def with_signup_date(records: DataFrame) -> DataFrame:
+    """Customer records with ``signup_date`` as a date; null where it is not exactly yyyy-MM-dd."""
+    return records.withColumn("signup_date", strict_date("signup_date"))
+
+
 class Dimensions:
     """The dimension tables under a warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str, fiscal_start_month: int = 1) -> None:
         self.fiscal_start_month = fiscal_start_month
         self.date = StoredTable(spark, f"{root}/dim_date", DATE_SCHEMA)
-        self.customer = StoredTable(spark, f"{root}/dim_customer", f"customer_sk bigint, {CUSTOMER_VERSION_SCHEMA}")
+        self.customer = StoredTable(spark, f"{root}/dim_customer", CUSTOMER_SCHEMA)
+        self._records = StoredTable(spark, f"{root}/customer_records", f"{DAILY_RECORD_SCHEMA}, signup_date date")
         self.product = StoredTable(spark, f"{root}/dim_product", PRODUCT_SCHEMA)
         self.geography = StoredTable(spark, f"{root}/dim_geography", GEOGRAPHY_SCHEMA)
         self.channel = StoredTable(spark, f"{root}/dim_channel", CHANNEL_SCHEMA)
@@ -85,17 +98,25 @@ class Dimensions:
         self.date.replace(calendar(days, fiscal_start_month=self.fiscal_start_month))
 
     def load_customer_history(self, records: DataFrame) -> None:
-        """Rebuild the versions of the customers in ``records``, which must hold every record of theirs."""
-        _upsert(self.customer, CUSTOMER_HISTORY.versions(records), VERSION_KEY, "customer_sk")
+        """Add records, late ones too, and rebuild the versions of their customers."""
+        self.store_customer_versions(self.add_customer_records(records))
+
+    def add_customer_records(self, records: DataFrame) -> DataFrame:
+        """Keep these records with the earlier ones, and return all versions of the customers they mention."""
+        arrived = with_signup_date(records).select(*self._records.schema.names)
+        is_first_load = not self._records.exists()
+        self._records.replace(STORED_HISTORY.daily_records(self._records.read().unionByName(arrived)))
+        kept = self._records.read()
+        return STORED_HISTORY.versions(kept if is_first_load else kept.join(arrived, "customer_id", "left_semi"))
 
-    def customer_revisions(self, records: DataFrame) -> DataFrame:
-        """The stored customers whose versions ``load_customer_history`` would cut differently, and ``since`` when."""
-        return revisions(self.customer.read(), CUSTOMER_HISTORY.versions(records), "customer_id")
+    def store_customer_versions(self, versions: DataFrame) -> None:
+        """Replace the versions of these customers. A version that starts on the same day keeps its key."""
+        _upsert(self.customer, versions, VERSION_KEY, "customer_sk")
 
     def merge_customer_extract(self, extract: DataFrame, as_of: date) -> DataFrame:
         """Apply an extract with one row per customer; return all versions with the ``action`` taken on each."""
         stored = self.customer.read()
-        merged = materialize(CUSTOMER_HISTORY.merge(stored, extract, as_of))
+        merged = materialize(STORED_HISTORY.merge(stored, with_signup_date(extract), as_of))
         opened = merged.where(F.isnull("customer_sk")).drop("customer_sk")
         keyed = materialize(with_surrogate_keys(opened, VERSION_KEY, "customer_sk", stored))
         versions = merged.where(F.isnotnull("customer_sk")).unionByName(keyed)

@@ -1,6 +1,7 @@
 """Warehouse loads, checks and analyses over ``order_lines``, ``customer_records`` and ``product_records``."""
 
 import uuid
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from tillbook.operators.keys import foreign_key_check, require_passed, unique_ke
 from tillbook.operators.summaries import union_all
 from tillbook.plans.etl.cleaning import clean_products
 from tillbook.plans.warehouse import analytics, customer_value
-from tillbook.plans.warehouse.dimensions import Dimensions
+from tillbook.plans.warehouse.dimensions import STORED_HISTORY, with_signup_date
 from tillbook.plans.warehouse.sales import sales_lines
-from tillbook.plans.warehouse.snapshot import NATURAL_GRAIN, MonthlySnapshot
-from tillbook.plans.warehouse.star import StarSchema
+from tillbook.plans.warehouse.snapshot import NATURAL_GRAIN, MonthlySnapshot, in_months
+from tillbook.plans.warehouse.star import ORDER_DETAILS, StarSchema
+from tillbook.sources import views
+from tillbook.sources.stored import StoredTable
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.sources.workspace import output_folder
 
@@ -53,6 +56,15 @@ def _lifetime_values(spark: SparkSession, data_dir: str, as_of: date) -> DataFra
     return customer_value.lifetime_values(_sales(spark, data_dir), customers, as_of)
 
 
+def _published(name: str, rows: DataFrame, out_dir: str | None, database: str | None) -> DataFrame:
+    """Store an analysis of the raw feed in a folder of its own, publish it as a view and return it as stored."""
+    spark = rows.sparkSession
+    table = StoredTable(spark, output_folder(spark, name, out_dir), rows.schema.toNullable().toDDL())
+    table.replace(rows)
+    views.publish(spark, table.path, {name: views.table_query(table)}, database)
+    return table.read()
+
+
 def check_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load: how often each feed repeats the key that the warehouse expects to be unique."""
     rows = {name: read_table(spark, data_dir, name) for name in FEED_KEYS}
@@ -70,16 +82,18 @@ def build_date_dimension(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fiscal_start_month: int = 1
 ) -> DataFrame:
     """Store and return a calendar of at least five whole years that covers all sales."""
-    dimensions = Dimensions(spark, _root(spark, out_dir), fiscal_start_month)
-    dimensions.extend_calendar(read_table(spark, data_dir, "order_lines"))
-    return dimensions.date.read()
+    star = StarSchema(spark, _root(spark, out_dir), fiscal_start_month)
+    star.dimensions.extend_calendar(read_table(spark, data_dir, "order_lines"))
+    star.publish_views()
+    return star.dimensions.date.read()
 
 
 def build_customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every version of every customer, so that a sale can be tied to the customer as they were."""
     star = StarSchema(spark, _root(spark, out_dir))
     star.load_customers(read_table(spark, data_dir, "customer_records"))
-    return star.dimensions.customer.read()
+    star.publish_views()
+    return star.dimensions.customer.read().drop("signup_date")
 
 
 def load_sales_fact(
@@ -94,17 +108,35 @@ def load_sales_fact(
     lines, customers, products = read_tables(spark, data_dir, *FEEDS)
     star.load_dimensions(lines, customers, products)
     star.load_sales(lines, run_id or uuid.uuid4().hex)
-    facts = star.fact.read().drop("sales_sk", "unit_price", "discount_pct", "etl_batch_id", "inserted_at")
+    star.publish_views()
+    hidden = ["sales_sk", "unit_price", "discount_pct", "etl_batch_id", "inserted_at", *ORDER_DETAILS, "order_found"]
+    facts = star.fact.read().drop(*hidden)
     return facts.withColumn("profit_margin_pct", F.col("profit_margin_pct").cast("double"))
 
 
-def refresh_monthly_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store, check and return monthly sales per customer, product and place, straight from the feeds."""
+def backfill_order_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the stored sales fact, loading it first if there is none, with details from the order export."""
+    star = StarSchema(spark, _root(spark, out_dir))
+    if not star.fact.exists():
+        lines, customers, products = read_tables(spark, data_dir, *FEEDS)
+        star.load_dimensions(lines, customers, products)
+        star.load_sales(lines, uuid.uuid4().hex)
+    star.backfill_orders(read_table(spark, data_dir, "shop_orders"))
+    star.publish_views()
+    own = ["net_revenue", "is_returned", "is_cancelled"]
+    return star.fact.read().select("order_line_id", "order_id", "date_key", *ORDER_DETAILS, "order_found", *own)
+
+
+def refresh_monthly_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Collection[date] | None = None
+) -> DataFrame:
+    """Store and check monthly sales per customer, product and place, of all months or some; return the table."""
     lines, customers, products = read_tables(spark, data_dir, *FEEDS)
-    checked = with_unknown_key(lines, {"customer_id": customers, "product_id": products})
+    checked = with_unknown_key(in_months(lines, months), {"customer_id": customers, "product_id": products})
     snapshot = MonthlySnapshot(spark, output_folder(spark, "snapshot", out_dir), NATURAL_GRAIN)
-    snapshot.refresh(sales_lines(checked.where(F.isnull("unknown_key"))))
-    require_passed(snapshot.grain_check())
+    version = snapshot.table.latest().version
+    snapshot.refresh(sales_lines(checked.where(F.isnull("unknown_key"))), months)
+    require_passed(snapshot.grain_check(snapshot.table.changes_since(version).touched))
     return snapshot.table.read().drop("agg_sk", "refreshed_at")
 
 
@@ -114,26 +146,27 @@ def load_star_schema(
     out_dir: str | None = None,
     run_id: str | None = None,
     fiscal_start_month: int = 1,
+    database: str | None = None,
 ) -> DataFrame:
-    """Load and check the whole star schema and publish its views; return each table's row count."""
+    """Load a first or a further batch into the star schema, check and publish it; return each table's row count."""
     star = StarSchema(spark, _root(spark, out_dir), fiscal_start_month)
-    star.load(*read_tables(spark, data_dir, *FEEDS), batch_id=run_id or uuid.uuid4().hex)
-    star.publish_views()
+    star.load(*read_tables(spark, data_dir, *FEEDS), batch_id=run_id or uuid.uuid4().hex, database=database)
     return star.row_counts()
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept sales per month with the year to date; also published as view ``vw_monthly_revenue``."""
-    months = analytics.monthly_revenue(_sales(spark, data_dir))
-    months.createOrReplaceTempView(analytics.MONTHLY_REVENUE_VIEW)
-    return months
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """The feed's kept sales per month with the year to date; published as view ``vw_feed_monthly_revenue``."""
+    return _published("vw_feed_monthly_revenue", analytics.monthly_revenue(_sales(spark, data_dir)), out_dir, database)
 
 
-def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each product sells and earns, ranked; also published as view ``vw_product_performance``."""
+def product_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """What each product of the feed sells and earns, ranked; published as view ``vw_feed_product_performance``."""
     ranked = analytics.product_performance(_sales(spark, data_dir), _products(spark, data_dir))
-    ranked.createOrReplaceTempView(analytics.PRODUCT_PERFORMANCE_VIEW)
-    return ranked
+    return _published("vw_feed_product_performance", ranked, out_dir, database)
 
 
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +199,12 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return customer_value.segments(_lifetime_values(spark, data_dir, as_of))
 
 
+def customer_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each customer has been buying in each place, and what a line of theirs is worth on average."""
+    versions = STORED_HISTORY.versions(with_signup_date(read_table(spark, data_dir, "customer_records")))
+    return customer_value.lifespans(_sales(spark, data_dir), versions)
+
+
 def spend_quartiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's lifetime value per place, with exact spend quartile and segment."""
     return customer_value.spend_quartiles(_lifetime_values(spark, data_dir, as_of))

@@ -1,14 +1,15 @@
 """The monthly snapshot fact: sales summed per month, customer, product and place."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.arithmetic import HALF_UP, amount, rounded_mean, rounded_percent
-from tillbook.functions.dates import month_start
 from tillbook.operators.keys import unique_key_check
 from tillbook.sources.stored import Partitioning, StoredTable
 
@@ -23,6 +24,15 @@ _MEASURES = """
     total_profit decimal(22,2), avg_order_value decimal(22,2), return_count bigint, return_rate_pct double"""
 
 
+def in_months(lines: DataFrame, months: Collection[date] | None) -> DataFrame:
+    """The lines ordered in the months of these dates, or all. Plain ranges of dates reach the Parquet reader."""
+    if months is None:
+        return lines
+    day, starts = F.col("order_date"), {month.replace(day=1) for month in months}
+    ranges = [(day >= start) & (day < (start + timedelta(31)).replace(day=1)) for start in sorted(starts)]
+    return lines.where(reduce(or_, ranges, F.lit(False)))
+
+
 class MonthlySnapshot:
     """The snapshot table under a warehouse folder, replaceable month by month."""
 
@@ -55,9 +65,9 @@ class MonthlySnapshot:
         if months is None:
             self.table.replace(self.summarize(sales))
             return
-        selected = sales.where(month_start("order_date").isin([month.replace(day=1) for month in months]))
-        self.table.append(self.summarize(selected), replacing={str(month.year * 100 + month.month) for month in months})
+        replaced = {str(month.year * 100 + month.month) for month in months}
+        self.table.append(self.summarize(in_months(sales, months)), replacing=replaced)
 
-    def grain_check(self) -> DataFrame:
-        """Whether any month, customer, product and place is stored twice."""
-        return unique_key_check(self.table.read(), TABLE_NAME, ["year", "month", *self.grain])
+    def grain_check(self, months: Collection[str] | None = None) -> DataFrame:
+        """Whether any customer, product and place is stored twice in a month; of all ``months`` (as yyyyMM) or some."""
+        return unique_key_check(self.table.read(months), TABLE_NAME, ["year", "month", *self.grain])

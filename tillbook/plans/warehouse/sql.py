@@ -89,6 +89,11 @@ SELECT order_line_id, order_id, strftime(order_date, '%Y%m%d')::INT AS date_key,
        margin::DOUBLE AS profit_margin_pct, is_returned, is_cancelled
 FROM l WHERE has_customer AND listed"""
 
+SALES_WITH_ORDER_DETAILS = f"""
+SELECT order_line_id, order_id, date_key, status AS order_status, payment AS payment_method, warehouse_id,
+       o.order_id IS NOT NULL AS order_found, net_revenue, is_returned, is_cancelled
+FROM ({SALES_FACT}) LEFT JOIN (SELECT DISTINCT * FROM shop_orders) o USING (order_id)"""
+
 MONTHLY_SNAPSHOT = f"""{_LINES}
 SELECT year(order_date)::INT AS year, month(order_date)::INT AS month, quarter(order_date)::INT AS quarter, customer_id,
        product_id, if(placed, city, NULL) AS city, if(placed, state, NULL) AS state, if(placed, region, NULL) AS region,
@@ -196,3 +201,14 @@ FROM dated m GROUP BY month, region"""
 
 CUSTOMER_SPEND = f"""{_LINES}
 SELECT customer_id, {_NET} AS total_spent FROM l WHERE kept AND unit_price IS NOT NULL GROUP BY customer_id"""
+
+CUSTOMER_LIFESPANS = f"""{_LINES},
+openers AS (
+    SELECT r.* FROM customer_records r JOIN ({CUSTOMER_VERSIONS}) v
+        ON v.customer_id = r.customer_id AND is_current AND changed_on = effective_start
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY r.customer_id))
+SELECT customer_id, if(placed, l.city, NULL) AS city, if(placed, region, NULL) AS region, o.name AS customer_name,
+       segment, if(try_cast(o.signup_date AS DATE)::TEXT = o.signup_date, o.signup_date, NULL)::DATE AS signup_date,
+       min(order_date) AS first_purchase, max(order_date) AS last_purchase,
+       (last_purchase - first_purchase)::INT AS customer_lifespan_days, {_MEAN_NET} AS avg_order_value
+FROM l JOIN openers o USING (customer_id) WHERE kept GROUP BY 1, 2, 3, 4, 5, 6"""

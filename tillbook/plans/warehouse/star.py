@@ -1,6 +1,6 @@
 """The star schema: loading the sales fact against its dimensions, and checking the result."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -8,39 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key
-from tillbook.operators.history import with_version
-from tillbook.operators.joins import lookup, with_unknown_key
-from tillbook.operators.keys import foreign_key_check, require_passed, unique_key_check
+from tillbook.operators.history import revisions, with_version
+from tillbook.operators.joins import fits_broadcast, key_sample, lookup, narrowed, with_unknown_key
+from tillbook.operators.keys import fact_key_checks, require_passed, unique_key_check
 from tillbook.operators.merge import merge, refresh
 from tillbook.operators.summaries import row_counts, union_all
 from tillbook.plans.warehouse import analytics, snapshot
 from tillbook.plans.warehouse.dimensions import VERSION_KEY, Dimensions
 from tillbook.plans.warehouse.sales import PLACE, with_measures
 from tillbook.session import run_together
+from tillbook.sources import views
 from tillbook.sources.stored import Partitioning, StoredTable
 from tillbook.sources.tables import SCHEMAS
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import cached, materialize
 
 FACT_SCHEMA = """
     sales_sk bigint, order_line_id bigint, order_id bigint, date_key int, customer_id bigint, version_start date,
     product_id bigint, customer_sk bigint, product_sk bigint, geo_sk bigint, channel_sk bigint, quantity int,
     unit_price decimal(12,2), discount_pct decimal(5,2), gross_revenue decimal(22,2), discount_amount decimal(22,2),
     net_revenue decimal(22,2), cost_of_goods decimal(22,2), gross_profit decimal(22,2),
-    profit_margin_pct decimal(22,2), is_returned int, is_cancelled int, etl_batch_id string, inserted_at timestamp"""
+    profit_margin_pct decimal(22,2), is_returned int, is_cancelled int, etl_batch_id string, inserted_at timestamp,
+    order_status string, payment_method string, warehouse_id string, order_found boolean"""
 REJECTED_SCHEMA = f"{SCHEMAS['order_lines']}, unknown_key string, etl_batch_id string, inserted_at timestamp"
 
-# Each table's primary key, then its natural key.
+# The fact's columns that come from the order export, with their names there. They are null until it is applied.
+ORDER_DETAILS = {"order_status": "status", "payment_method": "payment", "warehouse_id": "warehouse_id"}
+ORDER_DATE = "make_date(int(date_key div 10000), int(date_key div 100 % 100), date_key % 100) AS order_date"
+
+# The primary and natural keys of the dimensions, and the snapshot's grain.
 UNIQUE_KEYS = {
     "dim_date": [["date_key"]],
     "dim_customer": [["customer_sk"], VERSION_KEY],
     "dim_product": [["product_sk"], ["product_id"]],
     "dim_geography": [["geo_sk"], PLACE],
     "dim_channel": [["channel_sk"], ["channel"]],
-    "fact_sales": [["sales_sk"]],
-    snapshot.TABLE_NAME: [["agg_sk"], ["year", "month", "customer_id", "product_sk", "geo_sk"]],
+    snapshot.TABLE_NAME: [["year", "month", "customer_id", "product_sk", "geo_sk"]],
 }
 
-# For each fact, its foreign key columns and the dimensions they point at.
+# For each fact, its primary key, and its foreign key columns with the dimensions they point at.
+PRIMARY_KEYS = {"fact_sales": "sales_sk", snapshot.TABLE_NAME: "agg_sk"}
 FOREIGN_KEYS = {
     "fact_sales": {
         "date_key": "dim_date",
@@ -58,11 +64,13 @@ class StarSchema:
 
     def __init__(self, spark: SparkSession, root: str, fiscal_start_month: int = 1) -> None:
         self.spark = spark
+        self.root = root
         self.dimensions = Dimensions(spark, root, fiscal_start_month)
         by_month, by_year = Partitioning("year_month", "date_key div 100"), Partitioning("year", "year(order_date)")
         self.fact = StoredTable(spark, f"{root}/fact_sales", FACT_SCHEMA, by_month)
         self.rejected = StoredTable(spark, f"{root}/rejected_lines", REJECTED_SCHEMA, by_year)
         self.snapshot = snapshot.MonthlySnapshot(spark, root, snapshot.STAR_GRAIN)
+        self.ranking = StoredTable(spark, f"{root}/product_performance", analytics.PRODUCT_PERFORMANCE_SCHEMA)
         self._revisions = StoredTable(spark, f"{root}/pending_revisions", "customer_id bigint, since date")
         self.tables = {
             "dim_date": self.dimensions.date,
@@ -75,85 +83,91 @@ class StarSchema:
             snapshot.TABLE_NAME: self.snapshot.table,
         }
 
-    def load(self, lines: DataFrame, customers: DataFrame, products: DataFrame, batch_id: str) -> None:
-        """Load a batch of order lines with the full customer and product exports, then check the keys.
+    def load(
+        self, lines: DataFrame, customers: DataFrame, products: DataFrame, batch_id: str, database: str | None = None
+    ) -> None:
+        """Load a batch of order lines, customer records and products, check the keys and publish the views.
 
-        Only the months that the batch touches are summarized and checked. Every step can be repeated, so a
-        stopped load is resumed by running it again.
+        A batch needs only its own rows. Lines that were rejected earlier come in once their customer and product are
+        known. Only the months that change are summarized and checked. Every step can be repeated, so a stopped load
+        is resumed by running it again.
         """
-        version = self.fact.latest().version
         self.load_dimensions(lines, customers, products)
         self.load_sales(lines, batch_id)
-        refresh(self.snapshot.table, self.fact, lambda facts: self.snapshot.summarize(self._with_order_date(facts)))
-        months = self.fact.changes_since(version).touched
-        checks = [self.unique_key_checks(months), self.foreign_key_checks(months)]
-        run_together(self.spark, [partial(require_passed, check) for check in checks])
+        refresh(self.snapshot.table, self.fact, lambda facts: self.snapshot.summarize(_with_order_date(facts)))
+
+        # The ranking is written last and notes the fact's version, so it also tells up to where keys were checked.
+        changes = self.fact.changes_since(self.ranking.latest().source_version)
+        rank = partial(analytics.product_performance, self.fact.read(), self.dimensions.product.read())
+        ranked, _ = run_together(self.spark, [rank, partial(require_passed, self.key_checks(changes.touched))])
+        self.ranking.append(ranked, replacing=self.ranking.partitions(), source_version=changes.version)
+        self.publish_views(database)
 
     def load_dimensions(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Bring all five dimensions up to date, and stored sales in line with the customers' histories."""
-        loads = [
-            partial(self.load_customers, customers),
-            partial(self.dimensions.load_products, products),
-            partial(self.dimensions.add_places, lines),
-            partial(self.dimensions.add_channels, lines),
-            partial(self.dimensions.extend_calendar, lines),
-        ]
-        run_together(self.spark, loads)
+        loads = [partial(self.load_customers, customers), partial(self.dimensions.load_products, products)]
+        run_together(self.spark, [*loads, partial(self._load_from_lines, lines)])
 
     def load_customers(self, records: DataFrame) -> None:
-        """Rebuild the customers' histories, and move the stored sales whose version a late record splits or removes."""
+        """Extend the customers' histories, and move the stored sales whose version a late record splits or removes."""
         if not self.fact.exists():
             self.dimensions.load_customer_history(records)
             return
+        versions = materialize(self.dimensions.add_customer_records(records))
         # Revisions are noted before the dimension changes and cleared last, so a stopped load forgets none.
-        self._revisions.append(self.dimensions.customer_revisions(records))
-        self.dimensions.load_customer_history(records)
-        revisions = self._revisions.read()
-        if earliest := revisions.agg(F.min("since")).first()[0]:
-            self._repoint_sales(revisions.select("customer_id").distinct(), earliest)
-        self._revisions.replace(revisions.limit(0))
+        self._revisions.append(revisions(self.dimensions.customer.read(), versions, "customer_id"))
+        self.dimensions.store_customer_versions(versions)
+        pending = self._revisions.read()
+        if earliest := pending.agg(F.min("since")).first()[0]:
+            self._repoint_sales(pending, earliest)
+        self._revisions.replace(pending.limit(0))
 
     def load_sales(self, lines: DataFrame, batch_id: str) -> None:
-        """Merge order lines into the fact by their id, setting aside those with an unknown customer or product.
-
-        A line that was rejected before leaves ``rejected_lines`` when a later batch brings it in.
-        """
+        """Merge order lines into the fact by their id, setting aside those with an unknown customer or product."""
+        marks = {"etl_batch_id": F.lit(batch_id), "inserted_at": F.current_timestamp()}
+        with cached(self._with_keys(self._with_released(lines))) as keyed:
+            facts, orphans = _facts(keyed.where("unknown_key IS NULL")), keyed.where("unknown_key IS NOT NULL")
+            merges = [
+                partial(merge, table, rows.withColumns(marks), "order_line_id", covering=keyed)
+                for table, rows in [(self.fact, facts), (self.rejected, orphans)]
+            ]
+            run_together(self.spark, merges)
 
-        def store(table: StoredTable, select: Callable[[DataFrame], DataFrame]) -> None:
-            rows = select(lines).withColumns({"etl_batch_id": F.lit(batch_id), "inserted_at": F.current_timestamp()})
-            merge(table, rows, "order_line_id", covering=lines)
+    def backfill_orders(self, orders: DataFrame) -> None:
+        """Give each stored line its order's status, payment method and warehouse, and note if there is such an order.
 
-        outputs = [partial(store, self.fact, self._facts), partial(store, self.rejected, self._orphans)]
-        run_together(self.spark, outputs)
+        Repeated orders are copies. Keys and measures stay, and a month in which nothing changes is not rewritten.
+        """
+        filled = [*ORDER_DETAILS, "order_found"]
+        details = F.struct(*(F.col(source).alias(name) for name, source in ORDER_DETAILS.items()))
+        exported = orders.select("order_id", details.alias("details")).distinct()
+        joined = lookup(self.fact.read().withColumn("before", F.struct(*filled)), exported, ["order_id"], "left")
+        found = {name: F.col("details")[name] for name in ORDER_DETAILS} | {"order_found": F.isnotnull("details")}
+        with cached(joined.withColumns(found).drop("details")) as completed:
+            if months := self.fact.partitions_of(completed.where(F.col("before") != F.struct(*filled))):
+                self.fact.append(completed.where(self.fact.partitioning.column().isin(months)), replacing=months)
 
     def sales(self) -> DataFrame:
         """The fact with each line's date and place: the input of ``analytics`` and ``customer_value``."""
         places = self.dimensions.geography.read().drop("first_load")
-        return lookup(self._with_order_date(self.fact.read()), places, ["geo_sk"], "left")
-
-    def publish_views(self) -> None:
-        """Let SQL in this session query the tables, monthly revenue and product performance as loaded now."""
-        for name, rows in self._contents().items():
-            rows.createOrReplaceTempView(name)
-        sales, products = self.sales(), self.dimensions.product.read()
-        analytics.monthly_revenue(sales).createOrReplaceTempView(analytics.MONTHLY_REVENUE_VIEW)
-        analytics.product_performance(sales, products).createOrReplaceTempView(analytics.PRODUCT_PERFORMANCE_VIEW)
-
-    def unique_key_checks(self, months: Collection[str] | None = None) -> DataFrame:
-        """Check all primary and natural keys; in the facts, of all ``months`` (as yyyyMM) or some."""
-        rows = self._contents(months)
-        return union_all([unique_key_check(rows[name], name, key) for name in UNIQUE_KEYS for key in UNIQUE_KEYS[name]])
-
-    def foreign_key_checks(self, months: Collection[str] | None = None) -> DataFrame:
-        """Check that the facts of all ``months`` (as yyyyMM), or some, point at dimension rows that exist."""
+        return lookup(_with_order_date(self.fact.read()), places, ["geo_sk"], "left")
+
+    def publish_views(self, database: str | None = None) -> None:
+        """Let SQL query the tables as they are now, monthly revenue, and the last whole load's product ranking."""
+        queries = {name: views.table_query(table) for name, table in self.tables.items()}
+        sales = f"(SELECT *, {ORDER_DATE} FROM ({queries['fact_sales']}))"
+        queries["vw_monthly_revenue"] = analytics.monthly_revenue_query(sales)
+        queries["vw_product_performance"] = views.table_query(self.ranking)
+        views.publish(self.spark, self.root, queries, database)
+
+    def key_checks(self, months: Collection[str] | None = None) -> DataFrame:
+        """Check all primary, natural and foreign keys; in the facts, of all ``months`` (as yyyyMM) or some."""
         rows = self._contents(months)
-        return union_all(
-            [
-                foreign_key_check(rows[fact], fact, column, rows[dimension], dimension)
-                for fact, targets in FOREIGN_KEYS.items()
-                for column, dimension in targets.items()
-            ]
-        )
+        checks = [unique_key_check(rows[name], name, key) for name, keys in UNIQUE_KEYS.items() for key in keys]
+        for fact, targets in FOREIGN_KEYS.items():
+            parents = {column: rows[dimension] for column, dimension in targets.items()}
+            checks.append(fact_key_checks(rows[fact], fact, PRIMARY_KEYS[fact], parents))
+        return union_all(checks)
 
     def row_counts(self) -> DataFrame:
         return row_counts(self._contents(), "table_name")
@@ -161,30 +175,67 @@ class StarSchema:
     def _contents(self, months: Collection[str] | None = None) -> dict[str, DataFrame]:
         return {name: table.read(months if name in FOREIGN_KEYS else None) for name, table in self.tables.items()}
 
-    def _facts(self, lines: DataFrame) -> DataFrame:
-        products = self.dimensions.product.read().select("product_id", "product_sk")
-        keyed = lookup(self._with_customer_version(lines), products, ["product_id"], sample_of=lines)
-        for dimension, natural in [(self.dimensions.geography, PLACE), (self.dimensions.channel, ["channel"])]:
-            keyed = lookup(keyed, dimension.read().drop("first_load"), natural, "left", sample_of=lines)
-        # XXH64 maps single 64-bit numbers one to one, so this key is unique and stable without any lookup.
-        own_keys = {"sales_sk": F.xxhash64("order_line_id"), "date_key": date_key("order_date")}
-        return with_measures(keyed).withColumns(own_keys)
-
-    def _orphans(self, lines: DataFrame) -> DataFrame:
+    def _load_from_lines(self, lines: DataFrame) -> None:
+        """One pass over the lines finds their places, channels and years."""
+        year = F.trunc("order_date", "year").alias("order_date")
+        seen = materialize(lines.select(*PLACE, "channel", year).distinct())
+        loads = [self.dimensions.add_places, self.dimensions.add_channels, self.dimensions.extend_calendar]
+        run_together(self.spark, [partial(load, seen) for load in loads])
+
+    def _with_released(self, lines: DataFrame) -> DataFrame:
+        """Add the rejected lines whose reason no longer holds, unless the batch has them anew."""
+        if not self.rejected.partitions():
+            return lines
         registers = {"customer_id": self.dimensions.customer.read(), "product_id": self.dimensions.product.read()}
-        return with_unknown_key(lines, registers).dropna(subset=["unknown_key"])
+        judged = with_unknown_key(self.rejected.read().withColumnRenamed("unknown_key", "reason"), registers)
+        released = materialize(judged.where("unknown_key IS DISTINCT FROM reason").select(*lines.columns))
+        sent_again = narrowed(lines.select("order_line_id"), released, ["order_line_id"])
+        return lines.unionByName(materialize(released.join(sent_again, "order_line_id", "left_anti")))
+
+    def _with_keys(self, lines: DataFrame) -> DataFrame:
+        """Look every line up in all dimensions once. ``unknown_key`` names the first required one that lacks it."""
+        others = [
+            (self.dimensions.product.read().select("product_id", "product_sk"), ["product_id"]),
+            (self.dimensions.geography.read().drop("first_load"), PLACE),
+            (self.dimensions.channel.read().drop("first_load"), ["channel"]),
+        ]
+        sample = key_sample(lines.select("customer_id", "product_id", *PLACE, "channel"))
+        if not all(fits_broadcast(table) for table, _ in others):
+            sample = materialize(sample)
+
+        keyed = self._with_customer_version(lines, sample)
+        for table, natural in others:
+            keyed = lookup(keyed, table, natural, "left", sample)
+        unknown = F.when(F.isnull("customer_sk"), "customer_id").when(F.isnull("product_sk"), "product_id")
+        return keyed.withColumn("unknown_key", unknown)
 
     def _repoint_sales(self, customers: DataFrame, since: date) -> None:
         months = {month for month in self.fact.partitions() if int(month) >= since.year * 100 + since.month}
-        theirs = lookup(self.fact.read(months), customers, ["customer_id"], "left_semi")
-        links = self._with_order_date(theirs.drop("version_start").withColumnRenamed("customer_sk", "linked_sk"))
+        theirs = narrowed(self.fact.read(months), customers, ["customer_id"])
+        links = _with_order_date(theirs.drop("version_start").withColumnRenamed("customer_sk", "linked_sk"))
         moved = self._with_customer_version(links).where("customer_sk != linked_sk")
         merge(self.fact, materialize(moved), "order_line_id")
 
-    def _with_customer_version(self, rows: DataFrame) -> DataFrame:
-        dated = with_version(rows, self.dimensions.customer.read(), "customer_id", "order_date", ["customer_sk"])
+    def _with_customer_version(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        versions = self.dimensions.customer.read()
+        dated = with_version(rows, versions, "customer_id", "order_date", ["customer_sk"], "left", sample)
         return dated.selectExpr(*rows.columns, "version.customer_sk", "version.effective_start AS version_start")
 
-    def _with_order_date(self, facts: DataFrame) -> DataFrame:
-        days = self.dimensions.date.read().selectExpr("date_key", "full_date AS order_date")
-        return lookup(facts, days, ["date_key"])
+
+def load_batch(
+    spark: SparkSession, root: str, batch_id: str, lines: DataFrame, customers: DataFrame, products: DataFrame
+) -> StarSchema:
+    """Take one batch's rows into the warehouse at ``root``, which may be new; see ``StarSchema.load``."""
+    star = StarSchema(spark, root)
+    star.load(lines, customers, products, batch_id)
+    return star
+
+
+def _facts(keyed: DataFrame) -> DataFrame:
+    # XXH64 maps single 64-bit numbers one to one, so this key is unique and stable without any lookup.
+    own_keys = {"sales_sk": F.xxhash64("order_line_id"), "date_key": date_key("order_date")}
+    return with_measures(keyed).withColumns(own_keys | {name: F.lit(None) for name in [*ORDER_DETAILS, "order_found"]})
+
+
+def _with_order_date(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("*", ORDER_DATE)
