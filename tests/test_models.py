@@ -1,15 +1,16 @@
 """The two models by held-out accuracy, and everything derived from their scores against plain Python."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import exported, report_in, tuples
+from tests.comparing import exported, files_under, report_in, tuples
 from tests.datasets import frame
 from tillbook.operators import evaluation
-from tillbook.operators.learning import random_split
+from tillbook.operators.learning import ModelFolder, random_split
 from tillbook.plans.churn import jobs as churn_jobs
 from tillbook.plans.churn import model as churn
 from tillbook.plans.etl import jobs as etl_jobs
@@ -79,7 +80,34 @@ def test_the_churn_report_lists_the_riskiest_tenth_of_a_repeatable_model(spark,
 
     written = [float(row["churn_prob"]) for row in exported(report_in(tmp_path) / "high_risk_customers")]
     assert written == sorted((score for _, score in scores if score >= threshold), reverse=True)
-    assert "Held-out AUC: 0." in (report_in(tmp_path) / "findings.txt").read_text()
+    findings, found = (report_in(tmp_path) / "findings.txt").read_text(), churn_jobs.findings(spark, sample_dir).first()
+    assert "Held-out AUC: 0." in findings
+    assert f"Basic plan: {found.basic_rate_pct:.1f}%\nPremium plan: {found.premium_rate_pct:.1f}%" in findings
+    assert f"Riskiest region: {found.riskiest_region} ({found.riskiest_region_rate_pct:.1f}%)" in findings
+
+
+def test_a_saved_churn_model_scores_old_and_new_rows_without_fitting(spark, sample_dir, churn_model, tmp_path):
+    folder = str(tmp_path / "model")
+    churn_model.save(ModelFolder(spark, folder))
+    saved, fitted = files_under(folder), tuples(churn_model.scored, "customer_id", "churn_prob", "prediction")
+    with patch.object(churn, "fit_trees", side_effect=AssertionError("fitted again")):
+        assert tuples(churn_jobs.score_subscribers(spark, sample_dir, folder, str(tmp_path))) == fitted
+        assert tuples(churn_jobs.model_roc(spark, sample_dir, model_dir=folder)) == tuples(churn_model.roc())
+
+    known = read_table(spark, sample_dir, "subscribers").where(f"customer_id = {fitted[0][0]}")
+    strangers = frame(spark, "subscribers", [{"customer_id": -2}, {"customer_id": -1, "plan": "Aardvark"}])
+    blank, unseen, same = tuples(churn.ChurnModel.load(ModelFolder(spark, folder)).score(known.union(strangers)))
+    assert 0 < blank[1] == unseen[1] < 1
+    assert same == fitted[0]
+    assert files_under(folder) == saved
+
+
+def test_a_saved_value_model_gives_the_same_prices_and_importances(spark, sample_dir, value_model, tmp_path):
+    value_model.save(ModelFolder(spark, str(tmp_path)))
+    priced = player_jobs.price_players(spark, sample_dir, str(tmp_path))
+    assert tuples(priced) == tuples(value_model.scored, *priced.columns)
+    ranked = player_jobs.feature_importance(spark, sample_dir, str(tmp_path))
+    assert tuples(ranked, "feature", "rank") == tuples(value_model.importances(), "feature", "rank")
 
 
 def test_awkward_subscribers_of_one_class_are_all_scored_after_a_load(spark, awkward_dir):
@@ -105,8 +133,9 @@ def test_the_roc_curve_has_a_point_for_every_score(spread_out):
     for point, threshold in enumerate(sorted({score for _, score in rows}, reverse=True), start=1):
         caught = Counter(label for label, score in rows if score >= threshold)
         expected.append((point, threshold, caught[1], caught[0], caught[1] / positives, caught[0] / (100 - positives)))
-    assert tuples(evaluation.roc_curve(scored, "label", "score")) == expected
-    area = evaluation.area_under_roc(scored, "label", "score").first().auc
+    thresholds = evaluation.thresholds(scored, "label", "score")
+    assert tuples(evaluation.roc_curve(thresholds)) == expected
+    area = evaluation.area_under_roc(thresholds).first().auc
     assert area == pytest.approx(brute_force_auc(*zip(*rows)))
 
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillbook import plans
+from tillbook.plans.etl import feeds
 from tillbook.plans.etl.load import run_load
 from tillbook.session import build_session
 from tillbook.sources.files import write_csv
@@ -28,12 +29,20 @@ STREAMS = {
     "funnel": DailyFunnel,
 }
 
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 # Job parameters that can be set from the command line; each job offers those it has.
 OPTIONS = {
     "out_dir": {"help": "folder for the tables and reports that the job writes"},
     "as_of": {"type": date.fromisoformat, "help": "the date that recency and tenure are measured against"},
     "run_id": {"help": "names the load; give the same one to resume it"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "the batch dates to process"},
+    "months": {"type": _month, "nargs": "+", "help": "the months to refresh, like 2023-12"},
+    "database": {"help": "a database of the catalog to publish the views in as well"},
+    "model_dir": {"help": "the folder in which train_model saves its model"},
     "fiscal_start_month": {"type": int, "help": "the first month of the fiscal year"},
     "weights": {"type": json.loads, "help": "a JSON object of scorecard figures and their weights"},
     "budget": {"type": float, "help": "the amount to split"},
@@ -63,7 +72,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    run_load(build_session(arguments.master), arguments.source_dir, arguments.target_dir, arguments.run_id).show()
+    spark, selected = build_session(arguments.master), feeds.all_feeds(splittable=arguments.splittable)
+    run_load(spark, arguments.source_dir, arguments.target_dir, arguments.run_id, selected, arguments.database).show()
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -86,14 +96,19 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("data_dir", help="the folder with the input tables, as <name>.parquet")
         job.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
         job.add_argument("--save", metavar="DIR", help="write the whole result as CSV to this new folder instead")
-        for option in filter(OPTIONS.__contains__, inspect.signature(function).parameters):
-            job.add_argument("--" + option.replace("_", "-"), **OPTIONS[option])
+        for option, parameter in inspect.signature(function).parameters.items():
+            if option in OPTIONS:
+                required = parameter.default is parameter.empty
+                job.add_argument("--" + option.replace("_", "-"), required=required, **OPTIONS[option])
 
     load = commands.add_parser("load", help="clean and load customer, order and product files")
     load.set_defaults(command=_load)
     load.add_argument("source_dir", help="the folder with customers/ and orders/ as CSV and products/ as JSON arrays")
     load.add_argument("target_dir")
     load.add_argument("run_id", **OPTIONS["run_id"])
+    load.add_argument("--database", **OPTIONS["database"])
+    promise = "feeds without line breaks inside values, whose large files many tasks can then read"
+    load.add_argument("--splittable", nargs="+", choices=feeds.CSV_FEEDS, default=(), help=promise)
 
     stream = commands.add_parser("stream", help="keep tables current from arriving Parquet files")
     stream.set_defaults(command=_stream)

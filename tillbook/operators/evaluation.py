@@ -8,7 +8,8 @@ from tillbook.operators.ordering import running_totals
 from tillbook.operators.summaries import stacked
 
 
-def _thresholds(scored: DataFrame, label: str, score: str) -> DataFrame:
+def thresholds(scored: DataFrame, label: str, score: str) -> DataFrame:
+    """Every distinct score with the positives and negatives at it and from it up: what curve and area are made of."""
     is_positive = F.col(label) == 1
     levels = scored.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
@@ -17,9 +18,9 @@ def _thresholds(scored: DataFrame, label: str, score: str) -> DataFrame:
     return running_totals(levels, [F.desc("threshold")], weights)
 
 
-def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
-    """One point per distinct score, from the highest down, after the origin as point 0."""
-    points = _thresholds(scored, label, score).select(
+def roc_curve(levels: DataFrame) -> DataFrame:
+    """One point for each of the ``thresholds``, from the highest down, after the origin as point 0."""
+    points = levels.select(
         "point",
         "threshold",
         "true_positives",
@@ -30,11 +31,11 @@ def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
     return points.union(scored.sparkSession.sql("SELECT 0L, NULL, 0L, 0L, 0D, 0D"))
 
 
-def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
+def area_under_roc(levels: DataFrame) -> DataFrame:
     """One row with ``auc``: the chance that a positive outscores a negative, ties counting half."""
     outscoring = F.col("true_positives") - F.col("positives") / 2
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return _thresholds(scored, label, score).agg(ratio(F.sum(outscoring * F.col("negatives")), pairs).alias("auc"))
+    return levels.agg(ratio(F.sum(outscoring * F.col("negatives")), pairs).alias("auc"))
 
 
 def class_report(scored: DataFrame, label: str, prediction: str) -> DataFrame:

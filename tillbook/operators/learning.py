@@ -1,7 +1,8 @@
-"""Preparing data for Spark ML tree models: category codes, repeatable splits, and fitting on them."""
+"""Preparing data for Spark ML tree models: category codes, repeatable splits, fitting and saving."""
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -13,21 +14,30 @@ from tillbook.functions.windows import position
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_position
 from tillbook.operators.summaries import stacked
+from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.workspace import materialize, shared_folder
 
 SEED = 42
 
 
-def with_codes(rows: DataFrame, codes: Mapping[str, str]) -> DataFrame:
-    """Add, for each text column in ``codes``, a column with the value's place from 0 in code-point order.
+def code_table(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """For each of these text columns, every ``label`` with its ``code``: its place from 0 in code-point order.
 
-    Nulls stay null. Unlike ``StringIndexer``, this never gathers a column's values in one place.
+    Unlike ``StringIndexer``, this never gathers a column's values in one place.
     """
-    labels = rows.unpivot([], list(codes), "column", "label").dropna().distinct()
-    numbered = materialize(with_position(labels, ["label"], "place", by=["column"]))
+    labels = rows.unpivot([], list(columns), "column", "label").dropna().distinct()
+    numbered = with_position(labels, ["label"], "place", by=["column"])
+    return materialize(numbered.selectExpr("column", "label", "int(place - 1) AS code"))
+
+
+def with_codes(rows: DataFrame, codes: Mapping[str, str], table: DataFrame | None = None) -> DataFrame:
+    """Add the code of each text column in ``codes``, from the rows' own ``code_table`` or an earlier one.
+
+    Nulls, and labels that the table lacks, get null.
+    """
+    table = code_table(rows, codes) if table is None else table
     for column, name in codes.items():
-        table = numbered.where(F.col("column") == column).selectExpr("label", "int(place - 1)").toDF(column, name)
-        rows = lookup(rows, table, [column], "left")
+        rows = lookup(rows, table.where(F.col("column") == column).drop("column").toDF(column, name), [column], "left")
     return rows
 
 
@@ -77,6 +87,36 @@ class FittedTrees:
         return spark.range(0, 1, 1, 1).select(rows).withColumn("rank", position(F.desc("importance"), "feature"))
 
 
+class ModelFolder:
+    """Where fitted trees are saved with all that scoring needs, and with the rows that they scored when fitted."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._files = FileSystem(spark, path)
+        self._description = f"{path}/model.json"
+
+    def is_filled(self) -> bool:
+        return self._files.exists(self._description)
+
+    def save(self, trees: FittedTrees, codes: DataFrame, scored: DataFrame) -> None:
+        """Fill a new folder. The description comes last, so that half a model is never taken for a whole one."""
+        trees.model.save(f"{self.path}/trees")
+        codes.write.parquet(f"{self.path}/codes")
+        scored.write.parquet(f"{self.path}/scored")
+        self._files.publish_text(self._description, json.dumps({"fills": trees.fills, "rows": trees.training_rows}))
+
+    def trees(self, model_type: type[Model]) -> FittedTrees:
+        described = json.loads(self._files.read_text(self._description))
+        return FittedTrees(model_type.load(f"{self.path}/trees"), described["fills"], described["rows"])
+
+    def codes(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/codes")
+
+    def scored(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/scored")
+
+
 def _training_tasks(rows: int) -> int:
     """Trees take a pass per level, in which every task sends histograms however few rows it has.
 

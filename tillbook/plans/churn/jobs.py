@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DEFAULT_AS_OF
+from tillbook.operators.learning import ModelFolder
 from tillbook.plans.churn import inactivity, model, profile
 from tillbook.sources.reports import ReportFolder, shown
 from tillbook.sources.tables import read_table, read_tables
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize_all, output_folder, run_folder
 
 
 def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
+def _model(spark: SparkSession, data_dir: str, as_of: date, model_dir: str | None) -> model.ChurnModel:
+    """The model that ``train_model`` saved in ``model_dir``, or without one a new model."""
+    if model_dir is None:
+        return model.train(_subscribers(spark, data_dir), as_of)
+    return model.ChurnModel.load(ModelFolder(spark, model_dir))
+
+
 def flags(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's order history and tenure, and whether they have gone 90 days without ordering."""
     return inactivity.flags(*read_tables(spark, data_dir, "shop_orders", "subscribers"), as_of)
@@ -46,6 +54,11 @@ def rates_by_factor(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     return profile.rates_by_factor(_subscribers(spark, data_dir), as_of)
 
 
+def findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers cancel, overall and on the Basic and Premium plans, and in which region most do."""
+    return profile.findings(rates_by_factor(spark, data_dir))
+
+
 def support_call_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether those who cancelled called support more: box statistics for both outcomes."""
     return profile.support_call_spread(_subscribers(spark, data_dir))
@@ -56,50 +69,79 @@ def charges_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.charges_histogram(_subscribers(spark, data_dir))
 
 
-def model_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def train_model(spark: SparkSession, data_dir: str, model_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Train the classifier and save it in a new folder, for the other jobs to use; return its evaluation."""
+    trained = model.train(_subscribers(spark, data_dir), as_of)
+    trained.save(ModelFolder(spark, model_dir))
+    return trained.evaluation()
+
+
+def score_subscribers(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write and return each subscriber's probability of cancelling by a saved model. Labels are not read."""
+    path = run_folder(output_folder(spark, "churn_scores", out_dir))
+    return model.write_scores(model_dir, _subscribers(spark, data_dir).drop("churned"), as_of, path)
+
+
+def model_scores(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, model_dir: str | None = None
+) -> DataFrame:
     """Every subscriber's probability of cancelling, and whether the classifier learned from them."""
-    scored = model.train(_subscribers(spark, data_dir), as_of).scored
+    scored = _model(spark, data_dir, as_of, model_dir).scored
     return scored.select("customer_id", "label", "split", "churn_prob", "prediction")
 
 
-def model_evaluation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def model_evaluation(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, model_dir: str | None = None
+) -> DataFrame:
     """How well the classifier does on subscribers it never saw."""
-    return model.train(_subscribers(spark, data_dir), as_of).evaluation()
+    return _model(spark, data_dir, as_of, model_dir).evaluation()
 
 
-def model_roc(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def model_roc(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, model_dir: str | None = None
+) -> DataFrame:
     """What each possible threshold would catch and falsely flag among held-out subscribers."""
-    return model.train(_subscribers(spark, data_dir), as_of).roc()
+    return _model(spark, data_dir, as_of, model_dir).roc()
 
 
-def feature_importance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, model_dir: str | None = None
+) -> DataFrame:
     """What the classifier relies on most."""
-    return model.train(_subscribers(spark, data_dir), as_of).importances()
+    return _model(spark, data_dir, as_of, model_dir).importances()
 
 
 def analysis_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Profile churn, train and evaluate the classifier and write it all; return the riskiest tenth of subscribers."""
-    subscribers = _subscribers(spark, data_dir)
-    trained = model.train(subscribers, as_of)
-    evaluation, roc, riskiest = materialize(trained.evaluation()), trained.roc(), trained.riskiest()
-    report = ReportFolder(spark, "churn", out_dir)
+    trained = _model(spark, data_dir, as_of, model_dir)
+    evaluation, rates = materialize_all(trained.evaluation(), rates_by_factor(spark, data_dir, as_of))
+    report, riskiest = ReportFolder(spark, "churn", out_dir), trained.riskiest()
     report.write_tables(
-        churn_rates=profile.rates_by_factor(subscribers, as_of).orderBy("driver", "label"),
+        churn_rates=rates.orderBy("driver", "label"),
         class_report=evaluation.drop("predicted_0", "predicted_1"),
         confusion_matrix=evaluation.select("class", "predicted_0", "predicted_1"),
-        roc_points=roc.orderBy("point"),
+        roc_points=trained.roc().orderBy("point"),
         feature_importance=trained.importances(),
         high_risk_customers=riskiest.orderBy(F.desc("churn_prob"), "customer_id"),
     )
 
-    total, churned, rate = trained.scored.agg(F.count("*"), F.sum("label"), F.avg("label")).first()
+    found = profile.findings(rates).first()
     report.write_findings(
         "Churn",
         [
-            f"Subscribers: {total:,}",
-            f"Cancelled: {churned:,} ({rate:.1%})",
+            f"Subscribers: {found.total_customers:,}",
+            f"Cancelled: {found.churned:,} ({shown(found.churn_rate_pct, '.1f', '%')})",
+            f"Basic plan: {shown(found.basic_rate_pct, '.1f', '%')}",
+            f"Premium plan: {shown(found.premium_rate_pct, '.1f', '%')}",
+            f"Riskiest region: {shown(found.riskiest_region)} ({shown(found.riskiest_region_rate_pct, '.1f', '%')})",
             f"Held-out AUC: {shown(evaluation.first().auc, '.3f')}",
             f"Listed as high risk: {riskiest.count():,}",
         ],

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,16 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import flag, or_zero
 from tillbook.functions.dates import DEFAULT_AS_OF
 from tillbook.operators.distribution import quantile_of
-from tillbook.operators.evaluation import area_under_roc, class_report, roc_curve
-from tillbook.operators.learning import SEED, FittedTrees, fit_trees, with_codes, with_stratified_split
+from tillbook.operators.evaluation import area_under_roc, class_report, roc_curve, thresholds
+from tillbook.operators.learning import (
+    SEED,
+    FittedTrees,
+    ModelFolder,
+    code_table,
+    fit_trees,
+    with_codes,
+    with_stratified_split,
+)
 from tillbook.plans.churn.inactivity import tenure_months
 from tillbook.plans.churn.profile import cancelled
 from tillbook.sources.workspace import materialize
@@ -32,22 +41,42 @@ FEATURES = (
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A trained forest, and every subscriber with ``label``, ``split``, ``churn_prob`` and ``prediction``."""
+    """A forest, its category codes, and every subscriber with ``label``, ``split``, ``churn_prob`` and ``prediction``."""
 
     forest: FittedTrees
+    codes: DataFrame
     scored: DataFrame
 
+    @classmethod
+    def load(cls, folder: ModelFolder) -> "ChurnModel":
+        return cls(folder.trees(RandomForestClassificationModel), folder.codes(), folder.scored())
+
+    def save(self, folder: ModelFolder) -> None:
+        folder.save(self.forest, self.codes, self.scored)
+
+    def score(self, subscribers: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+        """``churn_prob`` and ``prediction`` for subscribers with or without a label. Nothing is fitted.
+
+        A null feature or an unseen category takes its training mean, so no row depends on those scored with it.
+        """
+        prepared = with_codes(subscribers.withColumn("tenure_months", tenure_months(as_of)), CODES, self.codes)
+        return _with_predictions(self.forest, prepared).select("customer_id", "churn_prob", "prediction")
+
+    @cached_property
+    def _thresholds(self) -> DataFrame:
+        return thresholds(self._held_out(), "label", "churn_prob")
+
     def _held_out(self) -> DataFrame:
         return self.scored.where("split = 'test'")
 
     def evaluation(self) -> DataFrame:
         """The class report of the held-out subscribers, with the AUC in both rows."""
-        auc = area_under_roc(self._held_out(), "label", "churn_prob")
+        auc = area_under_roc(self._thresholds)
         return class_report(self._held_out(), "label", "prediction").withColumn("auc", auc.scalar())
 
     def roc(self) -> DataFrame:
         """The ROC curve of the held-out subscribers."""
-        return roc_curve(self._held_out(), "label", "churn_prob")
+        return roc_curve(self._thresholds)
 
     def importances(self) -> DataFrame:
         return self.forest.importances(self.scored.sparkSession, CODES)
@@ -65,11 +94,23 @@ def train(
 ) -> ChurnModel:
     """Learn from 80% of those who stayed and of those who cancelled, and score everyone."""
     labelled = subscribers.withColumns({"label": flag(cancelled()), "tenure_months": tenure_months(as_of)})
-    prepared = materialize(with_stratified_split(with_codes(labelled, CODES), "customer_id", "label", seed=seed))
+    codes = code_table(subscribers, CODES)
+    prepared = materialize(with_stratified_split(with_codes(labelled, CODES, codes), "customer_id", "label", seed=seed))
     estimator = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     forest = fit_trees(estimator, prepared.where("split = 'train'"), "customer_id", FEATURES, "label")
+    return ChurnModel(forest, codes, materialize(_with_predictions(forest, prepared)))
+
+
+def write_scores(model_dir: str, subscribers: DataFrame, as_of: date, path: str) -> DataFrame:
+    """Score subscribers by the model saved in ``model_dir``, write the scores to a new folder and return them."""
+    spark = subscribers.sparkSession
+    scores = ChurnModel.load(ModelFolder(spark, model_dir)).score(subscribers, as_of)
+    scores.write.parquet(path)
+    return spark.read.schema(scores.schema).parquet(path)
+
 
+def _with_predictions(forest: FittedTrees, prepared: DataFrame) -> DataFrame:
     # A forest that never saw a cancellation has no second class.
     probability = or_zero(F.get(vector_to_array(F.col("probability")), 1))
     scored = forest.predict(prepared).select(*prepared.columns, probability.alias("churn_prob"))
-    return ChurnModel(forest, materialize(scored).withColumn("prediction", flag(F.col("churn_prob") > 0.5)))
+    return scored.withColumn("prediction", flag(F.col("churn_prob") > 0.5))

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import flag, percent
+from tillbook.functions.arithmetic import flag, or_zero, percent
 from tillbook.functions.bands import Bands
 from tillbook.functions.dates import DEFAULT_AS_OF
 from tillbook.operators.distribution import box_statistics, histogram, value_counts
-from tillbook.operators.summaries import breakdowns
+from tillbook.operators.summaries import best, breakdowns
 from tillbook.plans.churn.inactivity import tenure_months
 
 # Tenure in months; subscribers outside these ranges are left out of the tenure breakdown.
@@ -45,6 +45,24 @@ def rates_by_factor(subscribers: DataFrame, as_of: date = DEFAULT_AS_OF) -> Data
     )
 
 
+def findings(rates: DataFrame) -> DataFrame:
+    """One row from ``rates_by_factor``: churn overall and on the Basic and Premium plans, and the riskiest region."""
+
+    def of(factor: str, label: str, figure: str) -> Column:
+        return F.max(F.when((F.col("driver") == factor) & (F.col("label") == label), F.col(figure)))
+
+    regional_rate = F.when(F.col("driver") == "region", F.col("churn_rate_pct"))
+    return rates.agg(
+        or_zero(of("overall", "all", "customers")).alias("total_customers"),
+        or_zero(of("overall", "all", "churned")).alias("churned"),
+        of("overall", "all", "churn_rate_pct").alias("churn_rate_pct"),
+        of("plan", "Basic", "churn_rate_pct").alias("basic_rate_pct"),
+        of("plan", "Premium", "churn_rate_pct").alias("premium_rate_pct"),
+        best("label", regional_rate).alias("riskiest_region"),
+        F.max(regional_rate).alias("riskiest_region_rate_pct"),
+    )
+
+
 def support_call_spread(subscribers: DataFrame) -> DataFrame:
     """Box statistics of support calls for each outcome."""
     return box_statistics(value_counts(subscribers, "support_calls", [_outcome()]), "outcome").selectExpr(

@@ -67,3 +67,11 @@ FROM boxes"""
 CHARGES_HISTOGRAM = f"""
 SELECT label AS outcome, bin, lower_edge, upper_edge, n AS customers
 FROM ({histogram(f"SELECT {_OUTCOME} AS label, monthly_charges AS v FROM subscribers", 30)})"""
+
+FINDINGS = """
+WITH s AS (SELECT plan, region, 100 * (churned = 1)::INT AS gone FROM subscribers),
+riskiest AS (SELECT region, avg(gone) AS rate FROM s WHERE region IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1)
+SELECT count(*) AS total_customers, count(*) FILTER (gone > 0) AS churned, avg(gone) AS churn_rate_pct,
+       avg(gone) FILTER (plan = 'Basic') AS basic_rate_pct, avg(gone) FILTER (plan = 'Premium') AS premium_rate_pct,
+       (SELECT region FROM riskiest) AS riskiest_region, (SELECT rate FROM riskiest) AS riskiest_region_rate_pct
+FROM s"""

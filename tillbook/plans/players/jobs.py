@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.learning import ModelFolder
 from tillbook.plans.players import market, valuation
 from tillbook.sources.reports import ReportFolder, shown
 from tillbook.sources.tables import read_table
@@ -14,6 +15,15 @@ def _players(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "players")
 
 
+def _model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, boosting: valuation.Boosting = valuation.Boosting()
+) -> valuation.Valuation:
+    """The model that ``train_model`` saved in ``model_dir``, or without one a new model."""
+    if model_dir is None:
+        return valuation.train(_players(spark, data_dir), boosting)
+    return valuation.Valuation.load(ModelFolder(spark, model_dir))
+
+
 def league_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each league's players are worth, in total, on average and in spread."""
     return market.league_summary(_players(spark, data_dir))
@@ -35,9 +45,24 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.select("player_id", *valuation.CODES.values(), *valuation.DERIVED)
 
 
-def value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_model(
+    spark: SparkSession, data_dir: str, model_dir: str, boosting: valuation.Boosting = valuation.Boosting()
+) -> DataFrame:
+    """Train the value model and save it in a new folder, for the other jobs to use; return its held-out accuracy."""
+    trained = valuation.train(_players(spark, data_dir), boosting)
+    trained.save(ModelFolder(spark, model_dir))
+    return trained.held_out_metrics()
+
+
+def price_players(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """A saved model's price for every player, whether or not it has seen them."""
+    priced = _model(spark, data_dir, model_dir).price(_players(spark, data_dir))
+    return priced.select("player_id", valuation.LABEL, "predicted_value_m", "value_gap_m")
+
+
+def value_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """A model price for every player, also those the market has not valued."""
-    scored = valuation.train(_players(spark, data_dir)).scored
+    scored = _model(spark, data_dir, model_dir).scored
     return scored.select("player_id", "split", valuation.LABEL, "predicted_value_m", "value_gap_m")
 
 
@@ -46,22 +71,26 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.cross_validate(_players(spark, data_dir))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """What the model's prices depend on most."""
-    return valuation.train(_players(spark, data_dir)).importances()
+    return _model(spark, data_dir, model_dir).importances()
 
 
-def position_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Whether the model prices any playing position above or below the market."""
-    return valuation.position_summary(valuation.train(_players(spark, data_dir)).scored)
+    return valuation.position_summary(_model(spark, data_dir, model_dir).scored)
 
 
 def valuation_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: valuation.Boosting = valuation.Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    boosting: valuation.Boosting = valuation.Boosting(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train and evaluate the model and write the scouting report; return the most under- and overvalued players."""
     players = _players(spark, data_dir)
-    trained = valuation.train(players, boosting)
+    trained = _model(spark, data_dir, model_dir, boosting)
     listed = valuation.mispriced(trained.scored)
     report = ReportFolder(spark, "players", out_dir)
     report.write_tables(

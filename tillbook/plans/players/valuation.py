@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import HALF_EVEN, amount, at_least_one, flag, rounded_mean, rounded_ratio
 from tillbook.functions.windows import position, whole
 from tillbook.operators.evaluation import regression_metrics
-from tillbook.operators.learning import SEED, FittedTrees, fit_trees, random_split, with_codes
+from tillbook.operators.learning import SEED, FittedTrees, ModelFolder, code_table, fit_trees, random_split, with_codes
 from tillbook.operators.ordering import with_tile
 from tillbook.operators.summaries import union_all
 from tillbook.session import run_together
@@ -62,11 +62,11 @@ class Boosting:
         return fit_trees(estimator, training, "player_id", FEATURES, LABEL)
 
 
-def with_features(players: DataFrame) -> DataFrame:
+def with_features(players: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Add category codes, age terms and scoring rates. An appearance stands for 90 minutes."""
     age, matches = F.col("age").cast("bigint"), at_least_one("appearances")
     goal_rate, assist_rate = rounded_ratio("goals", matches, HALF_EVEN), rounded_ratio("assists", matches, HALF_EVEN)
-    return with_codes(players, CODES).withColumns(
+    return with_codes(players, CODES, codes).withColumns(
         {
             "age_squared": age * age,
             "goal_contribution": F.col("goals").cast("bigint") + F.col("assists"),
@@ -80,11 +80,23 @@ def with_features(players: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Valuation:
-    """Trained trees, and every player with ``split``, ``predicted_value_m`` and ``value_gap_m``."""
+    """Trees, their category codes, and every player with ``split``, ``predicted_value_m`` and ``value_gap_m``."""
 
     trees: FittedTrees
+    codes: DataFrame
     scored: DataFrame
 
+    @classmethod
+    def load(cls, folder: ModelFolder) -> "Valuation":
+        return cls(folder.trees(GBTRegressionModel), folder.codes(), folder.scored())
+
+    def save(self, folder: ModelFolder) -> None:
+        folder.save(self.trees, self.codes, self.scored)
+
+    def price(self, players: DataFrame) -> DataFrame:
+        """Add ``predicted_value_m`` and ``value_gap_m`` to any players. An unseen category counts as unknown."""
+        return _priced(self.trees, with_features(players, self.codes), players.columns)
+
     def held_out_metrics(self) -> DataFrame:
         return regression_metrics(self.scored.where("split = 'test'"), LABEL, "predicted_value_m")
 
@@ -95,12 +107,15 @@ class Valuation:
 def train(players: DataFrame, boosting: Boosting = Boosting()) -> Valuation:
     """Learn from about 80% of the players with a market value, and price everyone."""
     split = F.when(F.isnull(LABEL), "unlabelled").otherwise(random_split("player_id", seed=boosting.seed))
-    prepared = materialize(with_features(players).withColumn("split", split))
+    codes = code_table(players, CODES)
+    prepared = materialize(with_features(players, codes).withColumn("split", split))
     trees = boosting.fit(prepared.where("split = 'train'"))
-    price = F.bround("prediction", 2).alias("predicted_value_m")
-    priced = trees.predict(prepared).select(*players.columns, "split", price)
-    gap = (amount("predicted_value_m") - F.col(LABEL)).cast("double")
-    return Valuation(trees, materialize(priced).withColumn("value_gap_m", gap))
+    return Valuation(trees, codes, materialize(_priced(trees, prepared, [*players.columns, "split"])))
+
+
+def _priced(trees: FittedTrees, prepared: DataFrame, columns: list[str]) -> DataFrame:
+    priced = trees.predict(prepared).select(*columns, F.bround("prediction", 2).alias("predicted_value_m"))
+    return priced.withColumn("value_gap_m", (amount("predicted_value_m") - F.col(LABEL)).cast("double"))
 
 
 def cross_validate(players: DataFrame, boosting: Boosting = Boosting(), folds: int = 5) -> DataFrame:
