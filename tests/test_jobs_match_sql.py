@@ -54,6 +54,8 @@ STATEMENTS = {
     warehouse.build_customer_history: warehouse_sql.CUSTOMER_VERSIONS,
     warehouse.load_sales_fact: warehouse_sql.SALES_FACT,
     warehouse.refresh_monthly_snapshot: warehouse_sql.MONTHLY_SNAPSHOT,
+    warehouse.backfill_order_details: warehouse_sql.SALES_WITH_ORDER_DETAILS,
+    warehouse.customer_lifespans: warehouse_sql.CUSTOMER_LIFESPANS,
     warehouse.check_feed_links: warehouse_sql.FEED_LINK_CHECKS,
     warehouse.check_feed_keys: warehouse_sql.FEED_KEY_CHECKS,
     warehouse.monthly_revenue: warehouse_sql.MONTHLY_REVENUE,
@@ -82,6 +84,7 @@ STATEMENTS = {
     kpi.acquisition_and_churn: kpi_sql.ACQUISITION_AND_CHURN,
     kpi.top_products: kpi_sql.TOP_PRODUCTS,
     kpi.nps_monthly: kpi_sql.MONTHLY_NPS,
+    kpi.support_tickets: kpi_sql.SUPPORT_TICKETS,
     kpi.monthly_bands: kpi_sql.MONTHLY_BANDS,
     cohorts.retention_report: cohorts_sql.SIGNUP_RETENTION,
     cohorts.first_order_retention: cohorts_sql.FIRST_ORDER_RETENTION,
@@ -122,6 +125,7 @@ STATEMENTS = {
     churn.monthly_trend: churn_sql.MONTHLY_CHURN,
     churn.rule_risk_list: churn_sql.RULE_RISK_LIST,
     churn.rates_by_factor: churn_sql.RATES_BY_FACTOR,
+    churn.findings: churn_sql.FINDINGS,
     churn.support_call_spread: churn_sql.SUPPORT_CALL_SPREAD,
     churn.charges_histogram: churn_sql.CHARGES_HISTOGRAM,
     players.features: players_sql.FEATURES,

@@ -43,26 +43,30 @@ def first_order_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_first_order_retention(orders: DataFrame, lg_buckets: int = 14) -> DataFrame:
-    """``first_order_retention`` with exact cohort sizes, and active customers estimated by HyperLogLog sketches.
+def approx_first_order_retention(orders: DataFrame) -> DataFrame:
+    """``first_order_retention`` without any set or sketch of customers, for tables too large to shuffle by month.
 
-    The only large shuffle has one row per customer. The standard error is about 1.04 / sqrt(2 ** lg_buckets).
+    A customer's months are bits, 64 to a number, so the shuffles carry about one row per customer, over any span of
+    dates. Exact cohort sizes need those shuffles anyway, and after them adding up bits is both cheaper than a sketch
+    and free of its error.
     """
-    active_months = (
+    month = "(year(order_date) * 12 + month(order_date) - 1)"
+    bitmaps = (
         orders.dropna(subset=["customer_id"])
-        .groupBy("customer_id")
-        .agg(F.collect_set(month_start("order_date")).alias("months"))
-        .select("customer_id", F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+        .groupBy("customer_id", F.expr(f"{month} & -64 AS base"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {month} & 63)) AS bits"))
+        .withColumn("lowest", F.expr("nvl(bit_count(~bits & try_subtract(bits, 1)), 63)"))
+        .withColumn("first", F.min(F.col("base") + F.col("lowest")).over(whole("customer_id")))
     )
-    cells = active_months.groupBy(*_first_order_cell()).agg(
-        F.count_if(F.col("month") == F.col("first_month")).alias("joined"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_buckets)).alias("estimate"),
-    )
-    # The whole cohort is active in its first month, so that cell needs no estimate.
-    active = F.coalesce(F.nullifzero("joined"), F.least("estimate", "cohort_users"))
+    patterns = bitmaps.groupBy("first", "base", "lowest", "bits").agg(F.count("*").alias("customers"))
+    cohort = F.expr("add_months(DATE '0001-01-01', first - 12) AS cohort_month")
     return (
-        cells.withColumn("cohort_users", F.sum("joined").over(whole("cohort_month")))
-        .select("cohort_month", "months_since_signup", "cohort_users", active.alias("approx_active_users"))
+        patterns.withColumn("bit", F.explode(F.sequence("lowest", F.lit(63))))
+        .where("getbit(bits, bit) = 1")
+        .groupBy(cohort, F.expr("base + bit - first AS months_since_signup"))
+        .agg(F.sum("customers").alias("approx_active_users"))
+        .withColumn("cohort_users", _at_month_zero("approx_active_users", "months_since_signup", "cohort_month"))
+        .select("cohort_month", "months_since_signup", "cohort_users", "approx_active_users")
         .withColumn("retention_rate_pct", rounded_percent("approx_active_users", "cohort_users", HALF_UP))
     )
 

@@ -22,7 +22,7 @@ def first_order_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-order retention estimated from sketches of fixed size."""
+    """First-order retention from a bitmap of months per customer, which shuffles far fewer rows."""
     return analysis.approx_first_order_retention(read_table(spark, data_dir, "shop_orders"))
 
 

@@ -41,6 +41,11 @@ def nps_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.nps_monthly(read_table(spark, data_dir, "nps_surveys"))
 
 
+def support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The support tickets opened in each month with orders, beside its average order value."""
+    return scorecard.support_tickets(*read_tables(spark, data_dir, "shop_orders", "daily_ops"))
+
+
 def monthly_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic lights for each month's churn, NPS and customer value against acquisition cost."""
     return scorecard.bands(_monthly_kpis(spark, data_dir))

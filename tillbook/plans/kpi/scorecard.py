@@ -11,7 +11,7 @@ from tillbook.functions.bands import Bands
 from tillbook.functions.dates import month_start
 from tillbook.functions.windows import previous, so_far
 from tillbook.operators.summaries import stacked
-from tillbook.plans.kpi.analysis import monthly_activity, nps_counts
+from tillbook.plans.kpi.analysis import COMPLETED, monthly_activity, nps_counts
 
 # Thresholds: monthly churn in percent, customer value per unit of acquisition cost, and a good NPS.
 CHURN_BANDS = Bands((-inf, 3, 5, inf), ("green", "amber", "red"))
@@ -31,9 +31,6 @@ def monthly_kpis(orders: DataFrame, answers: DataFrame, operations: DataFrame) -
         F.col("survey_month").alias("month"),
         percent(F.col("promoters") - F.col("detractors"), "total_responses").alias("nps"),
     )
-    acquisition = operations.groupBy(month_start("ops_date").alias("month")).agg(
-        ratio(F.sum("ad_spend"), F.sum("conversions")).alias("cac")
-    )
     earlier_customers = F.sum("new").over(so_far("month")) - F.col("new")
     sales = monthly_activity(orders).select(
         "month",
@@ -44,10 +41,24 @@ def monthly_kpis(orders: DataFrame, answers: DataFrame, operations: DataFrame) -
         quotient("revenue", "valued_orders").cast("double").alias("aov"),
         quotient("revenue", "active").cast("double").alias("cltv"),
     )
-    joined = sales.join(acquisition, "month", "left").join(nps, "month", "left")
+    joined = sales.join(_monthly_operations(operations), "month", "left").join(nps, "month", "left")
     return joined.withColumn("cltv_cac", ratio("cltv", "cac"))
 
 
+def support_tickets(orders: DataFrame, operations: DataFrame) -> DataFrame:
+    """The ``aov`` and ``tickets`` of ``monthly_kpis``, which alone need no shuffle by customer."""
+    value = F.when(F.col("status") == COMPLETED, F.col("order_value"))
+    aov = quotient(F.sum(value), F.count(value)).cast("double").alias("aov")
+    months = orders.groupBy(month_start("order_date").alias("month")).agg(aov)
+    return months.join(_monthly_operations(operations).drop("cac"), "month", "left")
+
+
+def _monthly_operations(operations: DataFrame) -> DataFrame:
+    return operations.groupBy(month_start("ops_date").alias("month")).agg(
+        ratio(F.sum("ad_spend"), F.sum("conversions")).alias("cac"), F.sum("tickets_opened").alias("tickets")
+    )
+
+
 def bands(monthly: DataFrame) -> DataFrame:
     """Churn, value against acquisition cost, and NPS of each month, each with its verdict."""
     return monthly.withColumn("cltv_cac", round_settled(F.col("cltv_cac"), HALF_EVEN).cast("double")).select(

@@ -100,3 +100,9 @@ latest AS (
 SELECT *, if(previous = 0, 0 * value, 100 * (value - previous) / previous) AS change_pct,
        if(kpi = 'churn_rate', change_pct <= 0, change_pct > 0) AS is_good
 FROM latest"""
+
+SUPPORT_TICKETS = """
+SELECT *, (SELECT sum(tickets_opened) FROM daily_ops WHERE date_trunc('month', ops_date) = month)::BIGINT AS tickets
+FROM (SELECT date_trunc('month', order_date)::DATE AS month,
+             (avg(order_value) FILTER (status = 'Completed'))::DOUBLE AS aov
+      FROM shop_orders GROUP BY 1)"""
