@@ -3,14 +3,17 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import tuples
+from tests.datasets import frame
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tillbook.llm import context_mixing, jobs
-from tillbook.llm.context_mixing import ContextMixingModel, Mixer
+from tillbook.llm.context_mixing import BitCounts, ContextMixingModel, Mixer, predict
 from tillbook.llm.word_baseline import baseline_scores
 
 
@@ -31,16 +34,19 @@ def plain_baseline(texts: list[str | None], training: list[str | None]) -> list[
     ]
 
 
-def cost_of(model: ContextMixingModel, text: str) -> float:
-    """The bits of a text, window by window."""
-    padded = b"\xff" * 5 + text.encode() + b"\xff"
-    windows = [int.from_bytes(padded[place : place + 6]) for place in range(len(padded) - 5)]
-    return model.window_costs(np.array(windows, np.uint64)).sum()
+def windows_of(text: str | None) -> np.ndarray:
+    padded = b"\xff" * 5 + (text or "").encode() + b"\xff"
+    return np.array([int.from_bytes(padded[place : place + 6]) for place in range(len(padded) - 5)], np.uint64)
+
+
+def cost_of(text: str | None, tables: dict[int, BitCounts], mixer: Mixer) -> float:
+    """The bits of a text, without Spark."""
+    return mixer.costs(predict(tables, windows_of(text))).sum()
 
 
 @pytest.fixture(scope="module")
-def model(spark, small_texts) -> ContextMixingModel:
-    return ContextMixingModel.fit(documents(spark, list(small_texts.items())[:170]))
+def training(small_texts) -> list[str]:
+    return list(small_texts.values())[:170]
 
 
 @pytest.fixture(scope="module")
@@ -48,40 +54,61 @@ def held_out(small_texts) -> str:
     return "\n".join(list(small_texts.values())[170:])
 
 
-@pytest.mark.parametrize("context", [b" the ", b"\xff" * 5, b"#never"[:5]])
-def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
-    windows = np.uint64(int.from_bytes(context) << 8) + np.arange(256, dtype=np.uint64)
-    assert (2 ** -model.window_costs(windows)).sum() == pytest.approx(1)
+@pytest.fixture(scope="module")
+def model(spark, training) -> ContextMixingModel:
+    with patch.object(context_mixing, "WINDOWS_PER_SHARD", 30_000):
+        return ContextMixingModel.fit(documents(spark, enumerate(training)))
+
+
+@pytest.fixture(scope="module")
+def tables(training) -> dict[int, BitCounts]:
+    """The counts of all training text in one piece."""
+    windows = np.concatenate(list(map(windows_of, training)))
+    return {order: BitCounts.of(windows, np.ones(len(windows)), order) for order in range(1, 6)}
+
+
+def test_each_order_predicts_by_what_followed_its_context():
+    windows = windows_of("xab yab yac")
+    tables = {order: BitCounts.of(windows, np.ones(len(windows)), order) for order in (1, 2, 3)}
+    # The last bit is 0 in b and 1 in c. After "a" came b twice and c once, after "ya" each once, after "zya" neither.
+    assert predict(tables, windows_of("zyab")[3:4]).logits[:, 7] == pytest.approx([math.log(1.1 / 2.1), 0, 0])
+
+
+def test_the_chances_of_all_next_bytes_add_up_to_one(spark, model):
+    contexts = [b" the ", b"\xff" * 5, b"#new#"]
+    windows = [(int.from_bytes(context + bytes([byte])),) for context in contexts for byte in range(256)]
+    chances = model.costs(frame(spark, "key long", windows)).groupBy(F.expr("key >> 8")).agg(F.sum(F.pow(0.5, "value")))
+    assert [total for _, total in chances.collect()] == pytest.approx([1, 1, 1])
 
 
-def test_unseen_text_costs_less_than_compressing_it_and_noise_costs_more(model, held_out):
-    assert cost_of(model, held_out) < 0.9 * 8 * len(zlib.compress(held_out.encode(), 9))
-    assert cost_of(model, held_out[::-1]) > 2 * cost_of(model, held_out)
+def test_unseen_text_costs_less_than_compressing_it_and_noise_costs_more(model, tables, held_out):
+    cost, backwards = (cost_of(text, tables, model.work.mixer) for text in (held_out, held_out[::-1]))
+    assert cost < 0.9 * 8 * len(zlib.compress(held_out.encode(), 9))
+    assert backwards > 2 * cost
 
 
-def test_mixer_and_map_each_improve_on_what_comes_before(model, held_out):
+def test_mixer_and_map_each_improve_on_what_comes_before(model, tables, held_out):
     averaging = Mixer.untrained(5)
-    without_map = replace(averaging, weights=model.mixer.weights)
-    costs = [cost_of(replace(model, mixer=mixer), held_out) for mixer in (averaging, without_map, model.mixer)]
+    without_map = replace(averaging, weights=model.work.mixer.weights)
+    costs = [cost_of(held_out, tables, mixer) for mixer in (averaging, without_map, model.work.mixer)]
     assert costs[0] > costs[1] > costs[2]
 
 
-def test_odd_rows_are_scored_whole_and_each_by_itself(spread_out, model):
-    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, prose(40_000, 0)]), (99, "twice"), (99, "twice")]
-    sizes, costs = zip(*((len((text or "").encode()) + 1, cost_of(model, text or "")) for _, text in rows))
-    assert tuples(model.score(documents(spread_out, rows))) == [
-        (doc_id, size, pytest.approx(cost), pytest.approx(cost / size))
-        for (doc_id, _), size, cost in zip(rows, sizes, costs)
+def test_shards_score_odd_rows_whole_and_as_one_table_would(spark, model, tables, held_out):
+    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, held_out, prose(20_000, 0)]), (99, "twice"), (99, "twice")]
+    expected = [(doc_id, len(windows_of(text)), cost_of(text, tables, model.work.mixer)) for doc_id, text in rows]
+    assert model.shards > 2
+    assert tuples(model.score(documents(spark, rows), common_windows=1000)) == [
+        (doc_id, size, pytest.approx(cost), pytest.approx(cost / size)) for doc_id, size, cost in expected
     ]
 
 
-def test_several_learners_reach_the_same_model_in_any_session(spark, spread_out, monkeypatch):
-    monkeypatch.setattr(context_mixing, "WINDOWS_PER_LEARNER", 1000)
+def test_the_model_does_not_depend_on_the_session(spark, spread_out):
     rows = list(enumerate([*ODD_TEXTS, *(prose(50, seed % 9) for seed in range(30))]))
     first, second = ContextMixingModel.fit(documents(spark, rows)), ContextMixingModel.fit(documents(spread_out, rows))
-    assert (first.predictors.value.counts == second.predictors.value.counts).all()
-    assert first.predictors.value.counts.sum() == 5 * 8 * sum(len((text or "").encode()) + 1 for _, text in rows)
-    assert cost_of(first, prose(99, 3)) == pytest.approx(cost_of(second, prose(99, 3)))
+    counts = Counter(window for _, text in rows for window in windows_of(text).tolist())
+    assert dict(tuples(first.windows)) == dict(tuples(second.windows)) == counts
+    assert first.work.mixer.weights == pytest.approx(second.work.mixer.weights)
 
 
 def test_without_training_text_every_bit_is_a_toss_and_no_rows_give_no_rows(spark):

@@ -1,20 +1,22 @@
 """Scoring text with a byte-level language model that mixes the predictions of several contexts.
 
-Every bit is predicted once per order, from how often a 0 and a 1 followed the same last so many bytes; these counts
-are held in a hashed table. A logistic mixer combines the predictions, with weights that are gated by how well the
-longest contexts are known, and an adaptive probability map refines its output. Mixer and map learn online: they
-predict a step's bits and are corrected before the next step.
+Every bit is predicted once per order, from how often a 0 and a 1 followed the same hashed context of so many bytes.
+A logistic mixer combines the predictions, with weights that are gated by how well the longest contexts are known,
+and an adaptive probability map refines its output. Mixer and map learn online: they predict a step's bits and are
+corrected before the next step.
 
 A byte's cost depends only on its *window*, the byte with its longest context. So Spark counts the windows of all
-training text, and tables, learning and scoring deal with each distinct window once, however often it occurs. The
-fitted model no longer changes, so a score does not depend on which documents share a task.
+training text, and learning and scoring deal with each distinct window once, however often it occurs. The counts
+grow with the corpus and stay distributed: windows are sharded by the last bytes of their context, so a shard has
+all that the long contexts of its windows have seen. Only the counts of short contexts, which are few, are broadcast.
+
+The fitted model no longer changes, so a score does not depend on which documents share a task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +24,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import LOW_BYTES, Memo, eight_bytes_at, mix, ranges, row_sums, run_offsets
-from tillbook.llm.batches import Batches, Columns, count_keys, flat_bytes, map_batches, slices
+from tillbook.llm.arrays import LOW_BYTES, eight_bytes_at, mix, ranges
+from tillbook.llm.batches import Batches, Columns, flat_bytes, map_batches
 from tillbook.llm.corpus import texts_of
+from tillbook.llm.key_sums import count_keys, rarity_bound, sum_values
 from tillbook.sources.workspace import materialize
 
 # Fills the context before a text and marks its end. UTF-8 never uses this byte.
 BOUNDARY = 0xFF
-# The table is made of pages, which different tasks fill. All the slots of one context are on one page.
-PAGE_SLOTS, PAGE_PRIME, SLOTS_PER_WINDOW = 1 << 16, 1_000_003, 32
+# Contexts from this order on are sharded. With at most two more bytes, the alphabet bounds what one context can bring.
+SHARDED_ORDER, MAX_ORDER = 3, 5
+WINDOWS_PER_SHARD, COMMON_WINDOWS = 1 << 17, (1 << 20) - 1
+WINDOWS_PER_STEP, WINDOWS_PER_CALL, LEARNING_RATE = 256, 4096, 0.05
 # Counts from which a context is taken to be known one level better, and the knots of the probability map.
 CONFIDENCE_STEPS = (1, 2, 4, 16, 64)
 MAP_KNOTS, LOGIT_RANGE = 25, 12.0
 
-WINDOWS_PER_LEARNER, WINDOWS_PER_STEP, LEARNING_RATE = 1 << 18, 256, 0.05
-CACHE_BITS, WINDOWS_PER_CALL = 21, 4096
-
 _LEVELS = len(CONFIDENCE_STEPS) + 1
 _LEVEL_OF_COUNT = np.digitize(np.arange(CONFIDENCE_STEPS[-1] + 1), CONFIDENCE_STEPS)
 
@@ -53,27 +55,40 @@ class Bits:
 
 
 @dataclass(frozen=True)
-class BitPredictors:
-    """``counts`` has the zeros and ones seen in each slot. A slot stands for a context and the start of a byte."""
+class BitCounts:
+    """The zeros and ones seen at each of the sorted ``nodes``: a context's hash above the bits of the byte so far."""
 
-    orders: tuple[int, ...]
-    counts: np.ndarray
-
-    def predict(self, windows: np.ndarray, as_if_unseen: bool = False) -> Bits:
-        """With ``as_if_unseen`` one occurrence is taken off the counts, so training text looks like new text."""
-        values, prefixes = _bits_of(windows)
-        pages, logits, levels = len(self.counts) // PAGE_SLOTS, [], [0]
-        for order in self.orders:
-            contexts = _context_keys(windows & LOW_BYTES[order + 1], order)
-            page_starts = (contexts % PAGE_PRIME % pages * PAGE_SLOTS).view(np.int64)
-            slots = (page_starts[:, None] + _slots_on_page(contexts, prefixes)).ravel()
-            zeros, ones = self.counts.take(slots, axis=0).astype(np.float32).T
-            if as_if_unseen:
-                zeros, ones = np.maximum(zeros - ~values, 0), np.maximum(ones - values, 0)
-            logits.append(np.log((ones + 0.1) / (zeros + 0.1)))
-            levels.append(_LEVEL_OF_COUNT.take((zeros + ones).astype(np.intp), mode="clip"))
-        gates = (levels[-1] * _LEVELS + levels[-2]) * 8 + np.tile(np.arange(8), len(windows))
-        return Bits(values, np.stack(logits), gates, prefixes.ravel())
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+
+    @classmethod
+    def of(cls, windows: np.ndarray, times: np.ndarray, order: int) -> "BitCounts":
+        grams, gram_of = np.unique(windows & LOW_BYTES[order + 1], return_inverse=True)
+        values, prefixes = _bits_of(grams)
+        nodes, node_of = np.unique(_nodes(grams, order, prefixes), return_inverse=True)
+        seen = np.repeat(np.bincount(gram_of, times), 8)
+        return cls(nodes, np.bincount(node_of, seen * ~values), np.bincount(node_of, seen * values))
+
+    def at(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.nodes):
+            return np.zeros(len(nodes)), np.zeros(len(nodes))
+        places = np.minimum(np.searchsorted(self.nodes, nodes), len(self.nodes) - 1)
+        known = self.nodes[places] == nodes
+        return self.zeros[places] * known, self.ones[places] * known
+
+
+def predict(tables: Mapping[int, BitCounts], windows: np.ndarray, as_if_unseen: bool = False) -> Bits:
+    """Ask each order's table. ``as_if_unseen`` takes one occurrence off, so that training text looks like new text."""
+    (values, prefixes), logits, levels = _bits_of(windows), [], [0]
+    for order in sorted(tables):
+        zeros, ones = tables[order].at(_nodes(windows, order, prefixes))
+        if as_if_unseen:
+            zeros, ones = zeros - ~values, ones - values
+        logits.append(np.log((ones + 0.1) / (zeros + 0.1)))
+        levels.append(_LEVEL_OF_COUNT.take((zeros + ones).astype(np.intp), mode="clip"))
+    gates = (levels[-1] * _LEVELS + levels[-2]) * 8 + np.tile(np.arange(8), len(windows))
+    return Bits(values, np.stack(logits), gates, prefixes.ravel())
 
 
 @dataclass(frozen=True)
@@ -115,72 +130,120 @@ class Mixer:
 
 
 @dataclass(frozen=True)
-class ContextMixingModel:
-    predictors: Broadcast
+class _ShardWork:
+    """What a task needs besides the windows of its shard, each with its count ``n`` in the training text."""
+
+    orders: tuple[int, ...]
+    short_tables: Broadcast
     mixer: Mixer
 
+    def learn(self, batches: Batches) -> Iterator[Columns]:
+        """Go through the shard's windows in a random order. Yields what was learned, weighted for a sum."""
+        if not (held := list(batches)):
+            return
+        windows, times = _counted(pa.concat_batches(held))
+        tables, mixer = self._tables(windows, times), Mixer.untrained(len(self.orders))
+        history = np.ones_like(mixer.weights)
+        for step in np.array_split(np.argsort(mix(windows)), math.ceil(len(windows) / WINDOWS_PER_STEP)):
+            mixer.learn(predict(tables, windows[step], as_if_unseen=True), np.repeat(times[step], 8), history)
+        values = np.concatenate([[len(windows)], len(windows) * mixer.weights.ravel(), mixer.outcomes.ravel()])
+        yield {"place": np.arange(len(values)), "value": values}
+
+    def price(self, batches: Batches) -> Iterator[Columns]:
+        """Yields the cost of the windows that are marked as ``asked``."""
+        if not (held := list(batches)):
+            return
+        shard = pa.concat_batches(held)
+        windows, times = _counted(shard)
+        tables, asked = self._tables(windows[times > 0], times[times > 0]), shard.filter(shard["asked"])
+        for first in range(0, asked.num_rows, WINDOWS_PER_CALL):
+            some = asked.slice(first, WINDOWS_PER_CALL)
+            costs = self.mixer.costs(predict(tables, _counted(some)[0]))
+            yield {"key": some["key"], "n": some["n"], "value": costs.reshape(-1, 8).sum(axis=1)}
+
+    def _tables(self, windows: np.ndarray, times: np.ndarray) -> dict[int, BitCounts]:
+        long_tables = {order: BitCounts.of(windows, times, order) for order in self.orders if order >= SHARDED_ORDER}
+        return self.short_tables.value | long_tables
+
+
+@dataclass(frozen=True)
+class ContextMixingModel:
+    """``windows`` is the stored table of all training windows, as ``key`` and ``n``."""
+
+    windows: DataFrame
+    shards: int
+    work: _ShardWork
+
     @classmethod
-    def fit(
-        cls, documents: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4, 5), max_pages: int = 128
-    ) -> "ContextMixingModel":
+    def fit(cls, documents: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 5)) -> "ContextMixingModel":
         """Learn from every byte of every ``text``, a repeated row counting each time and null as empty.
 
-        The table grows with the number of distinct windows. It is broadcast, so ``max_pages`` bounds it, at 256 kB a
-        page; beyond that, more contexts share a slot. Without training text the model gives every bit one half.
+        Each shard trains a mixer of its own; their weights are then averaged and their maps added up. Without
+        training text the model gives every bit one half.
         """
         orders = tuple(sorted(set(orders)))
-        if not orders or orders[0] < 0 or orders[-1] > 6:
-            raise ValueError("orders must be between 0 and 6 bytes")
+        if not orders or orders[0] < 0 or orders[-1] > MAX_ORDER:
+            raise ValueError(f"orders must be between 0 and {MAX_ORDER} bytes")
         windows = materialize(count_keys(texts_of(documents), lambda texts: _windows(texts, orders[-1])[0]))
-        n_windows = windows.count()
-        pages = min(max_pages, 1 + n_windows * SLOTS_PER_WINDOW // PAGE_SLOTS)
-        predictors = BitPredictors(orders, _count_bits(windows, orders, pages))
-        model = cls(documents.sparkSession.sparkContext.broadcast(predictors), Mixer.untrained(len(orders)))
-        if not n_windows:
-            return model
-        return replace(model, mixer=model._train(windows, math.ceil(n_windows / WINDOWS_PER_LEARNER)))
-
-    def score(self, documents: DataFrame) -> DataFrame:
+        short_tables = documents.sparkSession.sparkContext.broadcast(_short_tables(windows, orders))
+        work = _ShardWork(orders, short_tables, Mixer.untrained(len(orders)))
+        if not (shards := math.ceil(windows.count() / WINDOWS_PER_SHARD)):
+            return cls(windows, 1, work)
+
+        learned = map_batches(_in_shards(windows, shards), work.learn, "place int, value double")
+        # Rounding the sums hides the order in which Spark added them up.
+        sums = learned.groupBy("place").agg(F.sum("value").cast("float").alias("value")).toArrow().sort_by("place")
+        total, weights, outcomes = np.split(sums["value"].to_numpy().astype(float), [1, 1 + work.mixer.weights.size])
+        mixer = Mixer(weights.reshape(len(orders), -1) / total, outcomes.reshape(2, -1))
+        return cls(windows, shards, replace(work, mixer=mixer))
+
+    def score(self, documents: DataFrame, common_windows: int = COMMON_WINDOWS) -> DataFrame:
         """Per row: ``doc_id``, ``n_bytes``, the ``bits`` that its whole text costs, and ``bits_per_byte``.
 
+        The costs of at most ``common_windows`` are broadcast, and the others joined; the result is the same.
+
         The end of a text is predicted too and counts as a byte, so a null or empty text has one. Rows with a null or
         repeated id are scored like others, and equal texts score the same. Other columns are ignored, and no rows
         give no rows.
         """
-        scored = map_batches(texts_of(documents), self._score, "doc_id long, n_bytes long, bits double")
-        return scored.withColumn("bits_per_byte", F.expr("bits / n_bytes"))
-
-    def window_costs(self, windows: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each window costs."""
-        parts = np.array_split(windows, 1 + len(windows) // WINDOWS_PER_CALL)
-        costs = np.concatenate([self.mixer.costs(self.predictors.value.predict(part)) for part in parts])
-        return costs.reshape(-1, 8).sum(axis=1)
-
-    def _score(self, batches: Batches) -> Iterator[Columns]:
-        known = Memo(CACHE_BITS, np.float64)
-        for batch in slices(batches, "text"):
-            windows, offsets = _windows(batch["text"], self.predictors.value.orders[-1])
-            costs = known.find_or_compute(mix(windows), lambda new: self.window_costs(windows[new]))
-            yield {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "bits": row_sums(costs, offsets)}
-
-    def _train(self, windows: DataFrame, learners: int) -> Mixer:
-        """Deal all windows to learners, which go through them in a random order; then merge what they learned."""
-        dealt = windows.repartitionById(learners, F.pmod(F.hash("key"), F.lit(learners)))
-        learned = map_batches(dealt, self._learn, "place int, value double")
-        merged = learned.groupBy("place").agg(F.sum("value").cast("float").alias("value")).toArrow().sort_by("place")
-        weights, outcomes = np.split(merged["value"].to_numpy().astype(float), [self.mixer.weights.size])
-        return Mixer(weights.reshape(self.mixer.weights.shape) / learners, outcomes.reshape(2, -1))
-
-    def _learn(self, batches: Batches) -> Iterator[Columns]:
-        share = pa.concat_batches(list(batches))
-        windows, times = share["key"].to_numpy().view(np.uint64), share["n"].to_numpy()
-        mixer = Mixer.untrained(len(self.mixer.weights))
-        history = np.ones_like(mixer.weights)
-        for step in np.array_split(np.argsort(mix(windows)), math.ceil(len(windows) / WINDOWS_PER_STEP)):
-            bits = self.predictors.value.predict(windows[step], as_if_unseen=True)
-            mixer.learn(bits, np.repeat(times[step], 8), history)
-        values = np.concatenate([mixer.weights.ravel(), mixer.outcomes.ravel()])
-        yield {"place": np.arange(len(values)), "value": values}
+        is_common = F.col("n") > rarity_bound(self.windows, common_windows)
+        common = self._priced(self.windows.withColumn("asked", is_common))
+        sums = sum_values(texts_of(documents), partial(_windows, order=self.work.orders[-1]), common, self.costs)
+        return sums.selectExpr("doc_id", "n_keys AS n_bytes", "total AS bits", "total / n_keys AS bits_per_byte")
+
+    def costs(self, windows: DataFrame) -> DataFrame:
+        """For each distinct window in column ``key``, the bits that its last byte costs as ``value``."""
+        asked = windows.select("key").distinct().selectExpr("key", "0L AS n", "true AS asked")
+        return materialize(self._priced(self.windows.withColumn("asked", F.lit(False)).union(asked)).drop("n"))
+
+    def _priced(self, windows: DataFrame) -> DataFrame:
+        return map_batches(_in_shards(windows, self.shards), self.work.price, "key long, n long, value double")
+
+
+def _in_shards(windows: DataFrame, shards: int) -> DataFrame:
+    last_bytes = F.shiftright("key", 8).bitwiseAND(int(LOW_BYTES[SHARDED_ORDER]))
+    return windows.repartitionById(shards, F.pmod(F.hash(last_bytes), F.lit(shards)))
+
+
+def _short_tables(windows: DataFrame, orders: Sequence[int]) -> dict[int, BitCounts]:
+    """The counts of the orders that are not sharded. An order of two bytes cannot have more than 2**24 nodes."""
+    short = [order for order in orders if order < SHARDED_ORDER]
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for order in short:
+                table = BitCounts.of(*_counted(batch), order)
+                yield vars(table) | {"order": np.full(len(table.nodes), order)}
+
+    grams = windows.groupBy(F.col("key").bitwiseAND(int(LOW_BYTES[SHARDED_ORDER])).alias("key")).sum("n")
+    partial_counts = map_batches(grams.toDF("key", "n"), count, "order int, nodes long, zeros double, ones double")
+    summed = partial_counts.groupBy("order", "nodes").sum("zeros", "ones").toArrow().sort_by("nodes")
+    order_of, *columns = (column.to_numpy() for column in summed.columns)
+    return {order: BitCounts(*(column[order_of == order] for column in columns)) for order in short}
+
+
+def _counted(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
 
 
 def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,45 +256,15 @@ def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return windows.take(ranges(firsts, np.diff(offsets) + 1)), offsets + np.arange(len(offsets))
 
 
-def _count_bits(windows: DataFrame, orders: tuple[int, ...], pages: int) -> np.ndarray:
-    """Sum the windows up to every order, and let the task that holds a page count the bits in its slots."""
-    tail = F.expr("key & (shiftleft(1L, 8 * `order` + 8) - 1)").alias("gram")
-    grams = windows.withColumn("order", F.explode(F.lit(list(orders)))).groupBy("order", tail).agg(F.sum("n").alias("n"))
-    paged = grams.withColumn("page", F.expr(f"(shiftright(gram, 8) * 8 + `order`) % {PAGE_PRIME} % {pages}"))
-    filled = map_batches(paged.repartition("page").sortWithinPartitions("page"), _fill_pages, "page int, counts binary")
-    counts = np.zeros((pages, PAGE_SLOTS, 2), np.uint16)
-    for page, content in filled.collect():
-        counts[page] = np.frombuffer(content, np.uint16).reshape(-1, 2)
-    return counts.reshape(-1, 2)
-
-
-def _fill_pages(batches: Batches) -> Iterator[Columns]:
-    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["page"].to_numpy())))
-    for page, parts in groupby(runs, lambda run: run["page"][0].as_py()):
-        counts = np.zeros((PAGE_SLOTS, 2))
-        for part in parts:
-            grams, orders = (part[name].to_numpy().astype(np.uint64) for name in ("gram", "order"))
-            values, prefixes = _bits_of(grams)
-            cells = 2 * _slots_on_page(_context_keys(grams, orders), prefixes).ravel() + values
-            np.add.at(counts.ravel(), cells, np.repeat(part["n"].to_numpy().astype(float), 8))
-        # Counts too large for two bytes are scaled down together, which keeps their ratio.
-        counts /= np.maximum(counts.max(axis=1, keepdims=True) / 0xFFFF, 1)
-        yield {"page": [page], "counts": [np.rint(counts).astype(np.uint16).tobytes()]}
-
-
 def _bits_of(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bits of each window's last byte, highest first, and per window and bit those before it, led by a 1."""
     marked = (windows & LOW_BYTES[1]).view(np.int64)[:, None] | 256
     return (marked >> np.arange(7, -1, -1) & 1).astype(bool).ravel(), marked >> np.arange(8, 0, -1)
 
 
-def _context_keys(grams: np.ndarray, orders: np.ndarray | int) -> np.ndarray:
-    return (grams >> np.uint64(8)) * np.uint64(8) + orders
-
-
-def _slots_on_page(contexts: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-    hashes = (mix(~contexts) >> np.uint64(16)).view(np.int64)[:, None]
-    return (hashes + prefixes * (hashes >> 24 | 1)) & (PAGE_SLOTS - 1)
+def _nodes(windows: np.ndarray, order: int, prefixes: np.ndarray) -> np.ndarray:
+    contexts = mix(windows >> np.uint64(8) & LOW_BYTES[order]).view(np.int64)
+    return (contexts[:, None] << 8 | prefixes).ravel()
 
 
 def _knots(bits: Bits, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

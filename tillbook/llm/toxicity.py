@@ -21,7 +21,6 @@ from tillbook.llm.batches import (
     Batches,
     Columns,
     binary_array,
-    count_keys,
     flat_bytes,
     map_batches,
     map_slices,
@@ -29,6 +28,7 @@ from tillbook.llm.batches import (
     slices,
 )
 from tillbook.llm.corpus import texts_of, valid_text
+from tillbook.llm.key_sums import count_keys
 from tillbook.llm.words import plain_words
 from tillbook.sources.workspace import materialize
 

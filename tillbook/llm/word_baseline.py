@@ -1,7 +1,6 @@
 """The yardstick for a language model's scores: word counts with add-one smoothing."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import Memo, offsets_of, row_sums
-from tillbook.llm.batches import Batches, Columns, count_keys, list_array, map_batches, slices
 from tillbook.llm.corpus import texts_of
+from tillbook.llm.key_sums import count_keys, rarity_bound, sum_values
 from tillbook.llm.words import spaced_words
-from tillbook.operators.joins import lookup
 from tillbook.sources.workspace import materialize
 
 END_TOKEN = np.uint64(0)
@@ -33,47 +30,17 @@ def baseline_scores(documents: DataFrame, training: DataFrame, common_tokens: in
     """
     counts = materialize(count_keys(texts_of(training), lambda texts: _tokens(texts)[0]))
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = documents.sparkSession.sparkContext.broadcast(_most_common(counts, common_tokens))
-
-    def score_common(batches: Batches) -> Iterator[Columns]:
-        keys, occurrences = common.value
-        # A token that loses its slot to a more common one is simply left to the join.
-        logs = Memo(len(keys).bit_length() + 2, np.float64)
-        logs.store(keys, np.log10(occurrences + 1.0))
-        for batch in slices(batches, "text"):
-            tokens, offsets = _tokens(batch["text"])
-            values, found = logs.find(tokens)
-            yield {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "common_logs": row_sums(np.where(found, values, 0), offsets),
-                "rare": list_array(tokens[~found].view(np.int64), offsets_of(~found)[offsets]),
-            }
-
-    schema = "doc_id long, n_tokens long, common_logs double, rare array<long>"
-    begun = map_batches(texts_of(documents), score_common, schema)
-    begun = materialize(begun.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    rare = lookup(begun.select("row", F.explode("rare").alias("key")), counts, ["key"])
-    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.expr("sum(log10(n + 1)) AS rare_logs"))
-    return begun.join(rare, "row", "left").selectExpr(
+    logs = counts.withColumn("value", F.log10(F.col("n") + 1))
+    common = logs.where(F.col("n") > rarity_bound(counts, common_tokens))
+    return sum_values(texts_of(documents), _tokens, common, lambda _: logs).selectExpr(
         "doc_id",
-        "n_tokens",
-        "n_tokens - n_rare + nvl(rare_known, 0) AS n_known",
+        "n_keys AS n_tokens",
+        "n_valued AS n_known",
         f"{total}L AS train_tokens",
-        f"common_logs + nvl(rare_logs, 0) - n_tokens * {math.log10(total + vocabulary + 1)!r}D AS base_score",
+        f"total - n_keys * {math.log10(total + vocabulary + 1)!r}D AS base_score",
     )
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = spaced_words(pc.ascii_lower(texts))
     return np.insert(words.hashes(), words.offsets[1:], END_TOKEN), words.offsets + np.arange(len(words.offsets))
-
-
-def _most_common(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens above the lowest count that leaves at most ``limit`` of them, rarest first, with their counts."""
-    # N tokens allow fewer than sqrt(2N) different counts, so this histogram is small.
-    histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    too_rare = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > limit]
-    common = counts.where(F.col("n") > int(too_rare.max(initial=0))).toArrow()
-    common = common.sort_by([("n", "ascending"), ("key", "ascending")])
-    return common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
