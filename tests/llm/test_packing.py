@@ -96,7 +96,7 @@ def test_remainders_stay_whole_if_slack_is_allowed_and_powers_of_two_are_not_pad
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert jobs.piece_manifest(documents(spark, [])).collect() == []
+    assert jobs.packed_pieces(documents(spark, [])).collect() == []
 
 
 def test_the_manifest_of_the_sample_has_the_right_checksums_and_little_padding(spark, small_dir, small_texts):

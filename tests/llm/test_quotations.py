@@ -14,7 +14,8 @@ def linked(spark, rows):
 
 def test_levels_follow_the_marks_and_attributions_go():
     text = "On Monday, Kim wrote:\n\n> Sam wrote:\n> > old\n>> older\n > newer\nAs Kim wrote:\nx > y"
-    assert quote_levels(text) == [(0, ""), (2, " old"), (2, " older"), (1, " newer"), (0, "As Kim wrote:"), (0, "x > y")]
+    quoted = [(2, " old"), (2, " older"), (1, " newer")]
+    assert quote_levels(text) == [(0, ""), *quoted, (0, "As Kim wrote:"), (0, "x > y")]
 
 
 def test_threads_are_rebuilt_from_whole_partial_rewrapped_and_nested_quotes(spread_out):

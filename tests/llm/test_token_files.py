@@ -52,7 +52,8 @@ def test_a_limit_too_tight_for_the_ids_is_refused():
 
 def test_words_are_canonical_and_checkpoints_count_bits():
     # The words of ids 0 to 3 are 10, 0, 110 and 111.
-    coded = HuffmanCode(np.array([2, 1, 3, 3]), block_tokens=2).encode(np.array([0, 1, 2, 3, 1, 3]), np.array([0, 5, 6]))
+    code = HuffmanCode(np.array([2, 1, 3, 3]), block_tokens=2)
+    coded = code.encode(np.array([0, 1, 2, 3, 1, 3]), np.array([0, 5, 6]))
     assert coded.data.tolist() == [0b10_0_110_11, 0b1_0_000000, 0b111_00000]
     assert coded.checkpoints.tolist() == [0, 3, 9, 0]
 

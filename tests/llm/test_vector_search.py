@@ -9,6 +9,7 @@ from tests.comparing import tuples
 from tests.datasets import frame
 from tests.llm.samples import with_clashing_columns
 from tillbook.llm import jobs
+from tillbook.llm.__main__ import main
 from tillbook.llm.graph_search import GraphIndex, robust_prune
 from tillbook.llm.kd_search import KdTree, exact_top_k
 from tillbook.llm.sql import QUANTISED_TOP_FIVE
@@ -57,6 +58,12 @@ def test_exact_search_of_odd_rows(spark):
     assert tuples(found) == [(0, 1, 1, 2), (0, 2, 2, 2), (0, 3, 3, 0), (0, 4, 4, 0), (0, 5, 5, -1)]
 
 
+def test_whole_scores_are_exact_beyond_double_precision(spark):
+    rows = vectors(spark, [(0, [2.0**30, 1.0]), *((n, [2.0**30, float(n)]) for n in range(1, 9))])
+    found = exact_top_k(rows, rows.where("vec_id = 0"), k=2, whole_numbers=True, shard_rows=5)
+    assert tuples(found) == [(0, 1, 8, 2**60 + 8), (0, 2, 7, 2**60 + 7)]
+
+
 def test_the_sample_gives_what_sql_gives(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.register("embeddings", pq.read_table(f"{sample_dir}/embeddings.parquet"))
@@ -86,7 +93,7 @@ def test_the_graph_finds_the_true_neighbours_among_copies_near_copies_and_unequa
 
     found = index.search(rows.where("vec_id % 20 = 0"), k=20, block_rows=120).cache()
     exact = brute_force(matrix, range(0, 4000, 20), 20)
-    assert recall(found, frame(spread_out, "query_id long, rank int, vec_id long, score double", exact)) >= 0.95
+    assert recall(found, frame(spread_out, found.schema.toDDL(), exact)).first().recall >= 0.95
     listed = tuples(found)
     assert [row[:2] for row in listed] == [row[:2] for row in exact]
     assert listed == sorted(listed, key=lambda row: (row[0], -row[3], row[2]))
@@ -99,14 +106,18 @@ def test_graph_search_of_odd_rows_returns_all_candidates(spark):
     assert tuples(found) == [(0, 1, 1, 2), (0, 2, 2, 2), (0, 3, 5, -1)]
 
 
-def test_recall_on_the_sample(spark, sample_dir):
+def test_recall_on_the_sample_as_measured_here_and_from_the_command_line(spark, sample_dir, tmp_path):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     exact = brute_force(np.array(table["embedding"].to_pylist()), range(0, len(table), 20), 20)
     found = set(tuples(jobs.approximate_neighbours(spark, sample_dir), "query_id", "vec_id"))
-    assert len(found & {(query, row) for query, _, row, _ in exact}) >= 0.98 * len(exact)
+    share = len(found & {(query, row) for query, _, row, _ in exact}) / len(exact)
+    assert share >= 0.98
+    main(["neighbour_recall", sample_dir, str(tmp_path / "recall")])
+    assert pq.read_table(tmp_path / "recall").to_pylist() == [{"recall": share}]
 
 
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     none, some = vectors(spark, []), vectors(spark, ODD_ROWS[:2])
     for indexed, asked in [(none, some), (some, none)]:
-        assert exact_top_k(indexed, asked, k=3).collect() == GraphIndex.build(indexed).search(asked, k=3).collect() == []
+        assert exact_top_k(indexed, asked, k=3).collect() == []
+        assert GraphIndex.build(indexed).search(asked, k=3).collect() == []

@@ -17,9 +17,12 @@ from tillbook.llm.packing import pack
 from tillbook.llm.token_files import read_tokens, write_tokens
 from tillbook.llm.tokens import Encoding, count_tokens, with_checksums
 from tillbook.llm.toxicity import Training
+from tillbook.llm.vectors import Vectors, recall
 from tillbook.llm.word_baseline import baseline_scores
 from tillbook.sources.workspace import output_folder, run_folder
 
+GRAPH_QUERIES, GRAPH_K = "vec_id % 20 = 0", 20
+
 
 def training_encoding(tokenizer_dir: str | None = None) -> Encoding:
     """The tokens that sequences are packed in and mixtures are measured in."""
@@ -31,16 +34,16 @@ def archive_encoding(tokenizer_dir: str | None = None) -> Encoding:
     return Encoding(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
 
 
-def piece_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens, and list each piece's place with a checksum of its ids."""
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens, as pieces with their place, ids and a checksum."""
     encoding = training_encoding(tokenizer_dir)
     pieces = with_checksums(pack(documents, encoding, capacity=2048), encoding)
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def archive_tokens(
@@ -49,7 +52,7 @@ def archive_tokens(
     """Write the corpus as Huffman-coded token ids, and list each document's place and checksum as read back."""
     encoding, root = archive_encoding(tokenizer_dir), run_folder(output_folder(spark, "tokens", out_dir))
     write_tokens(read_corpus_table(spark, data_dir, "documents"), encoding, root)
-    return with_checksums(read_tokens(spark, encoding, root), encoding)
+    return with_checksums(read_tokens(spark, encoding, root), encoding).drop("ids")
 
 
 def mix_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -102,14 +105,19 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     vectors = vectors.withColumn("embedding", F.transform("embedding", quantised))
-    found = exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, whole_numbers=True)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the twenty with the largest inner product that a graph search finds."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return GraphIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+    return GraphIndex.build(vectors).search(vectors.where(GRAPH_QUERIES), GRAPH_K)
+
+
+def neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the true neighbours that ``approximate_neighbours`` finds, by an exact search beside it."""
+    vectors = Vectors.usable(read_corpus_table(spark, data_dir, "embeddings"), allow_zero=False).rows
+    return recall(approximate_neighbours(spark, data_dir), exact_top_k(vectors, vectors.where(GRAPH_QUERIES), GRAPH_K))
 
 
 def _fold(folds: int) -> Column:

@@ -32,14 +32,15 @@ def exact_top_k(
     k: int,
     metric: Metric = "inner_product",
     exclude_self: bool = True,
+    whole_numbers: bool = False,
     shard_rows: int = 8192,
     block_rows: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both frames have ``vec_id`` and ``embedding``. The score is the inner product or minus the squared distance, in
-    double precision, which is exact for whole numbers up to 2**53. Ties go to the smaller id. ``exclude_self``
-    passes over the vector with the query's own id.
+    double precision. For vectors of ``whole_numbers`` it is a long, exact up to 2**62 and held at that beyond. Ties go
+    to the smaller id. ``exclude_self`` passes over the vector with the query's own id.
 
     Rows with a null id or vector, or a null or non-finite component, take no part, and of rows that share an id the
     greatest vector counts. Shorter vectors, empty ones too, are padded with zeros. Other columns are ignored, and
@@ -50,16 +51,16 @@ def exact_top_k(
     points, asked = Vectors.usable(vectors, allow_zero=True), Vectors.usable(queries, allow_zero=True)
     shards, blocks = points.parts(shard_rows), asked.parts(block_rows)
     sharded = points.rows.withColumn("shard", part_of(shards))
-    search = partial(_search_shard, k, metric, exclude_self, max(points.dimensions, asked.dimensions))
+    in_shard = partial(_search_shard, k, metric, exclude_self, whole_numbers, max(points.dimensions, asked.dimensions))
+    score_type = "long" if whole_numbers else "double"
+    search = partial(search_shards, sharded, blocks=blocks, search=in_shard, score_type=score_type)
 
-    found = search_shards(sharded, range(1), asked.rows.withColumn("floor", F.lit(-np.inf)), blocks, search)
+    found = search(range(1), asked.rows.withColumn("floor", F.lit(None).cast(score_type)))
     if shards > 1:
         found = materialize(found)
-        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(
-            F.when(F.count("*") == k, F.min("score")).alias("floor")
-        )
-        bounded = asked.rows.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-np.inf)))
-        found = found.union(search_shards(sharded, range(1, shards), bounded, blocks, search))
+        kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
+        found = found.union(search(range(1, shards), asked.rows.join(floors, "vec_id", "left")))
     return best_per_query(found, k)
 
 
@@ -70,7 +71,7 @@ class KdTree:
         self.metric, self.leaves_read = metric, 0
         leaves = 1 << ((len(ids) - 1) // LEAF_POINTS).bit_length()
         self.first_leaf = leaves - 1
-        self.low, self.high = np.empty((2, 2 * leaves - 1, points.shape[1]))
+        self.low, self.high = np.empty((2, 2 * leaves - 1, points.shape[1]), points.dtype)
         members = [np.arange(len(ids))]
         for node in range(2 * leaves - 1):
             inside = points[members[node]]
@@ -88,9 +89,9 @@ class KdTree:
         self, queries: np.ndarray, k: int, floors: np.ndarray, own_ids: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ids and scores of the ``k`` best that reach its floor. Minus infinity marks a spare place."""
-        best_ids, best = np.full((len(queries), k), _NO_ID), np.full((len(queries), k), -np.inf)
+        best_ids, best = np.full((len(queries), k), _NO_ID), np.full((len(queries), k), -np.inf, queries.dtype)
         # Each query's priority queue is a row of bounds, in which a node that is not waiting has minus infinity.
-        waiting = np.full((len(queries), len(self.low)), -np.inf)
+        waiting = np.full((len(queries), len(self.low)), -np.inf, queries.dtype)
         waiting[:, 0] = np.inf
         walking = np.arange(len(queries))
         while len(walking):
@@ -135,15 +136,21 @@ def _keep_best(best_ids: np.ndarray, best: np.ndarray, rows: np.ndarray, ids: np
 
 
 def _search_shard(
-    k: int, metric: Metric, exclude_self: bool, dimensions: int, shard: pa.Table, block: pa.Table
+    k: int, metric: Metric, exclude_self: bool, whole_numbers: bool, dimensions: int, shard: pa.Table, block: pa.Table
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    tree = KdTree(shard["vec_id"].to_numpy(), matrix_of(shard["embedding"], dimensions), metric)
-    query_ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
-    queries, step = matrix_of(block["embedding"], dimensions), max(16, WALK_CELLS // (LEAF_POINTS * dimensions))
+    points, queries = matrix_of(shard["embedding"], dimensions), matrix_of(block["embedding"], dimensions)
+    if whole_numbers and dimensions * (np.abs(points).max() + np.abs(queries).max()) ** 2 > 2**53:
+        points, queries = points.astype(np.longdouble), queries.astype(np.longdouble)
+    floors = np.full(len(queries), -np.inf, queries.dtype)
+    floors[block["floor"].is_valid().to_numpy()] = block["floor"].drop_null().to_numpy()
+
+    tree, query_ids = KdTree(shard["vec_id"].to_numpy(), points, metric), block["vec_id"].to_numpy()
+    step = max(16, WALK_CELLS // (LEAF_POINTS * dimensions))
     walks = [
         tree.search(queries[start:end], k, floors[start:end], query_ids[start:end] if exclude_self else None)
         for start, end in pairwise(range(0, len(queries) + step, step))
     ]
     ids, scores = map(np.concatenate, zip(*walks))
     rows, places = np.nonzero(scores > -np.inf)
-    return query_ids[rows], ids[rows, places], scores[rows, places]
+    scores = scores[rows, places]
+    return query_ids[rows], ids[rows, places], np.clip(scores, -(2**62), 2**62).astype(int) if whole_numbers else scores

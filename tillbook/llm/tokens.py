@@ -6,17 +6,17 @@ that a worker has not met go to the tokenizer, and the ids of the others come fr
 
 import os
 import zlib
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import batched, chain, pairwise
+from functools import lru_cache
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from tillbook.llm.arrays import Memo, hash_spans, offsets_of, ranges
-from tillbook.llm.batches import Columns, binary_array, flat_bytes, map_slices
+from tillbook.llm.batches import Columns, binary_array, flat_bytes, map_slices, prepare_session
 from tillbook.llm.corpus import texts_of
 
 CACHE_BITS = 22
@@ -40,21 +40,17 @@ _VISIBLE_ASCII = _byte_class(bytes(range(0x21, 0x7F)))
 _OPENS_VISIBLE = _VISIBLE_ASCII | _byte_class(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xEF)]))
 
 
-@dataclass(frozen=True)
 class Encoding:
-    """A tokenizer file that every machine has at ``path``, and the id that ends each document."""
+    """A tokenizer file that every machine has at ``path``, and the id that ends each document.
 
-    path: str
-    end_id: int
+    Binary columns hold ids as ``dtype``: little-endian, in two bytes if all ``size`` ids fit and else in four.
+    """
 
-    @cached_property
-    def size(self) -> int:
-        return max(Tokenizer.from_file(self.path).get_vocab_size(), self.end_id + 1)
-
-    @cached_property
-    def dtype(self) -> np.dtype:
-        """How ids are held in binary columns: little-endian, in two bytes if they fit and else in four."""
-        return np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+    def __init__(self, path: str, end_id: int) -> None:
+        self.path = path
+        self.end_id = end_id
+        self.size = max(Tokenizer.from_file(path).get_vocab_size(), end_id + 1)
+        self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the texts' offsets in them."""
@@ -89,16 +85,14 @@ def count_tokens(documents: DataFrame, encoding: Encoding, *carried: str) -> Dat
 
 
 def with_checksums(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Replace column ``ids`` by ``ids_crc32``: the CRC-32 of those ids as little-endian 32-bit integers."""
-    others = rows.drop("ids").schema
+    """Add ``ids_crc32``: the CRC-32 of column ``ids`` as little-endian 32-bit integers."""
+    prepare_session(rows.sparkSession)
+    dtype = encoding.dtype
 
-    def digest(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = encoding.unpack(batch["ids"])
-        wide = ids.astype("<u4")
-        checksums = [zlib.crc32(wide[start:end]) for start, end in pairwise(offsets.tolist())]
-        return {name: batch[name] for name in others.names} | {"ids_crc32": checksums}
+    def ids_crc32(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(np.frombuffer(row, dtype).astype("<u4")) for row in ids.to_pylist()], pa.int64())
 
-    return map_slices(rows, "ids", digest, f"{others.toNullable().toDDL()}, ids_crc32 long", 1 << 21)
+    return rows.withColumn("ids_crc32", F.arrow_udf(ids_crc32, "long")("ids"))
 
 
 class _CachingEncoder:

@@ -1,13 +1,15 @@
 """What exact and approximate vector search share: usable vectors, shards, blocks of queries and merged results."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import ranges
 from tillbook.llm.batches import prepare_session
@@ -55,15 +57,15 @@ def matrix_of(embeddings: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 
 def search_shards(
-    sharded: DataFrame, shards: Sequence[int], queries: DataFrame, blocks: int, search: ShardSearch
+    sharded: DataFrame, shards: range, queries: DataFrame, blocks: int, search: ShardSearch, score_type: str = "double"
 ) -> DataFrame:
     """Search each of a range of shards with every block of queries. A call holds one shard and one block."""
     prepare_session(sharded.sparkSession)
+    schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
 
     def run(points: pa.Table, block: pa.Table) -> pa.Table:
-        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        found = search(points, block) if points.num_rows and block.num_rows else nothing
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+        found = search(points, block) if points.num_rows and block.num_rows else ([], [], [])
+        return pa.table(list(found), schema=to_arrow_schema(schema))
 
     points = sharded.where(F.col("shard").between(shards[0], shards[-1])).withColumn("block", _each(0, blocks - 1))
     asked = queries.withColumn("block", part_of(blocks)).withColumn("shard", _each(shards[0], shards[-1]))
@@ -71,7 +73,7 @@ def search_shards(
     meeting = (F.col("shard").cast("long") * blocks + F.col("block")).alias("meeting")
     tasks = min(len(shards) * blocks, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sides = [side.select("*", meeting).repartition(tasks, "meeting").groupBy("meeting") for side in (points, asked)]
-    return sides[0].cogroup(sides[1]).applyInArrow(run, "query_id long, vec_id long, score double")
+    return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
 
 
 def best_per_query(found: DataFrame, k: int) -> DataFrame:
@@ -80,10 +82,10 @@ def best_per_query(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact neighbours that an approximate search found; 1 if there are none."""
+def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """One row with ``recall``: the share of the exact neighbours that were ``found``; 1 if there are none."""
     hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
-    return hits.agg(F.expr("nvl(try_divide(count(hit), count(*)), 1.0D)")).first()[0]
+    return hits.agg(F.expr("nvl(try_divide(count(hit), count(*)), 1.0D) AS recall"))
 
 
 def _each(first: int, last: int) -> Column:
