@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it kept and, unless it is
-the last, returns the columns of ``documents``. Other columns are dropped, and no rows give no rows. Each operator's
-own description says how it treats ties and very long texts.
+the last, returns the columns of ``documents``. In every stage a text of any length is handled whole, nulls in ``lang``,
+``source`` and ``n_chars`` pass through, other columns are dropped, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import one_per_id, read_corpus_table
 from tillbook.llm.jaccard_join import ChosenPathJoin
-from tillbook.llm.jobs import piece_manifest, training_encoding
+from tillbook.llm.jobs import packed_pieces, training_encoding
 from tillbook.llm.line_dedup import dedup_lines
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.tokens import count_tokens
@@ -21,36 +21,52 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a model fitted on ``labels`` scores under one half. Every row is judged by its own text."""
+    """Keep the rows that a model fitted on ``labels`` scores under one half.
+
+    Every row is judged by its own text, also with a null or repeated id. A null text is judged like an empty one.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").selectExpr("doc_id", "toxic AS label")
     docs = docs.select(COLUMNS)
     return Training().fit(docs, labels).keep_clean(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and documents that had nothing else. Null and empty texts stay; null ids do not."""
+    """Remove lines that a document with a lower id, or the same one, already has; and documents that had no others.
+
+    Null and empty texts stay. Rows without an id go, and of rows that share one the greatest text stays.
+    """
     cleaned = dedup_lines(docs.select(COLUMNS)).where("lines_kept > 0 OR lines_removed = 0")
     n_chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of near copies. Texts without words all stay."""
+    """Keep the document with the lowest id of each class of near copies.
+
+    Null and empty texts all stay. Rows without an id go, and of rows that share one the greatest text stays.
+    """
     docs = one_per_id(docs.select(COLUMNS), "doc_id", "text")
     surplus = ChosenPathJoin().classes(docs).where("doc_id != class_id").select("doc_id")
     return docs.join(surplus.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document in the mixture: some of a large source go, and some of a small one repeat."""
+    """One row per use of a document in the mixture: some of a large source go, and some of a small one repeat.
+
+    A null source is a source, and a null or empty text counts as one token. Rows without an id go, and of rows that
+    share one the greatest text is drawn from.
+    """
     docs = one_per_id(docs.select(COLUMNS), "doc_id", "text")
     uses = mix_sources(count_tokens(docs, training_encoding(), "source")).select("doc_id")
     return docs.join(uses.hint("shuffle_hash"), "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row, repeated ones too, in sequences of 2,048 tokens."""
-    return piece_manifest(docs)
+    """The pieces of sequences of 2,048 tokens, with their ids; ``packing.assemble`` puts them together.
+
+    Every row is packed, also with a null or repeated id. A null or empty text is the end id alone.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [
