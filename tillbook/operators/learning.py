@@ -96,9 +96,6 @@ class ModelFolder:
         self._files = FileSystem(spark, path)
         self._description = f"{path}/model.json"
 
-    def is_filled(self) -> bool:
-        return self._files.exists(self._description)
-
     def save(self, trees: FittedTrees, codes: DataFrame, scored: DataFrame) -> None:
         """Fill a new folder. The description comes last, so that half a model is never taken for a whole one."""
         trees.model.save(f"{self.path}/trees")

@@ -1,6 +1,8 @@
 """Keeping partitioned stored tables current with work that follows the size of the change, not of the table."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,19 @@ from tillbook.sources.workspace import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
+MAX_LISTED_KEYS = 64
+
 
 def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows that could share a key with ``rows``, found without shuffling the others.
 
-    Where keys rise with time, Parquet does not even read the rest.
+    Where keys rise with time, or a few are sought in sorted files, Parquet does not even read the rest.
     """
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    lowest, highest, sought = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+    if sought <= MAX_LISTED_KEYS:
+        # Parquet skips pages for each equality, but for a long IN list only outside its range.
+        equalities = [F.col(key) == value for (value,) in rows.select(key).dropna().collect()]
+        return stored.where(reduce(or_, equalities, F.lit(False)))
     return narrowed(stored.where(F.col(key).between(lowest, highest)), rows, [key])
 
 

@@ -41,7 +41,7 @@ FEATURES = (
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A forest, its category codes, and every subscriber with ``label``, ``split``, ``churn_prob`` and ``prediction``."""
+    """A forest, its codes, and every subscriber with ``label``, ``split``, ``churn_prob`` and ``prediction``."""
 
     forest: FittedTrees
     codes: DataFrame
