@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import count
 
 import pytest
 
@@ -21,7 +20,8 @@ SEP, OCT, NOV, DEC = (date(2023, month, 1) for month in (9, 10, 11, 12))
 
 def table(key: str | None, columns: str, *rows: tuple, **shared) -> list[dict]:
     """Rows of these columns, numbered from 1 in column ``key``."""
-    return [{key: number} | shared | dict(zip(columns.split(), row, strict=True)) for number, row in zip(count(1), rows)]
+    names = columns.split()
+    return [{key: number} | shared | dict(zip(names, row, strict=True)) for number, row in enumerate(rows, start=1)]
 
 
 def export(folder, *columns: str) -> list[tuple]:
@@ -41,7 +41,7 @@ def out(tmp_path):
 def test_products_tied_at_rank_twenty_are_all_listed(spark, given):
     prices = [*range(119, 100, -1), 50, 50, 50, 49]
     data = given(
-        shop_orders=table(None, "order_id status", (1, "Completed"), (1, "Completed"), (2, "completed"), order_date=DEC),
+        shop_orders=table(None, "order_id status", (1, "Completed"), (1, "Completed"), (2, "completed")),
         order_lines=table(
             "order_line_id",
             "order_id product_id unit_price",
