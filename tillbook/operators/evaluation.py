@@ -28,7 +28,7 @@ def roc_curve(levels: DataFrame) -> DataFrame:
         ratio("true_positives", "true_positives_total").alias("tpr"),
         ratio("false_positives", "false_positives_total").alias("fpr"),
     )
-    return points.union(scored.sparkSession.sql("SELECT 0L, NULL, 0L, 0L, 0D, 0D"))
+    return points.union(levels.sparkSession.sql("SELECT 0L, NULL, 0L, 0L, 0D, 0D"))
 
 
 def area_under_roc(levels: DataFrame) -> DataFrame:
