@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,11 +13,10 @@ from tests.comparing import tuples
 from tests.datasets import frame
 from tests.llm.samples import DOCUMENTS, lowest_connected
 from tests.sessions import session_with
-from tillbook.llm import corpus
+from tillbook.llm import buckets, corpus
 from tillbook.llm.arrays import Memo, hash_spans, mix, offsets_of
 from tillbook.llm.batches import map_each_group
-from tillbook.llm.buckets import close_pairs, tiles
-from tillbook.llm.components import connected_components
+from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.words import plain_words
 
 
@@ -45,18 +45,23 @@ def test_plain_words_lose_case_punctuation_and_spacing():
     ]
 
 
-def test_close_pairs_are_all_pairs_of_a_bucket_that_pass():
+@pytest.mark.parametrize("small_bucket", [10, 1000])
+def test_the_pairs_found_connect_what_all_close_pairs_of_a_bucket_would(monkeypatch, small_bucket):
+    def are_close(ours, theirs):
+        return abs(ours - theirs) <= 2
+
+    monkeypatch.setattr(buckets, "SMALL_BUCKET", small_bucket)
     draw = np.random.default_rng(1)
-    keys, values = np.sort(draw.zipf(1.5, 300)), draw.integers(0, 9, 300)
-    found = [pair for rows in close_pairs(keys, values, np.equal) for pair in zip(*rows)]
-    expected = [(i, j) for i, j in combinations(range(300), 2) if keys[i] == keys[j] and values[i] == values[j]]
-    assert sorted(found) == expected
+    keys, values = np.sort(draw.zipf(1.5, 300)), draw.integers(0, 150, 300)
+    links = [(i, j) for i, j in combinations(range(300), 2) if keys[i] == keys[j] and are_close(values[i], values[j])]
+    found = lowest_linked(300, buckets.connecting_pairs(keys, values, are_close))
+    assert dict(enumerate(found)) == lowest_connected(range(300), links)
 
 
 def test_every_pair_of_a_bucket_meets_in_exactly_one_bounded_tile(spark):
     members = spark.range(200).withColumn("bucket", F.lit(7))
-    placed = tuples(tiles(members, "bucket", ["id"], F.lit(8)), "tile", "id", "side")
-    met = [(i, j) for (tile, i, side), (other, j, across) in combinations(placed, 2) if (tile, side) == (other, -across)]
+    placed = tuples(buckets.tiles(members, "bucket", ["id"], F.lit(8)), "tile", "id", "side")
+    met = [(i, j) for (tile, i, side), (other, j, far) in combinations(placed, 2) if (tile, side) == (other, -far)]
     assert sorted(met) == list(combinations(range(200), 2))
     assert max(Counter(tile for tile, *_ in placed).values()) < 80
 

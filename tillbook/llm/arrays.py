@@ -54,7 +54,9 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. On hashes, sorting is many times faster than ``np.unique``."""
     ordered = np.sort(values)
-    return ordered[run_offsets(ordered)[:-1]]
+    is_first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    return ordered[is_first]
 
 
 def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:

@@ -50,6 +50,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        _keep_freed_memory()
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
 
@@ -83,6 +84,11 @@ def map_each_group(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch
     return map_groups(rows, key, each, schema)
 
 
+def _keep_freed_memory() -> None:
+    """Having freed one large block, glibc reuses smaller ones instead of paging them in anew for every slice."""
+    np.empty(16 << 20, np.uint8)
+
+
 def _whole_groups(batches: Batches, key: str) -> Batches:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

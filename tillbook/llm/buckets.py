@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import run_offsets
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+AreClose = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+# Buckets up to this size are compared side by side; larger ones one at a time.
+SMALL_BUCKET = 512
+
 
 def tiles(members: DataFrame, bucket: str, member: Sequence[str], parts: Column) -> DataFrame:
     """Cut each bucket into ``parts`` slices (null is one), and give every two slices a ``tile`` to meet in.
@@ -22,16 +28,22 @@ def tiles(members: DataFrame, bucket: str, member: Sequence[str], parts: Column)
     return paired.withColumns({"tile": tile, "side": F.expr("int(sign(_own - _other))")}).drop("_own", "_other")
 
 
-def close_pairs(
-    keys: np.ndarray, values: np.ndarray, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows with equal keys and close values. Keys are sorted; rows are the last axis of ``values``.
+def connecting_pairs(keys: np.ndarray, values: np.ndarray, are_close: AreClose) -> Pairs:
+    """Pairs of rows with equal keys and close values: enough of them to connect what all such pairs would.
 
-    Every row is compared with the next, then with the one after that, and so on, in all buckets at once.
+    Keys are sorted, and rows are the last axis of ``values``.
     """
-    sizes = np.diff(run_offsets(keys))
-    rows, bucket_size = np.arange(len(keys)), np.repeat(sizes, sizes)
-    for gap in range(1, sizes.max(initial=0)):
+    bounds = run_offsets(keys)
+    sizes = np.diff(bounds)
+    yield from _side_by_side(keys, values, np.repeat(np.where(sizes <= SMALL_BUCKET, sizes, 0), sizes), are_close)
+    for start, size in zip(bounds[:-1][sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
+        yield from _by_growing(np.arange(start, start + size), values, are_close)
+
+
+def _side_by_side(keys: np.ndarray, values: np.ndarray, bucket_size: np.ndarray, are_close: AreClose) -> Pairs:
+    """Compare every row with the next, then with the one after that, and so on, in all buckets at once."""
+    rows = np.arange(len(keys))
+    for gap in range(1, bucket_size.max(initial=0)):
         if gap.bit_count() == 1:
             left = np.flatnonzero(bucket_size > gap)
             keys, values, rows, bucket_size = (column.take(left, -1) for column in (keys, values, rows, bucket_size))
@@ -39,3 +51,17 @@ def close_pairs(
         found = found[keys[found] == keys[found + gap]]
         if len(found):
             yield rows[found], rows[found + gap]
+
+
+def _by_growing(outside: np.ndarray, values: np.ndarray, are_close: AreClose) -> Pairs:
+    """Grow one group at a time, comparing only with rows that are in none yet. A crowd of near copies goes fast."""
+    frontier, theirs = [], values.take(outside, -1)
+    while len(outside):
+        if not frontier:
+            frontier, outside, theirs = [outside[0]], outside[1:], theirs[..., 1:]
+        row = frontier.pop()
+        joins = are_close(values[..., row, None], theirs)
+        if joins.any():
+            yield np.full(joins.sum(), row), outside[joins]
+            frontier += outside[joins].tolist()
+            outside, theirs = outside[~joins], theirs.compress(~joins, -1)

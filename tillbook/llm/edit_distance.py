@@ -1,5 +1,6 @@
 """Levenshtein distance between two lines."""
 
+from collections.abc import Iterator
 from os.path import commonprefix
 
 # Long lines are first aligned on short anchors taken at regular steps, each looked for near where it should be.
@@ -7,18 +8,24 @@ ANCHOR_STEP, ANCHOR_LENGTH, ANCHOR_DRIFT = 48, 12, 256
 
 
 def are_similar(first: str, second: str, threshold: float) -> bool:
-    """Whether one minus the distance over the longer length is at least ``threshold``."""
+    """Whether one minus the distance over the longer length is at least ``threshold``.
+
+    Two upper bounds, which take about linear time on similar lines, settle most cases before the exact distance.
+    """
     allowed = int((1 - threshold) * max(len(first), len(second)) + 1e-9)
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _anchored_distance(first, second) <= allowed or edit_distance(first, second) <= allowed
+    differences = [_trimmed(ours, theirs) for ours, theirs in _aligned(first, second) if ours != theirs]
+    return (
+        sum(max(map(len, pair)) for pair in differences) <= allowed
+        or sum(edit_distance(*pair) for pair in differences) <= allowed
+        or edit_distance(first, second) <= allowed
+    )
 
 
 def edit_distance(first: str, second: str) -> int:
     """By Myers' bit-parallel method: a column of the table is held as the bits where it rises and where it falls."""
-    for _ in range(2):
-        shared = len(commonprefix([first, second]))
-        first, second = first[shared:][::-1], second[shared:][::-1]
+    first, second = _trimmed(first, second)
     places: dict[str, int] = {}
     for place, character in enumerate(first):
         places[character] = places.get(character, 0) | 1 << place
@@ -33,15 +40,21 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _anchored_distance(first: str, second: str) -> int:
-    """An upper bound, in time about linear for similar lines: the sum of the distances between matching anchors."""
-    total = done_first = done_second = 0
+def _trimmed(first: str, second: str) -> tuple[str, str]:
+    """Without the beginning and the end that both have."""
+    for _ in range(2):
+        shared = len(commonprefix([first, second]))
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    return first, second
+
+
+def _aligned(first: str, second: str) -> Iterator[tuple[str, str]]:
+    """Both lines cut at matching anchors. The distances of the pieces add up to at least that of the whole."""
+    done_first = done_second = 0
     for place in range(ANCHOR_STEP, len(first) - ANCHOR_LENGTH, ANCHOR_STEP):
-        expected = done_second + place - done_first
-        anchor = first[place : place + ANCHOR_LENGTH]
-        found = second.find(anchor, done_second, 2 * expected - done_second + ANCHOR_DRIFT)
+        furthest = done_second + 2 * (place - done_first) + ANCHOR_DRIFT
+        found = second.find(first[place : place + ANCHOR_LENGTH], done_second, furthest)
         if found >= 0:
-            ours, theirs = first[done_first:place], second[done_second:found]
-            total += 0 if ours == theirs else edit_distance(ours, theirs)
+            yield first[done_first:place], second[done_second:found]
             done_first, done_second = place, found
-    return total + edit_distance(first[done_first:], second[done_second:])
+    yield first[done_first:], second[done_second:]

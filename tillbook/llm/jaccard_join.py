@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, distinct, mix, offsets_of, owners, ranges, row_sums, run_offsets
 from tillbook.llm.batches import Columns, binary_array, flat_bytes, map_each_group, map_groups, map_slices, matrix_array
-from tillbook.llm.buckets import close_pairs, tiles
+from tillbook.llm.buckets import connecting_pairs, tiles
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.corpus import one_per_id, texts_of
 from tillbook.llm.words import spaced_words
@@ -160,7 +160,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded_at = offsets_of(np.maximum(counts, width))
     padded = np.zeros(padded_at[-1] + width, np.uint64)
     padded[ranges(padded_at[:-1], counts)] = words.hashes()
-    rolled = reduce(lambda so_far, step: so_far * GOLDEN + padded[step : step - width], range(1, width), padded[:-width])
+    rolled = padded[:-width]
+    for step in range(1, width):
+        rolled = rolled * GOLDEN + padded[step : step - width]
 
     windows = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     row_marks = np.arange(len(counts), dtype=np.uint64) << SHINGLE_BITS
@@ -197,7 +199,7 @@ def _link_sketches(threshold: float, batch: pa.RecordBatch) -> Columns:
 
     ids = batch["set_id"].to_numpy()
     sketches = flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(len(ids), -1).T
-    roots = ids[lowest_linked(len(ids), close_pairs(batch["tile"].to_numpy(), sketches, are_close))]
+    roots = ids[lowest_linked(len(ids), connecting_pairs(batch["tile"].to_numpy(), sketches, are_close))]
     return {"a": ids[ids != roots], "b": roots[ids != roots]}
 
 

@@ -28,7 +28,7 @@ from tillbook.llm.arrays import (
     run_offsets,
 )
 from tillbook.llm.batches import Columns, map_each_group, map_groups, map_slices, slices
-from tillbook.llm.buckets import close_pairs, tiles
+from tillbook.llm.buckets import connecting_pairs, tiles
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.corpus import one_per_id, texts_of
 from tillbook.llm.edit_distance import are_similar
@@ -73,12 +73,14 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, radius: int = 6)
 
 def simhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per line, none of them empty, the bits that most of its features' hashes have. A short line is one feature."""
-    lengths = np.diff(offsets)
-    counts = np.maximum(lengths - GRAM_BYTES + 1, 1)
-    grams = eight_bytes_at(data)[ranges(offsets[:-1], counts)] & LOW_BYTES[GRAM_BYTES]
-    grams[offsets_of(counts)[:-1]] &= LOW_BYTES[np.minimum(lengths, GRAM_BYTES)]
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    grams = eight_bytes_at(data)[:-1] & LOW_BYTES[GRAM_BYTES]
+    grams[starts] &= LOW_BYTES[np.minimum(lengths, GRAM_BYTES)]
+    # A gram that runs past the end of its line is replaced by the line's first, and so adds nothing.
+    for from_end in range(1, GRAM_BYTES):
+        grams[np.maximum(offsets[1:] - from_end, starts)] = grams[starts]
     line_marks = np.arange(len(offsets), dtype=np.uint64) << np.uint64(8 * GRAM_BYTES)
-    features = distinct(grams | np.repeat(line_marks[:-1], counts))
+    features = distinct(grams | np.repeat(line_marks[:-1], lengths))
     bounds = np.searchsorted(features, line_marks)
     hashes = mix(features & LOW_BYTES[GRAM_BYTES])
 
@@ -109,8 +111,8 @@ def block_masks(bits: Sequence[int], radius: int, rows: int, bucket_rows: int) -
 def _occurrences(batch: pa.RecordBatch) -> Columns:
     lines = pc.split_pattern(batch["text"], "\n")
     counts = lines.value_lengths().to_numpy()
-    described = [_describe(part["line"]) for part in slices([pa.record_batch({"line": lines.flatten()})], "line")]
-    lengths, digests, fingerprints = map(np.concatenate, zip(*described))
+    parts = slices([pa.record_batch({"line": lines.flatten()})], "line")
+    lengths, digests, fingerprints = map(np.concatenate, zip(*(_describe(part["line"]) for part in parts)))
     return {
         "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts)[lengths > 0],
         "line_no": ranges(0, counts)[lengths > 0],
@@ -157,7 +159,7 @@ def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Col
                 keys = tile[start:end] ^ (prints[start:end] & mask)
                 order = np.argsort(keys)
                 rows = start + order
-                for left, right in close_pairs(keys[order], prints[rows], partial(_within, radius)):
+                for left, right in connecting_pairs(keys[order], prints[rows], partial(_within, radius)):
                     yield rows[left], rows[right]
 
     root = lowest_linked(len(tile), pairs())

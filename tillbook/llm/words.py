@@ -47,7 +47,7 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case. Symbols beyond ASCII count as letters."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
-    inside = _WORD_BYTE[data]
+    inside = _WORD_BYTE.take(data)
     leads = np.flatnonzero(data >= 0xC2)
     first, second = data[leads], data[leads + 1]
     for lead, lowest, highest, width in _WIDE_PUNCTUATION:
