@@ -45,9 +45,8 @@ def _rate(flag: str) -> str:
 CURATED_EVENTS = f"{_KEPT} FROM kept"
 
 REJECT_REASONS = f"""WITH {PARSED_LINES}
-SELECT batch_date, if(json_type(j, '$.payload') NOT IN ('OBJECT', 'NULL'), 'malformed', reject_reason) AS reject_reason,
-       count(*) AS lines, min(line_id) AS first_line_id
-FROM parsed JOIN documents USING (line_id, batch_date) WHERE parsed.reject_reason IS NOT NULL GROUP BY ALL"""
+SELECT batch_date, reject_reason, count(*) AS lines, min(line_id) AS first_line_id
+FROM parsed WHERE reject_reason IS NOT NULL GROUP BY ALL"""
 
 DAILY_CATEGORY = f"""{_KEPT}
 SELECT batch_date, category, {CATEGORY_TOTALS}, {half_even("sum(gross_revenue)", "count(gross_revenue)")} AS aov,
