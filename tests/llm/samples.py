@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = """
     a b block bucket class_id copies depth digest draw epoch first floor group ids key label length line line_no lines
-    lines_kept n node offset piece position rank row score shard size start surplus tile weight _bits _own _salt _word
+    emptied n node offset piece position rank row score shard size start surplus tile weight _bits _own _salt _word
 """.split()
 
 ODD_TEXTS = [None, "", " ", "\n\n", "one", "Zoë’s  café,\tnaïve!\r\n日本語 \U0001f600 x y  z", "a\x00b"]

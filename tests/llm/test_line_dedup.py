@@ -23,9 +23,10 @@ def table_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-def plain_simhash(line: str) -> int:
+def plain_simhash(line: str, width: int = 5, seed: int = 0) -> int:
     data = line.encode()
-    grams = {int.from_bytes(data[place : place + 5], "little") for place in range(max(len(data) - 4, 1))}
+    places = range(max(len(data) - width + 1, 1))
+    grams = {int.from_bytes(data[place : place + width], "little") | seed << 8 * width for place in places}
     bits = mix(np.array(list(grams), np.uint64))[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)
     return sum(1 << bit for bit, votes in enumerate(bits.sum(axis=0).tolist()) if 2 * votes > len(grams))
 
@@ -36,11 +37,15 @@ def brute_force(texts: dict[int, str], similarity: float = 0.8, radius: int = 6)
     def normalised(line: str) -> str:
         return " ".join(re.findall(r"[a-z0-9À-῿]+", line.lower()))
 
+    def fingerprints(line: str) -> list[int]:
+        return [plain_simhash(line), *(plain_simhash(line, 3, seed) for seed in (1, 2) if len(line.encode()) <= 128)]
+
     lines = {normalised(line) for text in texts.values() for line in text.split("\n")} - {""}
     links = [
         (a, b)
-        for (a, ours), (b, theirs) in combinations([(line, plain_simhash(line)) for line in lines], 2)
-        if (ours ^ theirs).bit_count() <= radius and 1 - edit_distance(a, b) / max(len(a), len(b)) >= similarity
+        for (a, ours), (b, theirs) in combinations([(line, fingerprints(line)) for line in lines], 2)
+        if min((x ^ y).bit_count() for x, y in zip(ours, theirs)) <= radius
+        and 1 - edit_distance(a, b) / max(len(a), len(b)) >= similarity
     ]
     group_of, seen = lowest_connected(lines, links), set()
 
@@ -89,14 +94,14 @@ def test_odd_rows_have_the_stated_results(spread_out):
         (7, f"third\n{with_words_changed(long_line, 20, 0)}"),
     ]
     result = dedup_lines(documents(spread_out, rows))
-    assert tuples(result, "doc_id", "text", "lines_kept", "lines_removed", "digest") == [
-        (1, None, 0, 0, "in the way"),
-        (2, "", 0, 0, "in the way"),
-        (3, "Accept cookies\n\n---\nfirst\n", 2, 1, "in the way"),
-        (4, "---\n\nsecond", 1, 1, "in the way"),
-        (5, "", 0, 1, "in the way"),
-        (6, long_line, 1, 0, "in the way"),
-        (7, "third", 1, 1, "in the way"),
+    assert tuples(result, "doc_id", "text", "lines_removed", "emptied", "digest") == [
+        (1, None, 0, False, "in the way"),
+        (2, "", 0, False, "in the way"),
+        (3, "Accept cookies\n\n---\nfirst\n", 1, False, "in the way"),
+        (4, "---\n\nsecond", 1, False, "in the way"),
+        (5, "", 1, True, "in the way"),
+        (6, long_line, 0, False, "in the way"),
+        (7, "third", 1, False, "in the way"),
     ]
 
 
@@ -114,6 +119,13 @@ def test_a_crowd_of_variants_cut_into_tiles_gives_what_brute_force_gives(spark,
     assert sum("\n" in text for _, text in result) < 15
 
 
+def test_most_short_lines_with_one_changed_letter_are_found(spark):
+    texts = {2 * n + changes: with_words_changed(prose(12, n), changes, n) for n in range(200) for changes in (0, 1)}
+    result = tuples(dedup_lines(documents(spark, texts.items())), "doc_id", "text")
+    assert result == brute_force(texts)
+    assert sum(not text for _, text in result) > 0.8 * 200
+
+
 def test_the_sample_gives_what_brute_force_gives(spark, small_dir, small_texts):
     assert tuples(jobs.dedup_document_lines(spark, small_dir), "doc_id", "text") == brute_force(small_texts)
 

@@ -52,8 +52,10 @@ def _aligned(first: str, second: str) -> Iterator[tuple[str, str]]:
     """Both lines cut at matching anchors. The distances of the pieces add up to at least that of the whole."""
     done_first = done_second = 0
     for place in range(ANCHOR_STEP, len(first) - ANCHOR_LENGTH, ANCHOR_STEP):
-        furthest = done_second + 2 * (place - done_first) + ANCHOR_DRIFT
-        found = second.find(first[place : place + ANCHOR_LENGTH], done_second, furthest)
+        anchor, expected = first[place : place + ANCHOR_LENGTH], done_second + place - done_first
+        before = second.rfind(anchor, done_second, expected + ANCHOR_LENGTH)
+        after = second.find(anchor, expected, expected + place - done_first + ANCHOR_DRIFT)
+        found = before if after < 0 or (before >= 0 and expected - before <= after - expected) else after
         if found >= 0:
             yield first[done_first:place], second[done_second:found]
             done_first, done_second = place, found

@@ -23,11 +23,12 @@ from tillbook.llm.arrays import (
     hash_spans,
     mix,
     offsets_of,
+    owners,
     ranges,
     row_sums,
     run_offsets,
 )
-from tillbook.llm.batches import Columns, map_each_group, map_groups, map_slices, slices
+from tillbook.llm.batches import SLICE_BYTES, Columns, binary_array, map_groups, map_slices, slices
 from tillbook.llm.buckets import connecting_pairs, tiles
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.corpus import one_per_id, texts_of
@@ -38,31 +39,37 @@ from tillbook.sources.workspace import materialize
 
 # A line's features are its distinct runs of this many bytes.
 GRAM_BYTES = 5
+# One edit changes much of a short line, so it gets further fingerprints, of shorter runs, as further chances to match.
+SHORT_LINE_BYTES, SHORT_GRAM_BYTES = 128, 3
+FINGERPRINTS = ["fingerprint", "short_fingerprint_1", "short_fingerprint_2"]
 # Blocks are chosen so that a bucket is expected to hold at most this many lines: in the shuffle, and within a task.
 SHUFFLED_BUCKET, COMPARED_BUCKET = 1 << 18, 128
 MAX_AGREEING_BLOCKS = 5
 # Lines that are verified together are cut into slices of this weight. A line weighs its bytes and a bit more.
 VERIFIED_BYTES, LINE_OVERHEAD = 1 << 22, 1 << 10
 
+PLACE = ["doc_id", "line_no"]
+
 
 def dedup_lines(documents: DataFrame, similarity: float = 0.8, radius: int = 6) -> DataFrame:
-    """``documents`` with repeated lines taken out of ``text``, and their ``lines_kept`` and ``lines_removed``.
+    """``documents`` without repeated lines in ``text``, with ``lines_removed`` and whether that ``emptied`` them.
 
     Lines end at a line feed. They are compared in lower case, without punctuation and with single spaces. Two are
-    linked if their fingerprints differ in at most ``radius`` bits and their edit similarity is at least
+    linked if one of their fingerprints differs in at most ``radius`` bits and their edit similarity is at least
     ``similarity``. In a connected group, the occurrence with the lowest ``doc_id``, and then line number, stays.
+    A smaller radius finds fewer edited lines, but needs far fewer blocks where lines run into billions.
 
     Lines without a letter or digit always stay and are not counted. A null or empty text is unchanged, and lines and
     texts of any length are compared whole. Rows without an id are left out, and of rows that share one the greatest
-    text counts. Other columns pass through, unless the two counts replace them. No rows give no rows.
+    text counts. Other columns pass through, unless the two new ones replace them. No rows give no rows.
     """
     if not 0 <= radius < 16:
         raise ValueError("radius must be between 0 and 15 bits")
     documents = one_per_id(documents, "doc_id", "text")
     texts = texts_of(documents)
-    schema = "doc_id long, line_no int, digest long, fingerprint long, length int"
+    schema = f"doc_id long, line_no int, doc_lines int, digest long, length int, {' long, '.join(FINGERPRINTS)} long"
     occurrences = materialize(map_slices(texts, "text", _occurrences, schema))
-    first = F.min(F.struct("doc_id", "line_no", "fingerprint", "length")).alias("first")
+    first = F.min(F.struct("doc_id", "line_no", "length", *FINGERPRINTS)).alias("first")
     lines = occurrences.groupBy("digest").agg(first, F.count("*").alias("copies"))
     lines = materialize(lines.select("digest", "copies", "first.*"))
 
@@ -71,28 +78,33 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, radius: int = 6)
     return _without(documents, _surplus(occurrences, lines, groups))
 
 
-def simhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def simhash(data: np.ndarray, offsets: np.ndarray, gram_bytes: int = GRAM_BYTES, seed: int = 0) -> np.ndarray:
     """Per line, none of them empty, the bits that most of its features' hashes have. A short line is one feature."""
     starts, lengths = offsets[:-1], np.diff(offsets)
-    grams = eight_bytes_at(data)[:-1] & LOW_BYTES[GRAM_BYTES]
-    grams[starts] &= LOW_BYTES[np.minimum(lengths, GRAM_BYTES)]
+    grams = eight_bytes_at(data)[:-1] & LOW_BYTES[gram_bytes]
+    grams[starts] &= LOW_BYTES[np.minimum(lengths, gram_bytes)]
     # A gram that runs past the end of its line is replaced by the line's first, and so adds nothing.
-    for from_end in range(1, GRAM_BYTES):
+    for from_end in range(1, gram_bytes):
         grams[np.maximum(offsets[1:] - from_end, starts)] = grams[starts]
-    line_marks = np.arange(len(offsets), dtype=np.uint64) << np.uint64(8 * GRAM_BYTES)
-    features = distinct(grams | np.repeat(line_marks[:-1], lengths))
+    line_marks = np.arange(len(offsets), dtype=np.uint64) << np.uint64(8 * gram_bytes)
+    grams |= np.repeat(line_marks[:-1], lengths)
+    features = distinct(grams)
     bounds = np.searchsorted(features, line_marks)
-    hashes = mix(features & LOW_BYTES[GRAM_BYTES])
+    features &= LOW_BYTES[gram_bytes]
+    features |= np.uint64(seed << 8 * gram_bytes)
+    return np.packbits(2 * _bit_votes(mix(features), bounds) > np.diff(bounds)[:, None]).view("<u8")
+
 
-    # Eight bit positions are counted at once in the bytes of one number, over up to 255 features at a time.
+def _bit_votes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per row and bit, how many hashes have it. The bytes of one number count eight bits, of 255 hashes at a time."""
     spans = -(-np.diff(bounds) // 255)
     span_starts = np.repeat(bounds[:-1], spans) + 255 * ranges(0, spans)
-    lanes = np.empty((len(span_starts), 8), np.uint64)
+    counters, bits = np.empty((len(span_starts), 8), np.uint64), np.empty_like(hashes)
     for shift in range(8):
-        lanes[:, shift] = np.add.reduceat(hashes & np.uint64(0x0101010101010101), span_starts)
+        np.bitwise_and(hashes, np.uint64(0x0101010101010101), out=bits)
+        counters[:, shift] = np.add.reduceat(bits, span_starts)
         hashes >>= np.uint64(1)
-    votes = row_sums(lanes.view(np.uint8).astype(np.int32), offsets_of(spans))
-    return np.packbits(2 * votes > np.diff(bounds)[:, None]).view("<u8")
+    return row_sums(counters.view(np.uint8).astype(np.int32), offsets_of(spans))
 
 
 def block_masks(bits: Sequence[int], radius: int, rows: int, bucket_rows: int) -> np.ndarray:
@@ -109,37 +121,50 @@ def block_masks(bits: Sequence[int], radius: int, rows: int, bucket_rows: int) -
 
 
 def _occurrences(batch: pa.RecordBatch) -> Columns:
+    """Every line that is not empty once normalised, with the number of such lines in its document."""
     lines = pc.split_pattern(batch["text"], "\n")
     counts = lines.value_lengths().to_numpy()
-    parts = slices([pa.record_batch({"line": lines.flatten()})], "line")
-    lengths, digests, fingerprints = map(np.concatenate, zip(*(_describe(part["line"]) for part in parts)))
+    parts = slices([pa.record_batch({"line": lines.flatten()})], "line", 2 * SLICE_BYTES)
+    lengths, hashes = map(np.hstack, zip(*(_describe(part["line"]) for part in parts)))
+    document, filled = owners(counts)[lengths > 0], lengths[lengths > 0]
+    digests, fingerprints, *further = hashes.view(np.int64)
     return {
-        "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts)[lengths > 0],
+        "doc_id": batch["doc_id"].take(document),
         "line_no": ranges(0, counts)[lengths > 0],
-        "digest": digests.view(np.int64),
-        "fingerprint": fingerprints.view(np.int64),
-        "length": lengths[lengths > 0],
-    }
+        "doc_lines": np.bincount(document)[document],
+        "digest": digests,
+        "length": filled,
+    } | dict(zip(FINGERPRINTS, [fingerprints, *(pa.array(row, mask=filled > SHORT_LINE_BYTES) for row in further)]))
 
 
-def _describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The normalised length of every line, and the hash and fingerprint of those that are not empty."""
+def _describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The normalised length of every line; and a column with the digest and fingerprints of each that has one."""
     data, offsets = plain_words(lines).joined()
     filled = distinct(offsets)
-    return np.diff(offsets), hash_spans(data, filled[:-1], np.diff(filled)), simhash(data, filled)
+    starts, lengths = filled[:-1], np.diff(filled)
+    hashes = np.zeros((1 + len(FINGERPRINTS), len(starts)), np.uint64)
+    hashes[:2] = hash_spans(data, starts, lengths), simhash(data, filled)
+    short = lengths <= SHORT_LINE_BYTES
+    short_lines = data[ranges(starts[short], lengths[short])], offsets_of(lengths[short])
+    for seed in range(1, len(FINGERPRINTS)):
+        hashes[1 + seed, short] = simhash(*short_lines, SHORT_GRAM_BYTES, seed)
+    return np.diff(offsets), hashes
 
 
 def _hamming_clusters(lines: DataFrame, radius: int) -> DataFrame:
-    """Clusters of lines, such that every two lines within ``radius`` are together in one of them."""
+    """Clusters of lines, such that every two lines within ``radius`` in some fingerprint are together in one."""
     masks = block_masks(range(64), radius, lines.count(), SHUFFLED_BUCKET)
-    blocked = lines.select("*", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
-    members = blocked.withColumn("bucket", F.expr("xxhash64(block, fingerprint & mask)"))
+    members = (
+        lines.select("doc_id", "line_no", "length", F.posexplode(F.array(*FINGERPRINTS)).alias("kind", "fingerprint"))
+        .where(F.isnotnull("fingerprint"))
+        .select("*", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
+        .withColumn("bucket", F.expr("xxhash64(kind, block, fingerprint & mask)"))
+    )
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * SHUFFLED_BUCKET)).alias("parts"))
     sized = lookup(members, materialize(sizes.where("parts > 1")), ["bucket"], "left")
     # The block's number leads the key, so a task meets the buckets of one block after another.
-    tiled = tiles(sized, "bucket", ["digest"], F.col("parts")).selectExpr(
-        "shiftleft(bigint(block), 48) | shiftrightunsigned(tile, 16) AS tile",
-        *("fingerprint", "doc_id", "line_no", "length"),
+    tiled = tiles(sized, "bucket", PLACE, F.col("parts")).selectExpr(
+        "shiftleft(bigint(block), 48) | shiftrightunsigned(tile, 16) AS tile", "fingerprint", *PLACE, "length"
     )
     schema = "cluster long, parts long, fingerprint long, doc_id long, line_no int"
     return map_groups(tiled, "tile", partial(_cluster_tiles, masks, radius), schema)
@@ -172,7 +197,7 @@ def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Col
 
     weights, heads = np.bincount(root, batch["length"].to_numpy() + LINE_OVERHEAD), root[rows]
     cluster = mix(mix(tile[heads] ^ doc_id[heads].view(np.uint64)) + line_no[heads].astype(np.uint64))
-    kept = {name: batch[name].take(rows) for name in ("fingerprint", "doc_id", "line_no")}
+    kept = {name: batch[name].take(rows) for name in ("fingerprint", *PLACE)}
     return kept | {"cluster": cluster.view(np.int64), "parts": np.ceil(weights[heads] / VERIFIED_BYTES).astype(int)}
 
 
@@ -181,44 +206,45 @@ def _within(radius: int, prints: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _verified_links(candidates: DataFrame, texts: DataFrame, similarity: float, radius: int) -> DataFrame:
-    place = ["doc_id", "line_no"]
-    all_lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    with_text = narrowed(all_lines, candidates, place).join(candidates, place)
-    tiled = tiles(with_text, "cluster", place, F.col("parts")).select("tile", "fingerprint", "line")
-    return map_each_group(tiled, "tile", partial(_spanning_links, similarity, radius), "a long, b long")
+    holders = narrowed(texts, candidates, ["doc_id"])
+    their_lines = holders.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    with_text = narrowed(their_lines, candidates, PLACE).join(candidates, PLACE)
+    tiled = tiles(with_text, "cluster", PLACE, F.col("parts")).select("tile", "fingerprint", "line")
+    return map_groups(tiled, "tile", partial(_spanning_links, similarity, radius), "a long, b long")
 
 
-def _spanning_links(similarity: float, radius: int, tile: pa.RecordBatch) -> Columns:
+def _spanning_links(similarity: float, radius: int, batch: pa.RecordBatch) -> Columns:
     """Grow one group at a time. A line that has joined is not verified again, so links stay fewer than lines."""
-    data, offsets = plain_words(tile["line"]).joined()
-    lines = [data[start:end].tobytes().decode() for start, end in pairwise(offsets)]
-    prints = tile["fingerprint"].to_numpy().view(np.uint64)
-    root = np.full(len(lines), -1)
-    for seed in range(len(lines)):
-        if root[seed] >= 0:
-            continue
-        root[seed], frontier = seed, [seed]
-        while frontier:
+    data, offsets = plain_words(batch["line"]).joined()
+    lines = binary_array(data, offsets).cast(pa.large_string()).to_pylist()
+    prints = batch["fingerprint"].to_numpy().view(np.uint64)
+    root = np.arange(len(lines))
+    for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
+        outside, frontier = np.arange(start, end), []
+        while len(outside):
+            if not frontier:
+                frontier, outside = [outside[0]], outside[1:]
             line = frontier.pop()
-            nearby = np.flatnonzero((root < 0) & _within(radius, prints, prints[line]))
-            joining = [other for other in nearby if are_similar(lines[line], lines[other], similarity)]
-            root[joining] = seed
-            frontier += joining
+            nearby = outside[_within(radius, prints[outside], prints[line])].tolist()
+            if joining := [other for other in nearby if are_similar(lines[line], lines[other], similarity)]:
+                root[joining] = root[line]
+                frontier, outside = frontier + joining, outside[root[outside] == outside]
     digests = hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
     return {"a": digests, "b": digests[root]}
 
 
 def _surplus(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per document with lines: their number, and the numbers of those that are not the first of their group."""
-    grouped = lines.join(groups.toDF("digest", "group"), "digest", "left").where("copies > 1 OR group IS NOT NULL")
-    repeated = materialize(grouped.select("digest", "group", F.struct("doc_id", "line_no").alias("first")))
-    linked = repeated.where("group IS NOT NULL")
+    """For each document that has any: the numbers of the lines that are not the first of their group."""
+    own_firsts = lines.select("digest", "copies", F.struct(*PLACE).alias("first"))
+    groups = groups.toDF("digest", "group")
+    linked = materialize(narrowed(own_firsts, groups, ["digest"]).join(groups, "digest"))
     group_firsts = lookup(linked.drop("first"), linked.groupBy("group").agg(F.min("first").alias("first")), ["group"])
-    firsts = repeated.where("group IS NULL").unionByName(group_firsts).drop("group")
+    claims = own_firsts.where("copies > 1").unionByName(group_firsts.drop("group"))
+    firsts = materialize(claims.groupBy("digest").agg(F.min("first").alias("first")))
 
-    judged = lookup(occurrences.select("doc_id", "line_no", "digest"), firsts, ["digest"], "left")
-    surplus = F.when(F.struct("doc_id", "line_no") != F.col("first"), F.col("line_no"))
-    return judged.groupBy("doc_id").agg(F.count("*").alias("counted"), F.collect_list(surplus).alias("surplus"))
+    repeated = narrowed(occurrences.select(*PLACE, "doc_lines", "digest"), firsts, ["digest"])
+    surplus = lookup(repeated, firsts, ["digest"]).where(F.struct(*PLACE) != F.col("first"))
+    return surplus.groupBy("doc_id").agg(F.max("doc_lines").alias("doc_lines"), F.expr("collect_list(line_no) surplus"))
 
 
 def _without(documents: DataFrame, surplus: DataFrame) -> DataFrame:
@@ -230,7 +256,7 @@ def _without(documents: DataFrame, surplus: DataFrame) -> DataFrame:
     row = (
         F.col("row")
         .withField("text", F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text")))
-        .withField("lines_kept", F.coalesce("counted", F.lit(0)) - removed)
         .withField("lines_removed", removed)
+        .withField("emptied", removed.eqNullSafe(F.col("doc_lines")))
     )
     return split.select(row.alias("row")).select("row.*")
