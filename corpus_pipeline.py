@@ -35,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay. Rows without an id go, and of rows that share one the greatest text stays.
     """
-    cleaned = dedup_lines(docs.select(COLUMNS)).where("lines_kept > 0 OR lines_removed = 0")
+    cleaned = dedup_lines(docs.select(COLUMNS)).where("NOT emptied")
     n_chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(COLUMNS)
 
