@@ -207,17 +207,18 @@ class ContextMixingModel:
         give no rows.
         """
         is_common = F.col("n") > rarity_bound(self.windows, common_windows)
-        common = self._priced(self.windows.withColumn("asked", is_common))
+        common = self._priced(self.windows.withColumn("asked", is_common), self.shards)
         sums = sum_values(texts_of(documents), partial(_windows, order=self.work.orders[-1]), common, self.costs)
         return sums.selectExpr("doc_id", "n_keys AS n_bytes", "total AS bits", "total / n_keys AS bits_per_byte")
 
     def costs(self, windows: DataFrame) -> DataFrame:
         """For each distinct window in column ``key``, the bits that its last byte costs as ``value``."""
-        asked = windows.select("key").distinct().selectExpr("key", "0L AS n", "true AS asked")
-        return materialize(self._priced(self.windows.withColumn("asked", F.lit(False)).union(asked)).drop("n"))
+        asked = materialize(windows.select("key").distinct()).selectExpr("key", "0L AS n", "true AS asked")
+        shards = self.shards + asked.count() // WINDOWS_PER_SHARD
+        return materialize(self._priced(self.windows.withColumn("asked", F.lit(False)).union(asked), shards).drop("n"))
 
-    def _priced(self, windows: DataFrame) -> DataFrame:
-        return map_batches(_in_shards(windows, self.shards), self.work.price, "key long, n long, value double")
+    def _priced(self, windows: DataFrame, shards: int) -> DataFrame:
+        return map_batches(_in_shards(windows, shards), self.work.price, "key long, n long, value double")
 
 
 def _in_shards(windows: DataFrame, shards: int) -> DataFrame:

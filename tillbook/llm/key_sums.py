@@ -40,7 +40,9 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
                 keys, counts = keys[:0], counts[:0]
         yield {"key": keys.view(np.int64), "n": counts}
 
-    return map_batches(texts.select("text"), tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # A task's keys are distinct already, so they are shuffled without Spark trying to combine them first.
+    tallies = map_batches(texts.select("text"), tally, "key long, n long").repartition("key")
+    return tallies.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def rarity_bound(counts: DataFrame, limit: int) -> int:
