@@ -111,6 +111,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Batches, rows: int) -> Batches:
+    """The same rows in batches of ``rows`` each, and one of the rest."""
+    waiting, held = [], 0
+    for batch in batches:
+        while held + batch.num_rows >= rows:
+            yield pa.concat_batches([*waiting, batch.slice(0, rows - held)])
+            batch, waiting, held = batch.slice(rows - held), [], 0
+        waiting.append(batch)
+        held += batch.num_rows
+    if held:
+        yield pa.concat_batches(waiting)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, and its rows' offsets in them. Null is empty."""
     values = values.cast(pa.large_binary())
@@ -123,7 +136,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each row's values as their raw bytes."""
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    data = np.ascontiguousarray(values).view(np.uint8)
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import run_offsets
+from tillbook.llm.arrays import GOLDEN, LOW_BYTES, run_offsets
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 AreClose = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -28,6 +28,12 @@ def tiles(members: DataFrame, bucket: str, member: Sequence[str], parts: Column)
     return paired.withColumns({"tile": tile, "side": F.expr("int(sign(_own - _other))")}).drop("_own", "_other")
 
 
+def grouping(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted 32-bit hashes of the keys, and the row of each. Faster than an argsort; a collision only adds pairs."""
+    ordered = np.sort(keys * GOLDEN & ~LOW_BYTES[4] | np.arange(len(keys), dtype=np.uint64))
+    return ordered >> np.uint64(32), (ordered & LOW_BYTES[4]).view(np.int64)
+
+
 def connecting_pairs(keys: np.ndarray, values: np.ndarray, are_close: AreClose) -> Pairs:
     """Pairs of rows with equal keys and close values: enough of them to connect what all such pairs would.
 
@@ -35,7 +41,8 @@ def connecting_pairs(keys: np.ndarray, values: np.ndarray, are_close: AreClose)
     """
     bounds = run_offsets(keys)
     sizes = np.diff(bounds)
-    yield from _side_by_side(keys, values, np.repeat(np.where(sizes <= SMALL_BUCKET, sizes, 0), sizes), are_close)
+    small_sizes = np.where(sizes <= SMALL_BUCKET, sizes, 0).astype(np.int16)
+    yield from _side_by_side(keys, values, np.repeat(small_sizes, sizes), are_close)
     for start, size in zip(bounds[:-1][sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
         yield from _by_growing(np.arange(start, start + size), values, are_close)
 
@@ -44,8 +51,8 @@ def _side_by_side(keys: np.ndarray, values: np.ndarray, bucket_size: np.ndarray,
     """Compare every row with the next, then with the one after that, and so on, in all buckets at once."""
     rows = np.arange(len(keys))
     for gap in range(1, bucket_size.max(initial=0)):
-        if gap.bit_count() == 1:
-            left = np.flatnonzero(bucket_size > gap)
+        if gap.bit_count() <= 2 and 2 * np.count_nonzero(unfinished := bucket_size > gap) < len(rows):
+            left = np.flatnonzero(unfinished)
             keys, values, rows, bucket_size = (column.take(left, -1) for column in (keys, values, rows, bucket_size))
         found = np.flatnonzero(are_close(values[..., :-gap], values[..., gap:]))
         found = found[keys[found] == keys[found + gap]]

@@ -28,8 +28,19 @@ from tillbook.llm.arrays import (
     row_sums,
     run_offsets,
 )
-from tillbook.llm.batches import SLICE_BYTES, Columns, binary_array, map_groups, map_slices, slices
-from tillbook.llm.buckets import connecting_pairs, tiles
+from tillbook.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    Columns,
+    binary_array,
+    flat_bytes,
+    gathered,
+    map_batches,
+    map_groups,
+    map_slices,
+    slices,
+)
+from tillbook.llm.buckets import connecting_pairs, grouping, tiles
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.corpus import one_per_id, texts_of
 from tillbook.llm.edit_distance import are_similar
@@ -48,7 +59,8 @@ MAX_AGREEING_BLOCKS = 5
 # Lines that are verified together are cut into slices of this weight. A line weighs its bytes and a bit more.
 VERIFIED_BYTES, LINE_OVERHEAD = 1 << 22, 1 << 10
 
-PLACE = ["doc_id", "line_no"]
+PLACE, BUCKET = ["doc_id", "line_no"], ["kind", "block", "bits"]
+MEMBER = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("length", "<i4")])
 
 
 def dedup_lines(documents: DataFrame, similarity: float = 0.8, radius: int = 6) -> DataFrame:
@@ -154,25 +166,39 @@ def _describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _hamming_clusters(lines: DataFrame, radius: int) -> DataFrame:
     """Clusters of lines, such that every two lines within ``radius`` in some fingerprint are together in one."""
     masks = block_masks(range(64), radius, lines.count(), SHUFFLED_BUCKET)
-    members = (
-        lines.select("doc_id", "line_no", "length", F.posexplode(F.array(*FINGERPRINTS)).alias("kind", "fingerprint"))
-        .where(F.isnotnull("fingerprint"))
-        .select("*", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
-        .withColumn("bucket", F.expr("xxhash64(kind, block, fingerprint & mask)"))
-    )
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * SHUFFLED_BUCKET)).alias("parts"))
-    sized = lookup(members, materialize(sizes.where("parts > 1")), ["bucket"], "left")
+    kinds = lines.select(F.posexplode(F.array(*FINGERPRINTS)).alias("kind", "fingerprint")).dropna()
+    blocks = kinds.select("*", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
+    sizes = blocks.groupBy("kind", "block", F.expr("fingerprint & mask AS bits")).count()
+    oversized = sizes.select(*BUCKET, F.ceil(F.col("count") / (2 * SHUFFLED_BUCKET)).alias("parts")).where("parts > 1")
+
+    schema = "kind int, block int, bits long, members binary"
+    parcels = map_batches(lines.drop("digest", "copies"), partial(_parcels, masks), schema)
+    sized = lookup(parcels, materialize(oversized), BUCKET, "left").withColumn("bucket", F.struct(*BUCKET))
     # The block's number leads the key, so a task meets the buckets of one block after another.
-    tiled = tiles(sized, "bucket", PLACE, F.col("parts")).selectExpr(
-        "shiftleft(bigint(block), 48) | shiftrightunsigned(tile, 16) AS tile", "fingerprint", *PLACE, "length"
-    )
+    tile = "shiftleft(bigint(block), 48) | shiftrightunsigned(tile, 16) AS tile"
+    tiled = tiles(sized, "bucket", ["members"], F.col("parts")).selectExpr(tile, "members")
     schema = "cluster long, parts long, fingerprint long, doc_id long, line_no int"
     return map_groups(tiled, "tile", partial(_cluster_tiles, masks, radius), schema)
 
 
+def _parcels(masks: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    """Every line once per fingerprint and block. A task's lines for one bucket travel together as one row."""
+    for batch in gathered(batches, SHUFFLED_BUCKET):
+        for kind, name in enumerate(FINGERPRINTS):
+            lines = batch.select([name, *PLACE, "length"]).drop_null()
+            members = np.rec.fromarrays([column.to_numpy() for column in lines.columns], MEMBER)
+            for block, mask in enumerate(masks.view(np.int64)):
+                ordered = members.take(np.argsort(members["fingerprint"] & mask))
+                bounds = run_offsets(bits := ordered["fingerprint"] & mask)
+                labels = {"kind": np.full(len(bounds) - 1, kind), "block": np.full(len(bounds) - 1, block)}
+                yield labels | {"bits": bits[bounds[:-1]], "members": binary_array(ordered, bounds)}
+
+
 def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Columns:
-    tile, prints = (batch[name].to_numpy().view(np.uint64) for name in ("tile", "fingerprint"))
-    doc_id, line_no = batch["doc_id"].to_numpy(), batch["line_no"].to_numpy()
+    data, offsets = flat_bytes(batch["members"])
+    members = data.view(MEMBER)
+    tile = np.repeat(batch["tile"].to_numpy().view(np.uint64), np.diff(offsets) // MEMBER.itemsize)
+    prints, doc_id, line_no = (members[name].astype(np.uint64) for name in ("fingerprint", *PLACE))
     block = (tile >> np.uint64(48)).view(np.int64)
 
     def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -181,11 +207,9 @@ def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Col
             other_bits = [bit for bit in range(64) if not int(masks[block[start]]) >> bit & 1]
             largest = np.diff(run_offsets(tile[start:end])).max()
             for mask in block_masks(other_bits, radius, largest, COMPARED_BUCKET):
-                keys = tile[start:end] ^ (prints[start:end] & mask)
-                order = np.argsort(keys)
-                rows = start + order
-                for left, right in connecting_pairs(keys[order], prints[rows], partial(_within, radius)):
-                    yield rows[left], rows[right]
+                keys, rows = grouping(tile[start:end] ^ (prints[start:end] & mask))
+                for left, right in connecting_pairs(keys, prints[start:].take(rows), partial(_within, radius)):
+                    yield start + rows[left], start + rows[right]
 
     root = lowest_linked(len(tile), pairs())
     varying = np.zeros_like(prints)
@@ -195,9 +219,9 @@ def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Col
     for earlier, mask in enumerate(masks):
         rows = rows[(block[rows] <= earlier) | (varying[root[rows]] & mask != 0)]
 
-    weights, heads = np.bincount(root, batch["length"].to_numpy() + LINE_OVERHEAD), root[rows]
-    cluster = mix(mix(tile[heads] ^ doc_id[heads].view(np.uint64)) + line_no[heads].astype(np.uint64))
-    kept = {name: batch[name].take(rows) for name in ("fingerprint", *PLACE)}
+    weights, heads = np.bincount(root, members["length"] + LINE_OVERHEAD), root[rows]
+    cluster = mix(mix(tile[heads] ^ doc_id[heads]) + line_no[heads])
+    kept = {name: members[name][rows] for name in ("fingerprint", *PLACE)}
     return kept | {"cluster": cluster.view(np.int64), "parts": np.ceil(weights[heads] / VERIFIED_BYTES).astype(int)}
 
 
