@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -63,17 +64,19 @@ def search_shards(
     prepare_session(sharded.sparkSession)
     schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
 
-    def run(points: pa.Table, block: pa.Table) -> pa.Table:
+    def run(meeting: pa.Table) -> pa.Table:
+        points, block = meeting.filter(pc.invert(meeting["is_query"])), meeting.filter(meeting["is_query"])
         found = search(points, block) if points.num_rows and block.num_rows else ([], [], [])
         return pa.table(list(found), schema=to_arrow_schema(schema))
 
-    points = sharded.where(F.col("shard").between(shards[0], shards[-1])).withColumn("block", _each(0, blocks - 1))
-    asked = queries.withColumn("block", part_of(blocks)).withColumn("shard", _each(shards[0], shards[-1]))
-    # A meeting is much work on few bytes, so adaptive execution must not put many into one task.
-    meeting = (F.col("shard").cast("long") * blocks + F.col("block")).alias("meeting")
+    searched = sharded.where(F.col("shard").between(shards[0], shards[-1]))
+    searched = searched.select("*", _each(0, blocks - 1).alias("block"), F.lit(False).alias("is_query"))
+    asked = queries.withColumns({"block": part_of(blocks), "is_query": F.lit(True)})
+    meetings = searched.unionByName(asked.withColumn("shard", _each(shards[0], shards[-1])), allowMissingColumns=True)
+    # A meeting is much work on few bytes, so they are dealt to tasks in turn rather than by hash and size.
     tasks = min(len(shards) * blocks, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sides = [side.select("*", meeting).repartition(tasks, "meeting").groupBy("meeting") for side in (points, asked)]
-    return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
+    dealt = meetings.withColumn("task", F.expr(f"int((bigint(shard) * {blocks} + block) % {tasks})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "shard", "block").applyInArrow(run, schema)
 
 
 def best_per_query(found: DataFrame, k: int) -> DataFrame:
