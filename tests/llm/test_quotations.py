@@ -66,5 +66,24 @@ def test_deep_threads_long_texts_and_a_common_opening(spark):
     ]
 
 
+def test_a_whole_quote_finds_its_message_unless_it_is_short_enough_to_be_chance(spread_out):
+    first, second = f"{prose(30, 1)}.", f"{prose(10, 2)}."
+    rewrapped = textwrap.indent(textwrap.fill(f"{first} {second}".upper(), 40), "> ")
+    rows = [
+        (1, "user", f"{first} {second}"),
+        (2, "user", f"{first}\n\n{second}"),
+        (3, "user", f"{first} I pasted that from elsewhere."),
+        (4, "user", f"{rewrapped}\nAll of it: the later of two equal messages."),
+        (5, "user", f"> {first}\nOnly a part: the last to say it."),
+        (6, "user", f"{first} {second}"),
+        (7, "user", "Thanks."),
+        (8, "user", "Thanks. I will try that."),
+        (9, "user", "> Thanks.\nYou are welcome."),
+        (10, "user", f"> ...\n>> {first} {second}\nThe outer quote has no words."),
+    ]
+    parents = tuples(linked(spread_out, rows), "message_id", "parent_id")
+    assert parents == [(n, {4: 2, 5: 3, 9: 8, 10: 6}.get(n)) for n in range(1, 11)]
+
+
 def test_no_messages_give_no_rows(spark):
     assert linked(spark, []).collect() == []

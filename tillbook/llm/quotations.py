@@ -1,12 +1,14 @@
 """Rebuilding conversations from messages that quote each other, as in mail and forums.
 
-A message is parsed into its own text and what it quotes, level by level. Passages are hashed by the sentence and
-normalised, so a quote is recognised when it was shortened or wrapped anew. Each quoted sentence votes for the
-message that last said it, the votes name each reply's parent, and pointer doubling finds its thread.
+A message is parsed into its own text and what it quotes, level by level. Passages are normalised and hashed, so a
+quote is recognised when it was wrapped anew. Most replies quote a whole message, and one hash finds it. Other quotes
+are hashed by the sentence, and each sentence votes for the message that last said it. That names each reply's
+parent, and pointer doubling finds its thread. Only hashes are stored, and quoted text is never shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -14,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import hash_spans, offsets_of
-from tillbook.llm.batches import Columns, list_array, map_slices
+from tillbook.llm.arrays import hash_spans, owners
+from tillbook.llm.batches import Columns, map_slices
 from tillbook.llm.corpus import one_per_id, valid_text
 from tillbook.llm.words import plain_words
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, narrowed
 from tillbook.operators.ordering import running_totals, with_position
 from tillbook.sources.workspace import materialize
 
@@ -28,7 +30,12 @@ ATTRIBUTION = re.compile(r"\b(wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
 CHAT_TURN = "<|%s|>\n%s<|end|>\n"
-PASSAGES = "array<struct<level: int, digest: long, size: long>>"
+# A shorter quote, such as "Thanks.", may equal the whole of an unrelated message by chance.
+TELLING_BYTES = 64
+
+# Lines or passages, each with its depth of quotation.
+Levelled = list[tuple[int, str]]
+Splitter = Callable[[Levelled], Iterator[tuple[int, str]]]
 
 
 def link_quotations(messages: DataFrame, min_share: float = 0.25, template: str = CHAT_TURN) -> DataFrame:
@@ -38,27 +45,26 @@ def link_quotations(messages: DataFrame, min_share: float = 0.25, template: str
     always follows its parent), ``message_id``, ``parent_id``, ``depth``, ``role``, ``text`` without quotes and their
     attribution lines, and ``chat``, which is role and text in ``template``. A thread is never held in one row or task.
 
-    The parent is the earlier message that wrote most of the quoted text, and at least ``min_share`` of it, at the
-    outermost level for which there is one; so a reply to a lost message attaches to its grandparent. Ties go to the
-    later message, as does a sentence that several wrote.
+    If the outermost quote has at least ``TELLING_BYTES`` and is all that an earlier message wrote, that message is the
+    parent. Otherwise it is the earlier message that wrote most of the quoted text, and at least ``min_share`` of it,
+    at the outermost level for which there is one; so a reply to a lost message attaches to its grandparent. Ties go
+    to the later message, as does a passage that several wrote.
 
     A message with a null or empty text, or whose quotes match nothing, opens a thread. A null role is written as
     'unknown' in ``chat``. Texts of any length are parsed whole. Rows without an id are left out, and of rows that
     share one the greatest text counts. Other columns are ignored, and no rows give no rows.
     """
     named = one_per_id(messages.select(F.col("message_id").cast("long"), "role", valid_text()), "message_id", "text")
-    parsed = map_slices(named, "text", _parse, f"message_id long, role string, text string, passages {PASSAGES}")
-    parsed = materialize(parsed)
-
-    replies = parsed.select("message_id").join(_parents(parsed, min_share), "message_id", "left")
+    replies = _parents(named, min_share)
     turns = with_position(_threads(replies), ["depth", "message_id"], "place", by=["thread_id"])
     chat = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("chat")
     turn = (F.col("place") - 1).alias("turn")
-    placed = parsed.join(turns, "message_id")
+    unquoted = map_slices(named, "text", _without_quotes, "message_id long, role string, text string")
+    placed = unquoted.join(turns.hint("shuffle_hash"), "message_id")
     return placed.select("thread_id", turn, "message_id", "parent_id", "depth", "role", "text", chat)
 
 
-def quote_levels(text: str) -> list[tuple[int, str]]:
+def quote_levels(text: str) -> Levelled:
     """Each line's depth of quotation and its content, leaving out the lines that only introduce a quote."""
     lines = []
     for line in text.split("\n"):
@@ -73,40 +79,63 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return [line for place, line in enumerate(lines) if place not in introductions]
 
 
-def _sentences(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str]]:
-    """A paragraph's lines are joined first, so it does not matter where they were broken."""
+def _text_at(lines: Levelled, wanted: int) -> str:
+    return "\n".join(content for level, content in lines if level == wanted).strip()
+
+
+def _without_quotes(batch: pa.RecordBatch) -> Columns:
+    texts = [_text_at(quote_levels(text), 0) for text in batch["text"].to_pylist()]
+    return {"message_id": batch["message_id"], "role": batch["role"], "text": texts}
+
+
+def _own_text_and_outermost_quote(lines: Levelled) -> Iterator[tuple[int, str]]:
+    yield 0, _text_at(lines, 0)
+    if outermost := min((level for level, content in lines if level and content.strip()), default=0):
+        yield outermost, _text_at(lines, outermost)
+
+
+def _sentences(lines: Levelled, quoted: bool) -> Iterator[tuple[int, str]]:
+    """The quoted or the own sentences. A paragraph's lines are joined first, so it does not matter where they broke."""
     for (level, is_written), paragraph in groupby(lines, lambda line: (line[0], bool(line[1].strip()))):
-        if is_written:
+        if is_written and (level > 0) == quoted:
             for sentence in SENTENCE_END.split(" ".join(content for _, content in paragraph)):
                 yield level, sentence
 
 
-def _parse(batch: pa.RecordBatch) -> Columns:
-    parsed = [quote_levels(text) for text in batch["text"].to_pylist()]
-    found = [list(_sentences(lines)) for lines in parsed]
-    levels = pa.array([level for sentences in found for level, _ in sentences], pa.int32())
-    wording = pa.array([sentence for sentences in found for _, sentence in sentences], pa.string())
+def _hash_passages(split: Splitter, batch: pa.RecordBatch) -> Columns:
+    found = [list(split(quote_levels(text))) for text in batch["text"].to_pylist()]
+    wording = pa.array([passage for passages in found for _, passage in passages], pa.string())
     data, offsets = plain_words(wording).joined()
-    digests = hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
-    passages = pa.StructArray.from_arrays([levels, digests, np.diff(offsets)], ["level", "digest", "size"])
     return {
-        "message_id": batch["message_id"],
-        "role": batch["role"],
-        "text": ["\n".join(content for level, content in lines if not level).strip() for lines in parsed],
-        "passages": list_array(passages, offsets_of(list(map(len, found)))),
+        "message_id": batch["message_id"].take(owners(list(map(len, found)))),
+        "level": [level for passages in found for level, _ in passages],
+        "digest": hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64),
+        "size": np.diff(offsets),
     }
 
 
-def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
-    """``message_id`` and ``parent_id`` of the messages that have a parent."""
-    passages = parsed.select("message_id", F.inline("passages")).where("size > 0")
-    # Counting the originals along (sentence, message) gives a quote the number of the last original before it. That
-    # is an as-of join by a range shuffle, so a sentence that a third of all messages hold spreads over many tasks.
-    order = ["digest", "message_id", F.desc("level")]
-    numbered = running_totals(passages, order, {"nth": F.expr("int(level = 0)")})
-    numbered = materialize(numbered.select("message_id", "level", "digest", "size", "nth"))
-    originals = numbered.where("level = 0").select("digest", "nth", F.col("message_id").alias("parent_id"))
-    votes = lookup(numbered.where("level > 0"), originals, ["digest", "nth"], "left")
+def _passages(messages: DataFrame, split: Splitter) -> DataFrame:
+    schema = "message_id long, level int, digest long, size long"
+    return map_slices(messages.select("message_id", "text"), "text", partial(_hash_passages, split), schema)
+
+
+def _parents(messages: DataFrame, min_share: float) -> DataFrame:
+    """Every ``message_id`` with its ``parent_id``, which is null if it has none."""
+    whole = materialize(_passages(messages, _own_text_and_outermost_quote))
+    traced = _traced_quotes(whole.where(F.col("size") >= TELLING_BYTES))
+    parents = materialize(traced.select("message_id", "parent_id").dropna())
+    others = materialize(whole.where("level > 0").select("message_id").join(parents, "message_id", "left_anti"))
+    if not others.isEmpty():
+        parents = parents.union(_voted_parents(messages, others, min_share))
+    return whole.where("level = 0").select("message_id").join(parents, "message_id", "left")
+
+
+def _voted_parents(messages: DataFrame, replies: DataFrame, min_share: float) -> DataFrame:
+    """``message_id`` and ``parent_id`` of those ``replies`` whose quoted sentences name a parent."""
+    quoted = _passages(narrowed(messages, replies, ["message_id"]), partial(_sentences, quoted=True))
+    quoted = materialize(quoted.where("size > 0").join(replies, "message_id", "left_semi"))
+    written = materialize(narrowed(_passages(messages, partial(_sentences, quoted=False)), quoted, ["digest"]))
+    votes = _traced_quotes(quoted.unionByName(written))
 
     matched = votes.repartition("message_id").groupBy("message_id", "level", "parent_id").agg(F.sum("size").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("message_id", "level"))
@@ -114,6 +143,17 @@ def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
     return eligible.groupBy("message_id").agg(F.expr("max_by(parent_id, struct(-level, n, parent_id)) AS parent_id"))
 
 
+def _traced_quotes(passages: DataFrame) -> DataFrame:
+    """The quoted passages, each with the last earlier message that wrote it as ``parent_id``, or null."""
+    # Counting the originals along (passage, message) gives a quote the number of the last original before it. That
+    # is an as-of join by a range shuffle, so a passage that a third of all messages hold spreads over many tasks.
+    order = ["digest", "message_id", F.desc("level")]
+    numbered = running_totals(passages, order, {"nth": F.expr("int(level = 0)")})
+    numbered = materialize(numbered.select("message_id", "level", "digest", "size", "nth"))
+    originals = numbered.where("level = 0").select("digest", "nth", F.col("message_id").alias("parent_id"))
+    return lookup(numbered.where("level > 0"), originals, ["digest", "nth"], "left")
+
+
 def _threads(replies: DataFrame) -> DataFrame:
     """Add ``thread_id`` and ``depth``. Each pass doubles how far up every message has looked."""
     state = materialize(
