@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from tests.comparing import assert_matches_sql, files_under, tuples
 from tests.datasets import BROKEN_LINES, frame
-from tillbook.plans.lake import events, sql
+from tillbook.plans.lake import events, layers, sql
 from tillbook.plans.lake.layers import Lake, batch_dates, run_day, run_lake
 from tillbook.sources.tables import read_table
 
@@ -79,6 +79,20 @@ def test_a_single_day_is_run_without_the_events_of_other_days(spark, tmp_path):
     assert tuples(lake.all_marts(), "mart", "label", "orders", "revenue") == [("channel_attr", "web", 2, 3)]
 
 
+def test_only_days_too_small_to_fill_their_files_are_shuffled_again(spread_out, tmp_path, monkeypatch):
+    texts, days = [line(str(number)) for number in range(40)], [MONDAY, TUESDAY]
+    lake = Lake(spread_out, str(tmp_path))
+    lake.land(lines_of(spread_out, dict.fromkeys(days, texts)))
+    lake.curate(lake.raw_lines(), days)
+    gathered = tuples(lake.curated.read())
+    assert len(lake.curated.read().inputFiles()) == len(days)
+
+    monkeypatch.setattr(layers, "RAW_BYTES_PER_FILE", 1)
+    lake.curate(lake.raw_lines(), days)
+    assert len(lake.curated.read().inputFiles()) > len(days)
+    assert tuples(lake.curated.read()) == gathered
+
+
 def test_marts_built_run_by_run_cover_all_days(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "order_events")
     days = batch_dates(lines)

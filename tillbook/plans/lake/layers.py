@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import amount, or_zero
+from tillbook.operators.joins import estimated_bytes
 from tillbook.operators.summaries import roll_up, row_counts, union_all
 from tillbook.plans.lake import events, marts
 from tillbook.session import run_together
@@ -22,11 +23,20 @@ log = logging.getLogger(__name__)
 # A raw file has one "<line_id><tab><line>" per row, so tabs and line breaks inside a line are percent-encoded.
 _ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"))
 
+# A curated file is large enough if it comes from this much raw text.
+RAW_BYTES_PER_FILE = 64 << 20
+
 
 def _replaced(text: Column, pairs: Collection[tuple[str, str]]) -> Column:
     return reduce(lambda result, pair: F.replace(result, F.lit(pair[0]), F.lit(pair[1])), pairs, text)
 
 
+def _would_scatter(lines: DataFrame, days: Collection[date]) -> bool:
+    """Every task writes a file for every day. Only if those would be small is a second shuffle, by day, worthwhile."""
+    files = len(days) * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return len(days) > 1 and estimated_bytes(lines) < files * RAW_BYTES_PER_FILE
+
+
 def batch_dates(lines: DataFrame) -> list[date]:
     """The days on which these lines arrived."""
     return sorted(row.batch_date for row in lines.select("batch_date").distinct().collect())
@@ -65,8 +75,7 @@ class Lake:
         """Replace these days' curated events and rejected lines with those in ``lines``, parsing each line once."""
         with cached(events.parse(lines)) as parsed:
             kept, set_aside = events.curated(parsed), events.rejected(parsed).hint("rebalance", "batch_date")
-            # Every task holds events of every day, and would otherwise write a small file for each.
-            kept = kept.hint("rebalance", "batch_date") if len(days) > 1 else kept
+            kept = kept.hint("rebalance", "batch_date") if _would_scatter(lines, days) else kept
             arrived = parsed.count()
             writes = [partial(self.curated.replace, kept, days), partial(self.rejected.replace, set_aside, days)]
             run_together(self.spark, writes)
