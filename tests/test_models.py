@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import exported, files_under, report_in, tuples
 from tests.datasets import frame
 from tillbook.operators import evaluation
-from tillbook.operators.learning import ModelFolder, random_split
+from tillbook.operators.learning import ModelFolder, random_split, with_stratified_split
 from tillbook.plans.churn import jobs as churn_jobs
 from tillbook.plans.churn import model as churn
 from tillbook.plans.etl import jobs as etl_jobs
@@ -48,6 +48,17 @@ def test_a_fifth_of_each_label_is_held_out(churn_model):
         assert abs(sizes[label, "test"] - (sizes[label, "test"] + sizes[label, "train"]) / 5) <= 0.5
 
 
+def test_strata_of_any_size_and_a_null_label_are_split_alike_however_partitioned(spark, spread_out):
+    rows = list(enumerate([0] * 53 + [1] * 2 + [None] * 10))
+    few, many = (
+        tuples(with_stratified_split(frame(session, "id long, label int", rows), "id", "label"))
+        for session in (spark, spread_out)
+    )
+    assert few == many
+    assert [row[:2] for row in few] == rows
+    assert Counter(label for _, label, split in few if split == "test") == {0: 11, None: 2}
+
+
 def test_the_churn_model_separates_held_out_subscribers(churn_model):
     held_out = tuples(churn_model.scored.where("split = 'test'"), "label", "churn_prob")
     confusion = Counter((label, int(score > 0.5)) for label, score in held_out)

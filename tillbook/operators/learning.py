@@ -56,10 +56,18 @@ def random_split(key: str, test_share: float = 0.2, seed: int = SEED) -> Column:
 def with_stratified_split(
     rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``: 'test' for a repeatable random ``test_share`` of each label's rows, to the nearest row."""
-    drawn = with_position(rows, [_shuffled(key, seed), key], "_draw", by=[label])
-    is_test = F.col("_draw") <= F.round(F.col("_draw_total") * test_share)
-    return drawn.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_draw", "_draw_total")
+    """Add ``split``: 'test' for a repeatable random ``test_share`` of each label's rows, to the nearest row.
+
+    Only the keys, which must be unique, are sorted, to find each label's last test draw. The rows stay where they are.
+    """
+    # Structs are equal when their nulls are, so a null label is a stratum too.
+    drawn = rows.withColumns({"_stratum": F.struct(label), "_draw": F.struct(_shuffled(key, seed), key)})
+    placed = with_position(drawn.select("_stratum", "_draw"), ["_draw"], "place", by=["_stratum"])
+    is_last = F.col("place") == F.round(F.col("place_total") * test_share)
+    last_draws = materialize(placed.where(is_last).selectExpr("_stratum", "_draw AS _last_test"))
+    split = F.when(F.col("_draw") <= F.col("_last_test"), "test").otherwise("train")
+    marked = lookup(drawn, last_draws, ["_stratum"], "left").withColumn("split", split)
+    return marked.drop("_stratum", "_draw", "_last_test")
 
 
 def _feature_vector(fills: Mapping[str, float]) -> Column:

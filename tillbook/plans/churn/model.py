@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +24,7 @@ from tillbook.operators.learning import (
 )
 from tillbook.plans.churn.inactivity import tenure_months
 from tillbook.plans.churn.profile import cancelled
+from tillbook.session import run_together
 from tillbook.sources.workspace import materialize
 
 CODES = {"plan": "plan_code", "region": "region_code", "channel": "channel_code"}
@@ -94,8 +95,9 @@ def train(
 ) -> ChurnModel:
     """Learn from 80% of those who stayed and of those who cancelled, and score everyone."""
     labelled = subscribers.withColumns({"label": flag(cancelled()), "tenure_months": tenure_months(as_of)})
-    codes = code_table(subscribers, CODES)
-    prepared = materialize(with_stratified_split(with_codes(labelled, CODES, codes), "customer_id", "label", seed=seed))
+    draw = partial(with_stratified_split, labelled, "customer_id", "label", seed=seed)
+    split, codes = run_together(subscribers.sparkSession, [draw, partial(code_table, subscribers, CODES)])
+    prepared = with_codes(split, CODES, codes)
     estimator = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     forest = fit_trees(estimator, prepared.where("split = 'train'"), "customer_id", FEATURES, "label")
     return ChurnModel(forest, codes, materialize(_with_predictions(forest, prepared)))
