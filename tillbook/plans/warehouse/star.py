@@ -94,12 +94,12 @@ class StarSchema:
         """
         self.load_dimensions(lines, customers, products)
         self.load_sales(lines, batch_id)
-        refresh(self.snapshot.table, self.fact, lambda facts: self.snapshot.summarize(_with_order_date(facts)))
 
         # The ranking is written last and notes the fact's version, so it also tells up to where keys were checked.
         changes = self.fact.changes_since(self.ranking.latest().source_version)
         rank = partial(analytics.product_performance, self.fact.read(), self.dimensions.product.read())
-        ranked, _ = run_together(self.spark, [rank, partial(require_passed, self.key_checks(changes.touched))])
+        check = partial(self._require_keys, self.tables.keys() - {snapshot.TABLE_NAME}, changes.touched)
+        ranked, *_ = run_together(self.spark, [rank, check, partial(self._refresh_snapshot, changes.touched)])
         self.ranking.append(ranked, replacing=self.ranking.partitions(), source_version=changes.version)
         self.publish_views(database)
 
@@ -160,20 +160,26 @@ class StarSchema:
         queries["vw_product_performance"] = views.table_query(self.ranking)
         views.publish(self.spark, self.root, queries, database)
 
-    def key_checks(self, months: Collection[str] | None = None) -> DataFrame:
-        """Check all primary, natural and foreign keys; in the facts, of all ``months`` (as yyyyMM) or some."""
-        rows = self._contents(months)
-        checks = [unique_key_check(rows[name], name, key) for name, keys in UNIQUE_KEYS.items() for key in keys]
-        for fact, targets in FOREIGN_KEYS.items():
-            parents = {column: rows[dimension] for column, dimension in targets.items()}
-            checks.append(fact_key_checks(rows[fact], fact, PRIMARY_KEYS[fact], parents))
+    def key_checks(self, months: Collection[str] | None = None, tables: Collection[str] | None = None) -> DataFrame:
+        """Check every key of all ``tables`` or some; in the facts, of all ``months`` (as yyyyMM) or some."""
+        checks = []
+        for name in sorted(self.tables if tables is None else tables):
+            rows = self.tables[name].read(months if name in FOREIGN_KEYS else None)
+            checks += [unique_key_check(rows, name, key) for key in UNIQUE_KEYS.get(name, [])]
+            if name in FOREIGN_KEYS:
+                parents = {column: self.tables[dimension].read() for column, dimension in FOREIGN_KEYS[name].items()}
+                checks.append(fact_key_checks(rows, name, PRIMARY_KEYS[name], parents))
         return union_all(checks)
 
     def row_counts(self) -> DataFrame:
-        return row_counts(self._contents(), "table_name")
+        return row_counts({name: table.read() for name, table in self.tables.items()}, "table_name")
+
+    def _require_keys(self, tables: Collection[str], months: Collection[str]) -> None:
+        require_passed(self.key_checks(months, tables))
 
-    def _contents(self, months: Collection[str] | None = None) -> dict[str, DataFrame]:
-        return {name: table.read(months if name in FOREIGN_KEYS else None) for name, table in self.tables.items()}
+    def _refresh_snapshot(self, unchecked_months: Collection[str]) -> None:
+        refresh(self.snapshot.table, self.fact, lambda facts: self.snapshot.summarize(_with_order_date(facts)))
+        self._require_keys([snapshot.TABLE_NAME], unchecked_months)
 
     def _load_from_lines(self, lines: DataFrame) -> None:
         """One pass over the lines finds their places, channels and years."""
