@@ -1,4 +1,7 @@
+import random
 import re
+from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -31,22 +34,29 @@ def plain_simhash(line: str, width: int = 5, seed: int = 0) -> int:
     return sum(1 << bit for bit, votes in enumerate(bits.sum(axis=0).tolist()) if 2 * votes > len(grams))
 
 
-def brute_force(texts: dict[int, str], similarity: float = 0.8, radius: int = 6) -> list[tuple[int, str]]:
-    """Compare every two distinct lines, then go through the documents in order."""
+def brute_force(texts: dict[int, str], similarity: float = 0.8) -> list[tuple[int, str]]:
+    """Compare every two distinct lines by edit similarity alone, then go through the documents in order."""
 
     def normalised(line: str) -> str:
         return " ".join(re.findall(r"[a-z0-9À-῿]+", line.lower()))
 
-    def fingerprints(line: str) -> list[int]:
-        return [plain_simhash(line), *(plain_simhash(line, 3, seed) for seed in (1, 2) if len(line.encode()) <= 128)]
+    @cache
+    def grams(line: str, width: int) -> set[str]:
+        counts = Counter(line[place : place + width] for place in range(len(line) - width + 1))
+        return {f"{gram}{copy}" for gram, count in counts.items() for copy in range(count)}
+
+    def are_linked(a: str, b: str) -> bool:
+        """An edit spoils at most ``width`` grams, so the bounds ahead of the distance lose no pair."""
+        longer = max(len(a), len(b))
+        edits = int((1 - similarity) * longer + 1e-9)
+        return (
+            abs(len(a) - len(b)) <= edits
+            and all(len(grams(a, width) & grams(b, width)) > longer - width * (edits + 1) for width in (3, 2))
+            and edit_distance(a, b) <= edits
+        )
 
     lines = {normalised(line) for text in texts.values() for line in text.split("\n")} - {""}
-    links = [
-        (a, b)
-        for (a, ours), (b, theirs) in combinations([(line, fingerprints(line)) for line in lines], 2)
-        if min((x ^ y).bit_count() for x, y in zip(ours, theirs)) <= radius
-        and 1 - edit_distance(a, b) / max(len(a), len(b)) >= similarity
-    ]
+    links = [(a, b) for a, b in combinations(lines, 2) if are_linked(a, b)]
     group_of, seen = lowest_connected(lines, links), set()
 
     def is_first(line: str) -> bool:
@@ -126,6 +136,35 @@ def test_most_short_lines_with_one_changed_letter_are_found(spark):
     assert sum(not text for _, text in result) > 0.8 * 200
 
 
+def test_lines_of_any_length_with_a_sixth_of_their_words_changed_are_found(spark):
+    texts = {}
+    for n in range(90):
+        words = prose([18, 48, 120][n // 30], n).split()
+        changes = len(words) // 6
+        places = random.Random(n).sample(range(len(words)), changes)
+        replaced = [prose(1, 1000 * n + place) if place in places else word for place, word in enumerate(words)]
+        edited = [replaced, words[changes:], [*words, prose(changes, 500 + n)]][n % 3]
+        texts |= {2 * n: " ".join(words), 2 * n + 1: " ".join(edited)}
+    result = tuples(dedup_lines(documents(spark, texts.items())), "doc_id", "text")
+    assert result == brute_force(texts)
+    assert sum(not text for _, text in result) > 80
+
+
+def test_all_similar_lines_of_a_few_letters_are_found_without_merging_clusters(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MERGED_SLICES", 0, raising=False)
+    texts = {1000: prose(60, 0), 1001: prose(69, 0)}
+    for n in range(150):
+        draw = random.Random(n)
+        letters = draw.choices("abcdefghijklmnopqrstuvwxyzé", k=5 + n % 15)
+        texts[2 * n] = "".join(letters)
+        for place in draw.sample(range(len(letters)), len(letters) // 5):
+            letters[place] = draw.choice(["", "ü", f"7{letters[place]}" if len(letters) < 15 else "7"])
+        texts[2 * n + 1] = "".join(letters)
+    result = tuples(dedup_lines(documents(spark, texts.items())), "doc_id", "text")
+    assert result == brute_force(texts)
+    assert sum(not text for _, text in result) == 151
+
+
 def test_the_sample_gives_what_brute_force_gives(spark, small_dir, small_texts):
     assert tuples(jobs.dedup_document_lines(spark, small_dir), "doc_id", "text") == brute_force(small_texts)
 

@@ -2,12 +2,13 @@
 
 Lines are normalised and equal ones collapse to one, so a line in a third of all documents costs no more than any
 other. Each distinct line gets a 64-bit SimHash. If two fingerprints differ in few bits, then by the pigeonhole
-principle they agree on some block of bits, so a join on the blocks finds all of them. Only those lines have their
-text fetched, to verify their edit similarity. Of every connected group of lines, the first occurrence stays.
+principle they agree on some block of bits, so a join on the blocks finds all of them. That reaches only lines with
+slight changes, so lines of every length also meet on the independent keys of ``line_keys``. Only lines that met have
+their text fetched, to verify their edit similarity. Of every connected group of lines, the first occurrence stays.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import (
+    GOLDEN,
     LOW_BYTES,
     distinct,
     eight_bytes_at,
@@ -44,32 +46,55 @@ from tillbook.llm.buckets import connecting_pairs, grouping, tiles
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.corpus import one_per_id, texts_of
 from tillbook.llm.edit_distance import are_similar
+from tillbook.llm.line_keys import (
+    DELETION_CHARACTERS,
+    KEYS_AT_ONCE,
+    MINHASHES,
+    SIGNATURE,
+    SKETCH_RADIUS,
+    SKETCH_WORDS,
+    allowed_edits,
+    deletion_keys,
+    signatures,
+    sketch_distance,
+)
 from tillbook.llm.words import plain_words
 from tillbook.operators.joins import lookup, narrowed
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, short_lived_shuffles
 
 # A line's features are its distinct runs of this many bytes.
 GRAM_BYTES = 5
-# One edit changes much of a short line, so it gets further fingerprints, of shorter runs, as further chances to match.
-SHORT_LINE_BYTES, SHORT_GRAM_BYTES = 128, 3
-FINGERPRINTS = ["fingerprint", "short_fingerprint_1", "short_fingerprint_2"]
 # Blocks are chosen so that a bucket is expected to hold at most this many lines: in the shuffle, and within a task.
 SHUFFLED_BUCKET, COMPARED_BUCKET = 1 << 18, 128
 MAX_AGREEING_BLOCKS = 5
+# So many MinHash fingerprints are shuffled at a time, in at least so many buckets of at most about so many lines.
+MINHASHES_PER_PASS, KEY_BUCKETS, KEY_BUCKET_LINES = 8, 512, 1 << 13
 # Lines that are verified together are cut into slices of this weight. A line weighs its bytes and a bit more.
 VERIFIED_BYTES, LINE_OVERHEAD = 1 << 22, 1 << 10
+# Overlapping clusters are verified as one if that takes at most this many slices, and otherwise each by itself.
+MERGED_SLICES = 4
 
-PLACE, BUCKET = ["doc_id", "line_no"], ["kind", "block", "bits"]
+PLACE, BUCKET = ["doc_id", "line_no"], ["block", "bits"]
 MEMBER = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("length", "<i4")])
+KEYED = np.dtype([("sketch", "<u8", SKETCH_WORDS), *MEMBER.descr[1:], ("key", "<u4")])
+# Two lines of a cluster are verified if their sketches are within the cluster's radius.
+CANDIDATES = "cluster long, parts long, radius int, sketch binary, doc_id long, line_no int, length int"
+
+# Well-mixed keys, the row of each, and the sketches of all rows.
+Keys = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+KeysOf = Callable[[pa.RecordBatch], Keys]
 
 
 def dedup_lines(documents: DataFrame, similarity: float = 0.8, radius: int = 6) -> DataFrame:
     """``documents`` without repeated lines in ``text``, with ``lines_removed`` and whether that ``emptied`` them.
 
     Lines end at a line feed. They are compared in lower case, without punctuation and with single spaces. Two are
-    linked if one of their fingerprints differs in at most ``radius`` bits and their edit similarity is at least
-    ``similarity``. In a connected group, the occurrence with the lowest ``doc_id``, and then line number, stays.
-    A smaller radius finds fewer edited lines, but needs far fewer blocks where lines run into billions.
+    linked if their edit similarity is at least ``similarity`` and the search brings them together. It always does if
+    their SimHashes differ in at most ``radius`` bits or, at a similarity of 0.8 or more, if both have under 20
+    characters. Other pairs are found by MinHash: nearly all where words were changed, added or dropped, but fewer
+    where over a tenth of the letters were changed one by one all along the line. In a connected group, the occurrence
+    with the lowest ``doc_id``, and then line number, stays. A smaller radius leaves more pairs to MinHash, but needs
+    far fewer blocks where lines run into billions.
 
     Lines without a letter or digit always stay and are not counted. A null or empty text is unchanged, and lines and
     texts of any length are compared whole. Rows without an id are left out, and of rows that share one the greatest
@@ -79,14 +104,16 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, radius: int = 6)
         raise ValueError("radius must be between 0 and 15 bits")
     documents = one_per_id(documents, "doc_id", "text")
     texts = texts_of(documents)
-    schema = f"doc_id long, line_no int, doc_lines int, digest long, length int, {' long, '.join(FINGERPRINTS)} long"
+    schema = "doc_id long, line_no int, doc_lines int, digest long, length int, fingerprint long"
     occurrences = materialize(map_slices(texts, "text", _occurrences, schema))
-    first = F.min(F.struct("doc_id", "line_no", "length", *FINGERPRINTS)).alias("first")
+    first = F.min(F.struct("doc_id", "line_no", "length", "fingerprint")).alias("first")
     lines = occurrences.groupBy("digest").agg(first, F.count("*").alias("copies"))
     lines = materialize(lines.select("digest", "copies", "first.*"))
 
-    candidates = materialize(_hamming_clusters(lines, radius))
-    groups = connected_components(_verified_links(candidates, texts, similarity, radius))
+    with short_lived_shuffles(documents.sparkSession):
+        candidates = materialize(_hamming_clusters(lines, radius)).unionByName(_key_clusters(texts, similarity))
+        links = materialize(_verified_links(candidates, texts, similarity))
+    groups = connected_components(links)
     return _without(documents, _surplus(occurrences, lines, groups))
 
 
@@ -134,71 +161,75 @@ def block_masks(bits: Sequence[int], radius: int, rows: int, bucket_rows: int) -
 
 def _occurrences(batch: pa.RecordBatch) -> Columns:
     """Every line that is not empty once normalised, with the number of such lines in its document."""
+    return _described_lines(batch, _with_simhash)
+
+
+def _described_lines(batch: pa.RecordBatch, describe: Callable[[np.ndarray, np.ndarray], Columns]) -> Columns:
+    """The place and digest of every line that is not empty once normalised, and what ``describe`` makes of it."""
     lines = pc.split_pattern(batch["text"], "\n")
     counts = lines.value_lengths().to_numpy()
-    parts = slices([pa.record_batch({"line": lines.flatten()})], "line", 2 * SLICE_BYTES)
-    lengths, hashes = map(np.hstack, zip(*(_describe(part["line"]) for part in parts)))
-    document, filled = owners(counts)[lengths > 0], lengths[lengths > 0]
-    digests, fingerprints, *further = hashes.view(np.int64)
+    filled, described = [], []
+    for part in slices([pa.record_batch({"line": lines.flatten()})], "line", 2 * SLICE_BYTES):
+        data, offsets = plain_words(part["line"]).joined()
+        filled.append(np.diff(offsets) > 0)
+        offsets = distinct(offsets)
+        digests = hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
+        described.append(pa.record_batch({"digest": digests, **describe(data, offsets)}))
+    kept, columns = np.hstack(filled), pa.concat_batches(described)
+    document = owners(counts)[kept]
     return {
         "doc_id": batch["doc_id"].take(document),
-        "line_no": ranges(0, counts)[lengths > 0],
+        "line_no": ranges(0, counts)[kept],
         "doc_lines": np.bincount(document)[document],
-        "digest": digests,
-        "length": filled,
-    } | dict(zip(FINGERPRINTS, [fingerprints, *(pa.array(row, mask=filled > SHORT_LINE_BYTES) for row in further)]))
+    } | dict(zip(columns.column_names, columns.columns))
 
 
-def _describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The normalised length of every line; and a column with the digest and fingerprints of each that has one."""
-    data, offsets = plain_words(lines).joined()
-    filled = distinct(offsets)
-    starts, lengths = filled[:-1], np.diff(filled)
-    hashes = np.zeros((1 + len(FINGERPRINTS), len(starts)), np.uint64)
-    hashes[:2] = hash_spans(data, starts, lengths), simhash(data, filled)
-    short = lengths <= SHORT_LINE_BYTES
-    short_lines = data[ranges(starts[short], lengths[short])], offsets_of(lengths[short])
-    for seed in range(1, len(FINGERPRINTS)):
-        hashes[1 + seed, short] = simhash(*short_lines, SHORT_GRAM_BYTES, seed)
-    return np.diff(offsets), hashes
+def _with_simhash(data: np.ndarray, offsets: np.ndarray) -> Columns:
+    return {"length": np.diff(offsets), "fingerprint": simhash(data, offsets).view(np.int64)}
+
+
+def _with_signature(data: np.ndarray, offsets: np.ndarray) -> Columns:
+    lines = binary_array(data, offsets).cast(pa.large_string())
+    lengths = pc.utf8_length(lines)
+    return {
+        "length": lengths,
+        "signature": binary_array(signatures(data, offsets), np.arange(len(offsets))),
+        "letters": pc.if_else(pc.less_equal(lengths, DELETION_CHARACTERS), lines, None),
+    }
 
 
 def _hamming_clusters(lines: DataFrame, radius: int) -> DataFrame:
-    """Clusters of lines, such that every two lines within ``radius`` in some fingerprint are together in one."""
+    """Clusters of lines, such that every two lines whose SimHashes are within ``radius`` are together in one."""
     masks = block_masks(range(64), radius, lines.count(), SHUFFLED_BUCKET)
-    kinds = lines.select(F.posexplode(F.array(*FINGERPRINTS)).alias("kind", "fingerprint")).dropna()
-    blocks = kinds.select("*", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
-    sizes = blocks.groupBy("kind", "block", F.expr("fingerprint & mask AS bits")).count()
+    blocks = lines.select("fingerprint", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
+    sizes = blocks.groupBy("block", F.expr("fingerprint & mask AS bits")).count()
     oversized = sizes.select(*BUCKET, F.ceil(F.col("count") / (2 * SHUFFLED_BUCKET)).alias("parts")).where("parts > 1")
 
-    schema = "kind int, block int, bits long, members binary"
+    schema = "block int, bits long, members binary"
     parcels = map_batches(lines.drop("digest", "copies"), partial(_parcels, masks), schema)
     sized = lookup(parcels, materialize(oversized), BUCKET, "left").withColumn("bucket", F.struct(*BUCKET))
     # The block's number leads the key, so a task meets the buckets of one block after another.
     tile = "shiftleft(bigint(block), 48) | shiftrightunsigned(tile, 16) AS tile"
     tiled = tiles(sized, "bucket", ["members"], F.col("parts")).selectExpr(tile, "members")
-    schema = "cluster long, parts long, fingerprint long, doc_id long, line_no int"
-    return map_groups(tiled, "tile", partial(_cluster_tiles, masks, radius), schema)
+    return map_groups(tiled, "tile", partial(_cluster_tiles, masks, radius), CANDIDATES)
 
 
 def _parcels(masks: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    """Every line once per fingerprint and block. A task's lines for one bucket travel together as one row."""
+    """Every line once per block. A task's lines for one bucket travel together as one row."""
     for batch in gathered(batches, SHUFFLED_BUCKET):
-        for kind, name in enumerate(FINGERPRINTS):
-            lines = batch.select([name, *PLACE, "length"]).drop_null()
-            members = np.rec.fromarrays([column.to_numpy() for column in lines.columns], MEMBER)
-            for block, mask in enumerate(masks.view(np.int64)):
-                ordered = members.take(np.argsort(members["fingerprint"] & mask))
-                bounds = run_offsets(bits := ordered["fingerprint"] & mask)
-                labels = {"kind": np.full(len(bounds) - 1, kind), "block": np.full(len(bounds) - 1, block)}
-                yield labels | {"bits": bits[bounds[:-1]], "members": binary_array(ordered, bounds)}
+        members = np.rec.fromarrays([batch[name].to_numpy() for name in MEMBER.names], MEMBER)
+        for block, mask in enumerate(masks.view(np.int64)):
+            ordered = members.take(np.argsort(members["fingerprint"] & mask))
+            bounds = run_offsets(bits := ordered["fingerprint"] & mask)
+            blocks = np.full(len(bounds) - 1, block)
+            yield {"block": blocks, "bits": bits[bounds[:-1]], "members": binary_array(ordered, bounds)}
 
 
 def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Columns:
     data, offsets = flat_bytes(batch["members"])
     members = data.view(MEMBER)
     tile = np.repeat(batch["tile"].to_numpy().view(np.uint64), np.diff(offsets) // MEMBER.itemsize)
-    prints, doc_id, line_no = (members[name].astype(np.uint64) for name in ("fingerprint", *PLACE))
+    prints = members["fingerprint"].astype(np.uint64)
     block = (tile >> np.uint64(48)).view(np.int64)
 
     def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -219,42 +250,169 @@ def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Col
     for earlier, mask in enumerate(masks):
         rows = rows[(block[rows] <= earlier) | (varying[root[rows]] & mask != 0)]
 
-    weights, heads = np.bincount(root, members["length"] + LINE_OVERHEAD), root[rows]
-    cluster = mix(mix(tile[heads] ^ doc_id[heads]) + line_no[heads])
-    kept = {name: members[name][rows] for name in ("fingerprint", *PLACE)}
-    return kept | {"cluster": cluster.view(np.int64), "parts": np.ceil(weights[heads] / VERIFIED_BYTES).astype(int)}
+    sketches = np.repeat(prints[rows, None], SKETCH_WORDS, axis=1)
+    return _candidates(members[rows], root[rows], sketches, radius)
+
+
+def _candidates(members: np.ndarray, root: np.ndarray, sketches: np.ndarray, radius: int) -> Columns:
+    """A cluster is named after its members, so one that is found many times is verified once."""
+    roots, cluster = np.unique(root, return_inverse=True)
+    doc_id, line_no = (members[name].astype(np.uint64) for name in PLACE)
+    names = np.full(len(roots), radius, np.uint64)
+    np.add.at(names, cluster, mix(mix(doc_id) + (line_no + np.uint64(1)) * GOLDEN))
+    parts = np.ceil(np.bincount(cluster, members["length"] + LINE_OVERHEAD) / VERIFIED_BYTES).astype(int)
+    rows = np.flatnonzero(np.isin(cluster, np.unique(names, return_index=True)[1]))
+    return {name: members[name][rows] for name in (*PLACE, "length")} | {
+        "cluster": names[cluster[rows]].view(np.int64),
+        "parts": parts[cluster[rows]],
+        "radius": np.full(len(rows), radius),
+        "sketch": binary_array(sketches[rows].ravel(), np.arange(len(rows) + 1) * SKETCH_WORDS),
+    }
 
 
 def _within(radius: int, prints: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(prints ^ others) <= radius
 
 
-def _verified_links(candidates: DataFrame, texts: DataFrame, similarity: float, radius: int) -> DataFrame:
+def _key_clusters(texts: DataFrame, similarity: float) -> DataFrame:
+    """Clusters of lines that share a key, stored pass by pass so that only one pass's shuffle is on disk."""
+    schema = "digest long, doc_id long, line_no int, length int, signature binary, letters string"
+    signed = map_slices(texts, "text", partial(_described_lines, describe=_with_signature), schema)
+    first = F.min(F.struct(*signed.columns[1:])).alias("first")
+    lines = materialize(signed.groupBy("digest").agg(first).select("first.*"))
+    buckets = max(KEY_BUCKETS, lines.count() // KEY_BUCKET_LINES)
+    passes = [
+        _sharing_a_key(lines.drop("letters"), partial(_minhash_keys, start), buckets, similarity, SKETCH_RADIUS)
+        for start in range(0, MINHASHES, MINHASHES_PER_PASS)
+    ]
+    by_minhash = reduce(lambda ours, theirs: ours.unionByName(theirs), passes)
+    spelled = lines.drop("signature").where("letters IS NOT NULL")
+    by_deletion = _sharing_a_key(spelled, partial(_deletion_keys, similarity), buckets, similarity, 0)
+    return materialize(_merged(materialize(by_minhash.distinct())).unionByName(by_deletion.distinct()))
+
+
+def _merged(clusters: DataFrame) -> DataFrame:
+    """Unite overlapping clusters. Each fingerprint finds another part of a crowd, which is best verified only once."""
+    members = clusters.withColumn("node", F.xxhash64(*PLACE))
+    unions = connected_components(members.selectExpr("cluster AS a", "node AS b")).toDF("node", "cluster")
+    lines = materialize(members.drop("cluster", "parts").distinct().join(unions, "node"))
+    parts = F.ceil(F.sum(F.col("length") + LINE_OVERHEAD) / VERIFIED_BYTES).alias("parts")
+    light = lines.groupBy("cluster").agg(parts).where(F.col("parts") <= MERGED_SLICES)
+    merged = materialize(lookup(lines, light, ["cluster"]))
+    return merged.unionByName(members.join(merged, "node", "left_anti")).drop("node")
+
+
+def _minhash_keys(start: int, batch: pa.RecordBatch) -> Keys:
+    signed = flat_bytes(batch["signature"])[0].view(SIGNATURE)
+    chosen = signed["minhashes"][:, start : start + MINHASHES_PER_PASS]
+    keys = chosen | np.arange(chosen.shape[1], dtype=np.uint64) << np.uint64(32)
+    yield mix(keys.ravel()), np.repeat(np.arange(len(signed)), chosen.shape[1]), signed["sketch"]
+
+
+def _deletion_keys(similarity: float, batch: pa.RecordBatch) -> Keys:
+    """All sketches are blank, so every two lines that share such a key are compared."""
+    blank = np.zeros((batch.num_rows, SKETCH_WORDS), np.uint64)
+    for keys, rows in deletion_keys(batch["letters"], similarity):
+        yield keys, rows, blank
+
+
+def _sharing_a_key(lines: DataFrame, keys_of: KeysOf, buckets: int, similarity: float, radius: int) -> DataFrame:
+    sizes = map_batches(lines, partial(_bucket_sizes, keys_of, buckets), "bucket long, size long")
+    parts = F.ceil(F.sum("size") / (2 * SHUFFLED_BUCKET)).alias("parts")
+    oversized = materialize(sizes.groupBy("bucket").agg(parts).where("parts > 1"))
+    parcels = map_batches(lines, partial(_key_parcels, keys_of, buckets), "bucket long, members binary")
+    sized = lookup(parcels, oversized, ["bucket"], "left")
+    tiled = tiles(sized, "bucket", ["members"], F.col("parts")).select("tile", "members")
+    return materialize(map_groups(tiled, "tile", partial(_cluster_keys, similarity, radius), CANDIDATES))
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+
+
+def _bucket_sizes(keys_of: KeysOf, buckets: int, batches: Batches) -> Iterator[Columns]:
+    sizes = np.zeros(buckets, np.int64)
+    for batch in batches:
+        for keys, _, _ in keys_of(batch):
+            np.add.at(sizes, _bucket_of(keys, buckets), 1)
+    yield {"bucket": np.flatnonzero(sizes), "size": sizes[sizes > 0]}
+
+
+def _key_parcels(keys_of: KeysOf, buckets: int, batches: Batches) -> Iterator[Columns]:
+    """Every line once per key. The key's upper half chooses the bucket, and its lower half travels with the line."""
+    for batch in gathered(batches, KEYS_AT_ONCE // MINHASHES_PER_PASS):
+        lines = np.zeros(batch.num_rows, KEYED)
+        for name in (*PLACE, "length"):
+            lines[name] = batch[name].to_numpy()
+        for keys, rows, sketches in keys_of(batch):
+            lines["sketch"] = sketches
+            order = np.argsort(bucket := _bucket_of(keys, buckets), kind="stable")
+            members, bounds = lines.take(rows[order]), run_offsets(bucket[order])
+            members["key"] = keys[order] & LOW_BYTES[4]
+            yield {"bucket": bucket[order[bounds[:-1]]], "members": binary_array(members, bounds)}
+
+
+def _cluster_keys(similarity: float, radius: int, batch: pa.RecordBatch) -> Columns:
+    data, offsets = flat_bytes(batch["members"])
+    members = data.view(KEYED)
+    tile = np.repeat(batch["tile"].to_numpy().view(np.uint64), np.diff(offsets) // KEYED.itemsize)
+    # Whole keys are compared, so which lines meet does not depend on which tiles are in one batch.
+    order = np.argsort(keys := tile ^ members["key"])
+    sizes = np.diff(run_offsets(keys[order]))
+    shared = order[np.repeat(sizes > 1, sizes)]
+    keys, members = keys[shared], members.take(shared)
+
+    def are_close(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        close = sketch_distance(ours[1:], theirs[1:]) <= radius
+        if close.any():
+            a, b = (np.broadcast_to(side[0], close.shape)[close].view(np.int64) for side in (ours, theirs))
+            close[close] = abs(a - b) <= allowed_edits(np.maximum(a, b), similarity)
+        return close
+
+    values = np.ascontiguousarray(np.vstack([members["length"].astype(np.uint64), members["sketch"].T]))
+    root = lowest_linked(len(keys), connecting_pairs(keys, values, are_close))
+    rows = np.flatnonzero(np.bincount(root)[root] > 1)
+    return _candidates(members[rows], root[rows], members["sketch"][rows], radius)
+
+
+def _verified_links(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     holders = narrowed(texts, candidates, ["doc_id"])
     their_lines = holders.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with_text = narrowed(their_lines, candidates, PLACE).join(candidates, PLACE)
-    tiled = tiles(with_text, "cluster", PLACE, F.col("parts")).select("tile", "fingerprint", "line")
-    return map_groups(tiled, "tile", partial(_spanning_links, similarity, radius), "a long, b long")
+    tiled = tiles(with_text, "cluster", PLACE, F.col("parts")).select("tile", "radius", "sketch", "line")
+    return map_groups(tiled, "tile", partial(_spanning_links, similarity), "a long, b long")
 
 
-def _spanning_links(similarity: float, radius: int, batch: pa.RecordBatch) -> Columns:
+def _spanning_links(similarity: float, batch: pa.RecordBatch) -> Columns:
     """Grow one group at a time. A line that has joined is not verified again, so links stay fewer than lines."""
     data, offsets = plain_words(batch["line"]).joined()
     lines = binary_array(data, offsets).cast(pa.large_string()).to_pylist()
-    prints = batch["fingerprint"].to_numpy().view(np.uint64)
+    sketches = flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(-1, SKETCH_WORDS).T
+    radii, letters = batch["radius"].to_numpy(), _letter_counts(data, offsets)
+    lengths = letters.sum(axis=1)
     root = np.arange(len(lines))
     for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
         outside, frontier = np.arange(start, end), []
-        while len(outside):
+        while len(outside) > (0 if frontier else 1):
             if not frontier:
                 frontier, outside = [outside[0]], outside[1:]
             line = frontier.pop()
-            nearby = outside[_within(radius, prints[outside], prints[line])].tolist()
+            near = outside[sketch_distance(sketches[:, outside], sketches[:, line, None]) <= radii[line]]
+            # Every letter of the longer line that the other lacks takes an edit.
+            longer, common = np.maximum(lengths[near], lengths[line]), np.minimum(letters[near], letters[line])
+            nearby = near[longer - common.sum(axis=1) <= allowed_edits(longer, similarity)].tolist()
             if joining := [other for other in nearby if are_similar(lines[line], lines[other], similarity)]:
                 root[joining] = root[line]
                 frontier, outside = frontier + joining, outside[root[outside] == outside]
     digests = hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
-    return {"a": digests, "b": digests[root]}
+    joined = np.flatnonzero(digests != digests[root])
+    return {"a": digests[joined], "b": digests[root[joined]]}
+
+
+def _letter_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per line, its characters counted in 32 classes by their first byte."""
+    cells = (owners(np.diff(offsets)) << 5 | data & 31)[data & 0xC0 != 0x80]
+    return np.bincount(cells, minlength=32 * (len(offsets) - 1)).reshape(-1, 32)
 
 
 def _surplus(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import run_together
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without the setting."""
@@ -56,6 +58,17 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends. For a series of steps that store their results."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for several writes. Blocks lost with an executor are recomputed."""
