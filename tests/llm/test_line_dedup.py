@@ -3,8 +3,10 @@ import re
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from tests.comparing import tuples
 from tests.llm.samples import documents, lowest_connected, prose, with_words_changed
 from tillbook.llm import jobs, line_dedup
 from tillbook.llm.arrays import mix
-from tillbook.llm.edit_distance import are_similar, edit_distance
+from tillbook.llm.edit_distance import DistanceBounds, are_similar, edit_distance
 from tillbook.llm.line_dedup import block_masks, dedup_lines, simhash
 
 
@@ -75,6 +77,27 @@ def test_edit_distance_equals_the_full_table(first, second, threshold):
     assert are_similar(first, second, threshold) == (distance <= (1 - threshold) * max(len(first), len(second)))
 
 
+def test_lower_bounds_never_exceed_the_distance():
+    draw, lines = random.Random(0), ["a", "é" * 64, "é" * 65, "日本語" * 43]
+    for words in (3, 12, 30, 90):
+        line = prose(words, words)
+        for cut in draw.sample(range(1, len(line)), 3):
+            lines += [line[cut:], line[:cut], line[cut:] + line[:cut], line[:cut] + "ü" * (cut % 70) + line[cut:]]
+    left, right = np.triu_indices(len(lines))
+    distances = np.array([edit_distance(lines[a], lines[b]) for a, b in zip(left, right)])
+    assert DistanceBounds(lines).may_be_within(left, right, distances).all()
+
+
+def test_lines_that_only_share_their_words_are_ruled_out_without_a_distance_each(monkeypatch):
+    words = prose(120, 0).split()
+    lines = [" ".join(random.Random(n).sample(words, len(words))) for n in range(40)]
+    lines.append(with_words_changed(lines[7], 5, 0))
+    tile = pa.RecordBatch.from_pylist([{"tile": 1, "radius": 0, "sketch": bytes(32), "line": line} for line in lines])
+    monkeypatch.setattr(line_dedup, "are_similar", verified := Mock(wraps=are_similar))
+    assert len(line_dedup._spanning_links(0.8, tile)["a"]) == 1
+    assert verified.call_count == 1
+
+
 def test_fingerprints_are_as_far_apart_as_by_their_definition():
     lines = ["a", "abcde", "abcdef", prose(10, 1), prose(400, 2), with_words_changed(prose(400, 2), 9, 0)]
     data = [line.encode() for line in lines]

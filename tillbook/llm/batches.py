@@ -53,6 +53,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
         _keep_freed_memory()
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
+        _return_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -89,6 +90,12 @@ def _keep_freed_memory() -> None:
     np.empty(16 << 20, np.uint8)
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and would otherwise hold the memory of its largest step through all later ones."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _whole_groups(batches: Batches, key: str) -> Batches:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

@@ -1,10 +1,19 @@
-"""Levenshtein distance between two lines."""
+"""Levenshtein distance between two lines, and lower bounds on it for many pairs at once."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from os.path import commonprefix
 
+import numpy as np
+
+from tillbook.llm.arrays import distinct, offsets_of, owners, ranges, row_sums, run_offsets
+
 # Long lines are first aligned on short anchors taken at regular steps, each looked for near where it should be.
 ANCHOR_STEP, ANCHOR_LENGTH, ANCHOR_DRIFT = 48, 12, 256
+# Lower bounds tell only so many classes of characters apart, and search for so many blocks of a line side by side.
+CLASSES, BLOCK_LENGTH, BLOCKS_AT_ONCE = 32, 64, 1 << 12
+# Searching for blocks takes quadratic time, so longer lines are left to the upper bounds of ``are_similar``.
+SEARCHED_LENGTH = 1 << 14
 
 
 def are_similar(first: str, second: str, threshold: float) -> bool:
@@ -40,6 +49,67 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+class DistanceBounds:
+    """Lines, kept so that most pairs that are too far apart can be ruled out together. A close pair never is."""
+
+    def __init__(self, lines: list[str]) -> None:
+        self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        self._starts = offsets_of(self.lengths)
+        self._letters = np.empty(self._starts[-1], np.uint8)
+        self._counts = np.empty((len(lines), CLASSES), np.int32)
+        for first, end in pairwise(run_offsets(self._starts[:-1] // (BLOCK_LENGTH * BLOCKS_AT_ONCE))):
+            letters = np.frombuffer("".join(lines[first:end]).encode("utf-32-le"), "<u4") & (CLASSES - 1)
+            cells = owners(self.lengths[first:end]) * CLASSES + letters
+            self._letters[self._starts[first] : self._starts[end]] = letters
+            self._counts[first:end] = np.bincount(cells, minlength=CLASSES * (end - first)).reshape(-1, CLASSES)
+
+    def may_be_within(self, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """For each pair of lines, false only if their distance is certainly above its ``edits``."""
+        longer, shorter = np.where(self.lengths[left] < self.lengths[right], [right, left], [left, right])
+        # Every letter of the longer line that the other lacks takes an edit.
+        possible = self.lengths[longer] - np.minimum(self._counts[left], self._counts[right]).sum(axis=1) <= edits
+        rest = np.flatnonzero(possible & (self.lengths[longer] <= SEARCHED_LENGTH))
+        possible[rest] = self._block_edits(longer[rest], shorter[rest], edits[rest].astype(np.int64)) <= edits[rest]
+        return possible
+
+    def _block_edits(self, longer: np.ndarray, shorter: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Each block of the longer line costs at least as much as its best match where ``edits`` could move it."""
+        blocks = -(-self.lengths[longer] // BLOCK_LENGTH)
+        pair, place = owners(blocks), ranges(0, blocks) * BLOCK_LENGTH
+        ours, theirs = self.lengths[longer][pair], self.lengths[shorter][pair]
+        sizes, slack = np.minimum(ours - place, BLOCK_LENGTH), (edits[pair] - (ours - theirs)) // 2
+        first = np.maximum(place - (ours - theirs) - slack, 0)
+        widths = np.maximum(np.minimum(place + sizes + slack, theirs) - first, 1)
+        starts, windows = self._starts[longer][pair] + place, self._starts[shorter][pair] + first
+
+        costs, scales = np.empty(len(pair), np.int64), (2 * np.log2(widths)).astype(int)
+        for scale in distinct(scales):
+            alike = np.flatnonzero(scales == scale)
+            for rows in np.array_split(alike, -(-len(alike) // BLOCKS_AT_ONCE)):
+                costs[rows] = self._best_matches(starts[rows], sizes[rows], windows[rows], widths[rows].max())
+        return row_sums(costs, offsets_of(blocks))
+
+    def _best_matches(self, starts: np.ndarray, sizes: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+        """Myers' search for each block in its window. A short block is led by places that match everything."""
+        one, top = np.uint64(1), np.uint64(BLOCK_LENGTH - 1)
+        padding, cells = (one << (BLOCK_LENGTH - sizes).astype(np.uint64)) - one, np.arange(len(starts)) * CLASSES
+        places, padded_starts = np.repeat(padding, CLASSES), starts + sizes - BLOCK_LENGTH
+        for place in range(BLOCK_LENGTH - sizes.max(), BLOCK_LENGTH):
+            places[cells + self._letters.take(padded_starts + place, mode="clip")] |= np.uint64(1 << place)
+
+        rises, falls, cost = ~padding, np.zeros_like(padding), sizes.astype(np.uint64)
+        best = cost.copy()
+        for step in range(width):
+            matches = places.take(cells + self._letters.take(windows + step, mode="clip"))
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            gains, losses = falls | ~(level | rises), rises & level
+            cost += (gains >> top) - (losses >> top)
+            np.minimum(best, cost, out=best)
+            gains <<= one
+            rises, falls = losses << one | ~(level | gains), gains & level
+        return best
+
+
 def _trimmed(first: str, second: str) -> tuple[str, str]:
     """Without the beginning and the end that both have."""
     for _ in range(2):

@@ -42,10 +42,10 @@ from tillbook.llm.batches import (
     map_slices,
     slices,
 )
-from tillbook.llm.buckets import connecting_pairs, grouping, tiles
+from tillbook.llm.buckets import Pairs, connecting_pairs, grouping, tiles
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.corpus import one_per_id, texts_of
-from tillbook.llm.edit_distance import are_similar
+from tillbook.llm.edit_distance import DistanceBounds, are_similar
 from tillbook.llm.line_keys import (
     DELETION_CHARACTERS,
     KEYS_AT_ONCE,
@@ -73,6 +73,8 @@ MINHASHES_PER_PASS, KEY_BUCKETS, KEY_BUCKET_LINES = 8, 512, 1 << 13
 VERIFIED_BYTES, LINE_OVERHEAD = 1 << 22, 1 << 10
 # Overlapping clusters are verified as one if that takes at most this many slices, and otherwise each by itself.
 MERGED_SLICES = 4
+# Pairs of lines wait until there are so many, to have their distances bounded together.
+PAIRS_AT_ONCE = 1 << 12
 
 PLACE, BUCKET = ["doc_id", "line_no"], ["block", "bits"]
 MEMBER = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("length", "<i4")])
@@ -384,35 +386,41 @@ def _verified_links(candidates: DataFrame, texts: DataFrame, similarity: float)
 
 
 def _spanning_links(similarity: float, batch: pa.RecordBatch) -> Columns:
-    """Grow one group at a time. A line that has joined is not verified again, so links stay fewer than lines."""
-    data, offsets = plain_words(batch["line"]).joined()
-    lines = binary_array(data, offsets).cast(pa.large_string()).to_pylist()
-    sketches = flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(-1, SKETCH_WORDS).T
-    radii, letters = batch["radius"].to_numpy(), _letter_counts(data, offsets)
-    lengths = letters.sum(axis=1)
-    root = np.arange(len(lines))
-    for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-        outside, frontier = np.arange(start, end), []
-        while len(outside) > (0 if frontier else 1):
-            if not frontier:
-                frontier, outside = [outside[0]], outside[1:]
-            line = frontier.pop()
-            near = outside[sketch_distance(sketches[:, outside], sketches[:, line, None]) <= radii[line]]
-            # Every letter of the longer line that the other lacks takes an edit.
-            longer, common = np.maximum(lengths[near], lengths[line]), np.minimum(letters[near], letters[line])
-            nearby = near[longer - common.sum(axis=1) <= allowed_edits(longer, similarity)].tolist()
-            if joining := [other for other in nearby if are_similar(lines[line], lines[other], similarity)]:
-                root[joining] = root[line]
-                frontier, outside = frontier + joining, outside[root[outside] == outside]
-    digests = hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
+    """Link the similar lines of each tile. Lines of one group are not verified again, so links are fewer than lines."""
+    lines, digests = [], []
+    for part in slices([batch], "line"):
+        data, offsets = plain_words(part["line"]).joined()
+        lines += binary_array(data, offsets).cast(pa.large_string()).to_pylist()
+        digests.append(hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64))
+    bounds, digests, root = DistanceBounds(lines), np.hstack(digests), np.arange(len(lines))
+    edges = run_offsets(batch["tile"].to_numpy())
+    starts, ends = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
+
+    for left, right in _open_pairs(batch, ends, root):
+        edits = allowed_edits(np.maximum(bounds.lengths[left], bounds.lengths[right]), similarity)
+        possible = bounds.may_be_within(left, right, edits)
+        for line, other in zip(left[possible].tolist(), right[possible].tolist()):
+            if root[line] != root[other] and are_similar(lines[line], lines[other], similarity):
+                tile = root[starts[line] : ends[line]]
+                tile[tile == root[other]] = root[line]
     joined = np.flatnonzero(digests != digests[root])
     return {"a": digests[joined], "b": digests[root[joined]]}
 
 
-def _letter_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per line, its characters counted in 32 classes by their first byte."""
-    cells = (owners(np.diff(offsets)) << 5 | data & 31)[data & 0xC0 != 0x80]
-    return np.bincount(cells, minlength=32 * (len(offsets) - 1)).reshape(-1, 32)
+def _open_pairs(batch: pa.RecordBatch, ends: np.ndarray, root: np.ndarray) -> Pairs:
+    """The pairs of each tile whose sketches are close, unless the caller has meanwhile given them one ``root``."""
+    sketches = np.ascontiguousarray(flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(-1, SKETCH_WORDS).T)
+    radii, rows, waiting, held = batch["radius"].to_numpy(), np.arange(len(ends)), [], 0
+    largest = (ends - rows).max()
+    for gap in range(1, largest):
+        rows = rows[rows + gap < ends[rows]]
+        left = rows[root[rows] != root[rows + gap]]
+        left = left[sketch_distance(sketches.take(left, 1), sketches.take(left + gap, 1)) <= radii[left]]
+        waiting.append(np.stack([left, left + gap]))
+        held += len(left)
+        if held >= PAIRS_AT_ONCE or gap == largest - 1:
+            yield tuple(np.hstack(waiting))
+            waiting, held = [], 0
 
 
 def _surplus(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
