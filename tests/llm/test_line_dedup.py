@@ -192,6 +192,13 @@ def test_the_sample_gives_what_brute_force_gives(spark, small_dir, small_texts):
     assert tuples(jobs.dedup_document_lines(spark, small_dir), "doc_id", "text") == brute_force(small_texts)
 
 
+def test_the_buckets_of_all_passes_are_sized_in_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "map_batches", scans := Mock(wraps=line_dedup.map_batches))
+    result = dedup_lines(documents(spark, [(1, "read more"), (2, "read mare")]))
+    assert tuples(result, "doc_id", "text") == [(1, "read more"), (2, "")]
+    assert [call.args[1].func for call in scans.call_args_list].count(line_dedup._bucket_sizes) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 

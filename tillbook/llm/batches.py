@@ -1,9 +1,11 @@
 """Running NumPy code on the Arrow batches of a DataFrame, in slices of bounded size."""
 
+import gc
 import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -50,6 +52,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        _freeze_imports()
         _keep_freed_memory()
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
@@ -85,6 +88,12 @@ def map_each_group(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch
     return map_groups(rows, key, each, schema)
 
 
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after each task. Walking all imported modules takes longer than many a task."""
+    gc.freeze()
+
+
 def _keep_freed_memory() -> None:
     """Having freed one large block, glibc reuses smaller ones instead of paging them in anew for every slice."""
     np.empty(16 << 20, np.uint8)

@@ -75,6 +75,8 @@ VERIFIED_BYTES, LINE_OVERHEAD = 1 << 22, 1 << 10
 MERGED_SLICES = 4
 # Pairs of lines wait until there are so many, to have their distances bounded together.
 PAIRS_AT_ONCE = 1 << 12
+# A task sends a parcel to every bucket, so small files of lines are read together until it has about so many.
+PARCELLED_LINES = 1 << 17
 
 PLACE, BUCKET = ["doc_id", "line_no"], ["block", "bits"]
 MEMBER = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("length", "<i4")])
@@ -202,7 +204,8 @@ def _with_signature(data: np.ndarray, offsets: np.ndarray) -> Columns:
 
 def _hamming_clusters(lines: DataFrame, radius: int) -> DataFrame:
     """Clusters of lines, such that every two lines whose SimHashes are within ``radius`` are together in one."""
-    masks = block_masks(range(64), radius, lines.count(), SHUFFLED_BUCKET)
+    count = lines.count()
+    lines, masks = _in_few_tasks(lines, count), block_masks(range(64), radius, count, SHUFFLED_BUCKET)
     blocks = lines.select("fingerprint", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
     sizes = blocks.groupBy("block", F.expr("fingerprint & mask AS bits")).count()
     oversized = sizes.select(*BUCKET, F.ceil(F.col("count") / (2 * SHUFFLED_BUCKET)).alias("parts")).where("parts > 1")
@@ -216,6 +219,11 @@ def _hamming_clusters(lines: DataFrame, radius: int) -> DataFrame:
     return map_groups(tiled, "tile", partial(_cluster_tiles, masks, radius), CANDIDATES)
 
 
+def _in_few_tasks(lines: DataFrame, count: int) -> DataFrame:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.coalesce(cores * (count // (cores * PARCELLED_LINES) + 1))
+
+
 def _parcels(masks: np.ndarray, batches: Batches) -> Iterator[Columns]:
     """Every line once per block. A task's lines for one bucket travel together as one row."""
     for batch in gathered(batches, SHUFFLED_BUCKET):
@@ -282,14 +290,23 @@ def _key_clusters(texts: DataFrame, similarity: float) -> DataFrame:
     signed = map_slices(texts, "text", partial(_described_lines, describe=_with_signature), schema)
     first = F.min(F.struct(*signed.columns[1:])).alias("first")
     lines = materialize(signed.groupBy("digest").agg(first).select("first.*"))
-    buckets = max(KEY_BUCKETS, lines.count() // KEY_BUCKET_LINES)
-    passes = [
-        _sharing_a_key(lines.drop("letters"), partial(_minhash_keys, start), buckets, similarity, SKETCH_RADIUS)
-        for start in range(0, MINHASHES, MINHASHES_PER_PASS)
-    ]
-    by_minhash = reduce(lambda ours, theirs: ours.unionByName(theirs), passes)
-    spelled = lines.drop("signature").where("letters IS NOT NULL")
-    by_deletion = _sharing_a_key(spelled, partial(_deletion_keys, similarity), buckets, similarity, 0)
+    count = lines.count()
+    lines, buckets = _in_few_tasks(lines, count), max(KEY_BUCKETS, count // KEY_BUCKET_LINES)
+    passes = [partial(_minhash_keys, start) for start in range(0, MINHASHES, MINHASHES_PER_PASS)]
+    passes.append(partial(_deletion_keys, similarity))
+    sizes = map_batches(lines, partial(_bucket_sizes, passes, buckets), "pass int, bucket long, size long")
+    parts = F.ceil(F.sum("size") / (2 * SHUFFLED_BUCKET)).alias("parts")
+    oversized = materialize(sizes.groupBy("pass", "bucket").agg(parts).where("parts > 1"))
+
+    def sharing_a_key(keyed: DataFrame, number: int, radius: int) -> DataFrame:
+        parcels = map_batches(keyed, partial(_key_parcels, passes[number], buckets), "bucket long, members binary")
+        sized = lookup(parcels, oversized.where(F.col("pass") == number).drop("pass"), ["bucket"], "left")
+        tiled = tiles(sized, "bucket", ["members"], F.col("parts")).select("tile", "members")
+        return materialize(map_groups(tiled, "tile", partial(_cluster_keys, similarity, radius), CANDIDATES))
+
+    found = [sharing_a_key(lines.drop("letters"), number, SKETCH_RADIUS) for number in range(len(passes) - 1)]
+    by_minhash = reduce(lambda ours, theirs: ours.unionByName(theirs), found)
+    by_deletion = sharing_a_key(lines.drop("signature").where("letters IS NOT NULL"), len(passes) - 1, 0)
     return materialize(_merged(materialize(by_minhash.distinct())).unionByName(by_deletion.distinct()))
 
 
@@ -314,30 +331,23 @@ def _minhash_keys(start: int, batch: pa.RecordBatch) -> Keys:
 def _deletion_keys(similarity: float, batch: pa.RecordBatch) -> Keys:
     """All sketches are blank, so every two lines that share such a key are compared."""
     blank = np.zeros((batch.num_rows, SKETCH_WORDS), np.uint64)
-    for keys, rows in deletion_keys(batch["letters"], similarity):
-        yield keys, rows, blank
-
-
-def _sharing_a_key(lines: DataFrame, keys_of: KeysOf, buckets: int, similarity: float, radius: int) -> DataFrame:
-    sizes = map_batches(lines, partial(_bucket_sizes, keys_of, buckets), "bucket long, size long")
-    parts = F.ceil(F.sum("size") / (2 * SHUFFLED_BUCKET)).alias("parts")
-    oversized = materialize(sizes.groupBy("bucket").agg(parts).where("parts > 1"))
-    parcels = map_batches(lines, partial(_key_parcels, keys_of, buckets), "bucket long, members binary")
-    sized = lookup(parcels, oversized, ["bucket"], "left")
-    tiled = tiles(sized, "bucket", ["members"], F.col("parts")).select("tile", "members")
-    return materialize(map_groups(tiled, "tile", partial(_cluster_keys, similarity, radius), CANDIDATES))
+    spelled = np.flatnonzero(batch["letters"].is_valid())
+    for keys, rows in deletion_keys(batch["letters"].take(spelled), similarity):
+        yield keys, spelled[rows], blank
 
 
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
 
 
-def _bucket_sizes(keys_of: KeysOf, buckets: int, batches: Batches) -> Iterator[Columns]:
-    sizes = np.zeros(buckets, np.int64)
+def _bucket_sizes(passes: Sequence[KeysOf], buckets: int, batches: Batches) -> Iterator[Columns]:
+    sizes = np.zeros((len(passes), buckets), np.int64)
     for batch in batches:
-        for keys, _, _ in keys_of(batch):
-            np.add.at(sizes, _bucket_of(keys, buckets), 1)
-    yield {"bucket": np.flatnonzero(sizes), "size": sizes[sizes > 0]}
+        for counts, keys_of in zip(sizes, passes):
+            for keys, _, _ in keys_of(batch):
+                np.add.at(counts, _bucket_of(keys, buckets), 1)
+    number, bucket = np.nonzero(sizes)
+    yield {"pass": number, "bucket": bucket, "size": sizes[number, bucket]}
 
 
 def _key_parcels(keys_of: KeysOf, buckets: int, batches: Batches) -> Iterator[Columns]:
