@@ -19,6 +19,9 @@ MAX_HOT_KEYS = 1000
 # The bitmap that ``narrowed`` broadcasts never has more than this many rows of 64 bits.
 BITMAP_WORDS = 1 << 18
 
+# What Spark gives as the size of a source without statistics.
+UNKNOWN_SIZE = (1 << 63) - 1
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
@@ -87,6 +90,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that a frame is computed from, or None if Spark does not know that of one."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [sources.apply(number).stats().sizeInBytes() for number in range(sources.size())]
+    return None if UNKNOWN_SIZE in sizes else sum(sizes)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size statistics put the frame within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import first_per_key
-from tillbook.operators.joins import narrowed
+from tillbook.operators.joins import estimated_bytes, narrowed
 from tillbook.sources.stored import StoredTable
-from tillbook.sources.workspace import cached
+from tillbook.sources.workspace import cached, materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
 MAX_LISTED_KEYS = 64
 
+# From this mean size, partitions that lose rows are worth a job each, which spares shuffling the rows that stay.
+COPIED_PARTITION_BYTES = 1 << 20
+# Up to so many keys that one partition loses are broadcast.
+MAX_BROADCAST_KEYS = 1 << 18
+
 
 def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows that could share a key with ``rows``, found without shuffling the others.
@@ -31,19 +36,44 @@ def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return narrowed(stored.where(F.col(key).between(lowest, highest)), rows, [key])
 
 
-def merge(table: StoredTable, increment: DataFrame, key: str, covering: DataFrame | None = None) -> None:
+def merge(
+    table: StoredTable,
+    increment: DataFrame,
+    key: str,
+    covering: DataFrame | None = None,
+    complete: Transform = lambda rows: rows,
+) -> None:
     """Replace the stored rows of each key with the increment's. Merging twice changes nothing.
 
     New keys are appended; a partition is rewritten only if it loses a row. The keys are those of ``covering``,
-    if given: it must have all of the increment's, and its other keys are removed from the table.
+    if given: it must have all of the increment's, and its other keys are removed from the table. ``complete`` adds,
+    row by row, columns that the increment lacks. It does so after the shuffle, which then need not carry them.
     """
+    gathered = complete(table.gather(increment))
     if not table.exists():
-        table.replace(increment)
+        table.replace(gathered, gathered=True)
         return
     keys = (increment if covering is None else covering).select(key)
-    losing = table.partitions_of(possible_matches(table.read(), keys, key).join(keys, key, "left_semi"))
-    remaining = table.read(losing).join(keys, key, "left_anti")
-    table.append(remaining.unionByName(increment.select(*table.schema.names)), replacing=losing)
+    matches = possible_matches(table.read(), keys, key).join(keys, key, "left_semi")
+    losing = table.partitions_of(matches)
+    if not losing:
+        table.append(gathered, gathered=True)
+    elif estimated_bytes(table.read(losing)) >= COPIED_PARTITION_BYTES * len(losing):
+        table.append(gathered, replacing=losing, gathered=True, keeping=_remaining(table, matches, key))
+    else:
+        remaining = table.read(losing).join(keys, key, "left_anti")
+        table.append(remaining.unionByName(complete(increment).select(*table.schema.names)), replacing=losing)
+
+
+def _remaining(table: StoredTable, lost: DataFrame, key: str) -> dict[str, DataFrame]:
+    """For each partition that holds any of the ``lost`` rows, its other rows."""
+    name, remaining = table.partitioning.name, {}
+    lost = materialize(lost.select(key, table.partitioning.column()).dropna())
+    for partition, count in lost.groupBy(name).count().collect():
+        keys = lost.where(F.col(name) == partition).select(key)
+        keys = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+        remaining[partition] = table.read([partition]).join(keys, key, "left_anti")
+    return remaining
 
 
 def merge_earliest(table: StoredTable, increment: DataFrame, key: str, order: str) -> None:

@@ -126,10 +126,12 @@ class StarSchema:
         """Merge order lines into the fact by their id, setting aside those with an unknown customer or product."""
         marks = {"etl_batch_id": F.lit(batch_id), "inserted_at": F.current_timestamp()}
         with cached(self._with_keys(self._with_released(lines))) as keyed:
-            facts, orphans = _facts(keyed.where("unknown_key IS NULL")), keyed.where("unknown_key IS NOT NULL")
+            accepted = keyed.where("unknown_key IS NULL").withColumn("date_key", date_key("order_date"))
+            orphans = keyed.where("unknown_key IS NOT NULL").withColumns(marks)
+            merge_lines = partial(merge, key="order_line_id", covering=keyed)
             merges = [
-                partial(merge, table, rows.withColumns(marks), "order_line_id", covering=keyed)
-                for table, rows in [(self.fact, facts), (self.rejected, orphans)]
+                partial(merge_lines, self.fact, accepted, complete=lambda rows: _facts(rows).withColumns(marks)),
+                partial(merge_lines, self.rejected, orphans),
             ]
             run_together(self.spark, merges)
 
@@ -239,8 +241,8 @@ def load_batch(
 
 def _facts(keyed: DataFrame) -> DataFrame:
     # XXH64 maps single 64-bit numbers one to one, so this key is unique and stable without any lookup.
-    own_keys = {"sales_sk": F.xxhash64("order_line_id"), "date_key": date_key("order_date")}
-    return with_measures(keyed).withColumns(own_keys | {name: F.lit(None) for name in [*ORDER_DETAILS, "order_found"]})
+    own_key = {"sales_sk": F.xxhash64("order_line_id")}
+    return with_measures(keyed).withColumns(own_key | {name: F.lit(None) for name in [*ORDER_DETAILS, "order_found"]})
 
 
 def _with_order_date(facts: DataFrame) -> DataFrame:

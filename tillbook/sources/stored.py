@@ -16,16 +16,21 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.session import run_together
 from tillbook.sources.filesystem import FileSystem
 
 # A partition that appends have spread over this many folders is rewritten into one.
 MAX_FOLDERS_PER_PARTITION = 64
 
+# Earlier versions stay on disk, so small files matter more than the fastest write.
+CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -116,23 +121,47 @@ class StoredTable:
         rewritten = {then.folders[folder] for folder in then.folders.keys() - now.folders.keys()}
         return Changes(now.version, rewritten | {now.folders[folder] for folder in added}, rewritten, self._read(added))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for a write. Columns that are derived afterwards are not shuffled."""
+        if self.partitioning is None:
+            return rows
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        name = self.partitioning.name
+        return rows.withColumn(name, self.partitioning.column()).hint("rebalance", name).sortWithinPartitions(name)
+
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself.
+
+        Rows that are ``gathered`` already, so that each task has few partitions, are written from where they are.
+        """
         version = self._latest_version() + 1
-        self._publish(Commit(version, self._write(rows), self._partitioned_by))
+        self._publish(Commit(version, self._write(self._laid_out(rows, gathered)), self._partitioned_by))
+
+    def append(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        source_version: int = 0,
+        gathered: bool = False,
+        keeping: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Add ``rows`` and, in the same step, empty the ``replacing`` partitions of what they held.
 
-    def append(self, rows: DataFrame, replacing: Collection[str] = (), source_version: int = 0) -> None:
-        """Add ``rows`` and, in the same step, empty the ``replacing`` partitions of what they held."""
+        ``keeping`` has, for any of those partitions, its rows that stay. They are copied without shuffle or sort.
+        """
         current = self.latest()
         if current.version and current.partitioned_by != self._partitioned_by:
             raise ValueError(f"{self.path} is partitioned by {current.partitioned_by}, not by {self._partitioned_by}")
         folder_counts = Counter(partition for partition in current.folders.values() if partition not in replacing)
         if crowded := {partition for partition, count in folder_counts.items() if count >= MAX_FOLDERS_PER_PARTITION}:
-            rows = rows.select(*self.schema.names).unionByName(self._compact(self.read(crowded)))
+            rows, gathered = rows.select(*self.schema.names).unionByName(self._compact(self.read(crowded))), False
         gone = crowded.union(replacing)
         kept = {folder: partition for folder, partition in current.folders.items() if partition not in gone}
         source_version = max(source_version, current.source_version)
-        self._publish(Commit(current.version + 1, kept | self._write(rows), self._partitioned_by, source_version))
+        for copied in run_together(self.spark, [partial(self._copy, *entry) for entry in (keeping or {}).items()]):
+            kept |= copied
+        folders = kept | self._write(self._laid_out(rows, gathered))
+        self._publish(Commit(current.version + 1, folders, self._partitioned_by, source_version))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, safe to remove while no job uses the table."""
@@ -151,18 +180,30 @@ class StoredTable:
             listed = self._listed = paths, self.spark.read.schema(self.schema).parquet(*paths)
         return listed[1]
 
+    def _laid_out(self, rows: DataFrame, gathered: bool) -> DataFrame:
+        """The table's columns and the partition of each row, in the task that will write it."""
+        levels = [self.partitioning.name] if self.partitioning else []
+        if not gathered:
+            rows = self.gather(rows.select(*self.schema.names).to(self.schema))
+        elif levels and self.partitioning.name not in rows.columns:
+            rows = rows.select("*", self.partitioning.column())
+        written = StructType([*self.schema, *(rows.schema[level] for level in levels)])
+        return rows.select(*written.names).to(written)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"data/{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names).to(self.schema)
         levels = [self.partitioning.name] if self.partitioning else []
-        if self.partitioning:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.select("*", self.partitioning.column()).hint("rebalance", self.partitioning.name)
         if self._sorted_by:
             rows = rows.sortWithinPartitions(*levels, self._sorted_by)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=levels or None)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=levels or None, compression=CODEC)
         return self._folders_of(write)
 
+    def _copy(self, partition: str, rows: DataFrame) -> dict[str, str]:
+        folder = f"data/{uuid.uuid4().hex}/{self.partitioning.name}={partition}"
+        rows, path = rows.select(*self.schema.names), f"{self.path}/{folder}"
+        (rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows).write.parquet(path, compression=CODEC)
+        return {} if self.spark.read.schema(self.schema).parquet(path).isEmpty() else {folder: partition}
+
     def _folders_of(self, write: str) -> dict[str, str]:
         if self.partitioning is None:
             return {write: ""}
