@@ -74,3 +74,10 @@ def test_a_merge_copies_what_stays_in_large_partitions_unshuffled(spread_out, tm
 def test_measures_are_derived_after_the_last_shuffle_of_a_load(star, shuffles_into):
     assert not set.union(*shuffles_into(star.fact)) & {"sales_sk", "net_revenue", "etl_batch_id"}
     assert tuples(star.fact.read(), "net_revenue", "etl_batch_id") == [(10, "batch")] * len(LINES)
+
+
+def test_the_snapshot_is_summed_and_written_with_one_shuffle(star, shuffles_into):
+    star._refresh_snapshot(star.fact.partitions())
+    assert len(shuffles_into(star.snapshot.table)) == 1
+    assert tuples(star.snapshot.table.read(), "month", "total_orders", "net_revenue") == [(1, 3, 60), (2, 3, 60)]
+    assert len(star.snapshot.table.read().inputFiles()) == 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import first_per_key
-from tillbook.operators.joins import estimated_bytes, narrowed
+from tillbook.operators.joins import estimated_bytes, narrowed, source_bytes
 from tillbook.sources.stored import StoredTable
 from tillbook.sources.workspace import cached, materialize
 
@@ -17,7 +17,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 MAX_LISTED_KEYS = 64
 
-# From this mean size, partitions that lose rows are worth a job each, which spares shuffling the rows that stay.
+# A merge of so many bytes per partition that loses rows is worth a job for each, which spares shuffling whole rows.
 COPIED_PARTITION_BYTES = 1 << 20
 # Up to so many keys that one partition loses are broadcast.
 MAX_BROADCAST_KEYS = 1 << 18
@@ -58,7 +58,7 @@ def merge(
     losing = table.partitions_of(matches)
     if not losing:
         table.append(gathered, gathered=True)
-    elif estimated_bytes(table.read(losing)) >= COPIED_PARTITION_BYTES * len(losing):
+    elif estimated_bytes(table.read(losing)) + (source_bytes(increment) or 0) >= COPIED_PARTITION_BYTES * len(losing):
         table.append(gathered, replacing=losing, gathered=True, keeping=_remaining(table, matches, key))
     else:
         remaining = table.read(losing).join(keys, key, "left_anti")
@@ -121,11 +121,18 @@ def _catch_up(index: StoredTable, table: StoredTable) -> None:
         index.append(entries, source_version=changes.version)
 
 
-def refresh(derived: StoredTable, source: StoredTable, derive: Transform, add_up: Transform | None = None) -> None:
+def refresh(
+    derived: StoredTable,
+    source: StoredTable,
+    derive: Transform,
+    add_up: Transform | None = None,
+    gathered: bool = False,
+) -> None:
     """Bring ``derived`` up to date with ``source``, which is partitioned alike, recomputing touched partitions.
 
     If derived rows can be summed with ``add_up``, a partition that only gained rows is updated from those alone.
     What is stale follows from the two tables, so a refresh that was stopped or skipped is made up for.
+    ``gathered`` says that the rows come out laid out by partition, as in ``StoredTable.replace``.
     """
     changes = source.changes_since(derived.latest().source_version)
     if not changes.touched:
@@ -134,4 +141,4 @@ def refresh(derived: StoredTable, source: StoredTable, derive: Transform, add_up
         rows = derive(source.read(changes.touched))
     else:
         rows = add_up(derived.read(changes.touched - changes.rewritten).unionByName(derive(changes.written)))
-    derived.append(rows, replacing=changes.touched, source_version=changes.version)
+    derived.append(rows, replacing=changes.touched, source_version=changes.version, gathered=gathered)

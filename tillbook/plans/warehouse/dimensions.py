@@ -106,7 +106,8 @@ class Dimensions:
         arrived = with_signup_date(records).select(*self._records.schema.names)
         is_first_load = not self._records.exists()
         self._records.replace(STORED_HISTORY.daily_records(self._records.read().unionByName(arrived)))
-        kept = self._records.read()
+        # A customer has one stored record a day at most, so one shuffle by customer can serve all further steps.
+        kept = self._records.read().repartition("customer_id")
         return STORED_HISTORY.versions(kept if is_first_load else kept.join(arrived, "customer_id", "left_semi"))
 
     def store_customer_versions(self, versions: DataFrame) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.arithmetic import HALF_UP, amount, rounded_mean, rounded_percent
 from tillbook.operators.keys import unique_key_check
+from tillbook.operators.layout import TASK, dealt, task_count
 from tillbook.sources.stored import Partitioning, StoredTable
 
 TABLE_NAME = "fact_monthly_sales_agg"
@@ -42,11 +43,19 @@ class MonthlySnapshot:
         self.table = StoredTable(spark, f"{root}/{TABLE_NAME}", schema, by_month)
         self.grain = StructType.fromDDL(grain).names
 
-    def summarize(self, sales: DataFrame) -> DataFrame:
-        """The snapshot rows of these sales lines, returned and cancelled ones included."""
+    def summarize(self, sales: DataFrame, month_count: int | None = None) -> DataFrame:
+        """The snapshot rows of these sales lines, returned and cancelled ones included.
+
+        The lines are shuffled once, which also gathers the rows by month. If the caller knows about how many months
+        there are, that spares counting them.
+        """
+        if month_count is None:
+            month_count = sales.select(F.trunc("order_date", "month")).distinct().count()
+        month = F.expr("year(order_date) * 12 + month(order_date)")
+        sales = dealt(sales, self.grain, task_count(sales), month, month_count)
         period = [F.expr(f"{part}(order_date) AS {part}") for part in ("year", "month", "quarter")]
         returns = F.count_if(F.col("is_returned") == 1)
-        return sales.groupBy(*period, *self.grain).agg(
+        rows = sales.groupBy(TASK, *period, *self.grain).agg(
             # A line belongs to one row only, so a row's first line is a key that survives a refresh.
             F.min("order_line_id").alias("agg_sk"),
             F.count_distinct("order_id").alias("total_orders"),
@@ -59,14 +68,15 @@ class MonthlySnapshot:
             rounded_percent(returns, F.count("*"), HALF_UP).alias("return_rate_pct"),
             F.current_timestamp().alias("refreshed_at"),
         )
+        return rows.drop(TASK)
 
     def refresh(self, sales: DataFrame, months: Collection[date] | None = None) -> None:
         """Recompute the whole table from sales lines, or only the months of the given dates."""
         if months is None:
-            self.table.replace(self.summarize(sales))
+            self.table.replace(self.summarize(sales), gathered=True)
             return
         replaced = {str(month.year * 100 + month.month) for month in months}
-        self.table.append(self.summarize(in_months(sales, months)), replacing=replaced)
+        self.table.append(self.summarize(in_months(sales, months), len(replaced)), replacing=replaced, gathered=True)
 
     def grain_check(self, months: Collection[str] | None = None) -> DataFrame:
         """Whether any customer, product and place is stored twice in a month; of all ``months`` (as yyyyMM) or some."""

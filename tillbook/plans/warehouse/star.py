@@ -180,7 +180,10 @@ class StarSchema:
         require_passed(self.key_checks(months, tables))
 
     def _refresh_snapshot(self, unchecked_months: Collection[str]) -> None:
-        refresh(self.snapshot.table, self.fact, lambda facts: self.snapshot.summarize(_with_order_date(facts)))
+        def summarize(facts: DataFrame) -> DataFrame:
+            return self.snapshot.summarize(_with_order_date(facts), len(unchecked_months))
+
+        refresh(self.snapshot.table, self.fact, summarize, gathered=True)
         self._require_keys([snapshot.TABLE_NAME], unchecked_months)
 
     def _load_from_lines(self, lines: DataFrame) -> None:
