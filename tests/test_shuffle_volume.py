@@ -81,3 +81,11 @@ def test_the_snapshot_is_summed_and_written_with_one_shuffle(star, shuffles_into
     assert len(shuffles_into(star.snapshot.table)) == 1
     assert tuples(star.snapshot.table.read(), "month", "total_orders", "net_revenue") == [(1, 3, 60), (2, 3, 60)]
     assert len(star.snapshot.table.read().inputFiles()) == 2
+
+
+def test_a_backfill_shuffles_the_measures_once(spread_out, star, shuffles_into):
+    shuffles_into(star.fact)
+    star.backfill_orders(frame(spread_out, "shop_orders", [{"order_id": 1, "status": "paid"}, {"order_id": 2}] * 2))
+    assert sum("net_revenue" in columns for columns in shuffles_into(star.fact)) == 1
+    expected = sorted([(0, None, False, 10), (1, "paid", True, 10), (2, None, True, 10)] * 4)
+    assert tuples(star.fact.read(), "order_id", "order_status", "order_found", "net_revenue") == expected

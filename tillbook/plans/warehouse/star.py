@@ -4,13 +4,14 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key
 from tillbook.operators.history import revisions, with_version
 from tillbook.operators.joins import fits_broadcast, key_sample, lookup, narrowed, with_unknown_key
 from tillbook.operators.keys import fact_key_checks, require_passed, unique_key_check
+from tillbook.operators.layout import TASK, dealt, task_count
 from tillbook.operators.merge import merge, refresh
 from tillbook.operators.summaries import row_counts, union_all
 from tillbook.plans.warehouse import analytics, snapshot
@@ -34,6 +35,8 @@ REJECTED_SCHEMA = f"{SCHEMAS['order_lines']}, unknown_key string, etl_batch_id s
 # The fact's columns that come from the order export, with their names there. They are null until it is applied.
 ORDER_DETAILS = {"order_status": "status", "payment_method": "payment", "warehouse_id": "warehouse_id"}
 ORDER_DATE = "make_date(int(date_key div 10000), int(date_key div 100 % 100), date_key % 100) AS order_date"
+# An order's lines get its details in runs of so many ids, so that even a huge order is shared among tasks.
+LINES_PER_RUN = 1 << 16
 
 # The primary and natural keys of the dimensions, and the snapshot's grain.
 UNIQUE_KEYS = {
@@ -143,11 +146,24 @@ class StarSchema:
         filled = [*ORDER_DETAILS, "order_found"]
         details = F.struct(*(F.col(source).alias(name) for name, source in ORDER_DETAILS.items()))
         exported = orders.select("order_id", details.alias("details")).distinct()
-        joined = lookup(self.fact.read().withColumn("before", F.struct(*filled)), exported, ["order_id"], "left")
+        keys, run = ["date_key", "order_id", "run"], F.expr(f"order_line_id div {LINES_PER_RUN} AS run")
+        stored = self.fact.read().select("date_key", "order_id", run, *filled)
+        joined = lookup(stored.distinct(), exported, ["order_id"], "left", key_sample(stored))
         found = {name: F.col("details")[name] for name in ORDER_DETAILS} | {"order_found": F.isnotnull("details")}
-        with cached(joined.withColumns(found).drop("details")) as completed:
-            if months := self.fact.partitions_of(completed.where(F.col("before") != F.struct(*filled))):
-                self.fact.append(completed.where(self.fact.partitioning.column().isin(months)), replacing=months)
+        changed = F.struct(*filled) != F.struct(*(value.alias(name) for name, value in found.items()))
+        answers = materialize(joined.select(*keys, "details", changed.alias("changed")))
+        months = self.fact.partitions_of(answers.where("changed"))
+        if not months:
+            return
+
+        # A join would shuffle the wide lines by order and then again by month. Here the answers travel with them.
+        lines, in_months = self.fact.read(months).select("*", run), self.fact.partitioning.column().isin(months)
+        both = union_all([lines, answers.where(in_months).dropna(subset="details").drop("changed")])
+        month = F.expr("date_key div 10000 * 12 + date_key div 100 % 100")
+        placed = dealt(both, keys, task_count(lines), month, len(months))
+        met = placed.withColumn("answers", F.collect_set("details").over(Window.partitionBy(*keys, TASK)))
+        completed = met.where(F.isnull("details")).withColumn("details", F.explode_outer("answers")).withColumns(found)
+        self.fact.append(completed, replacing=months, gathered=True)
 
     def sales(self) -> DataFrame:
         """The fact with each line's date and place: the input of ``analytics`` and ``customer_value``."""
