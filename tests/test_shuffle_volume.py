@@ -9,9 +9,13 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparing import tuples
 from tests.datasets import frame
-from tillbook.operators import merge
+from tillbook.operators import layout, merge
+from tillbook.operators.joins import estimated_bytes
+from tillbook.plans.warehouse.customer_value import lifetime_values
+from tillbook.plans.warehouse.sales import sales_lines
 from tillbook.plans.warehouse.star import StarSchema
 from tillbook.sources.stored import Partitioning, StoredTable
+from tillbook.sources.workspace import materialize
 
 LINE = {"customer_id": 1, "product_id": 1, "quantity": 2, "unit_price": Decimal(5), "is_returned": 0, "is_cancelled": 0}
 LINES = [LINE | {"order_line_id": n, "order_id": n // 4, "order_date": date(2023, 1 + n % 2, 9)} for n in range(12)]
@@ -89,3 +93,11 @@ def test_a_backfill_shuffles_the_measures_once(spread_out, star, shuffles_into):
     assert sum("net_revenue" in columns for columns in shuffles_into(star.fact)) == 1
     expected = sorted([(0, None, False, 10), (1, "paid", True, 10), (2, None, True, 10)] * 4)
     assert tuples(star.fact.read(), "order_id", "order_status", "order_found", "net_revenue") == expected
+
+
+def test_lifetime_values_take_more_tasks_for_more_input(spark, monkeypatch):
+    lines, tasks = materialize(frame(spark, "order_lines", LINES)), 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(layout, "FILE_BYTES_PER_TASK", estimated_bytes(lines) // tasks)
+    values = lifetime_values(sales_lines(lines), frame(spark, "customer_records", [{"customer_id": 1}]))
+    assert values.rdd.getNumPartitions() > tasks
+    assert tuples(values, "total_orders", "total_spent", "active_months") == [(3, 120, 2)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import HALF_UP, amount, flag, rounded_mean, rounded_ratio
 from tillbook.functions.dates import DEFAULT_AS_OF, month_start
+from tillbook.operators.layout import TASK, dealt, task_count
 from tillbook.operators.ordering import with_tile
 from tillbook.plans.warehouse.analytics import KEPT
 from tillbook.sources.workspace import materialize
@@ -18,22 +19,38 @@ RECENT_DAYS = 90
 
 
 def lifetime_values(sales: DataFrame, customers: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Orders, spend and segment of each known customer, once for every city and region they bought in."""
+    """Orders, spend and segment of each known customer, once for every city and region they bought in.
+
+    Lines are summed in two steps, in tasks whose number follows the size of the tables. The first deals them by order,
+    which shares a frequent customer among the tasks and lets their counts of distinct orders be added up.
+    """
     earned = [
         F.when((F.col("total_orders") >= orders) & (F.col("total_spent") >= spend), segment)
         for segment, (orders, spend) in EARNED_SEGMENTS.items()
     ]
     by_recency = F.when(F.col("last_order") >= as_of - timedelta(RECENT_DAYS), "New").otherwise("At Risk")
-    return (
-        sales.where(KEPT)
-        .groupBy("customer_id", "city", "region")
+    keys, cores = ["customer_id", "city", "region"], sales.sparkSession.sparkContext.defaultParallelism
+    tasks = max(task_count(sales), task_count(customers), cores)
+    shares = (
+        dealt(sales.where(KEPT), ["customer_id", "order_id"], tasks)
+        .groupBy(TASK, *keys)
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            amount(F.sum("net_revenue")).alias("total_spent"),
-            F.count_distinct(month_start("order_date")).alias("active_months"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("net_revenue").alias("spent"),
+            F.collect_set(month_start("order_date")).alias("months"),
             F.max("order_date").alias("last_order"),
         )
-        .join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    )
+    return (
+        shares.repartition(tasks, "customer_id")
+        .groupBy(*keys)
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            amount(F.sum("spent")).alias("total_spent"),
+            F.array_size(F.array_distinct(F.flatten(F.collect_set("months")))).cast("long").alias("active_months"),
+            F.max("last_order").alias("last_order"),
+        )
+        .join(customers.select("customer_id").distinct().repartition(tasks, "customer_id"), "customer_id", "left_semi")
         .select(
             "*",
             rounded_ratio("total_spent", "active_months", HALF_UP).alias("avg_monthly_spend"),
