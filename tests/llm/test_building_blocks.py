@@ -14,7 +14,7 @@ from tests.datasets import frame
 from tests.llm.samples import DOCUMENTS, lowest_connected
 from tests.sessions import session_with
 from tillbook.llm import buckets, corpus
-from tillbook.llm.arrays import Memo, hash_spans, mix, offsets_of
+from tillbook.llm.arrays import Memo, hash_spans, mix, offsets_of, sharing_rows, without_repeats
 from tillbook.llm.batches import map_each_group
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.words import plain_words
@@ -45,6 +45,16 @@ def test_plain_words_lose_case_punctuation_and_spacing():
     ]
 
 
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 70_000])
+def test_equal_keys_are_told_from_those_that_only_share_a_slot(size):
+    keys = mix(np.random.default_rng(0).integers(0, size + 1, size, dtype=np.uint64))
+    values, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    assert sorted(without_repeats(keys)) == list(values)
+    rows = sharing_rows(keys)
+    assert sorted(rows) == list(np.flatnonzero(counts[which] > 1))
+    assert sorted(keys[rows]) == list(keys[rows])
+
+
 @pytest.mark.parametrize("small_bucket", [10, 1000])
 def test_the_pairs_found_connect_what_all_close_pairs_of_a_bucket_would(monkeypatch, small_bucket):
     def are_close(ours, theirs):

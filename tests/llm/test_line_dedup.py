@@ -98,6 +98,30 @@ def test_lines_that_only_share_their_words_are_ruled_out_without_a_distance_each
     assert verified.call_count == 1
 
 
+def test_slightly_changed_lines_are_linked_without_a_search_for_their_blocks(monkeypatch):
+    rows = [
+        {"tile": n, "radius": 6, "sketch": bytes(32), "line": with_words_changed(prose(120, n), changes, n)}
+        for n in range(20)
+        for changes in (0, 3)
+    ]
+    monkeypatch.setattr(DistanceBounds, "_best_matches", searched := Mock(return_value=0))
+    assert len(line_dedup._spanning_links(0.8, pa.RecordBatch.from_pylist(rows))["a"]) == 20
+    assert searched.call_count == 0
+
+
+def test_every_way_of_verifying_links_exactly_the_similar_lines():
+    draw, rows, similar = random.Random(0), [], 0
+    for n in range(120):
+        letters = draw.choices("abcdefghé日", k=draw.randrange(20, 200))
+        line = "".join(letters)
+        for place in draw.sample(range(len(letters) // (1 + n % 3)), len(letters) // draw.randrange(4, 8)):
+            letters[place] = draw.choice(["", "ü", f"7{letters[place]}"])
+        other = "".join(letters)
+        similar += 5 * table_distance(line, other) <= max(len(line), len(other))
+        rows += [{"tile": n, "radius": 6 * (n % 2), "sketch": bytes(32), "line": text} for text in (line, other)]
+    assert 0 < len(line_dedup._spanning_links(0.8, pa.RecordBatch.from_pylist(rows))["a"]) == similar < 120
+
+
 def test_fingerprints_are_as_far_apart_as_by_their_definition():
     lines = ["a", "abcde", "abcdef", prose(10, 1), prose(400, 2), with_words_changed(prose(400, 2), 9, 0)]
     data = [line.encode() for line in lines]
@@ -199,6 +223,13 @@ def test_the_buckets_of_all_passes_are_sized_in_one_scan(spark, monkeypatch):
     assert [call.args[1].func for call in scans.call_args_list].count(line_dedup._bucket_sizes) == 1
 
 
+def test_one_scan_of_the_texts_serves_all_searches(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "map_slices", scans := Mock(wraps=line_dedup.map_slices))
+    texts = {n: "\n".join(prose(10, seed) for seed in range(50 * n, 50 * n + 100)) for n in (2, 1, 0)}
+    assert tuples(dedup_lines(documents(spark, texts.items())), "doc_id", "text") == brute_force(texts)
+    assert scans.call_count == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 

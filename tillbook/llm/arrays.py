@@ -59,6 +59,40 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_first]
 
 
+def without_repeats(keys: np.ndarray) -> np.ndarray:
+    """One of every set of equal keys, in their order. A hash table settles most, and only the rest are sorted."""
+    rows, holders = _displaced(keys)
+    unsettled, kept = rows[keys.take(rows) != keys.take(holders)], np.ones(len(keys), bool)
+    kept[rows] = False
+    order = unsettled.take(np.argsort(keys.take(unsettled)))
+    kept[order.take(run_offsets(keys.take(order))[:-1])] = True
+    return keys.compress(kept)
+
+
+def sharing_rows(keys: np.ndarray) -> np.ndarray:
+    """The rows whose key another row has too, ordered by key. Most of the others are dropped ahead of the sort."""
+    contested = np.zeros(len(keys), bool)
+    for rows in _displaced(keys):
+        contested[rows] = True
+    rows = np.flatnonzero(contested)
+    rows = rows.take(np.argsort(keys.take(rows)))
+    sizes = np.diff(run_offsets(keys.take(rows)))
+    return rows[np.repeat(sizes > 1, sizes)]
+
+
+def _displaced(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that lose their slot in a hash table of all keys, and the row that holds it. Equal keys share a slot."""
+    bits = len(keys).bit_length() + 3
+    slots = keys * GOLDEN
+    slots >>= np.uint64(64 - bits)
+    slots, rows = slots.view(np.int64), np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    table = np.empty(1 << bits, rows.dtype)
+    table[slots] = rows
+    holders = table.take(slots)
+    lost = np.flatnonzero(holders != rows)
+    return lost, holders.take(lost)
+
+
 def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """For every position in ``data``, the next eight bytes as one number. Zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

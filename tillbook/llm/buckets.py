@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ AreClose = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Buckets up to this size are compared side by side; larger ones one at a time.
 SMALL_BUCKET = 512
+# When few rows are left, they are compared across several gaps in a step of about so many pairs.
+PAIRS_PER_STEP = 1 << 15
 
 
 def tiles(members: DataFrame, bucket: str, member: Sequence[str], parts: Column) -> DataFrame:
@@ -49,15 +52,22 @@ def connecting_pairs(keys: np.ndarray, values: np.ndarray, are_close: AreClose)
 
 def _side_by_side(keys: np.ndarray, values: np.ndarray, bucket_size: np.ndarray, are_close: AreClose) -> Pairs:
     """Compare every row with the next, then with the one after that, and so on, in all buckets at once."""
-    rows = np.arange(len(keys))
-    for gap in range(1, bucket_size.max(initial=0)):
-        if gap.bit_count() <= 2 and 2 * np.count_nonzero(unfinished := bucket_size > gap) < len(rows):
+    rows, gap, largest = np.arange(len(keys)), 1, int(bucket_size.max(initial=0))
+    while gap < largest:
+        if 4 * np.count_nonzero(unfinished := bucket_size > gap) < 3 * len(rows):
             left = np.flatnonzero(unfinished)
             keys, values, rows, bucket_size = (column.take(left, -1) for column in (keys, values, rows, bucket_size))
-        found = np.flatnonzero(are_close(values[..., :-gap], values[..., gap:]))
-        found = found[keys[found] == keys[found + gap]]
-        if len(found):
-            yield rows[found], rows[found + gap]
+        end, gaps = min(gap + gap // 2 + 1, largest), max(PAIRS_PER_STEP // len(rows), 1)
+        # The first rows pad the end. What they seem to meet there is dropped with the pairs across buckets.
+        shifted = sliding_window_view(np.concatenate([values, values[..., :end]], -1), len(rows), -1)
+        for first in range(gap, end, gaps):
+            close = are_close(values[..., None, :], shifted[..., first : min(first + gaps, end), :])
+            further, left = np.divmod(np.flatnonzero(close), len(rows))
+            right = left + first + further
+            found = (right < len(rows)) & (keys[left] == keys.take(right, mode="clip"))
+            if found.any():
+                yield rows[left[found]], rows[right[found]]
+        gap = end
 
 
 def _by_growing(outside: np.ndarray, values: np.ndarray, are_close: AreClose) -> Pairs:

@@ -1,10 +1,10 @@
 """Levenshtein distance between two lines, and lower bounds on it for many pairs at once."""
 
-from collections.abc import Iterator
-from itertools import pairwise
-from os.path import commonprefix
+from collections.abc import Callable, Iterator
+from itertools import pairwise, repeat
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillbook.llm.arrays import distinct, offsets_of, owners, ranges, row_sums, run_offsets
 
@@ -19,19 +19,37 @@ SEARCHED_LENGTH = 1 << 14
 def are_similar(first: str, second: str, threshold: float) -> bool:
     """Whether one minus the distance over the longer length is at least ``threshold``.
 
-    Two upper bounds, which take about linear time on similar lines, settle most cases before the exact distance.
+    Upper bounds, which take about linear time on similar lines, settle most cases before the exact distance.
     """
-    allowed = int((1 - threshold) * max(len(first), len(second)) + 1e-9)
-    if abs(len(first) - len(second)) > allowed:
-        return False
-    differences = [_trimmed(ours, theirs) for ours, theirs in _aligned(first, second) if ours != theirs]
-    return (
-        sum(max(map(len, pair)) for pair in differences) <= allowed
-        or sum(edit_distance(*pair) for pair in differences) <= allowed
-        or edit_distance(first, second) <= allowed
+    allowed = _allowed(first, second, threshold)
+    return abs(len(first) - len(second)) <= allowed and (
+        _pieces_fit(first, second, allowed, edit_distance) or edit_distance(first, second) <= allowed
     )
 
 
+def are_plainly_similar(first: str, second: str, threshold: float) -> bool:
+    """Whether they are similar even if every stretch in which they differ is replaced whole. False settles nothing."""
+    allowed = _allowed(first, second, threshold)
+    first, second = _trimmed(first, second)
+    return max(len(first), len(second)) <= allowed or _pieces_fit(first, second, allowed, _changed_span)
+
+
+def _allowed(first: str, second: str, threshold: float) -> int:
+    return int((1 - threshold) * max(len(first), len(second)) + 1e-9)
+
+
+def _pieces_fit(first: str, second: str, allowed: int, cost: Callable[[str, str], int]) -> bool:
+    """Whether the aligned pieces cost no more than is allowed. A piece counts in full until its cost is needed."""
+    differences = [(ours, theirs) for ours, theirs in _aligned(first, second) if ours != theirs]
+    excess = sum(max(len(ours), len(theirs)) for ours, theirs in differences) - allowed
+    for ours, theirs in differences:
+        if excess <= 0 or allowed < 0:
+            break
+        edits = cost(ours, theirs)
+        excess, allowed = excess - max(len(ours), len(theirs)) + edits, allowed - edits
+    return excess <= 0
+
+
 def edit_distance(first: str, second: str) -> int:
     """By Myers' bit-parallel method: a column of the table is held as the bits where it rises and where it falls."""
     first, second = _trimmed(first, second)
@@ -41,12 +59,12 @@ def edit_distance(first: str, second: str) -> int:
 
     column = (1 << len(first)) - 1
     rises, falls = column, 0
-    for character in second:
-        matches = places.get(character, 0)
+    for matches in map(places.get, second, repeat(0)):
         level = (((matches & rises) + rises) ^ rises) | matches | falls
-        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | ~(level | gains)) & column, gains & level & column
-    return len(second) + rises.bit_count() - falls.bit_count()
+        # Bits are flipped against the column, as bitwise operations on long negative numbers are slow.
+        gains = (falls | column ^ (level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | column ^ (level | gains)) & column, gains & level
+    return len(second) + rises.bit_count() - (falls & column).bit_count()
 
 
 class DistanceBounds:
@@ -55,7 +73,8 @@ class DistanceBounds:
     def __init__(self, lines: list[str]) -> None:
         self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
         self._starts = offsets_of(self.lengths)
-        self._letters = np.empty(self._starts[-1], np.uint8)
+        # A window is searched as far as the widest beside it, which may pass the end of the last line.
+        self._letters = np.zeros(self._starts[-1] + 2 * SEARCHED_LENGTH, np.uint8)
         self._counts = np.empty((len(lines), CLASSES), np.int32)
         for first, end in pairwise(run_offsets(self._starts[:-1] // (BLOCK_LENGTH * BLOCKS_AT_ONCE))):
             letters = np.frombuffer("".join(lines[first:end]).encode("utf-32-le"), "<u4") & (CLASSES - 1)
@@ -91,29 +110,37 @@ class DistanceBounds:
 
     def _best_matches(self, starts: np.ndarray, sizes: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
         """Myers' search for each block in its window. A short block is led by places that match everything."""
-        one, top = np.uint64(1), np.uint64(BLOCK_LENGTH - 1)
+        one, top = np.uint64(1), np.uint64(1 << BLOCK_LENGTH - 1)
         padding, cells = (one << (BLOCK_LENGTH - sizes).astype(np.uint64)) - one, np.arange(len(starts)) * CLASSES
         places, padded_starts = np.repeat(padding, CLASSES), starts + sizes - BLOCK_LENGTH
         for place in range(BLOCK_LENGTH - sizes.max(), BLOCK_LENGTH):
             places[cells + self._letters.take(padded_starts + place, mode="clip")] |= np.uint64(1 << place)
 
-        rises, falls, cost = ~padding, np.zeros_like(padding), sizes.astype(np.uint64)
+        rises, falls, cost = ~padding, np.zeros_like(padding), sizes.astype(np.uint8)
         best = cost.copy()
-        for step in range(width):
-            matches = places.take(cells + self._letters.take(windows + step, mode="clip"))
+        for letters in sliding_window_view(self._letters, width)[windows].T:
+            matches = places.take(cells + letters)
             level = (((matches & rises) + rises) ^ rises) | matches | falls
             gains, losses = falls | ~(level | rises), rises & level
-            cost += (gains >> top) - (losses >> top)
+            cost += gains >= top
+            cost -= losses >= top
             np.minimum(best, cost, out=best)
-            gains <<= one
-            rises, falls = losses << one | ~(level | gains), gains & level
+            gains += gains
+            rises, falls = losses + losses | ~(level | gains), gains & level
         return best
 
 
+def _changed_span(first: str, second: str) -> int:
+    """An upper bound on the distance: all from the first difference to the last is replaced."""
+    return max(map(len, _trimmed(first, second)))
+
+
 def _trimmed(first: str, second: str) -> tuple[str, str]:
-    """Without the beginning and the end that both have."""
+    """Without the beginning and the end that both have. Read as numbers, their highest differing bit tells where."""
     for _ in range(2):
-        shared = len(commonprefix([first, second]))
+        size = min(len(first), len(second))
+        ours, theirs = first[:size].encode("utf-32-be"), second[:size].encode("utf-32-be")
+        shared = size - ((int.from_bytes(ours) ^ int.from_bytes(theirs)).bit_length() + 31) // 32
         first, second = first[shared:][::-1], second[shared:][::-1]
     return first, second
 

@@ -14,6 +14,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from tillbook.llm.arrays import (
     ranges,
     row_sums,
     run_offsets,
+    sharing_rows,
+    without_repeats,
 )
 from tillbook.llm.batches import (
     SLICE_BYTES,
@@ -37,6 +40,7 @@ from tillbook.llm.batches import (
     binary_array,
     flat_bytes,
     gathered,
+    list_array,
     map_batches,
     map_groups,
     map_slices,
@@ -45,12 +49,10 @@ from tillbook.llm.batches import (
 from tillbook.llm.buckets import Pairs, connecting_pairs, grouping, tiles
 from tillbook.llm.components import connected_components, lowest_linked
 from tillbook.llm.corpus import one_per_id, texts_of
-from tillbook.llm.edit_distance import DistanceBounds, are_similar
+from tillbook.llm.edit_distance import DistanceBounds, are_plainly_similar, are_similar
 from tillbook.llm.line_keys import (
     DELETION_CHARACTERS,
     KEYS_AT_ONCE,
-    MINHASHES,
-    SIGNATURE,
     SKETCH_RADIUS,
     SKETCH_WORDS,
     allowed_edits,
@@ -58,33 +60,58 @@ from tillbook.llm.line_keys import (
     signatures,
     sketch_distance,
 )
+from tillbook.llm.line_packs import (
+    LINE,
+    MEMBER,
+    MINHASH_COLUMNS,
+    MINHASHES_PER_PASS,
+    PACK_LINES,
+    PACKS,
+    PARCELS,
+    DistinctLines,
+    bucket_of,
+    distinct_lines,
+    lot_count,
+    pack_offsets,
+    packed,
+    parcelled,
+    unpacked,
+)
 from tillbook.llm.words import plain_words
 from tillbook.operators.joins import lookup, narrowed
 from tillbook.sources.workspace import materialize, short_lived_shuffles
 
 # A line's features are its distinct runs of this many bytes.
 GRAM_BYTES = 5
+# Features are hashed for about so many bytes of lines at a time, as each takes eight in the processor's cache.
+HASHED_BYTES = 3 << 14
 # Blocks are chosen so that a bucket is expected to hold at most this many lines: in the shuffle, and within a task.
 SHUFFLED_BUCKET, COMPARED_BUCKET = 1 << 18, 128
 MAX_AGREEING_BLOCKS = 5
-# So many MinHash fingerprints are shuffled at a time, in at least so many buckets of at most about so many lines.
-MINHASHES_PER_PASS, KEY_BUCKETS, KEY_BUCKET_LINES = 8, 512, 1 << 13
+# Keys are shuffled in at least so many buckets of at most about so many lines.
+KEY_BUCKETS, KEY_BUCKET_LINES = 512, 1 << 13
 # Lines that are verified together are cut into slices of this weight. A line weighs its bytes and a bit more.
 VERIFIED_BYTES, LINE_OVERHEAD = 1 << 22, 1 << 10
 # Overlapping clusters are verified as one if that takes at most this many slices, and otherwise each by itself.
 MERGED_SLICES = 4
+# A line is first tried by a quick upper bound against so many of the next lines in its cluster.
+NEIGHBOURS = 8
 # Pairs of lines wait until there are so many, to have their distances bounded together.
 PAIRS_AT_ONCE = 1 << 12
 # A task sends a parcel to every bucket, so small files of lines are read together until it has about so many.
 PARCELLED_LINES = 1 << 17
 
 PLACE, BUCKET = ["doc_id", "line_no"], ["block", "bits"]
-MEMBER = np.dtype([("fingerprint", "<i8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("length", "<i4")])
 KEYED = np.dtype([("sketch", "<u8", SKETCH_WORDS), *MEMBER.descr[1:], ("key", "<u4")])
+CLUSTERED = np.dtype([("cluster", "<i8"), ("parts", "<i8"), *KEYED.descr[:-1]])
+OCCURRENCES = (
+    f"{PACKS}, places array<struct<doc_id long, line_no int, doc_lines int, digest long>>, "
+    "short array<struct<doc_id long, line_no int, letters string>>"
+)
 # Two lines of a cluster are verified if their sketches are within the cluster's radius.
 CANDIDATES = "cluster long, parts long, radius int, sketch binary, doc_id long, line_no int, length int"
 
-# Well-mixed keys, the row of each, and the sketches of all rows.
+# Well-mixed keys, the row of each, and all rows as ``KEYED``.
 Keys = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 KeysOf = Callable[[pa.RecordBatch], Keys]
 
@@ -108,21 +135,28 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, radius: int = 6)
         raise ValueError("radius must be between 0 and 15 bits")
     documents = one_per_id(documents, "doc_id", "text")
     texts = texts_of(documents)
-    schema = "doc_id long, line_no int, doc_lines int, digest long, length int, fingerprint long"
-    occurrences = materialize(map_slices(texts, "text", _occurrences, schema))
-    first = F.min(F.struct("doc_id", "line_no", "length", "fingerprint")).alias("first")
-    lines = occurrences.groupBy("digest").agg(first, F.count("*").alias("copies"))
-    lines = materialize(lines.select("digest", "copies", "first.*"))
+    packs = materialize(map_slices(texts, "text", _occurrences, OCCURRENCES))
+    occurrences = packs.select(F.inline("places"))
 
     with short_lived_shuffles(documents.sparkSession):
-        candidates = materialize(_hamming_clusters(lines, radius)).unionByName(_key_clusters(texts, similarity))
+        lines = distinct_lines(packs, packs.select(F.explode("places.digest").alias("digest")))
+        by_simhash = materialize(_hamming_clusters(lines, radius))
+        candidates = by_simhash.unionByName(_key_clusters(lines, packs.select(F.inline("short")), similarity))
         links = materialize(_verified_links(candidates, texts, similarity))
     groups = connected_components(links)
-    return _without(documents, _surplus(occurrences, lines, groups))
+    return _without(documents, _surplus(occurrences, lines.repeated, groups))
 
 
 def simhash(data: np.ndarray, offsets: np.ndarray, gram_bytes: int = GRAM_BYTES, seed: int = 0) -> np.ndarray:
     """Per line, none of them empty, the bits that most of its features' hashes have. A short line is one feature."""
+    prints = np.empty(len(offsets) - 1, np.uint64)
+    for first, end in pairwise(run_offsets(offsets[:-1] // HASHED_BYTES)):
+        bounds = offsets[first : end + 1]
+        prints[first:end] = _majority_bits(data[bounds[0] : bounds[-1]], bounds - bounds[0], gram_bytes, seed)
+    return prints
+
+
+def _majority_bits(data: np.ndarray, offsets: np.ndarray, gram_bytes: int, seed: int) -> np.ndarray:
     starts, lengths = offsets[:-1], np.diff(offsets)
     grams = eight_bytes_at(data)[:-1] & LOW_BYTES[gram_bytes]
     grams[starts] &= LOW_BYTES[np.minimum(lengths, gram_bytes)]
@@ -131,7 +165,7 @@ def simhash(data: np.ndarray, offsets: np.ndarray, gram_bytes: int = GRAM_BYTES,
         grams[np.maximum(offsets[1:] - from_end, starts)] = grams[starts]
     line_marks = np.arange(len(offsets), dtype=np.uint64) << np.uint64(8 * gram_bytes)
     grams |= np.repeat(line_marks[:-1], lengths)
-    features = distinct(grams)
+    features = without_repeats(grams)
     bounds = np.searchsorted(features, line_marks)
     features &= LOW_BYTES[gram_bytes]
     features |= np.uint64(seed << 8 * gram_bytes)
@@ -164,70 +198,80 @@ def block_masks(bits: Sequence[int], radius: int, rows: int, bucket_rows: int) -
 
 
 def _occurrences(batch: pa.RecordBatch) -> Columns:
-    """Every line that is not empty once normalised, with the number of such lines in its document."""
-    return _described_lines(batch, _with_simhash)
-
-
-def _described_lines(batch: pa.RecordBatch, describe: Callable[[np.ndarray, np.ndarray], Columns]) -> Columns:
-    """The place and digest of every line that is not empty once normalised, and what ``describe`` makes of it."""
-    lines = pc.split_pattern(batch["text"], "\n")
-    counts = lines.value_lengths().to_numpy()
-    filled, described = [], []
-    for part in slices([pa.record_batch({"line": lines.flatten()})], "line", 2 * SLICE_BYTES):
+    """Packs of the lines that are not empty once normalised, with their places and the letters of the short ones."""
+    split = pc.split_pattern(batch["text"], "\n")
+    counts = split.value_lengths().to_numpy()
+    filled, described, letters = [], [], []
+    for part in slices([pa.record_batch({"line": split.flatten()})], "line", 2 * SLICE_BYTES):
         data, offsets = plain_words(part["line"]).joined()
         filled.append(np.diff(offsets) > 0)
-        offsets = distinct(offsets)
-        digests = hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
-        described.append(pa.record_batch({"digest": digests, **describe(data, offsets)}))
-    kept, columns = np.hstack(filled), pa.concat_batches(described)
+        normalised = binary_array(data, distinct(offsets)).view(pa.large_string())
+        described.append(_described(normalised))
+        letters.append(normalised.filter(described[-1]["characters"] <= DELETION_CHARACTERS))
+    kept, lines = np.hstack(filled), np.hstack(described)
     document = owners(counts)[kept]
-    return {
-        "doc_id": batch["doc_id"].take(document),
-        "line_no": ranges(0, counts)[kept],
-        "doc_lines": np.bincount(document)[document],
-    } | dict(zip(columns.column_names, columns.columns))
-
-
-def _with_simhash(data: np.ndarray, offsets: np.ndarray) -> Columns:
-    return {"length": np.diff(offsets), "fingerprint": simhash(data, offsets).view(np.int64)}
+    place = {"doc_id": batch["doc_id"].to_numpy()[document], "line_no": ranges(0, counts)[kept].astype(np.int32)}
+    for name, values in place.items():
+        lines["member"][name] = values
+
+    bounds, short = pack_offsets(len(lines)), np.flatnonzero(lines["characters"] <= DELETION_CHARACTERS)
+    counted = {"doc_lines": np.bincount(document)[document].astype(np.int32), "digest": lines["digest"].view(np.int64)}
+    spelled = {name: values[short] for name, values in place.items()} | {"letters": pa.concat_arrays(letters)}
+    return packed(lines) | {
+        "places": list_array(pa.record_batch(place | counted).to_struct_array(), bounds),
+        "short": list_array(pa.record_batch(spelled).to_struct_array(), np.searchsorted(short, bounds)),
+    }
 
 
-def _with_signature(data: np.ndarray, offsets: np.ndarray) -> Columns:
-    lines = binary_array(data, offsets).cast(pa.large_string())
-    lengths = pc.utf8_length(lines)
-    return {
-        "length": lengths,
-        "signature": binary_array(signatures(data, offsets), np.arange(len(offsets))),
-        "letters": pc.if_else(pc.less_equal(lengths, DELETION_CHARACTERS), lines, None),
-    }
+def _described(normalised: pa.Array) -> np.ndarray:
+    """All that the searches need to know of each line, but for its place."""
+    data, offsets = flat_bytes(normalised)
+    lines, signed = np.empty(len(normalised), LINE), signatures(data, offsets)
+    lines["digest"] = hash_spans(data, offsets[:-1], np.diff(offsets))
+    lines["member"]["fingerprint"], lines["member"]["length"] = simhash(data, offsets).view(np.int64), np.diff(offsets)
+    lines["characters"], lines["sketch"] = pc.utf8_length(normalised).to_numpy(), signed["sketch"]
+    for name, minhashes in zip(MINHASH_COLUMNS, np.hsplit(signed["minhashes"], len(MINHASH_COLUMNS))):
+        lines[name] = minhashes
+    return lines
 
 
-def _hamming_clusters(lines: DataFrame, radius: int) -> DataFrame:
+def _hamming_clusters(lines: DistinctLines, radius: int) -> DataFrame:
     """Clusters of lines, such that every two lines whose SimHashes are within ``radius`` are together in one."""
-    count = lines.count()
-    lines, masks = _in_few_tasks(lines, count), block_masks(range(64), radius, count, SHUFFLED_BUCKET)
-    blocks = lines.select("fingerprint", F.posexplode(F.lit(masks.view(np.int64))).alias("block", "mask"))
-    sizes = blocks.groupBy("block", F.expr("fingerprint & mask AS bits")).count()
-    oversized = sizes.select(*BUCKET, F.ceil(F.col("count") / (2 * SHUFFLED_BUCKET)).alias("parts")).where("parts > 1")
+    packs = _in_few_tasks(lines.packs.select("settled", "digest", "member"), lines.count)
+    masks = block_masks(range(64), radius, lines.count, SHUFFLED_BUCKET)
+    sizes = map_batches(packs, partial(_block_sizes, lines.suspects, masks), "block int, bits long, size long")
 
     schema = "block int, bits long, members binary"
-    parcels = map_batches(lines.drop("digest", "copies"), partial(_parcels, masks), schema)
-    sized = lookup(parcels, materialize(oversized), BUCKET, "left").withColumn("bucket", F.struct(*BUCKET))
+    parcels = map_batches(packs, partial(_parcels, lines.suspects, masks), schema)
+    sized = lookup(parcels, _oversized(sizes, BUCKET), BUCKET, "left").withColumn("bucket", F.struct(*BUCKET))
     # The block's number leads the key, so a task meets the buckets of one block after another.
     tile = "shiftleft(bigint(block), 48) | shiftrightunsigned(tile, 16) AS tile"
     tiled = tiles(sized, "bucket", ["members"], F.col("parts")).selectExpr(tile, "members")
     return map_groups(tiled, "tile", partial(_cluster_tiles, masks, radius), CANDIDATES)
 
 
+def _oversized(sizes: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    parts = F.ceil(F.sum("size") / (2 * SHUFFLED_BUCKET)).alias("parts")
+    return materialize(sizes.groupBy(*bucket).agg(parts).where("parts > 1"))
+
+
 def _in_few_tasks(lines: DataFrame, count: int) -> DataFrame:
     cores = lines.sparkSession.sparkContext.defaultParallelism
     return lines.coalesce(cores * (count // (cores * PARCELLED_LINES) + 1))
 
 
-def _parcels(masks: np.ndarray, batches: Batches) -> Iterator[Columns]:
+def _block_sizes(suspects: Broadcast, masks: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    for batch in gathered(batches, SHUFFLED_BUCKET // PACK_LINES):
+        [members] = unpacked(suspects, batch, "member")
+        for block, mask in enumerate(masks.view(np.int64)):
+            bounds = run_offsets(bits := np.sort(members["fingerprint"] & mask))
+            yield {"block": np.full(len(bounds) - 1, block), "bits": bits[bounds[:-1]], "size": np.diff(bounds)}
+
+
+def _parcels(suspects: Broadcast, masks: np.ndarray, batches: Batches) -> Iterator[Columns]:
     """Every line once per block. A task's lines for one bucket travel together as one row."""
-    for batch in gathered(batches, SHUFFLED_BUCKET):
-        members = np.rec.fromarrays([batch[name].to_numpy() for name in MEMBER.names], MEMBER)
+    for batch in gathered(batches, SHUFFLED_BUCKET // PACK_LINES):
+        [members] = unpacked(suspects, batch, "member")
         for block, mask in enumerate(masks.view(np.int64)):
             ordered = members.take(np.argsort(members["fingerprint"] & mask))
             bounds = run_offsets(bits := ordered["fingerprint"] & mask)
@@ -261,22 +305,33 @@ def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Col
         rows = rows[(block[rows] <= earlier) | (varying[root[rows]] & mask != 0)]
 
     sketches = np.repeat(prints[rows, None], SKETCH_WORDS, axis=1)
-    return _candidates(members[rows], root[rows], sketches, radius)
+    return _candidates(_clustered(members[rows], root[rows], sketches, radius), radius)
 
 
-def _candidates(members: np.ndarray, root: np.ndarray, sketches: np.ndarray, radius: int) -> Columns:
+def _clustered(members: np.ndarray, root: np.ndarray, sketches: np.ndarray, radius: int) -> np.ndarray:
     """A cluster is named after its members, so one that is found many times is verified once."""
     roots, cluster = np.unique(root, return_inverse=True)
-    doc_id, line_no = (members[name].astype(np.uint64) for name in PLACE)
     names = np.full(len(roots), radius, np.uint64)
-    np.add.at(names, cluster, mix(mix(doc_id) + (line_no + np.uint64(1)) * GOLDEN))
+    np.add.at(names, cluster, _place_hashes(members))
     parts = np.ceil(np.bincount(cluster, members["length"] + LINE_OVERHEAD) / VERIFIED_BYTES).astype(int)
     rows = np.flatnonzero(np.isin(cluster, np.unique(names, return_index=True)[1]))
-    return {name: members[name][rows] for name in (*PLACE, "length")} | {
-        "cluster": names[cluster[rows]].view(np.int64),
-        "parts": parts[cluster[rows]],
-        "radius": np.full(len(rows), radius),
-        "sketch": binary_array(sketches[rows].ravel(), np.arange(len(rows) + 1) * SKETCH_WORDS),
+    clustered = np.empty(len(rows), CLUSTERED)
+    clustered["cluster"], clustered["parts"] = names[cluster[rows]].view(np.int64), parts[cluster[rows]]
+    clustered["sketch"] = sketches[rows]
+    for name in (*PLACE, "length"):
+        clustered[name] = members[name][rows]
+    return clustered
+
+
+def _place_hashes(members: np.ndarray) -> np.ndarray:
+    doc_id, line_no = (members[name].astype(np.uint64) for name in PLACE)
+    return mix(mix(doc_id) + (line_no + np.uint64(1)) * GOLDEN)
+
+
+def _candidates(clustered: np.ndarray, radius: int) -> Columns:
+    return {name: clustered[name].copy() for name in ("cluster", "parts", *PLACE, "length")} | {
+        "radius": np.full(len(clustered), radius),
+        "sketch": binary_array(clustered["sketch"].ravel(), np.arange(len(clustered) + 1) * SKETCH_WORDS),
     }
 
 
@@ -284,30 +339,35 @@ def _within(radius: int, prints: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(prints ^ others) <= radius
 
 
-def _key_clusters(texts: DataFrame, similarity: float) -> DataFrame:
+def _key_clusters(lines: DistinctLines, short: DataFrame, similarity: float) -> DataFrame:
     """Clusters of lines that share a key, stored pass by pass so that only one pass's shuffle is on disk."""
-    schema = "digest long, doc_id long, line_no int, length int, signature binary, letters string"
-    signed = map_slices(texts, "text", partial(_described_lines, describe=_with_signature), schema)
-    first = F.min(F.struct(*signed.columns[1:])).alias("first")
-    lines = materialize(signed.groupBy("digest").agg(first).select("first.*"))
-    count = lines.count()
-    lines, buckets = _in_few_tasks(lines, count), max(KEY_BUCKETS, count // KEY_BUCKET_LINES)
-    passes = [partial(_minhash_keys, start) for start in range(0, MINHASHES, MINHASHES_PER_PASS)]
-    passes.append(partial(_deletion_keys, similarity))
-    sizes = map_batches(lines, partial(_bucket_sizes, passes, buckets), "pass int, bucket long, size long")
-    parts = F.ceil(F.sum("size") / (2 * SHUFFLED_BUCKET)).alias("parts")
-    oversized = materialize(sizes.groupBy("pass", "bucket").agg(parts).where("parts > 1"))
-
-    def sharing_a_key(keyed: DataFrame, number: int, radius: int) -> DataFrame:
-        parcels = map_batches(keyed, partial(_key_parcels, passes[number], buckets), "bucket long, members binary")
+    short = short.groupBy("letters").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*", "letters")
+    short, packs = (_in_few_tasks(rows, lines.count) for rows in (materialize(short), lines.packs))
+    buckets, lots = max(KEY_BUCKETS, lines.count // KEY_BUCKET_LINES), lot_count(lines.count)
+    keyed = packs.select("settled", "digest", *MINHASH_COLUMNS).unionByName(short, allowMissingColumns=True)
+    count_keys = partial(_bucket_sizes, lines.suspects, similarity, buckets)
+    oversized = _oversized(map_batches(keyed, count_keys, "pass int, bucket long, size long"), ["pass", "bucket"])
+
+    def sharing_a_key(parcels: DataFrame, number: int, radius: int) -> DataFrame:
         sized = lookup(parcels, oversized.where(F.col("pass") == number).drop("pass"), ["bucket"], "left")
         tiled = tiles(sized, "bucket", ["members"], F.col("parts")).select("tile", "members")
-        return materialize(map_groups(tiled, "tile", partial(_cluster_keys, similarity, radius), CANDIDATES))
+        return materialize(map_groups(tiled, "tile", partial(_cluster_keys, similarity, radius, lots), PARCELS))
+
+    def each_once(found: DataFrame, radius: int) -> DataFrame:
+        return map_groups(found, "bucket", partial(_distinct_members, radius), CANDIDATES)
 
-    found = [sharing_a_key(lines.drop("letters"), number, SKETCH_RADIUS) for number in range(len(passes) - 1)]
-    by_minhash = reduce(lambda ours, theirs: ours.unionByName(theirs), found)
-    by_deletion = sharing_a_key(lines.drop("signature").where("letters IS NOT NULL"), len(passes) - 1, 0)
-    return materialize(_merged(materialize(by_minhash.distinct())).unionByName(by_deletion.distinct()))
+    found = []
+    for number, column in enumerate(MINHASH_COLUMNS):
+        keys_of, rows = partial(_minhash_keys, lines.suspects, column), KEYS_AT_ONCE // MINHASHES_PER_PASS // PACK_LINES
+        signed = packs.select("settled", "digest", "member", "characters", "sketch", column)
+        parcels = map_batches(signed, partial(_key_parcels, keys_of, rows, buckets), PARCELS)
+        found.append(sharing_a_key(parcels, number, SKETCH_RADIUS))
+    by_minhash = materialize(each_once(reduce(lambda ours, theirs: ours.unionByName(theirs), found), SKETCH_RADIUS))
+
+    keys_of, rows = partial(_deletion_keys, similarity), KEYS_AT_ONCE // MINHASHES_PER_PASS
+    parcels = map_batches(short, partial(_key_parcels, keys_of, rows, buckets), PARCELS)
+    by_deletion = each_once(sharing_a_key(parcels, len(MINHASH_COLUMNS), 0), 0)
+    return materialize(_merged(by_minhash).unionByName(by_deletion))
 
 
 def _merged(clusters: DataFrame) -> DataFrame:
@@ -321,57 +381,57 @@ def _merged(clusters: DataFrame) -> DataFrame:
     return merged.unionByName(members.join(merged, "node", "left_anti")).drop("node")
 
 
-def _minhash_keys(start: int, batch: pa.RecordBatch) -> Keys:
-    signed = flat_bytes(batch["signature"])[0].view(SIGNATURE)
-    chosen = signed["minhashes"][:, start : start + MINHASHES_PER_PASS]
-    keys = chosen | np.arange(chosen.shape[1], dtype=np.uint64) << np.uint64(32)
-    yield mix(keys.ravel()), np.repeat(np.arange(len(signed)), chosen.shape[1]), signed["sketch"]
+def _minhash_keys(suspects: Broadcast, column: str, batch: pa.RecordBatch) -> Keys:
+    members, characters, sketches, minhashes = unpacked(suspects, batch, "member", "characters", "sketch", column)
+    lines = np.zeros(len(members), KEYED)
+    lines["sketch"], lines["length"] = sketches, characters
+    for name in PLACE:
+        lines[name] = members[name]
+    yield _mixed(minhashes), np.repeat(np.arange(len(lines)), MINHASHES_PER_PASS), lines
 
 
-def _deletion_keys(similarity: float, batch: pa.RecordBatch) -> Keys:
-    """All sketches are blank, so every two lines that share such a key are compared."""
-    blank = np.zeros((batch.num_rows, SKETCH_WORDS), np.uint64)
-    spelled = np.flatnonzero(batch["letters"].is_valid())
-    for keys, rows in deletion_keys(batch["letters"].take(spelled), similarity):
-        yield keys, spelled[rows], blank
+def _mixed(minhashes: np.ndarray) -> np.ndarray:
+    return mix((minhashes | np.arange(MINHASHES_PER_PASS, dtype=np.uint64) << np.uint64(32)).ravel())
 
 
-def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+def _deletion_keys(similarity: float, batch: pa.RecordBatch) -> Keys:
+    """All sketches are blank, so every two lines that share such a key are compared."""
+    lines = np.zeros(batch.num_rows, KEYED)
+    lines["length"] = pc.utf8_length(batch["letters"]).to_numpy()
+    for name in PLACE:
+        lines[name] = batch[name].to_numpy()
+    for keys, rows in deletion_keys(batch["letters"], similarity):
+        yield keys, rows, lines
 
 
-def _bucket_sizes(passes: Sequence[KeysOf], buckets: int, batches: Batches) -> Iterator[Columns]:
-    sizes = np.zeros((len(passes), buckets), np.int64)
+def _bucket_sizes(suspects: Broadcast, similarity: float, buckets: int, batches: Batches) -> Iterator[Columns]:
+    """The keys in each bucket of every pass. A row is either a pack or a short line."""
+    sizes = np.zeros((len(MINHASH_COLUMNS) + 1, buckets), np.int64)
     for batch in batches:
-        for counts, keys_of in zip(sizes, passes):
-            for keys, _, _ in keys_of(batch):
-                np.add.at(counts, _bucket_of(keys, buckets), 1)
+        for counts, minhashes in zip(sizes, unpacked(suspects, batch, *MINHASH_COLUMNS)):
+            np.add.at(counts, bucket_of(_mixed(minhashes), buckets), 1)
+        for keys, _ in deletion_keys(batch["letters"].drop_null(), similarity):
+            np.add.at(sizes[-1], bucket_of(keys, buckets), 1)
     number, bucket = np.nonzero(sizes)
     yield {"pass": number, "bucket": bucket, "size": sizes[number, bucket]}
 
 
-def _key_parcels(keys_of: KeysOf, buckets: int, batches: Batches) -> Iterator[Columns]:
+def _key_parcels(keys_of: KeysOf, rows_at_once: int, buckets: int, batches: Batches) -> Iterator[Columns]:
     """Every line once per key. The key's upper half chooses the bucket, and its lower half travels with the line."""
-    for batch in gathered(batches, KEYS_AT_ONCE // MINHASHES_PER_PASS):
-        lines = np.zeros(batch.num_rows, KEYED)
-        for name in (*PLACE, "length"):
-            lines[name] = batch[name].to_numpy()
-        for keys, rows, sketches in keys_of(batch):
-            lines["sketch"] = sketches
-            order = np.argsort(bucket := _bucket_of(keys, buckets), kind="stable")
-            members, bounds = lines.take(rows[order]), run_offsets(bucket[order])
-            members["key"] = keys[order] & LOW_BYTES[4]
+    for batch in gathered(batches, rows_at_once):
+        for keys, rows, lines in keys_of(batch):
+            order = np.argsort(bucket := bucket_of(keys, buckets), kind="stable")
+            members, bounds = lines.take(rows.take(order)), run_offsets(bucket.take(order))
+            members["key"] = keys.astype(np.uint32).take(order)
             yield {"bucket": bucket[order[bounds[:-1]]], "members": binary_array(members, bounds)}
 
 
-def _cluster_keys(similarity: float, radius: int, batch: pa.RecordBatch) -> Columns:
+def _cluster_keys(similarity: float, radius: int, lots: int, batch: pa.RecordBatch) -> Columns:
     data, offsets = flat_bytes(batch["members"])
     members = data.view(KEYED)
     tile = np.repeat(batch["tile"].to_numpy().view(np.uint64), np.diff(offsets) // KEYED.itemsize)
     # Whole keys are compared, so which lines meet does not depend on which tiles are in one batch.
-    order = np.argsort(keys := tile ^ members["key"])
-    sizes = np.diff(run_offsets(keys[order]))
-    shared = order[np.repeat(sizes > 1, sizes)]
+    shared = sharing_rows(keys := tile ^ members["key"])
     keys, members = keys[shared], members.take(shared)
 
     def are_close(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -384,7 +444,19 @@ def _cluster_keys(similarity: float, radius: int, batch: pa.RecordBatch) -> Colu
     values = np.ascontiguousarray(np.vstack([members["length"].astype(np.uint64), members["sketch"].T]))
     root = lowest_linked(len(keys), connecting_pairs(keys, values, are_close))
     rows = np.flatnonzero(np.bincount(root)[root] > 1)
-    return _candidates(members[rows], root[rows], members["sketch"][rows], radius)
+    clustered = _clustered(members[rows], root[rows], members["sketch"][rows], radius)
+    return parcelled(clustered, bucket_of(_memberships(clustered), lots))
+
+
+def _memberships(clustered: np.ndarray) -> np.ndarray:
+    return mix(mix(clustered["cluster"].astype(np.uint64)) + _place_hashes(clustered))
+
+
+def _distinct_members(radius: int, batch: pa.RecordBatch) -> Columns:
+    """Most clusters are found under many keys. Of the equal rows that this gives, one stays."""
+    clustered = flat_bytes(batch["members"])[0].view(CLUSTERED)
+    clustered = clustered.take(np.argsort(_memberships(clustered)))
+    return _candidates(clustered[np.append(True, clustered[1:] != clustered[:-1])], radius)
 
 
 def _verified_links(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -406,13 +478,21 @@ def _spanning_links(similarity: float, batch: pa.RecordBatch) -> Columns:
     edges = run_offsets(batch["tile"].to_numpy())
     starts, ends = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
 
+    def link(left: np.ndarray, right: np.ndarray, verify: Callable[[str, str, float], bool]) -> None:
+        for line, other in zip(left.tolist(), right.tolist()):
+            if root[line] != root[other] and verify(lines[line], lines[other], similarity):
+                tile = root[starts[line] : ends[line]]
+                tile[tile == root[other]] = root[line]
+
+    # Close sketches make a pair likely enough to try an upper bound ahead of the lower ones. Blank ones tell nothing.
+    sketched = batch["radius"].to_numpy() > 0
     for left, right in _open_pairs(batch, ends, root):
+        likely = sketched[left] & (right - left <= NEIGHBOURS)
+        link(left[likely], right[likely], are_plainly_similar)
+        left, right = np.compress(root[left] != root[right], [left, right], axis=1)
         edits = allowed_edits(np.maximum(bounds.lengths[left], bounds.lengths[right]), similarity)
         possible = bounds.may_be_within(left, right, edits)
-        for line, other in zip(left[possible].tolist(), right[possible].tolist()):
-            if root[line] != root[other] and are_similar(lines[line], lines[other], similarity):
-                tile = root[starts[line] : ends[line]]
-                tile[tile == root[other]] = root[line]
+        link(left[possible], right[possible], are_similar)
     joined = np.flatnonzero(digests != digests[root])
     return {"a": digests[joined], "b": digests[root[joined]]}
 
@@ -433,16 +513,15 @@ def _open_pairs(batch: pa.RecordBatch, ends: np.ndarray, root: np.ndarray) -> Pa
             waiting, held = [], 0
 
 
-def _surplus(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+def _surplus(occurrences: DataFrame, copied: DataFrame, groups: DataFrame) -> DataFrame:
     """For each document that has any: the numbers of the lines that are not the first of their group."""
-    own_firsts = lines.select("digest", "copies", F.struct(*PLACE).alias("first"))
     groups = groups.toDF("digest", "group")
-    linked = materialize(narrowed(own_firsts, groups, ["digest"]).join(groups, "digest"))
-    group_firsts = lookup(linked.drop("first"), linked.groupBy("group").agg(F.min("first").alias("first")), ["group"])
-    claims = own_firsts.where("copies > 1").unionByName(group_firsts.drop("group"))
-    firsts = materialize(claims.groupBy("digest").agg(F.min("first").alias("first")))
+    repeated = materialize(narrowed(occurrences, copied.unionByName(groups.select("digest")), ["digest"]))
+    own_firsts = repeated.groupBy("digest").agg(F.min(F.struct(*PLACE)).alias("first"))
+    lines = materialize(own_firsts.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest")))
+    group_firsts = lines.groupBy("group").agg(F.min("first").alias("first"))
+    firsts = materialize(lookup(lines.drop("first"), group_firsts, ["group"]).drop("group"))
 
-    repeated = narrowed(occurrences.select(*PLACE, "doc_lines", "digest"), firsts, ["digest"])
     surplus = lookup(repeated, firsts, ["digest"]).where(F.struct(*PLACE) != F.col("first"))
     return surplus.groupBy("doc_id").agg(F.max("doc_lines").alias("doc_lines"), F.expr("collect_list(line_no) surplus"))
 

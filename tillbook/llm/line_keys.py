@@ -40,9 +40,10 @@ def signatures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     bounds, samples = offsets_of(widths)[:-1], np.empty((MINHASHES, PARTS, len(lengths)), np.uint64)
     for part in range(PARTS):
         places = ranges(offsets[:-1] + (lengths - widths) * part // (PARTS - 1), widths)
-        hashes = mix(runs[places] | np.uint64(part << 8 * RUN_BYTES)).astype(np.uint32)
+        hashes = mix(runs.take(places) | np.uint64(part << 8 * RUN_BYTES)).astype(np.uint32)
+        products = np.empty_like(hashes)
         for number, factor in enumerate(_FACTORS[:MINHASHES].astype(np.uint32)):
-            samples[number, part] = np.minimum.reduceat(hashes * factor, bounds)
+            samples[number, part] = np.minimum.reduceat(np.multiply(hashes, factor, out=products), bounds)
 
     samples, result = mix(samples), np.empty(len(lengths), SIGNATURE)
     result["minhashes"] = samples.sum(axis=1).T >> np.uint64(32)
