@@ -17,6 +17,8 @@ from tillbook.llm import jobs, line_dedup
 from tillbook.llm.arrays import mix
 from tillbook.llm.edit_distance import DistanceBounds, are_similar, edit_distance
 from tillbook.llm.line_dedup import block_masks, dedup_lines, simhash
+from tillbook.llm.line_packs import MEMBER
+from tillbook.llm.words import plain_lines, plain_words
 
 
 def table_distance(first: str, second: str) -> int:
@@ -122,6 +124,19 @@ def test_every_way_of_verifying_links_exactly_the_similar_lines():
     assert 0 < len(line_dedup._spanning_links(0.8, pa.RecordBatch.from_pylist(rows))["a"]) == similar < 120
 
 
+def test_pairs_near_the_threshold_are_verified_together(monkeypatch):
+    # The lines are random letters and corrupted copies of them, made up for the test.
+    draw, rows, similar = random.Random(0), [], 0
+    for n in range(300):
+        line = "".join(draw.choices("abcdefgh", k=150))
+        other = "".join(draw.choice("abcdefgh") if draw.random() < 0.23 else letter for letter in line)
+        similar += 5 * edit_distance(line, other) <= len(line)
+        rows += [{"tile": n, "radius": 6, "sketch": bytes(32), "line": text} for text in (line, other)]
+    monkeypatch.setattr(line_dedup, "are_similar", verified := Mock(wraps=are_similar))
+    assert 100 < len(line_dedup._spanning_links(0.8, pa.RecordBatch.from_pylist(rows))["a"]) == similar < 200
+    assert verified.call_count < 10
+
+
 def test_fingerprints_are_as_far_apart_as_by_their_definition():
     lines = ["a", "abcde", "abcdef", prose(10, 1), prose(400, 2), with_words_changed(prose(400, 2), 9, 0)]
     data = [line.encode() for line in lines]
@@ -137,6 +152,30 @@ def test_close_fingerprints_agree_on_some_mask(differing, rows):
     assert any(not mask & sum(1 << bit for bit in differing) for mask in masks)
 
 
+@pytest.mark.parametrize("radius, lines", [(1, 1), (3, 1), (6, 1), (6, 10**4)])
+def test_every_pair_within_the_radius_shares_a_cluster(radius, lines):
+    draw, prints, masks = random.Random(0), [], block_masks(range(64), radius, lines, bucket_rows=8)
+    for _ in range(1000):
+        prints += [ours := draw.getrandbits(64), ours ^ sum(1 << bit for bit in draw.sample(range(64), radius))]
+    members = np.zeros(len(prints), MEMBER)
+    members["fingerprint"], members["doc_id"] = np.array(prints, np.uint64).view(np.int64), range(len(prints))
+    rows = [
+        {"tile": block << 48 | (ours & mask) % (2**47 - 115), "members": member.tobytes()}
+        for block, mask in enumerate(masks.tolist())
+        for ours, member in zip(prints, members)
+    ]
+    found = line_dedup._cluster_tiles(masks, radius, pa.RecordBatch.from_pylist(rows).sort_by("tile"))
+    joined = set(zip(found["cluster"].tolist(), found["doc_id"].tolist()))
+    assert {line for cluster, line in joined if (cluster, line ^ 1) in joined} == set(range(len(prints)))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text("aZ9é日 ,\r\u00a0\u2014\u3001", max_size=12), min_size=1, max_size=8))
+def test_a_normalised_line_is_its_words_joined(lines):
+    texts = pa.array(lines, pa.string())
+    assert [part.tolist() for part in plain_lines(texts)] == [part.tolist() for part in plain_words(texts).joined()]
+
+
 def test_odd_rows_have_the_stated_results(spread_out):
     long_line = prose(20_000, 1)
     rows = [

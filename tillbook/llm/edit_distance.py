@@ -12,6 +12,8 @@ from tillbook.llm.arrays import distinct, offsets_of, owners, ranges, row_sums,
 ANCHOR_STEP, ANCHOR_LENGTH, ANCHOR_DRIFT = 48, 12, 256
 # Lower bounds tell only so many classes of characters apart, and search for so many blocks of a line side by side.
 CLASSES, BLOCK_LENGTH, BLOCKS_AT_ONCE = 32, 64, 1 << 12
+# So few blocks are searched in one go, however much their windows differ in width.
+FEW_BLOCKS = 1 << 9
 # Searching for blocks takes quadratic time, so longer lines are left to the upper bounds of ``are_similar``.
 SEARCHED_LENGTH = 1 << 14
 
@@ -82,11 +84,15 @@ class DistanceBounds:
             self._letters[self._starts[first] : self._starts[end]] = letters
             self._counts[first:end] = np.bincount(cells, minlength=CLASSES * (end - first)).reshape(-1, CLASSES)
 
+    def share_enough_letters(self, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """The cheapest bound: every letter of the longer line that the other lacks takes an edit."""
+        shared = np.minimum(self._counts[left], self._counts[right]).sum(axis=1)
+        return np.maximum(self.lengths[left], self.lengths[right]) - shared <= edits
+
     def may_be_within(self, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> np.ndarray:
         """For each pair of lines, false only if their distance is certainly above its ``edits``."""
         longer, shorter = np.where(self.lengths[left] < self.lengths[right], [right, left], [left, right])
-        # Every letter of the longer line that the other lacks takes an edit.
-        possible = self.lengths[longer] - np.minimum(self._counts[left], self._counts[right]).sum(axis=1) <= edits
+        possible = self.share_enough_letters(left, right, edits)
         rest = np.flatnonzero(possible & (self.lengths[longer] <= SEARCHED_LENGTH))
         possible[rest] = self._block_edits(longer[rest], shorter[rest], edits[rest].astype(np.int64)) <= edits[rest]
         return possible
@@ -102,6 +108,8 @@ class DistanceBounds:
         starts, windows = self._starts[longer][pair] + place, self._starts[shorter][pair] + first
 
         costs, scales = np.empty(len(pair), np.int64), (2 * np.log2(widths)).astype(int)
+        if len(pair) <= FEW_BLOCKS:
+            scales[:] = 0
         for scale in distinct(scales):
             alike = np.flatnonzero(scales == scale)
             for rows in np.array_split(alike, -(-len(alike) // BLOCKS_AT_ONCE)):

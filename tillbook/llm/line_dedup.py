@@ -25,14 +25,13 @@ from tillbook.llm.arrays import (
     eight_bytes_at,
     hash_spans,
     mix,
-    offsets_of,
     owners,
     ranges,
-    row_sums,
     run_offsets,
     sharing_rows,
     without_repeats,
 )
+from tillbook.llm.banded_distance import BandedDistances
 from tillbook.llm.batches import (
     SLICE_BYTES,
     Batches,
@@ -77,7 +76,7 @@ from tillbook.llm.line_packs import (
     parcelled,
     unpacked,
 )
-from tillbook.llm.words import plain_words
+from tillbook.llm.words import plain_lines
 from tillbook.operators.joins import lookup, narrowed
 from tillbook.sources.workspace import materialize, short_lived_shuffles
 
@@ -176,12 +175,13 @@ def _bit_votes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per row and bit, how many hashes have it. The bytes of one number count eight bits, of 255 hashes at a time."""
     spans = -(-np.diff(bounds) // 255)
     span_starts = np.repeat(bounds[:-1], spans) + 255 * ranges(0, spans)
-    counters, bits = np.empty((len(span_starts), 8), np.uint64), np.empty_like(hashes)
+    counters, bits = np.empty((8, len(span_starts)), np.uint64), np.empty_like(hashes)
     for shift in range(8):
         np.bitwise_and(hashes, np.uint64(0x0101010101010101), out=bits)
-        counters[:, shift] = np.add.reduceat(bits, span_starts)
+        np.add.reduceat(bits, span_starts, out=counters[shift])
         hashes >>= np.uint64(1)
-    return row_sums(counters.view(np.uint8).astype(np.int32), offsets_of(spans))
+    totals = np.ascontiguousarray(counters.T).view(np.uint8).cumsum(axis=0, dtype=np.int32)[np.cumsum(spans) - 1]
+    return np.diff(totals, axis=0, prepend=np.int32(0))
 
 
 def block_masks(bits: Sequence[int], radius: int, rows: int, bucket_rows: int) -> np.ndarray:
@@ -203,7 +203,7 @@ def _occurrences(batch: pa.RecordBatch) -> Columns:
     counts = split.value_lengths().to_numpy()
     filled, described, letters = [], [], []
     for part in slices([pa.record_batch({"line": split.flatten()})], "line", 2 * SLICE_BYTES):
-        data, offsets = plain_words(part["line"]).joined()
+        data, offsets = plain_lines(part["line"])
         filled.append(np.diff(offsets) > 0)
         normalised = binary_array(data, distinct(offsets)).view(pa.large_string())
         described.append(_described(normalised))
@@ -289,9 +289,12 @@ def _cluster_tiles(masks: np.ndarray, radius: int, batch: pa.RecordBatch) -> Col
     def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A bucket agrees on its own mask, so the pigeonhole principle applies once more to the other bits."""
         for start, end in pairwise(run_offsets(block)):
-            other_bits = [bit for bit in range(64) if not int(masks[block[start]]) >> bit & 1]
+            # Where masks do not overlap, a pair that no earlier one has found has spent a difference on each.
+            spent = min(int(block[start]), radius // 2) if len(masks) == radius + 1 else 0
+            settled = sum(masks[[*range(spent), block[start]]].tolist())
+            other_bits = [bit for bit in range(64) if not settled >> bit & 1]
             largest = np.diff(run_offsets(tile[start:end])).max()
-            for mask in block_masks(other_bits, radius, largest, COMPARED_BUCKET):
+            for mask in block_masks(other_bits, radius - spent, largest, COMPARED_BUCKET):
                 keys, rows = grouping(tile[start:end] ^ (prints[start:end] & mask))
                 for left, right in connecting_pairs(keys, prints[start:].take(rows), partial(_within, radius)):
                     yield start + rows[left], start + rows[right]
@@ -471,7 +474,7 @@ def _spanning_links(similarity: float, batch: pa.RecordBatch) -> Columns:
     """Link the similar lines of each tile. Lines of one group are not verified again, so links are fewer than lines."""
     lines, digests = [], []
     for part in slices([batch], "line"):
-        data, offsets = plain_words(part["line"]).joined()
+        data, offsets = plain_lines(part["line"])
         lines += binary_array(data, offsets).cast(pa.large_string()).to_pylist()
         digests.append(hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64))
     bounds, digests, root = DistanceBounds(lines), np.hstack(digests), np.arange(len(lines))
@@ -484,15 +487,30 @@ def _spanning_links(similarity: float, batch: pa.RecordBatch) -> Columns:
                 tile = root[starts[line] : ends[line]]
                 tile[tile == root[other]] = root[line]
 
-    # Close sketches make a pair likely enough to try an upper bound ahead of the lower ones. Blank ones tell nothing.
-    sketched = batch["radius"].to_numpy() > 0
-    for left, right in _open_pairs(batch, ends, root):
-        likely = sketched[left] & (right - left <= NEIGHBOURS)
-        link(left[likely], right[likely], are_plainly_similar)
-        left, right = np.compress(root[left] != root[right], [left, right], axis=1)
-        edits = allowed_edits(np.maximum(bounds.lengths[left], bounds.lengths[right]), similarity)
-        possible = bounds.may_be_within(left, right, edits)
-        link(left[possible], right[possible], are_similar)
+    def edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return allowed_edits(np.maximum(bounds.lengths[left], bounds.lengths[right]), similarity)
+
+    def apart(pairs: np.ndarray) -> np.ndarray:
+        return pairs[:, root[pairs[0]] != root[pairs[1]]]
+
+    def settle(pairs: np.ndarray) -> None:
+        similar, undecided = banded.within(*pairs, edits(*pairs))
+        root[:] = lowest_linked(len(root), [root[pairs[:, similar]]])[root]
+        left, right = pairs = apart(pairs[:, undecided])
+        # Close sketches make it worth trying an upper bound ahead of the lower ones. Blank ones tell nothing.
+        link(*pairs[:, sketched[left] & (right - left <= NEIGHBOURS)], are_plainly_similar)
+        pairs = apart(pairs)
+        link(*pairs[:, bounds.may_be_within(*pairs, edits(*pairs))], are_similar)
+
+    banded, sketched = BandedDistances(lines), batch["radius"].to_numpy() > 0
+    for pairs in _open_pairs(batch, ends, root):
+        pairs = np.compress(bounds.share_enough_letters(*pairs, edits(*pairs)), pairs, axis=1)
+        # One link joins two groups, so where many pairs are between the same two, one of them goes ahead.
+        _, firsts = np.unique(root[pairs].min(axis=0) * len(root) + root[pairs].max(axis=0), return_index=True)
+        if 2 * len(firsts) < pairs.shape[1]:
+            settle(pairs[:, firsts])
+            pairs = apart(np.delete(pairs, firsts, axis=1))
+        settle(pairs)
     joined = np.flatnonzero(digests != digests[root])
     return {"a": digests[joined], "b": digests[root[joined]]}
 
@@ -508,7 +526,7 @@ def _open_pairs(batch: pa.RecordBatch, ends: np.ndarray, root: np.ndarray) -> Pa
         left = left[sketch_distance(sketches.take(left, 1), sketches.take(left + gap, 1)) <= radii[left]]
         waiting.append(np.stack([left, left + gap]))
         held += len(left)
-        if held >= PAIRS_AT_ONCE or gap == largest - 1:
+        if held >= PAIRS_AT_ONCE or gap in (1, largest - 1):
             yield tuple(np.hstack(waiting))
             waiting, held = [], 0
 

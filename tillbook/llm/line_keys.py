@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.arrays import GOLDEN, LOW_BYTES, distinct, eight_bytes_at, mix, offsets_of, ranges
+from tillbook.llm.arrays import GOLDEN, LOW_BYTES, distinct, eight_bytes_at, mix, offsets_of
 
 # Lines that have half of their runs in common share one of this many fingerprints 99 times in 100.
 MINHASHES, PARTS, RUN_BYTES = 32, 3, 5
@@ -37,15 +37,18 @@ def signatures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for left in range(1, RUN_BYTES):
         runs[offsets[1:][lengths >= left] - left] &= LOW_BYTES[left]
     widths = np.maximum(-(-lengths // PARTS), np.minimum(lengths, PART_BYTES))
-    bounds, samples = offsets_of(widths)[:-1], np.empty((MINHASHES, PARTS, len(lengths)), np.uint64)
+    bounds, samples = offsets_of(widths)[:-1], np.empty((MINHASHES, PARTS, len(lengths)), np.uint32)
+    is_part = np.tile([False, True, False], len(lengths))
     for part in range(PARTS):
-        places = ranges(offsets[:-1] + (lengths - widths) * part // (PARTS - 1), widths)
-        hashes = mix(runs.take(places) | np.uint64(part << 8 * RUN_BYTES)).astype(np.uint32)
+        before = (lengths - widths) * part // (PARTS - 1)
+        marked = runs[np.repeat(is_part, np.column_stack([before, widths, lengths - widths - before]).ravel())]
+        marked |= np.uint64(part << 8 * RUN_BYTES)
+        hashes = mix(marked).astype(np.uint32)
         products = np.empty_like(hashes)
         for number, factor in enumerate(_FACTORS[:MINHASHES].astype(np.uint32)):
-            samples[number, part] = np.minimum.reduceat(np.multiply(hashes, factor, out=products), bounds)
+            np.minimum.reduceat(np.multiply(hashes, factor, out=products), bounds, out=samples[number, part])
 
-    samples, result = mix(samples), np.empty(len(lengths), SIGNATURE)
+    samples, result = mix(samples.astype(np.uint64)), np.empty(len(lengths), SIGNATURE)
     result["minhashes"] = samples.sum(axis=1).T >> np.uint64(32)
     sketched = np.ascontiguousarray(samples.reshape(MINHASHES * PARTS, len(lengths))[:64].T, np.uint8)
     for bit in range(SKETCH_WORDS):

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tillbook.llm.arrays import hash_spans, offsets_of, row_sums
 from tillbook.llm.batches import flat_bytes
 
-_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+_SPACE = ord(" ")
 
 # Spaces and punctuation beyond ASCII, as first byte, range of the second byte, and length in UTF-8:
 # U+00A0 to U+00BF, U+2000 to U+203F and U+3000 to U+303F.
@@ -46,14 +46,32 @@ def spaced_words(texts: pa.Array) -> Words:
 
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case. Symbols beyond ASCII count as letters."""
+    return _words(*_letters(texts))
+
+
+def plain_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``plain_words(texts).joined()``, without finding each word."""
+    data, offsets, inside = _letters(texts)
+    follows_letter = np.append(False, inside)
+    follows_letter[offsets] = False
+    kept = inside | follows_letter[:-1]
+    spaced = ((data - _SPACE) * inside + _SPACE)[kept]
+    offsets = offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
+    lasts = offsets[1:][np.diff(offsets) > 0] - 1
+    trailing = lasts[spaced[lasts] == _SPACE]
+    return np.delete(spaced, trailing), offsets - np.searchsorted(trailing, offsets)
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes in lower case, the texts' offsets in them, and which belong to a letter or digit."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
-    inside = _WORD_BYTE.take(data)
+    inside = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
     leads = np.flatnonzero(data >= 0xC2)
     first, second = data[leads], data[leads + 1]
     for lead, lowest, highest, width in _WIDE_PUNCTUATION:
         marks = leads[(first == lead) & (second >= lowest) & (second <= highest)]
         inside[marks[:, None] + np.arange(width)] = False
-    return _words(data, offsets, inside)
+    return data, offsets, inside
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
